@@ -7,11 +7,24 @@ job's module states the same result in DuckDB's SQL, and the tests compare the t
 
 from __future__ import annotations
 
+import importlib
 import inspect
+import pkgutil
 from collections.abc import Callable
 from pathlib import Path
 
 
+def ready_made_jobs() -> dict[str, Callable]:
+    """Return the jobs of this package by name: its public functions of `(spark, data_dir)`."""
+    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}.")]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
 def check_sql(job: Callable) -> str | None:
     """Return the SQL that states a job's result, if there is any."""
     path = Path(inspect.getfile(job)).with_name(f"{job.__name__}.sql")

@@ -76,7 +76,7 @@ class Timeline:
         if not self.hot_keys:
             return df.withColumn(name, nearest(value, [self.key], self.order))
 
-        sliced = df.withColumn(_SLICE, F.when(self._is_hot(), self._slice_number()).otherwise(0))
+        sliced = df.withColumn(_SLICE, F.when(self._is_hot(), self.slice_number()).otherwise(0))
         edges = (
             sliced.where(self._is_hot() & value.isNotNull())
             .groupBy(self.key, _SLICE)
@@ -94,7 +94,7 @@ class Timeline:
         listed = F.col(self.key).isin([key for key in self.hot_keys if key is not None])
         return listed | F.col(self.key).isNull() if None in self.hot_keys else listed
 
-    def _slice_number(self) -> Column:
+    def slice_number(self) -> Column:
         """Count the cuts at or before the row, by binary search."""
         position = F.struct(self.key, *self.order)
         strides = [2**power for power in range((2 * MAX_SLICES).bit_length(), -1, -1)]

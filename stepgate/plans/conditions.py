@@ -114,6 +114,6 @@ class _Judge:
         try:
             for name, data_type in columns:
                 nulls[name].append(F.lit(None).cast(data_type))
-            return self._spark.range(0).select(*(F.coalesce(*typed).alias(name) for name, typed in nulls.items()))
+            return self._spark.sql("SELECT 0").select(*(F.coalesce(*typed).alias(name) for name, typed in nulls.items()))
         except AnalysisException:
             return None

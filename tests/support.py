@@ -9,6 +9,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from stepgate.sources.files import report_frame
@@ -44,7 +45,7 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
         for path in Path(folder).glob("*.parquet"):
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
@@ -54,3 +55,21 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     found, expected = bag(found), bag(expected)
     missing, extra = expected - found, found - expected
     assert not missing and not extra, f"{missing.total()} missing, {extra.total()} extra: {list(missing)[:3]} / {list(extra)[:3]}"
+
+
+def final_plan(df: DataFrame) -> str:
+    """Run a query and return the plan that adaptive execution ended up with."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_read(df: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """Return the same rows with a counter that goes up each time one of them is computed."""
+    counter = df.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            counter.add(batch.num_rows)
+            yield batch
+
+    return df.mapInArrow(count, df.schema), counter
