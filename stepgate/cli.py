@@ -27,6 +27,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
         importlib.import_module(module)
     spark = SparkSession.builder.appName("stepgate").getOrCreate()
     warehouse = Warehouse(spark, dict(options.catalog), options.schema_prefix, options.root)
+    for name, path in options.table:
+        warehouse.attach(name, path)
     try:
         report, succeeded = options.command(warehouse, options)
     except ConfigError as error:
@@ -42,7 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _run(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame, bool]:
     try:
         run = run_pipeline(
-            warehouse.spark, options.pipeline_id, options.config_table, warehouse, streamed=options.stream
+            warehouse.spark,
+            options.pipeline_id,
+            options.config_table,
+            warehouse,
+            streamed=options.stream,
+            dry_run=options.dry_run,
         )
     except JobFailed as failure:
         print(failure, file=sys.stderr)
@@ -51,7 +58,8 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame,
 
 
 def _run_all(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame, bool]:
-    report = run_all(warehouse, warehouse.read(options.config_table), parallel=options.parallel)
+    configs = warehouse.read(options.config_table)
+    report = run_all(warehouse, configs, parallel=options.parallel, streamed=options.stream)
     return report, report.where("outcome != 'done'").isEmpty()
 
 
@@ -64,16 +72,18 @@ def _job(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame,
     return ready_made_jobs()[options.name](warehouse.spark, options.data_dir), True
 
 
-def _catalog_pair(text: str) -> tuple[str, str]:
-    name, real = text.split("=")
-    return name, real
+def _pair(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     add = shared.add_argument
     add("--import", dest="modules", action="append", default=[], help="a module that registers transformations")
-    add("--catalog", type=_catalog_pair, action="append", default=[], metavar="NAME=REAL", help="map a catalog name")
+    add("--catalog", type=_pair, action="append", default=[], metavar="NAME=REAL", help="map a catalog name")
+    add("--table", type=_pair, action="append", default=[], metavar="NAME=PATH", help="point a table at Parquet files")
+    add("--stream", action="append", default=[], metavar="SOURCE", help="read this source as a stream")
     add("--schema-prefix", default="", help="put this in front of the schemas of mapped catalogs")
     add("--root", help="the folder for stored targets; by default each schema's own location")
     add("--output", help="write the result to this new Parquet folder instead of showing its first rows")
@@ -84,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", parents=[shared], help="run one job of a config table")
     run.add_argument("--config-table", help="by default the session setting config_table")
     run.add_argument("--pipeline-id", help="by default the session setting pipeline_id")
-    run.add_argument("--stream", action="append", default=[], metavar="SOURCE", help="read this source as a stream")
+    run.add_argument("--dry-run", action="store_true", help="count and check, but store nothing")
     run.set_defaults(command=_run)
 
     everything = commands.add_parser("run-all", parents=[shared], help="run every job of a config table")

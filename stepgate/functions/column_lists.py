@@ -38,13 +38,17 @@ def column_list(text: Column) -> Column:
             unquote_name(name).alias("name"),
             data_type.alias("type"),
             (not_null != "").alias("not_null"),
-            let(comment, lambda quoted: F.when(quoted != "", quoted.substr(F.lit(2), F.length(quoted) - 2))).alias("comment"),
+            let(comment, _between_quotes).alias("comment"),
         )
 
     columns = F.transform(_split_at_commas(text), describe)
     return let(columns, lambda found: F.when(~F.array_contains(found["type"], ""), found))
 
 
+def _between_quotes(quoted: Column) -> Column:
+    return F.when(quoted != "", quoted.substr(F.lit(2), F.length(quoted) - 2))
+
+
 def _split_at_commas(text: Column) -> Column:
     """Split at the commas outside brackets and quotes; null if any of those is left open."""
 
@@ -53,9 +57,10 @@ def _split_at_commas(text: Column) -> Column:
 
     def take(before: Column, token: Column) -> Column:
         parts, part, brackets = before["parts"], before["part"], before["brackets"]
+        closes_last = F.concat(F.right(brackets, F.lit(1)), token).isin("()", "<>")
         # A stray quote or closing bracket joins the open brackets, where nothing can close it.
         now_open = (
-            F.when(F.concat(F.right(brackets, F.lit(1)), token).isin("()", "<>"), F.left(brackets, F.length(brackets) - 1))
+            F.when(closes_last, F.left(brackets, F.length(brackets) - 1))
             .when(token.isin(*"(<>)'\"`"), F.concat(brackets, token))
             .otherwise(brackets)
         )

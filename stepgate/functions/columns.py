@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +33,12 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def list_for(key: Column, lists: Mapping[str, Iterable[str]]) -> Column:
+    """Return the entry of `lists` under `key` as an array, or null if there is none."""
+    entries = [F.lit(part) for name, values in lists.items() for part in (name, list(values))]
+    return F.try_element_at(F.create_map(*entries).cast("map<string, array<string>>"), key)
+
+
 def leaf_fields(schema: StructType, path: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], DataType]]:
     """Yield the path and type of every column, looking inside structs."""
     for field in schema:

@@ -25,7 +25,8 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every meter with the period in which it was valid."""
     lake, history = open_lake(spark, data_dir), "lake.silver.register_history"
-    lake.publish(history, version_history(read_table(spark, data_dir, "meter_changes"), METER_CHANGES, METER_ATTRIBUTES))
+    changes = read_table(spark, data_dir, "meter_changes")
+    lake.publish(history, version_history(changes, METER_CHANGES, METER_ATTRIBUTES))
     return lake.read(history)
 
 

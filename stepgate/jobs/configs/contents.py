@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stepgate.jobs.lake import open_lake
 from stepgate.plans import audit, inventory
-from stepgate.plans.conditions import check_conditions
 from stepgate.plans.config import publish_configs
 from stepgate.plans.edits import apply_edits, rule_changes
 from stepgate.sources.files import read_table
@@ -14,7 +14,8 @@ from stepgate.sources.files import read_table
 
 def config_select_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which of the edited job ids resolve to exactly one usable config row."""
-    return inventory.resolve_ids(read_table(spark, data_dir, "fleet_configs"), read_table(spark, data_dir, "config_edits"))
+    configs, edits = read_table(spark, data_dir, "fleet_configs"), read_table(spark, data_dir, "config_edits")
+    return inventory.resolve_ids(configs, edits)
 
 
 def config_steps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,9 +53,12 @@ def config_audit_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.audit_calls(read_table(spark, data_dir, "fleet_configs"))
 
 
-def config_condition_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rules whose conditions do not parse, are not boolean or use columns that their step lacks."""
-    return check_conditions(read_table(spark, data_dir, "fleet_configs"), read_table(spark, data_dir, "catalog_columns"))
+def config_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up all audits: for each kind of problem, how often it occurs and in how many jobs."""
+    findings = audit.audit(read_table(spark, data_dir, "fleet_configs"))
+    return findings.groupBy("problem").agg(
+        F.count("*").alias("n_findings"), F.count_distinct("pipeline_id").alias("n_jobs")
+    )
 
 
 def config_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

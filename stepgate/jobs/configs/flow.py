@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stepgate.plans import dependencies, lineage, outputs
+from stepgate.plans import conditions, dependencies, lineage, outputs
 from stepgate.sources.files import read_table
 
 
@@ -37,6 +37,16 @@ def column_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     return outputs.propagate_columns(*_configs_and_catalog(spark, data_dir))
 
 
+def config_condition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rules whose conditions do not parse, are not boolean or use columns that their step lacks."""
+    return conditions.check_conditions(*_configs_and_catalog(spark, data_dir))
+
+
+def config_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the columns on which a declared schema and the output of its step disagree."""
+    return outputs.check_declared_schemas(*_configs_and_catalog(spark, data_dir))
+
+
 def union_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns on which the two sides of a configured union differ."""
     return outputs.find_union_drift(*_configs_and_catalog(spark, data_dir))

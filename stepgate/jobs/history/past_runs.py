@@ -9,11 +9,25 @@ from stepgate.plans import history
 from stepgate.sources.files import read_table
 
 
+def _log_and_configs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "fleet_configs")
+
+
 def run_rule_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each rule's failure rate from week to week."""
     return history.weekly_rule_rates(read_table(spark, data_dir, "run_log"))
 
 
+def rule_effectiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell which configured rules never fail, always fail or were never checked."""
+    return history.rule_effectiveness(*_log_and_configs(spark, data_dir))
+
+
+def step_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often each step fails or is killed, and how long it takes."""
+    return history.step_reliability(read_table(spark, data_dir, "run_log"))
+
+
 def learned_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each step's volume from the runs before the cutover, and flag later runs that are far off."""
     return history.forecast_volumes(read_table(spark, data_dir, "run_log"), is_training=before_cutover("started_at"))
@@ -21,9 +35,9 @@ def learned_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_resume_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the steps that would finish each stopped job."""
-    return history.resume_plan(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "fleet_configs"))
+    return history.resume_plan(*_log_and_configs(spark, data_dir))
 
 
 def stale_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the jobs that have not run since a job they read from produced data."""
-    return history.find_stale_jobs(read_table(spark, data_dir, "run_log"), read_table(spark, data_dir, "fleet_configs"))
+    return history.find_stale_jobs(*_log_and_configs(spark, data_dir))

@@ -10,7 +10,7 @@ from stepgate.jobs.lake import HAS_METER, USAGE_NOT_NEGATIVE, before_cutover, op
 from stepgate.operators.baselines import learn_ranges
 from stepgate.operators.estimates import estimate_quantiles
 from stepgate.operators.joins import lookup
-from stepgate.operators.profile import profile_columns
+from stepgate.operators.profile import null_rate_drift, profile_columns
 from stepgate.operators.suggestions import propose_rules
 from stepgate.session import side_by_side
 from stepgate.sources.files import read_table
@@ -33,6 +33,12 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "meter_reads"), PROFILED_COLUMNS)
 
 
+def daily_null_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the days on which a column of the reads was null far more often than usual."""
+    reads = read_table(spark, data_dir, "meter_reads")
+    return null_rate_drift(reads, F.col("received_at").cast("date")).withColumnRenamed("period", "day")
+
+
 def approx_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the 1st, 50th and 99th percentile of usage per tariff, as thresholds for range rules."""
     reads = read_table(spark, data_dir, "meter_reads").where(USAGE_NOT_NEGATIVE).select("meter_id", "usage_wh")
@@ -44,8 +50,9 @@ def approx_rule_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 def learned_usage_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each meter's plausible usage from the reads before the cutover, and store it for a warn rule to join."""
     lake, target = open_lake(spark, data_dir), "lake.models.usage_bounds"
-    reads = read_table(spark, data_dir, "meter_reads").where(before_cutover()).where(HAS_METER).where(USAGE_NOT_NEGATIVE)
-    bounds = learn_ranges(reads.select("read_id", "meter_id", "usage_wh").distinct(), "meter_id", "usage_wh", min_rows=10)
+    usable = read_table(spark, data_dir, "meter_reads").where(f"{HAS_METER} AND {USAGE_NOT_NEGATIVE}")
+    training = usable.where(before_cutover()).select("read_id", "meter_id", "usage_wh").distinct()
+    bounds = learn_ranges(training, "meter_id", "usage_wh", min_rows=10)
     lake.publish(target, bounds.withColumnsRenamed({"low": "low_wh", "high": "high_wh"}), "Plausible usage per meter")
     return lake.read(target)
 

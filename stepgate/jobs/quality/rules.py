@@ -53,7 +53,8 @@ def expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def expect_drop_shared_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop negative usage once in a view, and store billable and suspect reads from it under rules of their own."""
-    view = Step("measured", [Source(METER_READS)], target_type=TargetType.TEMPORARY_VIEW, rules=[drop("usage", USAGE_NOT_NEGATIVE)])
+    has_usage = drop("usage", USAGE_NOT_NEGATIVE)
+    view = Step("measured", [Source(METER_READS)], target_type=TargetType.TEMPORARY_VIEW, rules=[has_usage])
     conditions = {"billable": BILLABLE_STATUS, "suspect": "voltage < 207 OR voltage > 253"}
     targets = {
         name: Step(f"lake.silver.{name}", [Source(view.target)], rules=[drop(name, condition)])
@@ -88,7 +89,8 @@ def rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the reads into a clean table and a quarantine, and return the latter with the rules each row broke."""
     lake, quarantine = open_lake(spark, data_dir), "lake.quarantine.reads"
     rules = [drop("has_meter", HAS_METER), drop("has_time", HAS_TIME), drop("usage", USAGE_NOT_NEGATIVE)]
-    lake.publish_split(quarantine_split(read_table(spark, data_dir, "meter_reads"), rules, "lake.silver.reads", quarantine))
+    reads = read_table(spark, data_dir, "meter_reads")
+    lake.publish_split(quarantine_split(reads, rules, "lake.silver.reads", quarantine))
     return lake.read(quarantine).select(
         "read_id", "meter_id", "read_at", "usage_wh", F.array_join(BROKEN_COLUMN, ",").alias("broken")
     )

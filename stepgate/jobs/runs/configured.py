@@ -40,6 +40,12 @@ def run_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_pipeline(spark, "reads_daily", CONFIG_TABLE, lake).rule_report()
 
 
+def dry_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report the rule counts that `meter_register` would have, without storing any of its targets."""
+    lake = open_lake(spark, data_dir, "job_configs", "meters")
+    return run_pipeline(spark, "meter_register", CONFIG_TABLE, lake, dry_run=True).rule_report()
+
+
 def rule_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run `reads_rulebook`, whose twenty rules are all counted during its one write, and report them."""
     lake = open_lake(spark, data_dir, "job_configs", "meter_reads")

@@ -57,14 +57,16 @@ def catalog_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     for _ in range(2):
         run_job(lake, Job("register", [view, stored]), Registry(select_columns))
-    return lake.list_columns(register).drop("table_name").withColumn("stored_rows", F.lit(lake.count(register)).cast("bigint"))
+    stored_rows = F.lit(lake.count(register)).cast("bigint")
+    return lake.list_columns(register).drop("table_name").withColumn("stored_rows", stored_rows)
 
 
 def target_schema_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the register, then reconfigure the step to count it; the table's rows and columns both change."""
     lake = open_lake(spark, data_dir, "meters")
     copying = Step("lake.gold.meter_overview", [Source(METERS)], target_type=TargetType.TABLE)
-    counting = replace(copying, transformation=KEY_COUNTS, kwargs=json.dumps({"primary_key_column": ["district", "tariff"]}))
+    keys = json.dumps({"primary_key_column": ["district", "tariff"]})
+    counting = replace(copying, transformation=KEY_COUNTS, kwargs=keys)
     for step in (copying, counting):
         run_job(lake, Job("meter_overview", [step]))
     return lake.read(counting.target)

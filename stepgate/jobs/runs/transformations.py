@@ -24,7 +24,8 @@ def daily_volumes(sources: Sources) -> DataFrame:
         )
         for alias, df in sources.items()
     ]
-    return stack(*arrivals).groupBy("alias", "day").agg(F.count("*").alias("n_rows"), F.count_if("has_meter").alias("n_with_meter"))
+    days = stack(*arrivals).groupBy("alias", "day")
+    return days.agg(F.count("*").alias("n_rows"), F.count_if("has_meter").alias("n_with_meter"))
 
 
 def aliased_sources_volume(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.functions.registry import Registry
-from stepgate.functions.times import hour_start
 from stepgate.functions.transformations import Sources, key_counts, stack, tagged_union
 from stepgate.jobs.lake import (
     HAS_ID,
     HAS_METER,
-    HAS_TIME,
     METER_ATTRIBUTES,
     METER_CHANGES,
     METER_READS,
@@ -80,14 +78,10 @@ def track_hourly_quality(lake: Warehouse, reads: DataFrame) -> None:
     """
     on_time = F.expr("received_at - read_at <= INTERVAL 24 HOURS")
     checks = [warn("bad_usage", USAGE_NOT_NEGATIVE), warn("bad_voltage", VOLTAGE_IN_BAND)]
-    hours = (
-        reads.where(HAS_TIME)
-        .groupBy(hour_start(F.col("read_at")).alias("hour_start"))
-        .agg(
-            F.count_if(on_time).alias("n_on_time"),
-            F.count_if(~on_time).alias("n_late"),
-            *(F.count_if(on_time & ~rule.passes).alias(rule.name) for rule in checks),
-        )
+    hours = reads.groupBy(F.window("read_at", "1 hour").start.alias("hour_start")).agg(
+        F.count_if(on_time).alias("n_on_time"),
+        F.count_if(~on_time).alias("n_late"),
+        *(F.count_if(on_time & ~rule.passes).alias(rule.name) for rule in checks),
     )
     keep_totals(lake, HOURLY_QUALITY, hours, "hour_start")
 
@@ -95,7 +89,8 @@ def track_hourly_quality(lake: Warehouse, reads: DataFrame) -> None:
 def ingest_messages(lake: Warehouse, messages: DataFrame) -> None:
     """Append raw messages with a meter and a usage to `TYPED_MESSAGES`, and all others to `QUARANTINED_MESSAGES`."""
     members = "meter_id BIGINT NOT NULL, read_at TIMESTAMP_NTZ, usage_wh BIGINT NOT NULL, status STRING"
-    split_stream(lake, messages, lambda rows: payload_split(rows, "payload", members, TYPED_MESSAGES, QUARANTINED_MESSAGES))
+    tables = TYPED_MESSAGES, QUARANTINED_MESSAGES
+    split_stream(lake, messages, lambda rows: payload_split(rows, "payload", members, *tables))
 
 
 def daily_intake(lake: Warehouse) -> DataFrame:

@@ -68,7 +68,8 @@ def merge_changes(warehouse: Warehouse, name: str, changes: DataFrame, feed: Cha
     tombstones = warehouse.read(tombstones_of(name)) if has_tombstones else stored.select(*marks).limit(0)
     known = stored.select(*marks).where(F.col(feed.time).isNotNull()).unionByName(tombstones)
 
-    winners = latest_per_key(feed.valid(changes).select(*map(column, stored.columns), feed.operation), feed.key, feed.version)
+    load = feed.valid(changes).select(*map(column, stored.columns), feed.operation)
+    winners = latest_per_key(load, feed.key, feed.version)
     known = known.select(F.col(feed.key).alias("_known_key"), F.struct(*feed.version).alias("_known_version"))
     is_outdated = (F.col(feed.key) == F.col("_known_key")) & (F.struct(*feed.version) < F.col("_known_version"))
     with saved_briefly(winners.join(known, is_outdated, "left_anti"), deletes=F.count_if(feed.is_delete)) as fresh:
@@ -95,13 +96,14 @@ def version_history(changes: DataFrame, feed: ChangeFeed, attributes: Sequence[s
     """
     changes = feed.valid(changes).select(feed.key, *feed.version, feed.operation, *attributes)
     timeline = Timeline.of(changes, feed.key, [feed.time])
-    state = F.struct(feed.is_delete.alias("deleted"), *(F.when(~feed.is_delete, column(a)).alias(a) for a in attributes))
-    events = latest_per_key(changes, [feed.key, feed.time], [feed.change_id]).select(feed.key, feed.time, state.alias("state"))
+    values = [F.when(~feed.is_delete, column(name)).alias(name) for name in attributes]
+    state = F.struct(feed.is_delete.alias("deleted"), F.struct(*values).alias("values")).alias("state")
+    events = latest_per_key(changes, [feed.key, feed.time], [feed.change_id]).select(feed.key, feed.time, state)
     turns = timeline.previous(events, F.col("state"), "before").where("NOT state <=> before")
     return (
         timeline.following(turns, F.col(feed.time), "valid_to")
         .where("NOT state.deleted")
-        .select(feed.key, F.col(feed.time).alias("valid_from"), "valid_to", *(F.col("state")[a].alias(a) for a in attributes))
+        .select(feed.key, F.col(feed.time).alias("valid_from"), "valid_to", "state.values.*")
     )
 
 

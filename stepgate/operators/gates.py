@@ -56,6 +56,7 @@ def above_limit_at_time(
     the lowest limit that its key ever had can fail, and only those are put in order.
     """
     lowest = limits.groupBy(key).agg(F.min(limit).alias("_lowest"))
-    suspects = lookup(rows.dropna(subset=[key, time, value]), lowest, key, "inner").where(F.col(value) > F.col("_lowest"))
+    complete = rows.dropna(subset=[key, time, value])
+    suspects = lookup(complete, lowest, key, "inner").where(F.col(value) > F.col("_lowest"))
     suspects = save(suspects.drop("_lowest").distinct()).rows
     return as_of(suspects, limits, key, time, valid_from, tie_break).where(F.col(value) > F.col(limit))

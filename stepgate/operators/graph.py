@@ -48,8 +48,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
                 ELSE array(struct(NULL AS src, coalesce(bound, 0) + weight AS weight))
             END)""")
         shortened = lookup(current.rows, sources, "src").select("dst", successors).groupBy("src", "dst")
-        before = current
-        current = save(shortened.agg(F.least(F.max("weight"), F.lit(_WEIGHT_CEILING)).alias("weight")), open=F.count("src"))
+        heaviest = F.least(F.max("weight"), F.lit(_WEIGHT_CEILING)).alias("weight")
+        before, current = current, save(shortened.agg(heaviest), open=F.count("src"))
         before.folder.remove()
         if current.figures["open"] == before.figures["open"]:
             break
@@ -94,7 +94,8 @@ def strong_components(edges: DataFrame) -> DataFrame:
         found.append(labels.where("ancestor = descendant").selectExpr("node", "ancestor AS component"))
         undecided = labels.where("ancestor != descendant")
         with_labels = lookup(remaining.rows, undecided.withColumnRenamed("node", "src"), "src", "inner")
-        inside = lookup(with_labels, undecided.withColumnRenamed("node", "dst"), ["dst", "ancestor", "descendant"], "left_semi")
+        same_labels = ["dst", "ancestor", "descendant"]
+        inside = lookup(with_labels, undecided.withColumnRenamed("node", "dst"), same_labels, "left_semi")
         remaining = _trim(save(inside.select("src", "dst")))
     return reduce(DataFrame.union, found).select(F.expr(f"substr(node, {hash_digits + 1}) AS node"), "component")
 

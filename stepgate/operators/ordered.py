@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from stepgate.functions.columns import Keys, as_list
-from stepgate.functions.times import epoch_seconds, seconds_between
 from stepgate.operators.joins import lookup
 
-MIN_SLICE_ROWS = 20_000
+MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 4_096
 _SAMPLES_PER_SLICE = 20
 _SLICE = "_slice"
@@ -36,6 +35,7 @@ class Timeline:
     order: Sequence[str]
     hot_keys: Sequence = ()
     cuts: Column | None = None
+    n_cuts: int = 0
 
     @classmethod
     def of(cls, df: DataFrame, key: str, order: Sequence[str]) -> Timeline:
@@ -56,7 +56,7 @@ class Timeline:
         )
         hot_keys = list(dict.fromkeys(a for a, b in zip(found["keys"], found["keys"][1:]) if a == b))
         cuts = F.from_json(F.lit(found["text"]), ArrayType(positions.schema["position"].dataType), _EXACT_TIMES)
-        return cls(key, order, hot_keys, cuts)
+        return cls(key, order, hot_keys, cuts, len(found["keys"]))
 
     def previous(self, df: DataFrame, value: Column, name: str) -> DataFrame:
         """Add the last non-null `value` among the earlier rows of the same key."""
@@ -97,12 +97,12 @@ class Timeline:
     def slice_number(self) -> Column:
         """Count the cuts at or before the row, by binary search."""
         position = F.struct(self.key, *self.order)
-        strides = [2**power for power in range((2 * MAX_SLICES).bit_length(), -1, -1)]
-        return F.aggregate(
-            F.lit(strides),
-            F.lit(0),
-            lambda below, stride: F.when(F.get(self.cuts, below + stride - 1) <= position, below + stride).otherwise(below),
-        )
+        strides = [2**power for power in reversed(range(self.n_cuts.bit_length()))]
+
+        def advance(passed: Column, stride: Column) -> Column:
+            return F.when(F.get(self.cuts, passed + stride - 1) <= position, passed + stride).otherwise(passed)
+
+        return F.aggregate(F.lit(strides), F.lit(0), advance)
 
     def _hot_slices(self, df: DataFrame) -> DataFrame:
         """List every slice of every hot key: those on both sides of each of its cuts."""
@@ -148,12 +148,13 @@ def long_gaps(df: DataFrame, keys: Keys, time: str, longest: timedelta) -> DataF
     however many rows the key has.
     """
     keys = as_list(keys)
-    seconds = F.lit(longest.total_seconds()).cast("decimal(19,6)")
+    period = F.window(time, f"{longest // timedelta(microseconds=1)} microseconds")
     periods = (
         df.dropna(subset=[*keys, time])
-        .groupBy(*keys, F.floor(epoch_seconds(F.col(time)) / seconds).alias("_period"))
+        .groupBy(*keys, period.start.alias("_period"))
         .agg(F.min(time).alias("gap_end"), F.max(time).alias("_last"))
     )
     gaps = periods.withColumn("gap_start", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_period")))
-    length = seconds_between(F.col("gap_start"), F.col("gap_end"))
-    return gaps.where(length > seconds).select(*keys, "gap_start", "gap_end", length.cast("bigint").alias("gap_seconds"))
+    length = F.col("gap_end") - F.col("gap_start")
+    whole_seconds = length.cast("bigint").alias("gap_seconds")
+    return gaps.where(length > longest).select(*keys, "gap_start", "gap_end", whole_seconds)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType
 
@@ -34,13 +34,14 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     parts = []
     for data_type, indexes in by_type.items():
         values = numbered.unpivot([], indexes, "index", "value").groupBy("index", "value").count()
-        text_figures = ["IF(btrim(value, ' ') = '', count, 0) AS blanks", "length(value) AS length"]
-        parts.append(
-            values.selectExpr("index", "count", "value IS NULL AS is_null", *(text_figures if data_type == StringType() else []))
-        )
+        figures = ["index", "count", "value IS NULL AS is_null"]
+        if data_type == StringType():
+            figures += ["IF(btrim(value, ' ') = '', count, 0) AS blanks", "length(value) AS length"]
+        parts.append(values.selectExpr(*figures))
     # One row per column that counts for nothing makes sure that an empty table is reported too.
     zeros = [(field.name, 0, True, 0 if field.dataType == StringType() else None, None) for field in numbered.schema]
-    parts.append(report_frame(df.sparkSession, zeros, "index STRING, count BIGINT, is_null BOOLEAN, blanks BIGINT, length INT"))
+    layout = "index STRING, count BIGINT, is_null BOOLEAN, blanks BIGINT, length INT"
+    parts.append(report_frame(df.sparkSession, zeros, layout))
     return (
         stack(*parts)
         .groupBy("index")
@@ -54,3 +55,34 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
         .select(F.lit(list(columns))[F.col("index").cast("int")].alias("column_name"), "*")
         .drop("index")
     )
+
+
+def null_rate_drift(df: DataFrame, period: Column, factor: float = 2.0, sigmas: float = 5.0) -> DataFrame:
+    """Find the periods in which a column was null far more often than in all other periods together.
+
+    The rate must be more than `factor` times the `usual_rate`, and the nulls must exceed the expected
+    number by `sigmas` standard deviations, which keeps small periods from raising false alarms. One
+    pass counts all columns, nested fields included; everything after it works on those counts.
+    """
+    paths = [path for path, _ in leaf_fields(df.schema)]
+    nulls = F.array(*(F.count_if(F.isnull(".".join(map(quote, path)))) for path in paths))
+    counts = (
+        df.groupBy(period.alias("period"))
+        .agg(F.count("*").alias("n_rows"), nulls.alias("nulls"))
+        .select("period", "n_rows", F.posexplode("nulls").alias("position", "n_null"))
+    )
+    all_periods = Window.partitionBy("position")
+    rest_rows, rest_nulls = (F.sum(name).over(all_periods) - F.col(name) for name in ("n_rows", "n_null"))
+    expected = F.col("n_rows") * F.col("usual_rate")
+    return (
+        counts.withColumn("usual_rate", F.try_divide(rest_nulls, rest_rows))
+        .where(F.col("n_null") > F.greatest(factor * expected, expected + sigmas * F.sqrt(expected + 1)))
+        .select(
+            F.lit([".".join(path) for path in paths])[F.col("position")].alias("column_name"),
+            "period",
+            "n_rows",
+            "n_null",
+            (F.col("n_null") / F.col("n_rows")).alias("null_rate"),
+            "usual_rate",
+        )
+    )

@@ -156,20 +156,16 @@ def _outcomes(rules: Sequence[Rule]) -> list[Column]:
 
 
 def _all_pass(rules: Sequence[Rule], action: Action) -> str:
-    return " AND ".join(_outcome_name(index) for index, rule in enumerate(rules) if Action(rule.action) is action) or "true"
+    own = [_outcome_name(index) for index, rule in enumerate(rules) if Action(rule.action) is action]
+    return " AND ".join(own) or "true"
 
 
 def _counters(rules: Sequence[Rule]) -> list[Column]:
-    counters = ["count(*) AS rows_seen"]
-    counters += [f"count_if(NOT {_outcome_name(index)}) AS rule_{index}" for index in range(len(rules))]
-    counters += [f"count_if(NOT ({_all_pass(rules, action)})) AS {action}" for action in Action]
+    per_rule = ", ".join(f"count_if(NOT {_outcome_name(index)})" for index in range(len(rules)))
+    per_action = ", ".join(f"count_if(NOT ({_all_pass(rules, action)}))" for action in Action)
+    counters = ["count(*) AS rows_seen", f"array({per_rule}) AS failed", f"array({per_action}) AS broken"]
     return [F.expr(counter) for counter in counters]
 
 
-def _as_counts(rules: Sequence[Rule], totals: Mapping[str, int]) -> RuleCounts:
-    return RuleCounts(
-        rules=tuple(rules),
-        rows_seen=totals["rows_seen"],
-        failed=tuple(totals[f"rule_{index}"] for index in range(len(rules))),
-        broken={action: totals[action] for action in Action},
-    )
+def _as_counts(rules: Sequence[Rule], totals: Mapping) -> RuleCounts:
+    return RuleCounts(tuple(rules), totals["rows_seen"], tuple(totals["failed"]), dict(zip(Action, totals["broken"])))

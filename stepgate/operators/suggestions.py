@@ -1,17 +1,21 @@
 """Proposing rules for a table from its own rows.
 
-One pass sketches every column, candidates are written from the sketches, and a second pass counts
-exactly how many rows break each. Only those two rows of totals leave the executors.
+One pass builds a coarse histogram of every column, candidates are written from the histograms, and
+a second pass counts exactly how many rows break each. What leaves the executors is bounded by the
+number of columns, whatever the number of rows.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
-from itertools import permutations
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass, field
+from itertools import accumulate, permutations
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -28,11 +32,48 @@ from stepgate.operators.rules import Action, Rule, count_rules, warn
 from stepgate.sources.files import report_frame
 
 _TIMES = (DateType, TimestampNTZType, TimestampType)
-_MOST_LISTED_VALUES = 12
-_LONGEST_CODE = 24
+# Numbers that differ by less than half a percent share a bin.
+_BINS_PER_LOG_UNIT = 200
+# This share at each end of a column is left out when its usual range is read off.
+_TAIL = 0.025
 # A value or a form with a smaller share of a column is taken for a mistake.
 _RARE = 0.005
-_TAIL = 0.025
+_MOST_LISTED_VALUES = 12
+_LONGEST_CODE = 24
+_JSON_OBJECT = "{"
+# In the form of a code, each of these signs stands for a run of such characters.
+_FORM_SIGNS = {"a": "[a-z]+", "A": "[A-Z]+", "0": "[0-9]+"}
+_PROPOSALS = (
+    "column_name STRING, expectation_type STRING, name STRING, condition STRING, "
+    "n_rows BIGINT, failed_rows BIGINT, failure_rate DOUBLE"
+)
+
+
+@dataclass
+class _Histogram:
+    """Row counts of a column's non-null values by `size` (a number, year or length), and for short
+    texts by their most frequent `code` and `form`."""
+
+    size: dict[str, int] = field(default_factory=dict)
+    code: dict[str, int] = field(default_factory=dict)
+    form: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def filled(self) -> int:
+        return sum(self.size.values())
+
+    def usual_range(self) -> tuple[float, float] | None:
+        bins = sorted((float(size), count) for size, count in self.size.items() if math.isfinite(float(size)))
+        if not bins:
+            return None
+        ranks = list(accumulate(count for _, count in bins))
+        low, high = (bins[bisect_left(ranks, share * ranks[-1])][0] for share in (_TAIL, 1 - _TAIL))
+        return low, high
+
+    def explained_by(self, counts: Mapping[str, int]) -> dict[str, int]:
+        """Return the common entries of `counts` if together they cover nearly the whole column."""
+        common = {text: count for text, count in counts.items() if text.strip() and count >= _RARE * self.filled}
+        return common if sum(common.values()) >= (1 - 2 * _TAIL) * self.filled else {}
 
 
 def propose_rules(df: DataFrame, max_failure_rate: float = 0.05) -> DataFrame:
@@ -43,17 +84,12 @@ def propose_rules(df: DataFrame, max_failure_rate: float = 0.05) -> DataFrame:
     times, are not proposed.
     """
     columns = {".".join(map(_identifier, path)): kind for path, kind in leaf_fields(df.schema)}
-    sketch = df.agg(F.count("*"), *(F.expr(_sketch(name, kind)) for name, kind in columns.items())).first()
-    n_rows, sketches = sketch[0], dict(zip(columns, sketch[1:]))
-
+    n_rows, histograms = df.count(), _histograms(df, columns)
+    filled = [name for name in columns if name in histograms]
     candidates = [
-        (name, rule)
-        for name, kind in columns.items()
-        if sketches[name].filled
-        for rule in _candidates(name, kind, sketches[name], n_rows)
+        (name, rule) for name in filled for rule in _candidates(name, columns[name], histograms[name], n_rows)
     ]
-    times = [name for name, kind in columns.items() if isinstance(kind, _TIMES) and sketches[name].filled]
-    for early, late in permutations(times, 2):
+    for early, late in permutations([name for name in filled if isinstance(columns[name], _TIMES)], 2):
         condition = f"{early} IS NULL OR {late} IS NULL OR {early} <= {late}"
         candidates.append((early, warn(f"{early} is not after {late}", condition)))
 
@@ -63,99 +99,107 @@ def propose_rules(df: DataFrame, max_failure_rate: float = 0.05) -> DataFrame:
         for (name, rule), failed in zip(candidates, counts.failed)
         if failed <= max_failure_rate * n_rows
     ]
-    return report_frame(
-        df.sparkSession,
-        rows,
-        "column_name STRING, expectation_type STRING, name STRING, condition STRING, "
-        "n_rows BIGINT, failed_rows BIGINT, failure_rate DOUBLE",
+    return report_frame(df.sparkSession, rows, _PROPOSALS)
+
+
+def _histograms(df: DataFrame, columns: Mapping[str, DataType]) -> dict[str, _Histogram]:
+    names = list(columns)
+    cells = df.selectExpr(*(f"{_cell(name, columns[name])} AS `{index}`" for index, name in enumerate(names)))
+    distinct = cells.unpivot([], cells.columns, "index", "cell").groupBy("index", "cell.size", "cell.code").count()
+    form = "code"
+    for sign, pattern in _FORM_SIGNS.items():
+        form = f"regexp_replace({form}, '{pattern}', '{sign}')"
+    bins = (
+        distinct.selectExpr("*", f"stack(3, 'size', string(size), 'code', code, 'form', {form}) AS (kind, bin)")
+        .where("bin IS NOT NULL")
+        .groupBy("index", "kind", "bin")
+        .agg(F.sum("count").alias("n"))
     )
+    rank = F.row_number().over(Window.partitionBy("index", "kind").orderBy(F.desc("n"), "bin"))
+    frequent = bins.where("kind != 'size'").withColumn("rank", rank).where(F.col("rank") <= int(1 / _RARE))
+    histograms = defaultdict(_Histogram)
+    for index, kind, value, count in bins.where("kind = 'size'").union(frequent.drop("rank")).collect():
+        getattr(histograms[names[int(index)]], kind)[value] = count
+    return dict(histograms)
 
 
-def _identifier(name: str) -> str:
-    return name if re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII) else quote(name)
+def _cell(name: str, kind: DataType) -> str:
+    """Return the SQL for the `size` and `code` under which a value is counted."""
 
+    def binned(number: str) -> str:
+        step = f"floor(ln(abs(double({number}))) * {_BINS_PER_LOG_UNIT})"
+        return f"signum({number}) * coalesce(exp({step} / {_BINS_PER_LOG_UNIT}), 0)"
 
-def _sketch(name: str, kind: DataType) -> str:
-    """Return the SQL of a struct of aggregates that describe one column."""
-    figures = [f"count({name}) AS filled"]
-    tails = f"array({_TAIL}, {1 - _TAIL}), 1000"
+    size, code = f"IF({name} IS NULL, NULL, 0)", "NULL"
     if isinstance(kind, NumericType):
-        finite = f"abs(double({name})) < double('inf')"
-        figures.append(f"percentile_approx(double({name}), {tails}) FILTER (WHERE {finite}) AS tails")
+        size = binned(name)
     elif isinstance(kind, _TIMES):
-        figures.append(f"percentile_approx(year({name}), {tails}) AS tails")
+        size = f"year({name})"
     elif isinstance(kind, ArrayType):
-        figures.append(f"percentile_approx(array_size({name}), {tails}) AS tails")
+        size = f"array_size({name})"
     elif isinstance(kind, StringType):
+        size = binned(f"length({name})")
         code = f"IF(length({name}) <= {_LONGEST_CODE}, {name}, NULL)"
-        form = f"regexp_replace(regexp_replace(regexp_replace({code}, '[a-z]+', 'a'), '[A-Z]+', 'A'), '[0-9]+', '0')"
-        figures += [
-            f"percentile_approx(length({name}), {tails}) AS tails",
-            f"approx_top_k({code}, {4 * _MOST_LISTED_VALUES}, 1000) AS codes",
-            f"approx_top_k({form}, 4, 1000) AS forms",
-            f"count_if(startswith(ltrim({name}), '{{')) AS objects",
-        ]
-    return f"struct({', '.join(figures)})"
-
-
-def _candidates(name: str, kind: DataType, sketch: Row, n_rows: int) -> Iterator[Rule]:
-    always_filled = sketch.filled == n_rows
+        code = f"IF(startswith(ltrim({name}), '{_JSON_OBJECT}'), '{_JSON_OBJECT}', {code})"
+    return f"named_struct('size', double({size}), 'code', string({code}))"
+
+
+def _candidates(name: str, kind: DataType, histogram: _Histogram, n_rows: int) -> Iterator[Rule]:
+    always_filled = histogram.filled == n_rows
     yield Rule(Action.FAIL if always_filled else Action.WARN, f"{name} is present", f"{name} IS NOT NULL")
-    for claim, condition in _value_conditions(name, kind, sketch):
+    for claim, condition in _value_conditions(name, kind, histogram):
         yield warn(f"{name} {claim}", condition if always_filled else f"{name} IS NULL OR {condition}")
 
 
-def _value_conditions(name: str, kind: DataType, sketch: Row) -> Iterator[tuple[str, str]]:
-    if not sketch.asDict().get("tails"):
+def _value_conditions(name: str, kind: DataType, histogram: _Histogram) -> Iterator[tuple[str, str]]:
+    if histogram.usual_range() is None:
         return
-    low, high = sketch.tails
-    if isinstance(kind, NumericType):
-        if re.search(r"(?i)(\b|_)id`?$|key`?$", name):
-            if low >= 0:
-                yield "is not negative", f"{name} >= 0"
-        else:
-            margin = high - low or abs(high) or 1
-            least = max(low - margin, 0) if low >= 0 else low - margin
-            bounds = _round(least, margin, math.floor), _round(high + margin, margin, math.ceil)
-            yield "is in its usual range", f"{name} BETWEEN {bounds[0]} AND {bounds[1]}"
+    low, high = histogram.usual_range()
+    if isinstance(kind, NumericType) and re.search(r"(?i)(\bid|_id|key)`?$", name):
+        if low >= 0:
+            yield "is not negative", f"{name} >= 0"
+    elif isinstance(kind, NumericType):
+        margin = high - low or abs(high) or 1
+        least = _round(max(low - margin, 0) if low >= 0 else low - margin, margin, math.floor)
+        yield "is in its usual range", f"{name} BETWEEN {least} AND {_round(high + margin, margin, math.ceil)}"
     elif isinstance(kind, _TIMES):
-        yield "is not implausibly old", f"year({name}) >= {low - 1}"
+        yield "is not implausibly old", f"year({name}) >= {int(low) - 1}"
     elif isinstance(kind, ArrayType):
-        yield "has few elements", f"array_size({name}) <= {2 * high + 1}"
+        yield "has few elements", f"array_size({name}) <= {2 * int(high) + 1}"
         yield "has no null element", f"forall({name}, element -> element IS NOT NULL)"
-    else:
-        yield from _text_conditions(name, sketch)
-
-
-def _text_conditions(name: str, sketch: Row) -> Iterator[tuple[str, str]]:
-    def common(items: list[Row]) -> dict[str, int]:
-        return {item: count for item, count in items if item and item.strip() and count >= _RARE * sketch.filled}
+    elif isinstance(kind, StringType):
+        yield from _text_conditions(name, histogram, high)
 
-    def covers_column(counts: dict[str, int]) -> bool:
-        return sum(counts.values()) >= (1 - 2 * _TAIL) * sketch.filled
 
-    codes, forms = common(sketch.codes), common(sketch.forms)
+def _text_conditions(name: str, histogram: _Histogram, usual_length: float) -> Iterator[tuple[str, str]]:
+    holds_json = histogram.code.get(_JSON_OBJECT, 0) >= histogram.filled / 2
+    codes, forms = histogram.explained_by(histogram.code), histogram.explained_by(histogram.form)
     # Of spellings that differ only in case or padding, the most frequent is the right one.
     spellings = {code.strip().lower(): code for code in sorted(codes, key=codes.get)}
-    if covers_column(codes) and len(spellings) <= min(_MOST_LISTED_VALUES, sketch.filled / 10):
+    if holds_json:
+        yield "is a JSON object", f"json_object_keys({name}) IS NOT NULL"
+    elif 0 < len(spellings) <= min(_MOST_LISTED_VALUES, histogram.filled / 10):
         yield "is a known value", f"{name} IN ({', '.join(map(_literal, sorted(spellings.values())))})"
-    elif covers_column(forms) and not any(" " in form for form in forms):
-        classes = {"a": "[a-z]+", "A": "[A-Z]+", "0": "[0-9]+"}
-        patterns = ("".join(classes.get(sign, re.escape(sign)) for sign in form) for form in sorted(forms))
+        return
+    elif 0 < len(forms) <= _MOST_LISTED_VALUES and not any(" " in form for form in forms):
+        patterns = ["".join(_FORM_SIGNS.get(sign, re.escape(sign)) for sign in form) for form in sorted(forms)]
         yield "has its usual form", f"{name} RLIKE {_literal('^(' + '|'.join(patterns) + ')$')}"
+        return
     else:
         yield "is not blank", f"trim({name}) <> ''"
-        yield "is not overlong", f"length({name}) <= {_round(2 * sketch.tails[1], sketch.tails[1] or 1, math.ceil)}"
-        if sketch.objects >= sketch.filled / 2:
-            yield "is a JSON object", f"json_object_keys({name}) IS NOT NULL"
+    yield "is not overlong", f"length({name}) <= {_round(2 * usual_length + 1, usual_length + 1, math.ceil)}"
 
 
-def _round(value: float, scale: float, direction) -> int | float:
+def _round(value: float, scale: float, direction: Callable[[float], int]) -> int | float:
     """Round in `direction` to the leading digit of `scale`, so that a bound reads like a chosen one."""
     exponent = math.floor(math.log10(scale))
     rounded = direction(value / 10**exponent) * 10**exponent
     return rounded if exponent >= 0 else round(rounded, -exponent)
 
 
+def _identifier(name: str) -> str:
+    return name if re.fullmatch(r"[A-Za-z_]\w*", name, re.ASCII) else quote(name)
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,13 +7,20 @@ finding. `Job.validate` refuses a single job for the same reasons.
 from __future__ import annotations
 
 import inspect
-from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stepgate.functions.columns import list_for
 from stepgate.functions.registry import Registry, Transformation
-from stepgate.functions.transformations import BUILT_INS, COUNT_COLUMN, KEY_ARGUMENT, KEY_COUNTS, REQUIRED_ALIASES, stack
+from stepgate.functions.transformations import (
+    BUILT_INS,
+    COUNT_COLUMN,
+    KEY_ARGUMENT,
+    KEY_COUNTS,
+    REQUIRED_ALIASES,
+    stack,
+)
 from stepgate.operators.joins import lookup
 from stepgate.operators.rules import Action
 from stepgate.plans.steps import aliases, arguments, each_step, is_stored, is_view, key_names, linked_steps, rules_of
@@ -58,8 +65,8 @@ def audit_wiring(configs: DataFrame) -> DataFrame:
     of_steps = _findings(
         steps,
         repeated_target=_one_if(F.expr("array_position(targets, target_name) <= step_index"), F.col("target_name")),
-        reads_ahead=F.expr("array_distinct(filter(inputs, i -> i.producer IS NULL AND array_contains(targets, i.name)).name)"),
-        repeated_alias=F.expr("array_distinct(filter(inputs.alias, (a, at) -> array_position(inputs.alias, a) <= at))"),
+        reads_ahead=F.expr("array_intersect(filter(inputs, i -> i.producer IS NULL).name, array_compact(targets))"),
+        repeated_alias=F.array_distinct(F.expr("filter(inputs.alias, (a, i) -> array_position(inputs.alias, a) <= i)")),
     )
     return of_jobs.unionByName(of_steps)
 
@@ -75,22 +82,18 @@ def audit_calls(configs: DataFrame, registry: Registry | None = None) -> DataFra
     parameters = {name: _keyword_parameters(function) for name, function in registry.items()}
     step, called, given = F.col("step"), F.col("step.transformation.transformation_id"), F.col("members.name")
 
-    def of_function(lists: Mapping[str, Iterable[str]]) -> Column:
-        entries = [part for name, values in lists.items() for part in (F.lit(name), F.lit(list(values)).cast("array<string>"))]
-        return F.try_element_at(F.create_map(*entries).cast("map<string, array<string>>"), called)
-
-    required = of_function({name: [p.name for p in found if _is_required(p)] for name, found in parameters.items()})
-    accepted = of_function(
-        {name: [p.name for p in found] for name, found in parameters.items() if all(p.kind != p.VAR_KEYWORD for p in found)}
-    )
-    counts_keys = (called == KEY_COUNTS) & F.lit(KEY_COUNTS in built_in) & F.array_contains(given, KEY_ARGUMENT)
+    required = {name: [p.name for p in found if _is_required(p)] for name, found in parameters.items()}
+    accepted = {name: [p.name for p in found] for name, found in parameters.items() if not any(map(_takes_any, found))}
+    needed_aliases = {name: REQUIRED_ALIASES[name] for name in built_in}
+    has_key = (called == KEY_COUNTS) & F.lit(KEY_COUNTS in built_in) & F.array_contains(given, KEY_ARGUMENT)
+    key_is_unusable = F.coalesce(F.array_contains(key_names(F.col("members")), COUNT_COLUMN), F.lit(True))
     return _findings(
         each_step(configs).withColumn("members", arguments(step)),
         unknown_function=_one_if(called.isNull() | ~called.isin(*registry), called),
-        missing_alias=F.array_except(of_function({name: REQUIRED_ALIASES[name] for name in built_in}), aliases(step)),
-        missing_argument=F.array_except(required, given),
-        extra_argument=F.array_except(given, accepted),
-        bad_key=_one_if(counts_keys & F.coalesce(F.array_contains(key_names(F.col("members")), COUNT_COLUMN), F.lit(True))),
+        missing_alias=F.array_except(list_for(called, needed_aliases), aliases(step)),
+        missing_argument=F.array_except(list_for(called, required), given),
+        extra_argument=F.array_except(given, list_for(called, accepted)),
+        bad_key=_one_if(has_key & key_is_unusable),
     )
 
 
@@ -100,17 +103,21 @@ def _keyword_parameters(function: Transformation) -> list[inspect.Parameter]:
     return [parameter for parameter in after_sources if parameter.kind != parameter.VAR_POSITIONAL]
 
 
+def _takes_any(parameter: inspect.Parameter) -> bool:
+    return parameter.kind == parameter.VAR_KEYWORD
+
+
 def _is_required(parameter: inspect.Parameter) -> bool:
-    return parameter.default is parameter.empty and parameter.kind != parameter.VAR_KEYWORD
+    return parameter.default is parameter.empty and not _takes_any(parameter)
 
 
 def _one_if(condition: Column, value: Column | None = None) -> Column:
     return F.when(condition, F.array(F.lit(None).cast("string") if value is None else value))
 
 
-def _findings(rows: DataFrame, **values_by_problem: Column) -> DataFrame:
+def _findings(rows: DataFrame, **values: Column) -> DataFrame:
     """Return one finding per element of each problem's array of values; a null array has none."""
-    problems = [F.struct(F.lit(name).alias("problem"), found.alias("found")) for name, found in values_by_problem.items()]
+    problems = [F.struct(F.lit(name).alias("problem"), found.alias("found")) for name, found in values.items()]
     return rows.select("pipeline_id", "step_index", F.inline(F.array(*problems))).select(
         "pipeline_id", "step_index", "problem", F.explode("found").alias("value")
     )

@@ -1,6 +1,6 @@
 """Checking the rule conditions of a whole config table against the columns of their steps.
 
-Only Spark's analyzer can judge a condition, and it does not run inside tasks. So Spark first boils
+Only Spark's analyzer can check a condition, and it does not run inside tasks. So Spark first boils
 the rules down to their distinct cases: the condition with its compared values blanked out, and the
 types of the columns that it mentions. Each case is analysed once, on no data, and the verdicts are
 joined back to the rules.
@@ -13,15 +13,16 @@ from concurrent.futures import ThreadPoolExecutor
 from functools import cache
 from itertools import islice
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, ParseException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.functions.column_lists import DOUBLE_QUOTED, QUOTED_NAME, STRING_LITERAL, WORD, unquote_name
-from stepgate.functions.columns import let
+from stepgate.functions.columns import let, quote
 from stepgate.operators.joins import lookup
 from stepgate.operators.rules import is_sql_expression
-from stepgate.plans.outputs import step_outputs
+from stepgate.plans.outputs import step_outputs, with_declared_tables
+from stepgate.plans.steps import rules_of
 from stepgate.sources.files import report_frame
 from stepgate.sources.storage import save
 
@@ -38,6 +39,7 @@ _PROBLEM_OF_ERROR = {
     "DATATYPE_MISMATCH.FILTER_NOT_BOOLEAN": "not_boolean",
     "DATATYPE_MISMATCH": "wrong_types",
 }
+_SYNTAX_ERROR = "syntax", "The condition is not a SQL expression."
 _THREADS = 8
 _CASES_AT_A_TIME = 10_000
 
@@ -46,24 +48,30 @@ def check_conditions(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Return one row per rule that could not be evaluated, with its `problem` and Spark's `detail`.
 
     The problem is 'empty', 'syntax', 'unknown_column', 'unknown_function', 'not_boolean',
-    'wrong_types' or, for instance for an aggregate, 'invalid'. Where a step's columns are unknown,
-    only the first two can be found.
+    'wrong_types' or, for instance for an aggregate, 'invalid'. Only the first two can be found
+    where a step's columns are unknown, as after a user's function or another job's undeclared table.
     """
     spark = configs.sparkSession
+    steps = step_outputs(
+        configs,
+        save(with_declared_tables(catalog, configs)).rows,
+        trust_declared=True,
+        subject=lambda step: F.transform(rules_of(step), lambda rule: rule.dropFields("expectation_type")),
+        names_in=lambda rules: F.flatten(F.transform(F.array_compact(rules["condition"]), _names_in)),
+    )
     rules = (
-        step_outputs(configs, catalog, _names_in)
-        .select("*", F.posexplode("rules").alias("rule_index", "rule"))
-        .select("pipeline_id", "step_index", "rule_index", F.col("rule.name").alias("rule_name"), "rule.condition", "output.columns")
+        steps.select("pipeline_id", "step_index", "output.columns", F.posexplode("subject").alias("rule_index", "rule"))
+        .selectExpr("pipeline_id", "step_index", "rule_index", "rule.name AS rule_name", "rule.condition", "columns")
         .withColumn("shape", _without_values(F.coalesce("condition", F.lit(""))))
-        .withColumn("columns", let(_names_in(F.col("shape")), lambda names: F.array_sort(F.filter("columns", lambda column: F.array_contains(names, column["name"])))))
+        .withColumn("columns", let(_names_in(F.col("shape")), _columns_among))
         .withColumn("case", F.sha2(F.to_json(F.struct("shape", "columns")), 256))
     )
     rules = save(rules).rows
     cases = rules.select("case", "shape", "columns").distinct().toLocalIterator(prefetchPartitions=True)
-    judge, faults = _Judge(spark), []
+    check, faults = _CaseChecker(spark), []
     with ThreadPoolExecutor(_THREADS) as pool:
         while some := list(islice(cases, _CASES_AT_A_TIME)):
-            faults += [(case["case"], *fault) for case, fault in zip(some, pool.map(judge, some)) if fault]
+            faults += [(case["case"], *fault) for case, fault in zip(some, pool.map(check, some)) if fault]
     verdicts = report_frame(spark, faults, "case STRING, problem STRING, detail STRING")
     return lookup(rules, verdicts, "case", "inner").drop("case", "shape", "columns")
 
@@ -71,7 +79,12 @@ def check_conditions(configs: DataFrame, catalog: DataFrame) -> DataFrame:
 def _names_in(condition: Column) -> Column:
     """Return the lower-cased words and quoted names of a condition, which include its columns."""
     names = F.array_distinct(F.regexp_extract_all(condition, F.lit(_NAME), 1))
-    return F.transform(F.filter(names, lambda name: ~name.rlike(r"\A[0-9]*\z")), lambda name: F.lower(unquote_name(name)))
+    without_numbers = F.filter(names, lambda name: ~name.rlike(r"\A[0-9]*\z"))
+    return F.transform(without_numbers, lambda name: F.lower(unquote_name(name)))
+
+
+def _columns_among(names: Column) -> Column:
+    return F.array_sort(F.filter("columns", lambda column: F.array_contains(names, column["name"])))
 
 
 def _without_values(condition: Column) -> Column:
@@ -85,23 +98,24 @@ def _without_values(condition: Column) -> Column:
     return F.array_join(F.transform(F.regexp_extract_all(condition, F.lit(_TOKEN), 0), blank), "")
 
 
-class _Judge:
+class _CaseChecker:
     """Tells the problem and detail of one case, or None if it has none that can be seen."""
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
+        self._no_columns = spark.sql("SELECT 0")
         self._empty_frame = cache(self._make_empty_frame)
 
     def __call__(self, case: Row) -> tuple[str, str] | None:
         if not case.shape.strip():
             return "empty", "The rule has no condition."
-        if not is_sql_expression(self._spark, case.shape):
-            return "syntax", "The condition is not a SQL expression."
         frame = None if case.columns is None else self._empty_frame(tuple(case.columns))
         if frame is None:
-            return None
+            return None if is_sql_expression(self._spark, case.shape) else _SYNTAX_ERROR
         try:
             frame.where(case.shape)
+        except ParseException:
+            return _SYNTAX_ERROR
         except AnalysisException as error:
             kind = error.getCondition() or ""
             problem = next((name for prefix, name in _PROBLEM_OF_ERROR.items() if kind.startswith(prefix)), "invalid")
@@ -111,9 +125,10 @@ class _Judge:
     def _make_empty_frame(self, columns: tuple[Row, ...]) -> DataFrame | None:
         """Return a frame with these columns; one that a union gives several types takes the widest."""
         nulls = defaultdict(list)
+        for name, data_type in columns:
+            nulls[name].append(f"CAST(NULL AS {data_type})")
+        typed = [f"coalesce({', '.join(casts)}) AS {quote(name)}" for name, casts in nulls.items()]
         try:
-            for name, data_type in columns:
-                nulls[name].append(F.lit(None).cast(data_type))
-            return self._spark.sql("SELECT 0").select(*(F.coalesce(*typed).alias(name) for name, typed in nulls.items()))
+            return self._no_columns.selectExpr(*typed)
         except AnalysisException:
             return None

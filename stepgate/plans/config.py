@@ -101,7 +101,7 @@ class Step:
 
     @classmethod
     def from_config(cls, step: dict | None) -> Step:
-        """Take one element of a row's `steps` as it is; `Job.validate` judges it."""
+        """Take one element of a row's `steps` as it is; `Job.validate` checks it."""
         step = step or {}
         call, target = step.get("transformation") or {}, step.get("target") or {}
         sources = [source or {} for source in step.get("sources") or ()]

@@ -26,7 +26,7 @@ def dataset_use(configs: DataFrame) -> DataFrame:
     return (
         each_step(configs)
         .select("pipeline_id", F.posexplode(names).alias("position", "dataset"))
-        .dropna()
+        .where("pipeline_id IS NOT NULL AND dataset IS NOT NULL")
         .groupBy("pipeline_id", "dataset")
         .agg(F.expr("bool_or(position > 0) AS reads"), F.expr("bool_or(position = 0) AS writes"))
     )
@@ -45,7 +45,7 @@ def job_waves(configs: DataFrame) -> DataFrame:
 
 def order_in_waves(configs: DataFrame) -> DataFrame:
     """Like `job_waves`, with each job's number of direct upstream jobs."""
-    links = _links(configs)
+    links = save(_links(configs)).rows
     counted = _waves(configs, links).join(_count_upstream(links), "pipeline_id", "left")
     return counted.selectExpr("pipeline_id", "coalesce(n_upstream, 0) AS n_upstream", "wave")
 
@@ -60,7 +60,8 @@ def find_groups(configs: DataFrame) -> DataFrame:
     """Split the jobs into groups with no dependency between them, each named after its least id."""
     linked = _of_jobs(connected_components(_job_graph(_links(configs))))
     own_node = F.concat(F.lit(_JOB), "pipeline_id")
-    members = _jobs(configs).join(linked, "pipeline_id", "left").withColumn("component", F.coalesce("component", own_node))
+    members = _jobs(configs).join(linked, "pipeline_id", "left")
+    members = members.withColumn("component", F.coalesce("component", own_node))
     return _describe_groups(members, "group")
 
 
@@ -83,7 +84,7 @@ def _links(configs: DataFrame) -> DataFrame:
     """Return the uses of the datasets that are both written and read, with how each is shared."""
     use = dataset_use(configs)
     shared = _sharing(use).where("n_writers > 0 AND n_readers > 0")
-    return save(lookup(use, shared, "dataset", "inner")).rows
+    return lookup(use, shared, "dataset", "inner")
 
 
 def _job_graph(links: DataFrame) -> DataFrame:
@@ -145,5 +146,7 @@ def _of_jobs(nodes: DataFrame) -> DataFrame:
 
 
 def _describe_groups(members: DataFrame, kind: str) -> DataFrame:
-    groups = members.groupBy("component").agg(F.min("pipeline_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size"))
+    groups = members.groupBy("component").agg(
+        F.min("pipeline_id").alias(f"{kind}_id"), F.count("*").alias(f"{kind}_size")
+    )
     return lookup(members, groups, "component", "inner").drop("component")

@@ -44,5 +44,9 @@ def rule_changes(edits: DataFrame) -> DataFrame:
     rules = F.coalesce(F.flatten(F.transform("steps", rules_with_target)), F.array())
     versions = puts.select(EDITS.key, *EDITS.version, rules.alias("rules")).dropDuplicates([EDITS.change_id])
     pairs = Timeline.of(puts, EDITS.key, EDITS.version).previous(versions, F.col("rules"), "before")
-    differences = "stack(2, 'added', array_except(rules, before), 'removed', array_except(before, rules)) AS (change, found)"
-    return pairs.selectExpr("edit_id", "pipeline_id", differences).select("edit_id", "pipeline_id", "change", F.inline("found"))
+    differences = pairs.selectExpr(
+        "edit_id",
+        "pipeline_id",
+        "stack(2, 'added', array_except(rules, before), 'removed', array_except(before, rules)) AS (change, found)",
+    )
+    return differences.select("edit_id", "pipeline_id", "change", F.inline("found"))

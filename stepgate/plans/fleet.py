@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
+from functools import partial
 from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
@@ -22,7 +24,13 @@ log = logging.getLogger(__name__)
 _REPORT = "pipeline_id STRING, outcome STRING, failed_step INT, stored_targets INT, stored_rows BIGINT, error STRING"
 
 
-def run_all(warehouse: Warehouse, configs: DataFrame, registry: Registry = default_registry, parallel: int = 4) -> DataFrame:
+def run_all(
+    warehouse: Warehouse,
+    configs: DataFrame,
+    registry: Registry = default_registry,
+    parallel: int = 4,
+    streamed: Collection[str] = (),
+) -> DataFrame:
     """Run every job after the jobs whose tables it reads, and report one row per config row.
 
     A job is 'rejected' before it writes anything, 'failed' at some step, or 'done'; none of these
@@ -32,22 +40,19 @@ def run_all(warehouse: Warehouse, configs: DataFrame, registry: Registry = defau
     """
     spark = warehouse.spark
     counts = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"))
-    queue = lookup(lookup(configs, job_waves(configs), "pipeline_id"), counts, "pipeline_id").orderBy(F.asc_nulls_last("wave"), "pipeline_id")
-
-    def attempt(row: Row) -> tuple:
-        return _attempt(warehouse, row, registry, session_views=parallel == 1)
-
+    queue = lookup(configs, job_waves(configs).join(counts, "pipeline_id"), "pipeline_id")
+    attempt = partial(_attempt, warehouse, registry=registry, streamed=streamed, session_views=parallel == 1)
     report = []
-    for wave, rows in groupby(queue.toLocalIterator(), lambda row: row.wave):
+    for wave, rows in groupby(queue.orderBy(F.asc_nulls_last("wave")).toLocalIterator(), lambda row: row.wave):
         report += side_by_side(spark, attempt, rows, threads=1 if wave is None else parallel)
     return report_frame(spark, report, _REPORT)
 
 
-def _attempt(warehouse: Warehouse, row: Row, registry: Registry, session_views: bool) -> tuple:
+def _attempt(warehouse: Warehouse, row: Row, **options) -> tuple:
     try:
         if row.n_rows != 1:
             raise ConfigError(row.pipeline_id, ["it needs an id that no other config row has"])
-        run = run_job(warehouse, Job.from_config(row), registry, session_views=session_views)
+        run = run_job(warehouse, Job.from_config(row), **options)
         outcome, failed_step, error = "done", None, None
     except ConfigError as rejection:
         log.warning("%s", rejection)

@@ -8,11 +8,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stepgate.functions.times import week_start
 from stepgate.operators.baselines import compare_with_levels, learn_weekly_levels
 from stepgate.operators.joins import lookup
 from stepgate.plans.dependencies import dataset_use
-from stepgate.plans.steps import is_view, linked_steps, steps_read_by
+from stepgate.plans.steps import each_step, is_view, linked_steps, steps_read_by
 
 _STEP = ["pipeline_id", "step_index"]
 _SUCCEEDED = "outcome = 'done'"
@@ -21,14 +20,15 @@ _SUCCEEDED = "outcome = 'done'"
 def weekly_rule_rates(run_log: DataFrame) -> DataFrame:
     """Return the failure rate of every rule per week, next to its rate in the week before."""
     rule = [*_STEP, "rule_name"]
+    monday = F.expr("date_sub(date(started_at), weekday(date(started_at)))")
     weekly = (
         run_log.where("rows_seen IS NOT NULL AND array_size(checks) > 0")
-        .select("run_id", *_STEP, week_start(F.col("started_at")).alias("week"), "rows_seen", "checks")
+        .select("run_id", *_STEP, monday.alias("week"), "rows_seen", "checks")
         .distinct()
         .select(*_STEP, "week", "rows_seen", F.inline("checks"))
         .where("failed_rows IS NOT NULL")
         .groupBy(*_STEP, F.col("name").alias("rule_name"), "week")
-        .agg(F.count("*").alias("n_checks"), F.sum("rows_seen").alias("rows_seen"), F.sum("failed_rows").alias("failed_rows"))
+        .agg(F.count("*").alias("n_checks"), *(F.sum(name).alias(name) for name in ("rows_seen", "failed_rows")))
         .withColumn("failure_rate", F.try_divide("failed_rows", "rows_seen"))
     )
     # The window sees one row per week, however often the job ran.
@@ -37,9 +37,55 @@ def weekly_rule_rates(run_log: DataFrame) -> DataFrame:
     return weekly.withColumn("previous_rate", F.when(follows_directly, F.lag("failure_rate").over(by_week)))
 
 
+def rule_effectiveness(run_log: DataFrame, configs: DataFrame) -> DataFrame:
+    """Rate every named rule of every step by the runs in which it saw rows.
+
+    The `verdict` is 'never_checked', 'never_fails' (a candidate for tightening), 'always_fails' (it
+    alarms in every run, so nobody listens) or 'discriminates'.
+    """
+    rule = [*_STEP, "rule_name"]
+    configured = each_step(configs).select(*_STEP, F.explode("step.target.expectations.name").alias("rule_name"))
+    observed = (
+        run_log.where("rows_seen > 0")
+        .select("run_id", *_STEP, F.inline("checks"))
+        .where("failed_rows IS NOT NULL")
+        .groupBy("run_id", *_STEP, F.col("name").alias("rule_name"))
+        .agg(F.expr("bool_or(failed_rows > 0) AS fired"))
+        .groupBy(*rule)
+        .agg(F.count("*").alias("n_runs"), F.count_if("fired").alias("n_fired"))
+    )
+    verdict = (
+        F.when(F.col("n_runs") == 0, "never_checked")
+        .when(F.col("n_fired") == 0, "never_fails")
+        .when(F.col("n_fired") == F.col("n_runs"), "always_fails")
+        .otherwise("discriminates")
+    )
+    return configured.dropna().distinct().join(observed, rule, "left").fillna(0).withColumn("verdict", verdict)
+
+
+def step_reliability(run_log: DataFrame) -> DataFrame:
+    """Tell for every step how its runs ended, when it last succeeded, and how long its successful runs took."""
+    seconds = "CAST(finished_at - started_at AS BIGINT)"
+    return (
+        run_log.select("run_id", *_STEP, "started_at", "finished_at", "outcome")
+        .distinct()
+        .groupBy(*_STEP)
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.expr("count_if(outcome = 'failed') AS n_failed"),
+            F.expr("count_if(outcome IS NULL) AS n_killed"),
+            F.expr(f"count_if({_SUCCEEDED}) / count(*) AS success_rate"),
+            F.expr(f"max(finished_at) FILTER (WHERE {_SUCCEEDED}) AS last_done"),
+            F.expr(f"avg({seconds}) FILTER (WHERE {_SUCCEEDED}) AS mean_seconds"),
+            F.expr(f"max({seconds}) FILTER (WHERE {_SUCCEEDED}) AS max_seconds"),
+        )
+    )
+
+
 def forecast_volumes(run_log: DataFrame, is_training: Column, min_runs: int = 4) -> DataFrame:
     """Learn each step's usual volume from the training runs, and flag other runs at under half or over twice that."""
-    volumes = run_log.where(f"{_SUCCEEDED} AND rows_seen >= 0").select("run_id", *_STEP, "started_at", "rows_seen").distinct()
+    counted = run_log.where(f"{_SUCCEEDED} AND rows_seen >= 0")
+    volumes = counted.select("run_id", *_STEP, "started_at", "rows_seen").distinct()
     levels = learn_weekly_levels(volumes.where(is_training), _STEP, "started_at", "rows_seen", min_runs)
     return compare_with_levels(volumes.where(~is_training), levels, _STEP, "started_at", "rows_seen").selectExpr(
         "run_id", "step_index", "pipeline_id", "rows_seen", "expected AS expected_rows", "unusual"
@@ -70,12 +116,13 @@ def resume_plan(run_log: DataFrame, configs: DataFrame) -> DataFrame:
         return is_unfinished(link) | (link["is_view"] & read_by_step_to_run)
 
     link = F.col("link")
+    reason = F.when(is_unfinished(link), "unfinished").otherwise("view_needed")
     return (
         progress.join(jobs.where("n_rows = 1"), "pipeline_id")
         .withColumn("used", steps_read_by(F.col("outline"), must_run))
         .select("pipeline_id", "run_id", "done", "used", F.explode("outline").alias("link"))
         .where(must_run(link, F.array_contains("used", link["step_index"])))
-        .select("pipeline_id", "link.step_index", "run_id", F.when(is_unfinished(link), "unfinished").otherwise("view_needed").alias("reason"))
+        .select("pipeline_id", "link.step_index", "run_id", reason.alias("reason"))
     )
 
 

@@ -116,7 +116,8 @@ def rule_coverage(configs: DataFrame) -> DataFrame:
         F.transform(known_rules, lambda rule: fact(F.col("target"), rule["expectation_type"], rule["condition"])),
         fact(F.col("target"), F.lit("stored")),
     )
-    is_key_check = (step["transformation"]["transformation_id"] == KEY_COUNTS) & F.exists(rules_of(step), demands_unique_keys)
+    counts_keys = step["transformation"]["transformation_id"] == KEY_COUNTS
+    is_key_check = counts_keys & F.exists(rules_of(step), demands_unique_keys)
     checked = F.transform(source_names(step), lambda source: fact(source, F.lit("key check")))
     facts = F.flatten(F.array_compact(F.array(F.when(is_stored(step), written), F.when(is_key_check, checked))))
 

@@ -27,7 +27,8 @@ def list_edges(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     target of any row), 'external' (a `table_name` of `catalog`) and 'missing'.
     """
     step = F.col("step")
-    stored = each_step(configs).where(is_stored(step)).select(target_name(step).alias("source_name"), F.lit(True).alias("is_stored"))
+    storing = each_step(configs).where(is_stored(step))
+    stored = storing.select(target_name(step).alias("source_name"), F.lit(True).alias("is_stored"))
     external = catalog.select(F.col("table_name").alias("source_name"), F.lit(False).alias("is_stored"))
     known = stored.union(external).groupBy("source_name").agg(F.bool_or("is_stored").alias("is_stored"))
     edges = (

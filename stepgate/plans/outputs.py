@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepgate.functions.column_lists import column_list
-from stepgate.functions.columns import let
+from stepgate.functions.columns import let, list_for
 from stepgate.functions.transformations import (
     COUNT_COLUMN,
     KEY_COUNTS,
@@ -24,12 +24,14 @@ from stepgate.functions.transformations import (
     TAGGED_UNION,
 )
 from stepgate.operators.joins import lookup
-from stepgate.plans.steps import arguments, each_step, is_stored, key_names, linked_steps, rules_of
+from stepgate.plans.steps import arguments, each_step, is_stored, key_names, linked_steps, target_name
 from stepgate.sources.storage import save
 
 _COLUMNS = "ARRAY<STRUCT<name: STRING, type: STRING>>"
 _OUTPUT = f"STRUCT<tables: ARRAY<STRING>, columns: {_COLUMNS}>"
 
+# One sweep over a job's `calls`. `done` holds the outputs of the steps before, and `found` the
+# catalog's answers to the job's questions.
 _INPUTS = """
     transform(call.inputs, input -> CASE
         WHEN input.producer IS NOT NULL THEN done[input.producer]
@@ -60,34 +62,35 @@ _SWEEP = f"""
         IF(call.declared IS NULL, NULL, struct(array() AS tables, call.declared AS columns))
     ) AS {_OUTPUT})))
 """
+_OUTSIDE_TABLES = "array_distinct(filter(flatten(array_compact(job.calls.inputs)), i -> i.producer IS NULL).name)"
 
 
 def step_outputs(
-    configs: DataFrame, catalog: DataFrame, names_in_rule: Callable[[Column], Column] | None = None
+    configs: DataFrame,
+    catalog: DataFrame,
+    trust_declared: bool = False,
+    subject: Callable[[Column], Column] = lambda step: F.array().cast("array<string>"),
+    names_in: Callable[[Column], Column] = lambda names: names,
 ) -> DataFrame:
     """Describe each step's `output`, which is null where the built-in transformations do not tell it.
 
-    An output has all columns of its `tables`, plus its typed `columns`. The latter include the
-    columns of those tables that the job asks about, so even a very wide table is never gathered
-    into one row. The job asks about its keys and, if `names_in_rule` is given, about the names that
-    this finds in its conditions. In that case the steps also keep their `rules`, and a declared
-    schema stands in for an output that is otherwise unknown.
+    An output has all columns of its `tables`, plus its typed `columns`. The latter include only those
+    columns of the tables that the job asks about, so a very wide table is never gathered into one
+    row. A job asks about its keys, and about the `names_in` the `subject` of each step; that subject
+    is returned too. With `trust_declared`, a declared schema stands in for an unknown output.
     """
-    for_rules = names_in_rule is not None
-    jobs = configs.select(F.struct("pipeline_id", F.transform(linked_steps(), lambda link: _call(link, for_rules)).alias("calls")).alias("job"))
-    asked = F.flatten(F.array_compact("job.calls.keys"))
-    if for_rules:
-        mentioned = F.transform(F.flatten("job.calls.rules"), lambda rule: names_in_rule(rule["condition"]))
-        asked = F.concat(asked, F.flatten(F.array_compact(mentioned)))
-
-    # A question without a column asks whether the table exists.
-    tables = F.expr("array_distinct(filter(flatten(array_compact(job.calls.inputs)), input -> input.producer IS NULL).name)")
-    questions = let(
-        F.array_prepend(F.array_distinct(asked), F.lit(None)),
-        lambda names: F.flatten(
-            F.transform(tables, lambda table: F.transform(names, lambda name: F.struct(table.alias("table_name"), name.alias("name"))))
-        ),
-    )
+    calls = F.transform(linked_steps(), lambda link: _call(link, trust_declared, subject))
+    jobs = configs.select(F.struct("pipeline_id", calls.alias("calls")).alias("job"))
+    asked = F.flatten(F.array_compact(F.concat("job.calls.keys", F.transform("job.calls.subject", names_in))))
+
+    def ask_each_table(names: Column) -> Column:
+        def ask(table: Column) -> Column:
+            return F.transform(names, lambda name: F.struct(table.alias("table_name"), name.alias("name")))
+
+        return F.flatten(F.transform(F.expr(_OUTSIDE_TABLES), ask))
+
+    # A question without a name asks whether the table exists.
+    questions = let(F.array_prepend(F.array_distinct(asked), F.lit(None)), ask_each_table)
     # Config rows have no id. Their content tells them apart even when a lost task is redone, and
     # the input partition keeps a great many copies of one row from meeting in one task.
     asking = (
@@ -105,25 +108,42 @@ def step_outputs(
             F.expr("collect_set(IF(is_listed, struct(table_name, struct(name, type) AS column), NULL)) AS found"),
         )
     )
-    steps = F.posexplode(F.arrays_zip(F.expr(_SWEEP).alias("output"), F.col("job.calls.rules").alias("rules")))
+    steps = F.arrays_zip(F.expr(_SWEEP).alias("output"), F.col("job.calls.subject").alias("subject"))
     return (
-        answered.select("job.pipeline_id", "copies", steps.alias("step_index", "found"))
+        answered.select("job.pipeline_id", "copies", F.posexplode(steps).alias("step_index", "step"))
         .select("*", F.explode(F.sequence(F.lit(1), "copies")))
-        .select("pipeline_id", "step_index", "found.*")
+        .select("pipeline_id", "step_index", "step.*")
     )
 
 
+def with_declared_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
+    """Extend a listing by the stored targets that declare a schema, so that their readers can be checked too."""
+    step = F.col("step")
+    declared = each_step(configs).select(target_name(step).alias("table_name"), F.inline(_declared_columns(step)))
+    listed = catalog.select("table_name", "column_name", "data_type")
+    return listed.union(declared.where("table_name IS NOT NULL").distinct())
+
+
 def propagate_columns(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Return one row per lower-cased output column of every step whose output can be derived."""
-    outputs = save(step_outputs(configs, catalog).where("output IS NOT NULL").selectExpr(
-        "pipeline_id", "step_index", "output.tables", "array_distinct(output.columns.name) AS named"
-    )).rows
-    # Many steps share one set of tables, and a set's repeated columns are merged only once.
-    table_sets = outputs.select("tables").distinct().select("tables", F.explode("tables").alias("table_name"))
-    set_columns = lookup(table_sets, _typed_columns(catalog), "table_name", "inner").select("tables", "name").distinct()
-    inherited = lookup(outputs, set_columns, "tables", "inner").where("NOT array_contains(named, name)")
-    return inherited.selectExpr("pipeline_id", "step_index", "name AS column_name").union(
-        outputs.select("pipeline_id", "step_index", F.explode("named"))
+    outputs = save(step_outputs(configs, catalog).drop("subject").where("output IS NOT NULL")).rows
+    return _each_column(outputs, catalog).select("pipeline_id", "step_index", "column_name")
+
+
+def check_declared_schemas(configs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Find the columns over which a run would refuse a stored target's declared schema.
+
+    `problem` is 'not_produced' for a declared column that the step lacks, and 'not_declared' for the
+    opposite. Steps whose output is unknown are not listed.
+    """
+    catalog = save(with_declared_tables(catalog, configs)).rows
+    steps = step_outputs(configs, catalog, trust_declared=True, subject=lambda step: _declared_columns(step)["name"])
+    outputs = save(steps.where("output IS NOT NULL AND subject IS NOT NULL")).rows
+    lacking = outputs.selectExpr("*", "explode(array_except(subject, output.columns.name)) AS column_name")
+    undeclared = _each_column(outputs, catalog).where("NOT array_contains(subject, column_name)")
+    finding = ["pipeline_id", "step_index", "column_name"]
+    return lacking.select(*finding, F.lit("not_produced").alias("problem")).union(
+        undeclared.select(*finding, F.lit("not_declared"))
     )
 
 
@@ -135,7 +155,7 @@ def find_union_drift(configs: DataFrame, catalog: DataFrame) -> DataFrame:
         return F.when(F.size(found) == 1, F.lower(F.get(found, 0)["fully_qualified_name"]))
 
     pair = ["left_table", "right_table"]
-    sides = (
+    pairs = (
         each_step(configs)
         .where(F.col("step.transformation.transformation_id") == TAGGED_UNION)
         .select(only_source(LEFT_ALIAS).alias("left_table"), only_source(RIGHT_ALIAS).alias("right_table"))
@@ -143,42 +163,59 @@ def find_union_drift(configs: DataFrame, catalog: DataFrame) -> DataFrame:
         .distinct()
     )
     for side in pair:
-        sides = lookup(sides, catalog.select(F.col("table_name").alias(side)).distinct(), side, "left_semi")
-    columns = lookup(
-        sides.select(*pair, F.explode(F.array(*pair)).alias("table_name")), _typed_columns(catalog), "table_name", "inner"
-    )
-    tidy_type = F.upper(F.replace("type", F.lit(" ")))
-    compared = columns.groupBy(*pair, F.col("name").alias("column_name")).agg(
-        F.max(F.when(F.col("table_name") == F.col("left_table"), tidy_type)).alias("left_type"),
-        F.max(F.when(F.col("table_name") == F.col("right_table"), tidy_type)).alias("right_type"),
+        pairs = lookup(pairs, catalog.select(F.col("table_name").alias(side)).distinct(), side, "left_semi")
+    sides = pairs.select(*pair, F.explode(F.array(*pair)).alias("table_name"))
+    return (
+        lookup(sides, _typed_columns(catalog), "table_name", "inner")
+        .groupBy(*pair, F.col("name").alias("column_name"))
+        .agg(
+            F.expr("max(upper(replace(type, ' '))) FILTER (WHERE table_name = left_table) AS left_type"),
+            F.expr("max(upper(replace(type, ' '))) FILTER (WHERE table_name = right_table) AS right_type"),
+        )
+        .where("NOT left_type <=> right_type")
+        .selectExpr(
+            *pair,
+            "column_name",
+            "CASE WHEN right_type IS NULL THEN 'left_only' WHEN left_type IS NULL THEN 'right_only' "
+            "ELSE 'type_differs' END AS problem",
+            "left_type",
+            "right_type",
+        )
     )
-    problem = F.when(F.isnull("right_type"), "left_only").when(F.isnull("left_type"), "right_only").otherwise("type_differs")
-    return compared.where("NOT left_type <=> right_type").select(*pair, "column_name", problem.alias("problem"), "left_type", "right_type")
 
 
 def _typed_columns(catalog: DataFrame) -> DataFrame:
     return catalog.selectExpr("table_name", "lower(column_name) AS name", "data_type AS type")
 
 
-def _call(link: Column, for_rules: bool) -> Column:
+def _declared_columns(step: Column) -> Column:
+    declared = F.when(is_stored(step), column_list(step["target"]["schema"]))
+    return F.transform(declared, lambda column: F.struct(F.lower(column["name"]), column["type"])).cast(_COLUMNS)
+
+
+def _call(link: Column, trust_declared: bool, subject: Callable[[Column], Column]) -> Column:
     """Reduce a linked step to what decides its output. A missing alias gives a null input."""
     step = link["step"]
     function = step["transformation"]["transformation_id"]
-    required = F.create_map(*(F.lit(part) for name, aliases in REQUIRED_ALIASES.items() for part in (name, list(aliases))))
-    inputs = F.transform(
-        F.try_element_at(required, function),
-        lambda alias: F.try_element_at(F.filter(link["inputs"], lambda source: source["alias"] == alias), F.lit(-1)),
-    )
-    declared = F.lit(None)
-    if for_rules:
-        declared = F.transform(
-            F.when(is_stored(step), column_list(step["target"]["schema"])),
-            lambda column: F.struct(F.lower(column["name"]), column["type"]),
-        )
+
+    def last_input(alias: Column) -> Column:
+        return F.try_element_at(F.filter(link["inputs"], lambda source: source["alias"] == alias), F.lit(-1))
+
     return F.struct(
         function.alias("function"),
-        inputs.alias("inputs"),
+        F.transform(list_for(function, REQUIRED_ALIASES), last_input).alias("inputs"),
         F.when(function == KEY_COUNTS, key_names(arguments(step))).alias("keys"),
-        declared.cast(_COLUMNS).alias("declared"),
-        F.when(F.lit(for_rules), rules_of(step)).alias("rules"),
+        (_declared_columns(step) if trust_declared else F.lit(None).cast(_COLUMNS)).alias("declared"),
+        subject(step).alias("subject"),
     )
+
+
+def _each_column(outputs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Repeat each row once per distinct `column_name` of its output."""
+    outputs = outputs.selectExpr("*", "output.tables", "array_distinct(output.columns.name) AS named").drop("output")
+    # Many steps share one set of tables, and the columns that a set has twice are merged only once.
+    table_sets = outputs.select("tables").distinct().select("tables", F.explode("tables").alias("table_name"))
+    listed = lookup(table_sets, _typed_columns(catalog), "table_name", "inner")
+    set_columns = listed.selectExpr("tables", "name AS column_name").distinct()
+    inherited = lookup(outputs, set_columns, "tables", "inner").where("NOT array_contains(named, column_name)")
+    return inherited.unionByName(outputs.withColumn("column_name", F.explode("named")))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stepgate.functions.columns import quote
 from stepgate.functions.registry import Registry, default_registry
 from stepgate.operators.rules import Action, RuleCounts, RuleViolation
-from stepgate.operators.targets import checked_view, store
+from stepgate.operators.targets import checked_view, store, with_declared_schema
 from stepgate.plans.config import ConfigError, Job, Step, TargetType, load_job
 from stepgate.sources.files import report_frame
 from stepgate.sources.warehouse import Warehouse
@@ -90,7 +90,8 @@ class JobRun:
     def step_report(self) -> DataFrame:
         """Return one row per step, with the number of its rows that broke a fail rule."""
         rows = [(run.index, run.step.target, str(run.outcome), run.violations) for run in self.steps]
-        return report_frame(self.warehouse.spark, rows, "step_index INT, target_name STRING, outcome STRING, violations BIGINT")
+        columns = "step_index INT, target_name STRING, outcome STRING, violations BIGINT"
+        return report_frame(self.warehouse.spark, rows, columns)
 
     def log_rows(self, run_id: int) -> DataFrame:
         """Return one row per step that started, to append to the run log that `history` analyses."""
@@ -144,6 +145,7 @@ def run_job(
     streamed: Collection[str] = (),
     only_steps: Collection[int] | None = None,
     session_views: bool = True,
+    dry_run: bool = False,
 ) -> JobRun:
     """Validate a job and run its steps in order.
 
@@ -154,25 +156,27 @@ def run_job(
     The sources named in `streamed` are read as streams, so the `table` targets made from them get
     only new rows appended. `only_steps` resumes a stopped run with the steps that
     `history.resume_plan` lists. While the job runs, SQL can read its temporary views by name,
-    unless `session_views` is off because other jobs share the session.
+    unless `session_views` is off because other jobs share the session. A `dry_run` stores nothing:
+    it treats every target as a view, and so tells what a real run would count and where it would stop.
     """
     spark = warehouse.spark
     job.validate(spark, registry)
     run = JobRun(job, warehouse, [StepRun(index, step) for index, step in enumerate(job.steps)])
     chosen = [step_run for step_run in run.steps if only_steps is None or step_run.index in only_steps]
     _require_views(job, [step_run.step for step_run in chosen])
-    streamed = {name.lower() for name in streamed}
+    streams = set() if dry_run else {name.lower() for name in streamed}
+
+    def read(name: str) -> DataFrame:
+        return warehouse.read_stream(name) if name.lower() in streams else run.read(name)
 
     with ExitStack() as cleanup:
         for step_run in chosen:
             step = step_run.step
             step_run.started_at = _now()
             try:
-                sources = {
-                    source.alias: warehouse.read_stream(source.name) if source.name.lower() in streamed else run.read(source.name)
-                    for source in step.sources
-                }
-                step_run.counts = _publish(run, step, registry[step.transformation](sources, **step.arguments))
+                sources = {source.alias: read(source.name) for source in step.sources}
+                result = registry[step.transformation](sources, **step.arguments)
+                step_run.counts = _publish(run, step, result, dry_run)
                 if session_views and not step.is_stored:
                     cleanup.enter_context(_session_view(spark, step.target, run.read(step.target)))
                 step_run.outcome = Outcome.PUBLISHED
@@ -185,13 +189,14 @@ def run_job(
     return run
 
 
-def _publish(run: JobRun, step: Step, result: DataFrame) -> RuleCounts | None:
+def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool) -> RuleCounts | None:
     if not isinstance(result, DataFrame):
         raise TypeError(f"{step.transformation} returned {type(result).__name__} instead of a DataFrame")
-    if result.isStreaming and step.target_type != TargetType.TABLE:
-        raise ValueError(f"A stream can feed only a table, not a {step.target_type}")
-    if not step.is_stored:
-        run.views[step.target.lower()], counts = checked_view(step.target, result, step.rules)
+    if result.isStreaming and step.target_type != TargetType.TABLE and (step.is_stored or step.rules):
+        raise ValueError("A stream can feed only a table, directly or through temporary views without rules")
+    if dry_run or not step.is_stored:
+        result, rules = with_declared_schema(result, step.rules, step.schema if step.is_stored else None)
+        run.views[step.target.lower()], counts = checked_view(step.target, result, rules)
         return counts
     write = append_stream if result.isStreaming else store
     return write(run.warehouse, step.target, result, step.rules, step.schema, step.comment or "")

@@ -23,7 +23,8 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    return SparkSession.builder.master(f"local[{cores}]").appName("stepgate").config(map=defaults | settings).getOrCreate()
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("stepgate")
+    return builder.config(map=defaults | settings).getOrCreate()
 
 
 @contextmanager

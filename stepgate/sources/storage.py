@@ -33,17 +33,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 def unique_name() -> str:
     """Return a name for a new folder or schema; such names sort by the time they were made."""
-    return f"{datetime.now(UTC):%Y%m%d%H%M%S}_{uuid.uuid4().hex[:12]}"
+    return f"{datetime.now(UTC):%Y%m%d%H%M%S%f}_{uuid.uuid4().hex[:8]}"
 
 
-def _on_file_system(spark: SparkSession, path: str):
+def on_file_system(spark: SparkSession, path: str):
+    """Return the Hadoop file system and path object for a path."""
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     return hadoop_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), hadoop_path
 
 
 def ensure_folder(spark: SparkSession, path: str) -> str:
     """Create a folder if it is missing, so that reading it gives no rows instead of an error."""
-    file_system, hadoop_path = _on_file_system(spark, path)
+    file_system, hadoop_path = on_file_system(spark, path)
     file_system.mkdirs(hadoop_path)
     return path
 
@@ -60,7 +61,7 @@ class NewFolder:
         return ensure_folder(self._spark, f"{self.path}/{name}")
 
     def remove(self) -> None:
-        file_system, path = _on_file_system(self._spark, self.path)
+        file_system, path = on_file_system(self._spark, self.path)
         file_system.delete(path, True)
 
 

@@ -21,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from stepgate.functions.columns import quote
 from stepgate.sources.files import report_frame
-from stepgate.sources.storage import NewFolder, shared_folder, unique_name
+from stepgate.sources.storage import NewFolder, on_file_system, shared_folder, unique_name
 
 log = logging.getLogger(__name__)
 
@@ -154,6 +154,22 @@ class Warehouse:
         for name, path, schema in self._write_split(split):
             self._point(name, path, schema, None)
 
+    def superseded_folders(self, name: str) -> list[str]:
+        """List the folders of a table's older versions, for a retention job to remove once no one reads them.
+
+        Two tables that are filled by a split share their folders; take those listed for both.
+        """
+        record = self.describe(name)
+        current = re.fullmatch(r"(.*\.versions(?:\.split)?)/([^/]+)(?:/[^/]+)?", record.get("location", ""))
+        if current is None or record.get("partition_columns"):
+            return []
+        parent, version = current.groups()
+        file_system, path = on_file_system(self.spark, parent)
+        found = sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        progress = _progress_of(record) or ""
+        # A folder that is newer than the current version may be a write that is still going on.
+        return [f"{parent}/{older}" for older in found if older < version and older not in progress]
+
     def open_stream_target(
         self,
         name: str,
@@ -173,7 +189,8 @@ class Warehouse:
         shared = companion_of and self.progress_folder(companion_of)
         if not self.exists(name):
             folder = NewFolder(self.spark, self._table_folder(name))
-            self._create(table, folder.subfolder("rows"), stored, comment, batched, shared or folder.subfolder("progress"))
+            progress = shared or folder.subfolder("progress")
+            self._create(table, folder.subfolder("rows"), stored, comment, batched, progress)
         record = self.describe(name)
         progress = _progress_of(record)
         same_columns = self.spark.read.table(table).schema.simpleString() == stored.simpleString()
@@ -277,7 +294,9 @@ class Warehouse:
             raise ValueError(f"{name} is a view and cannot be replaced by a table")
         catalog, schema_name, short_name = self._parts(name)
         table, suffix = self.resolve(name), unique_name()
-        incoming, replaced = (f"{quote(schema_name)}.{quote(f'{short_name}_{role}_{suffix}')}" for role in ("new", "old"))
+        final, incoming, replaced = (
+            f"{quote(schema_name)}.{quote(short_name + ending)}" for ending in ("", f"_new_{suffix}", f"_old_{suffix}")
+        )
         self._create(f"{quote(catalog)}.{incoming}", path, schema, comment)
         if record["type"] == "EXTERNAL":
             self.spark.sql(f"DROP TABLE {table}")
@@ -285,7 +304,7 @@ class Warehouse:
             # Dropping a managed table would delete files that something else wrote.
             self.spark.sql(f"ALTER TABLE {table} RENAME TO {replaced}")
             log.warning("The managed table %s was replaced; its rows are kept as %s", table, replaced)
-        self.spark.sql(f"ALTER TABLE {quote(catalog)}.{incoming} RENAME TO {quote(schema_name)}.{quote(short_name)}")
+        self.spark.sql(f"ALTER TABLE {quote(catalog)}.{incoming} RENAME TO {final}")
 
     def _create(
         self,

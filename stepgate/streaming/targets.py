@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stepgate.functions.columns import Keys, column
+from stepgate.functions.transformations import stack
 from stepgate.operators.changes import ChangeFeed, merge_changes, replace_keys
+from stepgate.operators.keys import latest_per_key
 from stepgate.operators.rules import RULE_COLUMNS, Rule, RuleCounts, watch_rules
 from stepgate.operators.targets import with_declared_schema
 from stepgate.sources.files import report_frame
@@ -59,7 +61,8 @@ def batch_rule_counts(warehouse: Warehouse, name: str) -> DataFrame:
     progress = warehouse.progress_folder(name)
     if progress is None:
         raise ValueError(f"{name} is not fed by a stream")
-    records = warehouse.spark.read.schema(_BATCH_RECORD).parquet(ensure_folder(warehouse.spark, _counts_folder(progress)))
+    folder = ensure_folder(warehouse.spark, _counts_folder(progress))
+    records = warehouse.spark.read.schema(_BATCH_RECORD).parquet(folder)
     # A batch that was replayed after a crash may have been recorded twice.
     return records.dropDuplicates(["batch_id"]).select("batch_id", F.inline("rules"))
 
@@ -94,7 +97,9 @@ def keep_totals(warehouse: Warehouse, name: str, totals: DataFrame, keys: Keys,
     catch_up(totals, progress, update, "update", large_state)
 
 
-def merge_stream(warehouse: Warehouse, name: str, changes: DataFrame, feed: ChangeFeed, attributes: Sequence[str]) -> None:
+def merge_stream(
+    warehouse: Warehouse, name: str, changes: DataFrame, feed: ChangeFeed, attributes: Sequence[str]
+) -> None:
     """Keep a table of each key's current `attributes` from a stream of changes in any order."""
     columns = changes.select(feed.key, *feed.version, *map(column, attributes))
     progress = warehouse.open_stream_target(name, columns.schema, batched=False)
@@ -106,12 +111,14 @@ def _counts_folder(progress: str) -> str:
 
 
 def _unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Keep one row of each key that is not stored yet.
+    """Keep one row of each key that is not stored yet, with a single shuffle.
 
-    Copies are merged in every task before the shuffle. Only stored keys within the batch's range
-    are compared, which lets Parquet skip most of the history when keys grow with time.
+    The stored keys join the batch as rows that win against any other. Only those within the batch's
+    range are read, which lets Parquet skip most of the history when keys grow with time.
     """
-    bounds = batch.agg(F.min(column(key)).alias("least"), F.max(column(key)).alias("greatest")).first()
-    in_range = column(key).between(bounds.least, bounds.greatest) | column(key).isNull()
-    seen = stored.where(in_range).select(column(key).alias("_seen_key"))
-    return batch.dropDuplicates([key]).join(seen, column(key).eqNullSafe(F.col("_seen_key")), "left_anti")
+    rows = batch.withColumn("_is_stored", F.lit(False))
+    if not stored.isEmpty():
+        least, greatest = batch.agg(F.min(column(key)), F.max(column(key))).first()
+        in_range = column(key).between(least, greatest) | column(key).isNull()
+        rows = stack(rows, stored.where(in_range).select(column(key), F.lit(True).alias("_is_stored")))
+    return latest_per_key(rows, key, ["_is_stored"]).where("NOT _is_stored").drop("_is_stored")

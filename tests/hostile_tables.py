@@ -23,7 +23,8 @@ _OFFSETS = [timedelta(hours=hours, microseconds=micros) for hours in (-72, -24,
 _STATUSES = ["ok", "ok", "estimated", "fault", "tamper", "OK", " ok", "", "  ", "défaut", "😀", None]
 _USAGES = [None, -5, 0, 9, 10, 11, 250, 100_000, 100_001]
 _KWARGS = [None, "", "null", " null ", "{}", " ", "7", "[1]", '"text"', "{bad", "{'a': 1}", '{"a": 1} x', '{"a": 1}}']
-_KEYS = ["id", "ID", "a", "count", "Count", "foo_column", "gone", [], ["id", "a"], ["id", "Id"], ["id", None], 3, None, [1]]
+_KEYS = ["id", "ID", "a", "count", "Count", "foo_column", "gone"]
+_KEYS += [[], ["id", "a"], ["id", "Id"], ["id", None], 3, None, [1]]
 _SCHEMAS = [
     None,
     "",
@@ -37,7 +38,8 @@ _SCHEMAS = [
     "not_null NOSUCHTYPE, comment STRING COMMENT 'not null'",
 ]
 _CONDITIONS = [None, "", "  ", "id > 0", "id > 1", "count <= 1", "COUNT<=1", " count <= 1 ", "count <= 2"]
-_PAYLOADS = [None, "", " ", "null", "[1]", "{}", "7", '{"meter_id":1', '{"meter_id":1,"usage_wh":2} x', "{'meter_id':1}"]
+_PAYLOADS = [None, "", " ", "null", "[1]", "{}", "7"]
+_PAYLOADS += ['{"meter_id":1', '{"meter_id":1,"usage_wh":2} x', "{'meter_id':1}"]
 
 
 def write(folder: Path, seed: int, size: int = 1) -> str:
@@ -97,7 +99,9 @@ class _Maker(random.Random):
     def meter_read(self, number: int) -> dict:
         return self.read(number) | {
             "voltage": self.choice([None, 206.9, 207.0, 230.0, 253.0, 260.0, float("nan"), float("inf")]),
-            "device": self.maybe({"model": self.choice(["KV-1", " ", None]), "firmware": self.choice(["1.2.3", "b", None])}),
+            "device": self.maybe(
+                {"model": self.choice(["KV-1", " ", None]), "firmware": self.choice(["1.2.3", "b", None])}
+            ),
             "flags": self.some(lambda: self.choice(["cover_open", "low"]), 3),
             "attrs": self.choice([None, "", '{"rssi": -60}', '{"rssi": "weak"}', '{"rssi": -120}', '{"gw', "é" * 300]),
         }
@@ -113,7 +117,9 @@ class _Maker(random.Random):
         members = {
             "meter_id": self.choice([1, 1, 1, "1", 1.0, 2**63, -(2**63), None, [1]]),
             "usage_wh": self.choice([5, 5, -5, 0, True, 2.5, {"wh": 1}]),
-            "read_at": self.choice(["2025-03-09T02:30:00", "2024-02-29T00:00:00", "2025-02-29T00:00:00", "2025-01-01", 3]),
+            "read_at": self.choice(
+                ["2025-03-09T02:30:00", "2024-02-29T00:00:00", "2025-02-29T00:00:00", "2025-01-01", 3]
+            ),
             "status": self.choice(["ok", "", 'é "x"\n', 1, None]),
         }
         text = " " + json.dumps({name: value for name, value in members.items() if self.random() < 0.9}) + "\n"
@@ -165,7 +171,8 @@ class _Maker(random.Random):
             "schema": self.choice(_SCHEMAS),
             "expectations": self.some(self.rule, 3),
         }
-        call = {"transformation_id": function if self.random() < 0.93 else self.choice([None, "", "other"]), "kwargs": kwargs}
+        called = function if self.random() < 0.93 else self.choice([None, "", "other"])
+        call = {"transformation_id": called, "kwargs": kwargs}
         return {
             "sources": self.maybe([self.maybe(source, 0.97) for source in sources], 0.97),
             "transformation": self.maybe(call, 0.97),
@@ -190,10 +197,11 @@ class _Maker(random.Random):
         }
 
     def catalog(self) -> list[dict]:
+        names, types = ["a", "B", "count", "foo_column", "É x"], ["INT", "int", "DECIMAL(9, 2)"]
         return [
-            {"table_name": table, "column_index": index, "column_name": name, "data_type": self.choice(["INT", "int", "DECIMAL(9, 2)"])}
+            {"table_name": table, "column_index": index, "column_name": name, "data_type": self.choice(types)}
             for table in ["plain", "corp.x.t3", *(f"ext.raw.t{number}" for number in range(6))]
-            for index, name in enumerate([self.choice(["id", "Id"]), *self.sample(["a", "B", "count", "foo_column", "É x"], 3)])
+            for index, name in enumerate([self.choice(["id", "Id"]), *self.sample(names, 3)])
         ]
 
     def run(self, number: int) -> list[dict]:

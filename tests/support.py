@@ -51,10 +51,11 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
 def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     """Require the same column names, types and rows, in any order of rows."""
     found, expected = result.toArrow(), duckdb_result(sql, folder)
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     found, expected = bag(found), bag(expected)
     missing, extra = expected - found, found - expected
-    assert not missing and not extra, f"{missing.total()} missing, {extra.total()} extra: {list(missing)[:3]} / {list(extra)[:3]}"
+    assert not missing, f"{missing.total()} rows are missing, such as {list(missing)[:3]}"
+    assert not extra, f"{extra.total()} rows are extra, such as {list(extra)[:3]}"
 
 
 def final_plan(df: DataFrame) -> str:

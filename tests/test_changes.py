@@ -14,8 +14,8 @@ TABLE = "lake.test.current"
 def test_any_split_and_order_of_loads_gives_the_same_table(lake, spark):
     chance = random.Random(2)
     changes = [
-        (chance.randint(0, 14), chance.randint(0, 4), number, chance.choice(["upsert", "delete", "other"]), f"v{number}")
-        for number in range(45)
+        (chance.randint(0, 14), chance.randint(0, 4), n, chance.choice(["upsert", "delete", "other"]), f"v{n}")
+        for n in range(45)
     ]
     start = [(None, "no key"), (None, "no key"), (0, "old"), (0, "old twice"), (99, "untouched"), (99, "untouched")]
     lake.publish(TABLE, frame(spark, "k INT, v STRING", start))

@@ -48,7 +48,8 @@ def test_hot_keys_are_all_found(spark, tables):
 
 
 def test_hot_keys_are_found_among_more_keys_than_the_sketch_holds(spark):
-    key = "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 1000 IN (1, 2, 4, 5, 7, 8, 10, 11) THEN -1 WHEN id % 500 = 13 THEN -2 ELSE id END"
+    key = """CASE WHEN id % 3 = 0 THEN NULL WHEN id % 1000 IN (1, 2, 4, 5, 7, 8, 10, 11) THEN -1
+                  WHEN id % 500 = 13 THEN -2 ELSE id END"""
     df = spark.range(300_000, numPartitions=20).selectExpr(f"{key} AS k")
     assert_hot_keys(estimate_hot_keys(df, "k", 0.005).collect(), dict(df.groupBy("k").count().collect()))
 
@@ -60,7 +61,8 @@ def assert_quantile(values, share, estimate):
 
 
 def test_thresholds_are_values_near_their_rank(spark, tables):
-    sql = "SELECT tariff, list_sort(list(usage_wh)) FROM meter_reads JOIN meters USING (meter_id) WHERE usage_wh >= 0 GROUP BY 1"
+    sql = """SELECT tariff, list_sort(list(usage_wh)) FROM meter_reads JOIN meters USING (meter_id)
+             WHERE usage_wh >= 0 GROUP BY 1"""
     usage = dict(exact(sql, tables))
     found = profiling.approx_rule_thresholds(spark, tables).collect()
     assert {row.tariff: row.n_rows for row in found} == {tariff: len(values) for tariff, values in usage.items()}
@@ -101,13 +103,15 @@ def test_learned_bounds_are_tight_and_hold_for_later_reads(spark):
     )
     bounds = {row.meter_id: row for row in profiling.learned_usage_bounds(spark, folder).collect()}
     assert {meter: row.n_train for meter, row in bounds.items()} == {meter: n for meter, n, _, _ in reads}
-    assert all(0 <= bounds[m].low_wh <= bounds[m].high_wh <= bounds[m].low_wh + 2.5 * median for m, _, median, _ in reads)
+    for meter, _, median, _ in reads:
+        assert 0 <= bounds[meter].low_wh <= bounds[meter].high_wh <= bounds[meter].low_wh + 2.5 * median
     inside = [bounds[m].low_wh <= usage <= bounds[m].high_wh for m, _, _, later in reads for usage in later or ()]
     assert sum(inside) >= 0.95 * len(inside)
 
 
 def test_spikes_do_not_widen_a_range(spark):
-    rows = [("spiky", value) for value in [90, 95, 100, 100, 100, 105, 110, 10**9, 10**9, None]] + [("idle", 0)] * 5 + [("new", 1)]
+    rows = [("spiky", value) for value in [90, 95, 100, 100, 100, 105, 110, 10**9, 10**9, None]]
+    rows += [("idle", 0)] * 5 + [("new", 1)]
     ranges = learn_ranges(frame(spark, "k STRING, v BIGINT", rows), "k", "v", min_rows=5)
     assert bag(ranges) == bag([("spiky", 9, 60.0, 250.0), ("idle", 5, 0.0, 0.0)])
 
@@ -131,7 +135,8 @@ def test_a_forecast_follows_the_weekday_and_ignores_later_runs(spark):
     monday = datetime(2025, 1, 6)
     volumes = [0 if day == 2 else 10 if day % 7 >= 5 else 100 for day in range(28)] + [201, 200, 50, 49, 10**9, 10, 100]
     rows = [(day, "job", 0, monday + timedelta(days=day), "done", volume) for day, volume in enumerate(volumes)]
-    log = frame(spark, "run_id INT, pipeline_id STRING, step_index INT, started_at TIMESTAMP_NTZ, outcome STRING, rows_seen BIGINT", rows * 2)
+    step = "run_id INT, pipeline_id STRING, step_index INT"
+    log = frame(spark, f"{step}, started_at TIMESTAMP_NTZ, outcome STRING, rows_seen BIGINT", rows * 2)
     found = forecast_volumes(log, F.col("run_id") < 28).orderBy("run_id").collect()
     assert [row.expected_rows for row in found] == [100] * 5 + [10] * 2
     assert [row.unusual for row in found] == [True, False, False, True, True, False, True]
@@ -157,7 +162,12 @@ def test_proposed_rules_hold_for_later_rows_and_catch_faults(lake, spark):
     counts = count_rules(later, proposed)
     assert max(counts.failed) <= 0.08 * counts.rows_seen
 
-    faults = {"usage_wh": "-usage_wh - 1", "voltage": "voltage / 2", "status": "'new'", "read_at": "received_at + INTERVAL 1 DAY"}
+    faults = {
+        "usage_wh": "-usage_wh - 1",
+        "voltage": "voltage / 2",
+        "status": "'new'",
+        "read_at": "received_at + INTERVAL 1 DAY",
+    }
     for name, expression in faults.items():
         assert max(count_rules(later.withColumn(name, F.expr(expression)), proposed).failed) > 0.9 * counts.rows_seen
     with pytest.raises(RuleViolation, match="read_id is present"):
@@ -166,7 +176,8 @@ def test_proposed_rules_hold_for_later_rows_and_catch_faults(lake, spark):
 
 def test_columns_with_odd_names_are_profiled_and_given_rules(spark):
     rows = [("it's", (1.5,), [1], None, "x")] * 40 + [(" ", None, None, None, "y")]
-    df = frame(spark, "`a.b` STRING, `s t` STRUCT<`order`: DOUBLE>, list ARRAY<INT>, nothing INT, `current_date` STRING", rows)
+    columns = "`a.b` STRING, `s t` STRUCT<`order`: DOUBLE>, list ARRAY<INT>, nothing INT, `current_date` STRING"
+    df = frame(spark, columns, rows)
     assert bag(profile_columns(df)) == bag(
         [
             ("a.b", 41, 0, 2, 1, 4),

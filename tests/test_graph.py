@@ -67,7 +67,8 @@ def test_longest_paths_agree_with_recursion(spark, edges):
 def test_strong_components_are_the_mutually_reachable_nodes(spark, edges):
     reach = {node: distances(edges, node) for edge in edges for node in edge}
     expected = {frozenset(other for other in reach[node] if node in reach[other]) for node in reach}
-    assert groups_of(graph.strong_components(edge_frame(spark, edges))) == {group for group in expected if len(group) > 1}
+    found = graph.strong_components(edge_frame(spark, edges))
+    assert groups_of(found) == {group for group in expected if len(group) > 1}
 
 
 def test_connected_components_are_named_after_their_least_node(spark, edges):
@@ -78,7 +79,7 @@ def test_connected_components_are_named_after_their_least_node(spark, edges):
 
 def test_shortest_hops_agree_with_a_search_from_each_start(spark, edges):
     starts = ["a", "unconnected", *{src for src, _ in edges[:12]}]
-    expected = [(start, node, hops) for start in starts for node, hops in distances(edges, start).items() if node != start]
+    expected = [(s, node, hops) for s in starts for node, hops in distances(edges, s).items() if node != s]
     found = graph.shortest_hops(edge_frame(spark, edges), frame(spark, "start STRING", [(start,) for start in starts]))
     assert bag(found) == bag(expected)
 

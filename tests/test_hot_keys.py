@@ -44,7 +44,8 @@ def test_neighbours_across_slices_equal_those_of_a_plain_window(spark, small_sli
         F.last("value", True).over(window.rowsBetween(Window.unboundedPreceding, -1)),
         F.first("value", True).over(window.rowsBetween(1, Window.unboundedFollowing)),
     )
-    assert bag(timeline.following(timeline.previous(df, F.col("value"), "before"), F.col("value"), "after")) == bag(expected)
+    with_before = timeline.previous(df, F.col("value"), "before")
+    assert bag(timeline.following(with_before, F.col("value"), "after")) == bag(expected)
 
 
 def test_a_hot_key_with_one_time_is_still_cut_into_even_slices(spark, small_slices):
@@ -63,7 +64,8 @@ def test_as_of_agrees_with_a_plain_search(spark, small_slices):
         known = [(-1 if since is None else since, tie) for k, since, tie in versions if k == key and key is not None]
         return max((found for found in known if found[0] <= (-1 if time is None else time)), default=(0, None))[1]
 
-    found = as_of(frame(spark, "k INT, t INT, id INT", rows), frame(spark, "k INT, since INT, tie INT", versions), "k", "t", "since", "tie")
+    inputs = frame(spark, "k INT, t INT, id INT", rows), frame(spark, "k INT, since INT, tie INT", versions)
+    found = as_of(*inputs, "k", "t", "since", "tie")
     assert bag(found) == bag([(key, time, number, valid_at(key, time)) for key, time, number in rows])
 
 
@@ -75,7 +77,8 @@ def test_jobs_give_the_same_rows_when_their_hot_keys_are_cut(spark, hostile_dir,
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_too_large_to_broadcast_splits_its_hot_key(spark, how):
-    rows = spark.range(60_000, numPartitions=8).selectExpr("IF(id % 2 = 0, 0, id % 5000) AS key", "sha2(string(id), 256) AS pad")
+    numbers = spark.range(60_000, numPartitions=8)
+    rows = numbers.selectExpr("IF(id % 2 = 0, 0, id % 5000) AS key", "sha2(string(id), 256) AS pad")
     table = spark.range(10_000).groupBy((F.col("id") % 4000).alias("key")).count()
     eager_splitting = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

@@ -1,3 +1,4 @@
+from collections import defaultdict
 from dataclasses import replace
 
 import pytest
@@ -23,10 +24,12 @@ from stepgate import (
     run_pipeline,
 )
 from stepgate.cli import main
+from stepgate.jobs import check_sql
+from stepgate.jobs.configs import contents
 from stepgate.plans.audit import audit
 from stepgate.plans.history import resume_plan
 from stepgate.session import session_settings
-from tests.support import bag, data_dir, frame
+from tests.support import bag, data_dir, duckdb_result, frame
 
 VIEW = TargetType.TEMPORARY_VIEW
 CONFIGS = "lake.meta.configs"
@@ -108,6 +111,15 @@ def test_a_broken_key_stops_the_run_and_the_plan_resumes_it(depots, spark):
     assert depots.describe("lake.out.southern")["location"] == untouched
 
 
+def test_a_dry_run_counts_like_a_real_one_and_stores_nothing(depots):
+    with pytest.raises(JobFailed, match="'unique'"):
+        run_job(depots, stock_job(key="shelf"), dry_run=True)
+    trial = run_job(depots, stock_job(), dry_run=True)
+    assert not any(depots.exists(step.target) for step in trial.job.steps)
+    assert bag(trial.rule_report()) == bag(run_job(depots, stock_job()).rule_report())
+    assert bag(trial.read("lake.out.southern")) == bag(depots.read("lake.out.southern"))
+
+
 def test_a_job_survives_the_way_through_a_config_row(spark):
     assert load_job(config_frame(spark, [stock_job()]), "stock").steps[1].rules == stock_job().steps[1].rules
 
@@ -125,13 +137,16 @@ def test_views_are_readable_by_sql_during_the_run_only(depots, spark):
     spark.catalog.dropTempView("mine")
 
 
-@pytest.mark.parametrize(("kwargs", "expected"), [(None, {}), ("", {}), (" null", {}), ('{"a": 1, "b": ["x"]}', {"a": 1, "b": ["x"]})])
+@pytest.mark.parametrize(
+    ("kwargs", "expected"), [(None, {}), ("", {}), (" null", {}), ('{"a": 1, "b": ["x"]}', {"a": 1, "b": ["x"]})]
+)
 def test_arguments_keep_their_json_types(kwargs, expected):
     assert Step("t", kwargs=kwargs).arguments == expected
 
 
 def test_null_fields_of_a_config_row_take_their_defaults():
-    step = Step.from_config({"sources": [{"fully_qualified_name": "t", "alias": None}], "target": {"expectations": None}})
+    sources = [{"fully_qualified_name": "t", "alias": None}]
+    step = Step.from_config({"sources": sources, "target": {"expectations": None}})
     assert (step.sources, step.rules) == ([Source("t", "df")], [])
 
 
@@ -152,7 +167,9 @@ FAULTS = {
     "NaN is not JSON": replace(GOOD, kwargs='{"a": NaN}'),
     "unexpected keyword": replace(GOOD, kwargs='{"a": 1}'),
     "missing a required": replace(GOOD, transformation="with_primary_key_counts"),
-    "cannot be named": replace(GOOD, transformation="with_primary_key_counts", kwargs='{"primary_key_column": "count"}'),
+    "cannot be named": replace(
+        GOOD, transformation="with_primary_key_counts", kwargs='{"primary_key_column": "count"}'
+    ),
     "unknown type 'expect_all'": replace(GOOD, rules=[Rule("expect_all", "r", "true")]),
     "malformed condition ' '": replace(GOOD, rules=[fail("r", " ")]),
 }
@@ -176,6 +193,16 @@ def test_the_audit_finds_the_same_faults(spark):
     assert bag(findings.select("pipeline_id", "step_index")) == bag([(message, 1) for message in FAULTS])
 
 
+def test_the_audit_summary_adds_up_the_three_audits(spark, tables):
+    audits = [contents.config_audit_fields, contents.config_audit_wiring, contents.config_audit_calls]
+    jobs = defaultdict(list)
+    for part in audits:
+        for finding in duckdb_result(check_sql(part), tables).to_pylist():
+            jobs[finding["problem"]].append(finding["pipeline_id"])
+    expected = [(problem, len(ids), len(set(ids) - {None})) for problem, ids in jobs.items()]
+    assert bag(contents.config_audit(spark, tables)) == bag(expected)
+
+
 def test_the_audit_knows_the_signatures_of_registered_functions(spark):
     def scale(sources, factor, digits=2):
         return sources["df"]

@@ -1,12 +1,19 @@
 import json
+from collections import defaultdict
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from stepgate import Job, Source, Step, TargetType, config_frame, warn
-from stepgate.jobs.configs.flow import column_propagation
+from stepgate.functions.column_lists import column_list
+from stepgate.jobs.configs.flow import column_propagation, config_condition_check, config_schema_check
+from stepgate.operators.rules import is_sql_expression
 from stepgate.plans.conditions import check_conditions
+from stepgate.plans.outputs import check_declared_schemas
 from tests.support import bag, frame
 
+LISTING = "table_name STRING, column_name STRING, data_type STRING"
+
 
 def output_of(step: Step, columns_of) -> set | None:
     inputs = {source.alias: columns_of(source.name) for source in step.sources}
@@ -25,22 +32,36 @@ def output_of(step: Step, columns_of) -> set | None:
     return None
 
 
-def test_propagated_columns_agree_with_following_each_job(spark, tables):
-    catalog = {}
-    for entry in pq.read_table(f"{tables}/catalog_columns.parquet").to_pylist():
-        catalog.setdefault(entry["table_name"], set()).add(entry["column_name"].lower())
-    expected = []
-    for row in pq.read_table(f"{tables}/fleet_configs.parquet").to_pylist():
+def read_jobs(folder: str) -> list[Job]:
+    rows = pq.read_table(f"{folder}/fleet_configs.parquet").to_pylist()
+    return [Job(row["pipeline_id"], [Step.from_config(step) for step in row["steps"] or []]) for row in rows]
+
+
+def read_catalog(folder: str) -> dict[str, set]:
+    catalog = defaultdict(set)
+    for entry in pq.read_table(f"{folder}/catalog_columns.parquet").to_pylist():
+        catalog[entry["table_name"]].add(entry["column_name"].lower())
+    return catalog
+
+
+def follow(jobs: list[Job], catalog: dict[str, set], fallback=lambda step: None):
+    """Yield each step with its output, found by walking through its job."""
+    for job in jobs:
         known = dict(catalog)
-        for index, step in enumerate(map(Step.from_config, row["steps"] or [])):
-            output = output_of(step, lambda name: None if name is None else known.get(name.lower()))
-            expected += [(row["pipeline_id"], index, name) for name in output or ()]
+        for index, step in enumerate(job.steps):
+            output = output_of(step, lambda name: None if name is None else known.get(name.lower())) or fallback(step)
+            yield job.pipeline_id, index, step, output
             if step.target is not None:
                 known[step.target.lower()] = output
+
+
+def test_propagated_columns_agree_with_following_each_job(spark, tables):
+    outputs = follow(read_jobs(tables), read_catalog(tables))
+    expected = [(pipeline_id, index, name) for pipeline_id, index, _, output in outputs for name in output or ()]
     assert bag(column_propagation(spark, tables)) == bag(expected)
 
 
-def test_conditions_are_judged_against_their_steps_columns(spark):
+def test_conditions_are_checked_against_their_steps_columns(spark):
     listing = [
         ("a.b.t", "Id", "BIGINT"),
         ("a.b.t", "unit price", "DECIMAL(9,2)"),
@@ -75,15 +96,59 @@ def test_conditions_are_judged_against_their_steps_columns(spark):
     on_declared = {"n > 0": None, "id > 0": "unknown_column"}
     cases = [on_table, on_union, on_counts, on_unknown, on_declared]
     rules = [[warn("rule", condition) for condition in case] for case in cases]
-    view = TargetType.TEMPORARY_VIEW
+    view, by_state = TargetType.TEMPORARY_VIEW, json.dumps({"primary_key_column": "State"})
     steps = [
         Step("first", [Source("A.B.T")], target_type=view, rules=rules[0]),
         Step("both", [Source("first", "df1"), Source("a.b.u", "df2")], "dummy_transformation", None, view, rules[1]),
-        Step("x.y.keys", [Source("both")], "with_primary_key_counts", json.dumps({"primary_key_column": "State"}), rules=rules[2]),
+        Step("x.y.keys", [Source("both")], "with_primary_key_counts", by_state, rules=rules[2]),
         Step("x.y.mine", [Source("both")], "mine", rules=rules[3]),
         Step("x.y.typed", [Source("both")], "mine", rules=rules[4], schema="N INT"),
     ]
-    catalog = frame(spark, "table_name STRING, column_name STRING, data_type STRING", listing)
+    catalog = frame(spark, LISTING, listing)
     findings = check_conditions(config_frame(spark, [Job("job", steps)] * 2), catalog)
     expected = [(index, text, problem) for index, case in enumerate(cases) for text, problem in case.items() if problem]
     assert bag(findings.select("step_index", "condition", "problem")) == bag(expected * 2)
+
+
+def test_declared_schemas_are_compared_with_outputs_also_across_jobs(spark):
+    catalog = frame(spark, LISTING, [("a.b.t", "Id", "INT"), ("a.b.t", "v", "INT")])
+    outside = [Source("a.b.t")]
+    steps = [
+        Step("x.y.fits", outside, schema="V BIGINT, id BIGINT"),
+        Step("x.y.differs", outside, schema="id INT, gone STRING"),
+        Step("view", outside, target_type=TargetType.TEMPORARY_VIEW, schema="ignored INT"),
+        Step("x.y.malformed", outside, schema="id"),
+        Step("x.y.own", outside, "mine", schema="n INT, m INT"),
+    ]
+    reader = Job("reader", [Step("x.y.copy", [Source("X.Y.own")], schema="n INT")])
+    assert bag(check_declared_schemas(config_frame(spark, [Job("job", steps), reader]), catalog)) == bag(
+        [("job", 1, "gone", "not_produced"), ("job", 1, "v", "not_declared"), ("reader", 0, "m", "not_declared")]
+    )
+
+
+def test_every_blank_or_unparsable_condition_of_a_table_is_found(spark, tables):
+    conditions = [rule.condition for job in read_jobs(tables) for step in job.steps for rule in step.rules]
+    unusable = {condition for condition in set(conditions) if not is_sql_expression(spark, condition)}
+    found = config_condition_check(spark, tables).where("problem IN ('empty', 'syntax')").select("condition")
+    assert bag(found) == bag((condition,) for condition in conditions if condition in unusable)
+
+
+def test_schema_findings_agree_with_following_each_job(spark, tables):
+    jobs, catalog = read_jobs(tables), read_catalog(tables)
+    stored = [step for job in jobs for step in job.steps if step.is_stored]
+    schemas = frame(spark, "text STRING", {(step.schema,) for step in stored})
+    names = dict(schemas.select("text", column_list(F.col("text"))["name"]).collect())
+
+    def declared(step):
+        return {name.lower() for name in names[step.schema]} if step.is_stored and names[step.schema] else None
+
+    for step in stored:
+        if step.target is not None and declared(step):
+            catalog[step.target.lower()] |= declared(step)
+    expected = [
+        (pipeline_id, index, name, "not_declared" if name in output else "not_produced")
+        for pipeline_id, index, step, output in follow(jobs, catalog, declared)
+        if declared(step)
+        for name in output ^ declared(step)
+    ]
+    assert bag(config_schema_check(spark, tables)) == bag(expected)

@@ -85,6 +85,14 @@ def test_only_a_table_takes_a_stream(lake, land, tmp_path):
     lake.attach("lake.test.source", str(tmp_path))
     with pytest.raises(JobFailed, match="only a table"):
         run_job(lake, Job("j", [Step(TARGET, [Source("lake.test.source")])]), streamed=["lake.test.source"])
+    steps = [
+        Step("passing", [Source("lake.test.source")], target_type="temporary_view"),
+        Step(TARGET, [Source("passing")], target_type="table"),
+    ]
+    for _ in range(2):
+        run_job(lake, Job("j", steps), streamed=["lake.test.source"])
+    assert lake.count(TARGET) == 1
+    assert lake.superseded_folders(TARGET) == []
 
 
 def test_key_counts_and_hours_add_up_over_batches_and_replays(lake, land):
@@ -92,9 +100,10 @@ def test_key_counts_and_hours_add_up_over_batches_and_replays(lake, land):
         [(1, NOON, NOON, 5, 230.0), (None, None, NOON, 5, 230.0)],
         [(1, NOON, NEXT_DAY, None, None), (2, NOON, NEXT_DAY.replace(second=1), -1, 0.0), (None, None, NOON, 5, 230.0)],
     ]
+    trackers = {feeds.track_repeated_keys: feeds.REPEATED_KEYS, feeds.track_hourly_quality: feeds.HOURLY_QUALITY}
     for rows in deliveries:
         reads = land(rows, columns=READS)
-        for track, table in ((feeds.track_repeated_keys, feeds.REPEATED_KEYS), (feeds.track_hourly_quality, feeds.HOURLY_QUALITY)):
+        for track, table in trackers.items():
             track(lake, reads)
             if rows is deliveries[0]:
                 forget_last_commit(lake, table)
@@ -105,7 +114,8 @@ def test_key_counts_and_hours_add_up_over_batches_and_replays(lake, land):
 def test_each_message_ends_up_in_exactly_one_table(lake, land):
     columns = "received_at TIMESTAMP_NTZ, payload STRING"
     # The cut-off payload is made up for the test.
-    feeds.ingest_messages(lake, land([(NOON, '{"meter_id": 1, "usage_wh": -2}'), (NOON, '{"meter_id": 1')], columns=columns))
+    first = [(NOON, '{"meter_id": 1, "usage_wh": -2}'), (NOON, '{"meter_id": 1')]
+    feeds.ingest_messages(lake, land(first, columns=columns))
     forget_last_commit(lake, feeds.TYPED_MESSAGES)
     feeds.ingest_messages(lake, land([(NEXT_DAY, None)], columns=columns))
     assert bag(feeds.daily_intake(lake)) == bag([(NOON.date(), 1, 1, 1), (NEXT_DAY.date(), 0, 1, 0)])
@@ -121,12 +131,15 @@ def test_a_late_upsert_does_not_bring_back_a_deleted_meter(lake, land):
     for rows in deliveries:
         feeds.keep_register_current(lake, land(rows, columns=columns))
     assert bag(lake.read(feeds.REGISTER)) == bag([(2, 1, 4, "south", None, None)])
+    (previous,) = lake.superseded_folders(feeds.REGISTER)
+    assert previous.rsplit("/", 1)[1] not in lake.progress_folder(feeds.REGISTER)
 
 
 def test_a_view_is_refreshed_from_a_streamed_table(lake, land, spark, tmp_path):
     lake.publish(METERS, frame(spark, "meter_id BIGINT, tariff STRING", [(1, "flat")]))
     lake.attach(METER_READS, str(tmp_path), land(columns=READS).schema)
-    for rows in ([(1, NOON, NOON, 5, None), (7, NOON, NOON, 1, None)], [(1, NOON, NOON, 6, None), (1, NOON, NOON, -1, None)]):
+    for usages in ([(1, 5), (7, 1)], [(1, 6), (1, -1)]):
+        rows = [(meter, NOON, NOON, usage, None) for meter, usage in usages]
         land(rows, columns=READS)
         assert feeds.refresh_tariff_usage(lake).steps[0].counts.rows_seen == 2
     assert bag(lake.read(feeds.TARIFF_DAYS)) == bag([("flat", NOON.date(), 2, 11), (None, NOON.date(), 1, 1)])

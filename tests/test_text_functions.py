@@ -95,7 +95,8 @@ def test_payload_members_are_never_converted(spark):
         '{"n": 1, "at": "0000-01-01T00:00:00"}': (1, None, "ok"),
         '{"n": 1} {"n": 2}': (None, None, "malformed"),
     }
-    typed = type_payloads(frame(spark, "p STRING", [(p,) for p in payloads]), "p", "n BIGINT NOT NULL, at TIMESTAMP_NTZ")
+    rows = frame(spark, "p STRING", [(payload,) for payload in payloads])
+    typed = type_payloads(rows, "p", "n BIGINT NOT NULL, at TIMESTAMP_NTZ")
     assert bag(typed) == bag([(payload, *expected) for payload, expected in payloads.items()])
 
 

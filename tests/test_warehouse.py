@@ -7,7 +7,7 @@ from pyspark.errors import PySparkException
 
 from stepgate import Warehouse, store
 from stepgate.sources.storage import save, shared_folder, unique_name
-from tests.support import bag, frame
+from tests.support import bag, final_plan, frame
 
 TABLE = "lake.test.numbers"
 
@@ -27,7 +27,8 @@ def test_publishing_replaces_the_schema_and_keeps_the_comment(lake, spark):
     lake.publish(TABLE, frame(spark, "word STRING", [("new",)]))
     assert bag(lake.list_columns(TABLE)) == bag([(TABLE, 0, "word", "string", None, "kept")])
     assert bag(lake.read(TABLE)) == bag([("new",)])
-    assert [table.name for table in spark.catalog.listTables(lake.describe(TABLE)["schema_name"]) if not table.isTemporary] == ["numbers"]
+    tables = spark.catalog.listTables(lake.describe(TABLE)["schema_name"])
+    assert [table.name for table in tables if not table.isTemporary] == ["numbers"]
 
 
 def test_a_write_that_breaks_off_leaves_the_table_and_no_files(lake, spark):
@@ -56,16 +57,26 @@ def test_only_versions_of_the_same_run_are_removed(spark, tmp_path):
     assert foreign.exists()
     assert len(list(foreign.parent.iterdir())) == 3
     assert earlier.count(TABLE) == 5
+    superseded = [Path(urlparse(folder).path) for folder in current.superseded_folders(TABLE)]
+    assert superseded == sorted(set(foreign.parent.iterdir()) - {folder_of(current, TABLE)})
 
 
 def test_attached_files_outlive_their_table(lake, spark, tmp_path):
     spark.range(3).write.parquet(str(tmp_path / "with space"))
     lake.attach(TABLE, str(tmp_path / "with space"))
     assert lake.count(TABLE) == 3
+    assert lake.superseded_folders(TABLE) == []
     lake.publish(TABLE, frame(spark, "word STRING", []))
     assert spark.read.parquet(str(tmp_path / "with space")).count() == 3
 
 
+def test_a_partitioned_folder_can_be_attached_and_pruned(lake, spark, tmp_path):
+    spark.range(6).selectExpr("id", "int(id % 3) AS part").write.partitionBy("part").parquet(str(tmp_path / "t"))
+    lake.attach(TABLE, str(tmp_path / "t"))
+    assert bag(lake.read(TABLE).where("part = 1")) == bag([(1, 1), (4, 1)])
+    assert "(part#" in final_plan(lake.read(TABLE).where("part = 1")).split("PartitionFilters")[1]
+
+
 def test_a_managed_table_is_set_aside_rather_than_deleted(spark):
     schema = f"t{unique_name()}"
     spark.sql(f"CREATE SCHEMA {schema}")
