@@ -7,12 +7,12 @@ import importlib
 import sys
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stepgate.functions.registry import default_registry
 from stepgate.jobs import ready_made_jobs
 from stepgate.plans.audit import audit
-from stepgate.plans.config import ConfigError
 from stepgate.plans.fleet import run_all
 from stepgate.plans.runner import JobFailed, run_pipeline
 from stepgate.sources.warehouse import Warehouse
@@ -27,12 +27,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
         importlib.import_module(module)
     spark = SparkSession.builder.appName("stepgate").getOrCreate()
     warehouse = Warehouse(spark, dict(options.catalog), options.schema_prefix, options.root)
-    for name, path in options.table:
-        warehouse.attach(name, path)
     try:
+        for name, path in options.table:
+            warehouse.attach(name, path)
         report, succeeded = options.command(warehouse, options)
-    except ConfigError as error:
-        print(error, file=sys.stderr)
+    except (AnalysisException, ValueError) as error:
+        print(f"stepgate: {error}", file=sys.stderr)
         return 1
     if options.output:
         report.write.parquet(options.output)
@@ -52,7 +52,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame,
             dry_run=options.dry_run,
         )
     except JobFailed as failure:
-        print(failure, file=sys.stderr)
+        print(f"stepgate: {failure}", file=sys.stderr)
         return failure.run.rule_report(), False
     return run.rule_report(), True
 

@@ -1,2 +1,3 @@
-SELECT read_id, voltage, count(*) FILTER ((voltage BETWEEN 207 AND 253) IS NOT TRUE) OVER () AS violations
+SELECT read_id, voltage,
+       (SELECT count(*) FROM meter_reads WHERE (voltage BETWEEN 207 AND 253) IS NOT TRUE) AS violations
 FROM meter_reads

@@ -32,7 +32,7 @@ def aliased_sources_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the daily volumes of four feeds, which one step binds to aliases."""
     lake = open_lake(spark, data_dir, "meter_reads", "manual_reads", "raw_messages", "meter_changes")
     sources = [
-        Source(METER_READS),
+        Source(METER_READS, alias=None),
         Source(MANUAL_READS, "field"),
         Source("lake.bronze.raw_messages", "raw"),
         Source("lake.bronze.meter_changes", "changes"),

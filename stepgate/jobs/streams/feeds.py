@@ -68,7 +68,7 @@ def check_arriving_reads(lake: Warehouse, reads: DataFrame) -> None:
 def track_repeated_keys(lake: Warehouse, reads: DataFrame) -> None:
     """Keep in `REPEATED_KEYS` every meter and time that has come more than once, however far apart."""
     repeated = key_counts(reads, READ_KEY).where(~ONE_ROW_PER_KEY.passes)
-    keep_totals(lake, REPEATED_KEYS, repeated, READ_KEY, large_state=True)
+    keep_totals(lake, REPEATED_KEYS, repeated, READ_KEY)
 
 
 def track_hourly_quality(lake: Warehouse, reads: DataFrame) -> None:
@@ -83,7 +83,7 @@ def track_hourly_quality(lake: Warehouse, reads: DataFrame) -> None:
         F.count_if(~on_time).alias("n_late"),
         *(F.count_if(on_time & ~rule.passes).alias(rule.name) for rule in checks),
     )
-    keep_totals(lake, HOURLY_QUALITY, hours, "hour_start")
+    keep_totals(lake, HOURLY_QUALITY, hours, "hour_start", large_state=False)
 
 
 def ingest_messages(lake: Warehouse, messages: DataFrame) -> None:

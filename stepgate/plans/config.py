@@ -70,8 +70,14 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class Source:
+    """A table or an earlier target, and the alias under which the transformation gets it."""
+
     name: str
-    alias: str = DEFAULT_ALIAS
+    alias: str | None = None
+
+    def __post_init__(self):
+        if self.alias is None:
+            object.__setattr__(self, "alias", DEFAULT_ALIAS)
 
 
 @dataclass(frozen=True)
@@ -108,10 +114,7 @@ class Step:
         rules = [rule or {} for rule in target.get("expectations") or ()]
         return cls(
             target=target.get("fully_qualified_name"),
-            sources=[
-                Source(s.get("fully_qualified_name"), DEFAULT_ALIAS if s.get("alias") is None else s["alias"])
-                for s in sources
-            ],
+            sources=[Source(source.get("fully_qualified_name"), source.get("alias")) for source in sources],
             transformation=call.get("transformation_id"),
             kwargs=call.get("kwargs"),
             target_type=target.get("target_type"),

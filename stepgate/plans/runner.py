@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import StrEnum
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stepgate.functions.columns import quote
@@ -149,9 +150,9 @@ def run_job(
 ) -> JobRun:
     """Validate a job and run its steps in order.
 
-    A faulty config raises `ConfigError` before anything is written. A step that fails raises
-    `JobFailed`: its target stays as it was, later steps do not run, earlier targets stay published,
-    and nothing is retried.
+    A faulty config or a missing source raises `ConfigError` before anything is written. A step that
+    fails raises `JobFailed`: its target stays as it was, later steps do not run, earlier targets stay
+    published, and nothing is retried.
 
     The sources named in `streamed` are read as streams, so the `table` targets made from them get
     only new rows appended. `only_steps` resumes a stopped run with the steps that
@@ -163,7 +164,7 @@ def run_job(
     job.validate(spark, registry)
     run = JobRun(job, warehouse, [StepRun(index, step) for index, step in enumerate(job.steps)])
     chosen = [step_run for step_run in run.steps if only_steps is None or step_run.index in only_steps]
-    _require_views(job, [step_run.step for step_run in chosen])
+    _check_names(warehouse, job, [step_run.step for step_run in chosen])
     streams = set() if dry_run else {name.lower() for name in streamed}
 
     def read(name: str) -> DataFrame:
@@ -202,19 +203,34 @@ def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool) -> RuleC
     return write(run.warehouse, step.target, result, step.rules, step.schema, step.comment or "")
 
 
-def _require_views(job: Job, chosen: list[Step]) -> None:
-    left_out = {step.target.lower() for step in job.steps if not step.is_stored and step not in chosen}
-    needed = sorted(left_out & {source.name.lower() for step in chosen for source in step.sources})
-    if needed:
-        raise ConfigError(job.pipeline_id, [f"the step that makes the view {name!r} must run too" for name in needed])
+def _check_names(warehouse: Warehouse, job: Job, chosen: list[Step]) -> None:
+    """Refuse the run if a chosen step cannot store its target, or reads something that will not be there."""
+    views = {step.target.lower() for step in job.steps if not step.is_stored}
+    made = {step.target.lower() for step in chosen}
+    problems = [
+        f"its target {step.target!r} is no valid name in the session catalog or a catalog mapped to it"
+        for step in chosen
+        if step.is_stored and not warehouse.is_storable(step.target)
+    ]
+    for name in dict.fromkeys(source.name for step in chosen for source in step.sources):
+        if name.lower() in made:
+            continue
+        if name.lower() in views:
+            problems.append(f"the step that makes the view {name!r} must run too")
+        elif not warehouse.is_readable(name):
+            problems.append(f"its source {name!r} does not exist")
+    if problems:
+        raise ConfigError(job.pipeline_id, problems)
 
 
 @contextmanager
 def _session_view(spark: SparkSession, name: str, df: DataFrame) -> Iterator[None]:
     """Register a temporary view for the length of the block, then bring back any that it hid."""
     identifier = quote(name)
-    hides_view = spark.catalog.tableExists(identifier) and spark.catalog.getTable(identifier).isTemporary
-    hidden = spark.table(identifier) if hides_view else None
+    hidden = None
+    with suppress(AnalysisException):
+        if spark.catalog.tableExists(identifier) and spark.catalog.getTable(identifier).isTemporary:
+            hidden = spark.table(identifier)
     df.createOrReplaceTempView(identifier)
     try:
         yield

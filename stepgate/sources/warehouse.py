@@ -6,29 +6,34 @@ Here every write goes to a new folder, and one catalog command then makes that f
 
 from __future__ import annotations
 
-import json
-import logging
 import re
 import threading
 from collections import defaultdict, deque
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from stepgate.functions.columns import quote
+from stepgate.sources.catalog import (
+    BATCH_COLUMN,
+    SESSION_CATALOG,
+    CatalogTable,
+    describe_table,
+    layout,
+    recorded_progress,
+)
 from stepgate.sources.files import report_frame
 from stepgate.sources.storage import NewFolder, on_file_system, shared_folder, unique_name
 
-log = logging.getLogger(__name__)
-
-BATCH_COLUMN = "_batch_id"
-_PROGRESS_PROPERTY = "stepgate.progress"
-_SIDE_COLUMN = "goes_to_second_table"
+_THREE_PARTS = re.compile(r"\.".join([r"(`[^`.]+`|[^`.]+)"] * 3))
+# The location of a table that a warehouse wrote: the folder of all its versions, and its own one.
+_VERSIONED_LOCATION = re.compile(r"(.*\.versions(?:\.split)?)/([^/]+)(?:/[^/]+)?")
 _VERSIONS_KEPT = 2
+_SIDE_COLUMN = "goes_to_second_table"
 _LISTING = (
     "table_name STRING, column_index INT, column_name STRING, data_type STRING, "
     "column_comment STRING, table_comment STRING"
@@ -82,7 +87,7 @@ class Warehouse:
     def sandbox(cls, spark: SparkSession, *catalogs: str) -> Warehouse:
         """Return an empty warehouse in the shared folder, in which `catalogs` are private to it."""
         name = f"run_{unique_name()}"
-        mapping = dict.fromkeys(catalogs, "spark_catalog")
+        mapping = dict.fromkeys(catalogs, SESSION_CATALOG)
         return cls(spark, mapping, f"{name}_", f"{shared_folder(spark)}/stepgate/{name}")
 
     def resolve(self, name: str) -> str:
@@ -93,16 +98,28 @@ class Warehouse:
     def exists(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self.resolve(name))
 
+    def is_readable(self, name: str) -> bool:
+        """Like `exists`, for any source: also a path such as parquet.`/data`, or a name in an unknown catalog."""
+        try:
+            return self.exists(name) or self.read(name) is not None
+        except AnalysisException:
+            return False
+
+    def is_storable(self, name: str) -> bool:
+        """Tell whether `name` resolves to a valid table name in the session catalog."""
+        parts = self._parts(name)
+        return bool(parts) and parts[0] == SESSION_CATALOG and all(re.fullmatch(r"(?a)\w+", part) for part in parts)
+
     def describe(self, name: str) -> dict:
         """Return what the catalog records for a table: columns, comments, location and so on."""
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.resolve(name)} AS JSON").first()[0])
+        return describe_table(self.spark, self.resolve(name))
 
     def list_columns(self, *names: str) -> DataFrame:
         """Return the catalog's entry for each column of these tables, as the config analyses take it."""
         rows = []
         for name in names:
             table_comment = self.describe(name).get("comment")
-            for index, (column, data_type, comment) in enumerate(_layout(self.read(name).schema)):
+            for index, (column, data_type, comment) in enumerate(layout(self.read(name).schema)):
                 rows.append((name.lower(), index, column, data_type, comment, table_comment))
         return report_frame(self.spark, rows, _LISTING)
 
@@ -118,19 +135,35 @@ class Warehouse:
         """Read a batched table as it was before a batch, even if that batch is being replayed."""
         return self.spark.read.table(self.resolve(name)).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
+    def read_stream(self, name: str, **options) -> DataFrame:
+        """Stream the files that arrive in the folder of a table that something else writes."""
+        if _VERSIONED_LOCATION.fullmatch(self.describe(name).get("location", "")):
+            raise ValueError(f"{name} is a stored target, which gets new folders and can only be read as a batch")
+        return self.spark.readStream.options(**options).table(self.resolve(name))
+
     def progress_folder(self, name: str) -> str | None:
         """Return the folder in which the stream that feeds a table keeps its progress, if one does."""
-        return _progress_of(self.describe(name))
+        return recorded_progress(self.describe(name))
 
-    def read_stream(self, name: str, **options) -> DataFrame:
-        """Stream the files that arrive in a table's folder."""
-        if self.progress_folder(name):
-            raise ValueError(f"{name} is itself fed by a stream and can only be read as a batch")
-        return self.spark.readStream.options(**options).table(self.resolve(name))
+    def superseded_folders(self, name: str) -> list[str]:
+        """List the folders of a table's older versions, for a retention job to remove once no one reads them.
+
+        Two tables that are filled by a split share their folders; take those listed for both.
+        """
+        description = self.describe(name)
+        location = _VERSIONED_LOCATION.fullmatch(description.get("location", ""))
+        if location is None or description.get("partition_columns"):
+            return []
+        parent, current = location.groups()
+        file_system, path = on_file_system(self.spark, parent)
+        versions = sorted(status.getPath().getName() for status in file_system.listStatus(path))
+        progress = recorded_progress(description) or ""
+        # A folder that is newer than the current version may be a write that is still going on.
+        return [f"{parent}/{version}" for version in versions if version < current and version not in progress]
 
     def attach(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Give existing Parquet files a table name, without copying them."""
-        self._point(name, path, schema or self.spark.read.parquet(path).schema, None)
+        self._table(name).point_at(path, schema or self.spark.read.parquet(path).schema)
 
     def publish(
         self, name: str, df: DataFrame, comment: str | None = None, check: Callable[[], None] | None = None
@@ -141,34 +174,19 @@ class Warehouse:
         was. A `comment` of None keeps the present one. Of the versions that this object wrote, the
         current and the previous one stay on disk; versions from other runs are never removed.
         """
-        folder = self._write(self._table_folder(name), df, check)
+        table = self._table(name)
+        folder = self._write(self._versions_folder(table), df, check)
         with self._catalog_lock:
-            self._point(name, folder.path, df.schema, comment)
-            versions = self._own_versions[self.resolve(name)]
+            table.point_at(folder.path, df.schema, comment)
+            versions = self._own_versions[table.identifier]
             versions.append(folder)
             if len(versions) > _VERSIONS_KEPT:
                 versions.popleft().remove()
 
     def publish_split(self, split: Split) -> None:
         """Replace two tables from a single pass over their common input."""
-        for name, path, schema in self._write_split(split):
-            self._point(name, path, schema, None)
-
-    def superseded_folders(self, name: str) -> list[str]:
-        """List the folders of a table's older versions, for a retention job to remove once no one reads them.
-
-        Two tables that are filled by a split share their folders; take those listed for both.
-        """
-        record = self.describe(name)
-        current = re.fullmatch(r"(.*\.versions(?:\.split)?)/([^/]+)(?:/[^/]+)?", record.get("location", ""))
-        if current is None or record.get("partition_columns"):
-            return []
-        parent, version = current.groups()
-        file_system, path = on_file_system(self.spark, parent)
-        found = sorted(status.getPath().getName() for status in file_system.listStatus(path))
-        progress = _progress_of(record) or ""
-        # A folder that is newer than the current version may be a write that is still going on.
-        return [f"{parent}/{older}" for older in found if older < version and older not in progress]
+        for table, path, schema in self._write_split(split):
+            table.point_at(path, schema)
 
     def open_stream_target(
         self,
@@ -184,62 +202,66 @@ class Warehouse:
         makes the stream start over. A `batched` table has one partition per appended batch. A table
         that is the `companion_of` another is fed by that one's stream.
         """
-        table = self.resolve(name)
+        table = self._table(name)
         stored = StructType([*schema, StructField(BATCH_COLUMN, LongType())]) if batched else schema
         shared = companion_of and self.progress_folder(companion_of)
-        if not self.exists(name):
-            folder = NewFolder(self.spark, self._table_folder(name))
+        if not table.exists():
+            folder = NewFolder(self.spark, self._versions_folder(table))
             progress = shared or folder.subfolder("progress")
-            self._create(table, folder.subfolder("rows"), stored, comment, batched, progress)
-        record = self.describe(name)
-        progress = _progress_of(record)
-        same_columns = self.spark.read.table(table).schema.simpleString() == stored.simpleString()
+            table.create(folder.subfolder("rows"), stored, comment, progress)
+            return progress
+        description = self.describe(name)
+        progress = recorded_progress(description)
+        same_columns = self.spark.read.table(table.identifier).schema.simpleString() == stored.simpleString()
         if not (progress and same_columns and shared in (None, progress)):
             raise ValueError(
                 f"{name} was not made by this stream with the columns {schema.simpleString()}; "
                 "drop it to rebuild it from the start"
             )
-        self._set_comment(table, record, comment)
+        table.update_comment(description, comment)
         return progress
 
     def append_batch(self, name: str, df: DataFrame, batch_id: int, check: Callable[[], None] | None = None) -> None:
         """Add all rows of one stream batch to a batched table, or none. A replay changes nothing."""
-        self._add_partition(name, self._write(self._table_folder(name), df, check).path, batch_id)
+        table = self._table(name)
+        table.add_batch(self._write(self._versions_folder(table), df, check).path, batch_id)
 
     def append_split(self, split: Split, batch_id: int) -> None:
         """Add one stream batch to two batched tables from a single pass over it."""
-        for name, path, _ in self._write_split(split):
-            self._add_partition(name, path, batch_id)
+        for table, path, _ in self._write_split(split):
+            table.add_batch(path, batch_id)
 
-    def _parts(self, name: str) -> list[str] | None:
+    def _parts(self, name: str) -> tuple[str, str, str] | None:
         """Return the real catalog, schema and table of a three-part name, else None."""
-        parts = [part.strip("`") for part in name.lower().split(".")]
-        if len(parts) != 3 or not re.fullmatch(r"(?:(?:`[^`.]+`|[^`.]+)(?:\.|\Z)){3}", name):
+        parts = _THREE_PARTS.fullmatch(name.lower())
+        if parts is None:
             return None
-        catalog, schema, table = parts
+        catalog, schema, table = (part.strip("`") for part in parts.groups())
         if catalog in self._catalogs:
-            return [self._catalogs[catalog], self._schema_prefix + schema, table]
-        return parts
-
-    def _table_folder(self, name: str) -> str:
-        """Return the folder that holds the versions of a table, creating its schema if need be."""
-        parts = self._parts(name)
-        if parts is None or not all(re.fullmatch(r"\w+", part, re.ASCII) for part in parts[1:]):
-            raise ValueError(f"A stored dataset needs a name like catalog.schema.table, not {name!r}")
-        catalog, schema, table = parts
-        identifier = f"{quote(catalog)}.{quote(schema)}"
+            return self._catalogs[catalog], self._schema_prefix + schema, table
+        return catalog, schema, table
+
+    def _table(self, name: str) -> CatalogTable:
+        """Return the catalog's side of a table to be written, creating its schema if need be."""
+        if not self.is_storable(name):
+            raise ValueError(f"Cannot store {name!r}: it must resolve to {SESSION_CATALOG}.schema.table")
+        _, schema, table = self._parts(name)
         with self._catalog_lock:
-            if identifier not in self._schema_folders:
-                self._schema_folders[identifier] = self._open_schema(identifier, schema)
-        return f"{self._schema_folders[identifier]}/{table}.versions"
+            if schema not in self._schema_folders:
+                self._schema_folders[schema] = self._open_schema(schema)
+        return CatalogTable(self.spark, schema, table)
 
-    def _open_schema(self, identifier: str, schema: str) -> str:
+    def _open_schema(self, schema: str) -> str:
+        identifier = f"{SESSION_CATALOG}.{quote(schema)}"
         if self._root:
             folder = f"{self._root}/{schema}"
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier} LOCATION :folder", {"folder": folder})
             return folder
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {identifier}")
-        return unquote(self.spark.catalog.getDatabase(identifier).locationUri)
+        return self.spark.catalog.getDatabase(identifier).locationUri
+
+    def _versions_folder(self, table: CatalogTable) -> str:
+        return f"{self._schema_folders[table.schema_name]}/{table.name}.versions"
 
     def _write(self, parent: str, df: DataFrame, check: Callable[[], None] | None, *partition_by: str) -> NewFolder:
         folder = NewFolder(self.spark, parent)
@@ -252,98 +274,11 @@ class Warehouse:
             raise
         return folder
 
-    def _write_split(self, split: Split) -> list[tuple[str, str, StructType]]:
+    def _write_split(self, split: Split) -> list[tuple[CatalogTable, str, StructType]]:
+        first, second = self._table(split.first), self._table(split.second)
         routed = split.rows.withColumn(_SIDE_COLUMN, F.coalesce(split.to_second, F.lit(False)))
-        folder = self._write(f"{self._table_folder(split.first)}.split", routed, None, _SIDE_COLUMN)
+        folder = self._write(f"{self._versions_folder(first)}.split", routed, None, _SIDE_COLUMN)
         return [
-            (split.first, folder.subfolder(f"{_SIDE_COLUMN}=false"), split.first_schema),
-            (split.second, folder.subfolder(f"{_SIDE_COLUMN}=true"), split.second_schema),
+            (first, folder.subfolder(f"{_SIDE_COLUMN}=false"), split.first_schema),
+            (second, folder.subfolder(f"{_SIDE_COLUMN}=true"), split.second_schema),
         ]
-
-    def _add_partition(self, name: str, path: str, batch_id: int) -> None:
-        self.spark.sql(
-            f"ALTER TABLE {self.resolve(name)} ADD IF NOT EXISTS PARTITION ({quote(BATCH_COLUMN)} = {batch_id:d}) "
-            "LOCATION :path",
-            {"path": path},
-        )
-
-    def _point(self, name: str, path: str, schema: StructType, comment: str | None) -> None:
-        """Make the table `name` show the files at `path`."""
-        self._table_folder(name)
-        table = self.resolve(name)
-        if not self.exists(name):
-            self._create(table, path, schema, comment)
-            return
-        record = self.describe(name)
-        same_layout = (
-            record["type"] == "EXTERNAL"
-            and record.get("provider", "").lower() == "parquet"
-            and not record.get("partition_columns")
-            and not record.get("bucket_columns")
-            and _layout(self.spark.read.table(table).schema) == _layout(schema)
-        )
-        if same_layout:
-            self.spark.sql(f"ALTER TABLE {table} SET LOCATION :path", {"path": path})
-            self._set_comment(table, record, comment)
-        else:
-            self._recreate(name, record, path, schema, record.get("comment") if comment is None else comment)
-
-    def _recreate(self, name: str, record: dict, path: str, schema: StructType, comment: str | None) -> None:
-        """Swap in a table of another layout. For a moment the name resolves to nothing."""
-        if record["type"] == "VIEW":
-            raise ValueError(f"{name} is a view and cannot be replaced by a table")
-        catalog, schema_name, short_name = self._parts(name)
-        table, suffix = self.resolve(name), unique_name()
-        final, incoming, replaced = (
-            f"{quote(schema_name)}.{quote(short_name + ending)}" for ending in ("", f"_new_{suffix}", f"_old_{suffix}")
-        )
-        self._create(f"{quote(catalog)}.{incoming}", path, schema, comment)
-        if record["type"] == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {table}")
-        else:
-            # Dropping a managed table would delete files that something else wrote.
-            self.spark.sql(f"ALTER TABLE {table} RENAME TO {replaced}")
-            log.warning("The managed table %s was replaced; its rows are kept as %s", table, replaced)
-        self.spark.sql(f"ALTER TABLE {quote(catalog)}.{incoming} RENAME TO {final}")
-
-    def _create(
-        self,
-        table: str,
-        path: str,
-        schema: StructType,
-        comment: str | None,
-        batched: bool = False,
-        progress: str | None = None,
-    ) -> None:
-        values = {"path": path}
-        columns = []
-        for position, field in enumerate(schema.toNullable()):
-            columns.append(StructType([StructField(field.name, field.dataType)]).toDDL())
-            if "comment" in field.metadata:
-                columns[-1] += f" COMMENT :comment_{position}"
-                values[f"comment_{position}"] = field.metadata["comment"]
-        statement = f"CREATE TABLE {table} ({', '.join(columns)}) USING parquet LOCATION :path"
-        if batched:
-            statement += f" PARTITIONED BY ({quote(BATCH_COLUMN)})"
-        if comment:
-            statement += " COMMENT :comment"
-            values["comment"] = comment
-        if progress:
-            statement += f" TBLPROPERTIES ('{_PROGRESS_PROPERTY}' = :progress)"
-            values["progress"] = progress.encode().hex()
-        self.spark.sql(statement, values)
-
-    def _set_comment(self, table: str, record: dict, comment: str | None) -> None:
-        if comment is not None and comment != record.get("comment", ""):
-            self.spark.sql(f"COMMENT ON TABLE {table} IS :comment", {"comment": comment})
-
-
-def _progress_of(record: dict) -> str | None:
-    # The path is kept in hexadecimal. Spark masks a property whose value holds "url" or "token",
-    # and the plain path of a table like hourly_totals does.
-    encoded = record.get("table_properties", {}).get(_PROGRESS_PROPERTY)
-    return encoded and bytes.fromhex(encoded).decode()
-
-
-def _layout(schema: StructType) -> list[tuple]:
-    return [(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in schema]

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stepgate.session import session_settings
 
@@ -17,6 +17,18 @@ _STATE_ON_DISK = {
     # Counting the stored keys, which serves only a metric, costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+
+
+def state_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+    """Return the settings for a query with a key per input row, or for one with only thousands of keys.
+
+    Large state goes to RocksDB instead of the executors' heaps, unless the session has a choice of
+    its own. Small state gets few partitions, since each costs a checkpoint file in every batch.
+    """
+    if large_state:
+        return {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    return _FEW_PARTITIONS
 
 
 def catch_up(
@@ -24,14 +36,13 @@ def catch_up(
     progress_folder: str,
     handle_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-    large_state: bool = False,
+    settings: Mapping[str, str] | None = None,
 ) -> None:
     """Process all input that is available now, starting from the saved progress, and stop.
 
     After a crash the last batch comes again under the same id, so `handle_batch` must be safe to
     repeat. An error that it raises reaches the caller as it is, and leaves that batch to the next
-    start. With `large_state`, state is kept in RocksDB instead of the executors' heaps,
-    unless the session names a state store of its own.
+    start. `settings` apply to this query only.
     """
     errors: list[Exception] = []
 
@@ -43,10 +54,8 @@ def catch_up(
             raise
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
-    spark = stream.sparkSession
-    unchosen = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
     # A query copies the session's settings when it starts.
-    with session_settings(spark, unchosen if large_state else {}):
+    with session_settings(stream.sparkSession, settings or {}):
         query = writer.start(checkpointLocation=f"{progress_folder}/checkpoint")
     try:
         query.awaitTermination()

@@ -16,7 +16,7 @@ from stepgate.operators.targets import with_declared_schema
 from stepgate.sources.files import report_frame
 from stepgate.sources.storage import ensure_folder, saved_briefly
 from stepgate.sources.warehouse import Split, Warehouse
-from stepgate.streaming.batches import catch_up
+from stepgate.streaming.batches import catch_up, state_settings
 
 _BATCH_RECORD = f"batch_id BIGINT, rules ARRAY<STRUCT<{RULE_COLUMNS}>>"
 
@@ -81,11 +81,12 @@ def split_stream(warehouse: Warehouse, stream: DataFrame, divide: Callable[[Data
     catch_up(stream, progress, lambda batch, batch_id: warehouse.append_split(divide(batch), batch_id))
 
 
-def keep_totals(warehouse: Warehouse, name: str, totals: DataFrame, keys: Keys, large_state: bool = False) -> None:
+def keep_totals(warehouse: Warehouse, name: str, totals: DataFrame, keys: Keys, large_state: bool = True) -> None:
     """Keep a table equal to a streaming aggregate by `keys`.
 
     The totals live in Spark's state store, and each batch writes those that changed over their old
-    rows. There is no watermark here: a row counts however late it is.
+    rows. There is no watermark here: a row counts however late it is. Turn `large_state` off if the
+    number of keys does not grow with the input.
     """
     progress = warehouse.open_stream_target(name, totals.schema, batched=False)
 
@@ -94,7 +95,7 @@ def keep_totals(warehouse: Warehouse, name: str, totals: DataFrame, keys: Keys,
             if changed.n_rows:
                 warehouse.publish(name, replace_keys(warehouse.read(name), changed.rows, keys, changed.rows))
 
-    catch_up(totals, progress, update, "update", large_state)
+    catch_up(totals, progress, update, "update", state_settings(totals.sparkSession, large_state))
 
 
 def merge_stream(

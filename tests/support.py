@@ -5,6 +5,8 @@ from __future__ import annotations
 import math
 import os
 from collections import Counter
+from collections.abc import Callable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -48,9 +50,9 @@ def duckdb_result(sql: str, folder: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(found: pa.Table, sql: str, folder: str) -> None:
     """Require the same column names, types and rows, in any order of rows."""
-    found, expected = result.toArrow(), duckdb_result(sql, folder)
+    expected = duckdb_result(sql, folder)
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
     found, expected = bag(found), bag(expected)
     missing, extra = expected - found, found - expected
@@ -58,6 +60,16 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
     assert not extra, f"{extra.total()} rows are extra, such as {list(extra)[:3]}"
 
 
+def run_side_by_side(spark: SparkSession, jobs: Mapping[str, Callable], folder: str) -> dict[str, Future]:
+    """Run jobs at the same time, each in its own session; a future gives a job's result or its error."""
+
+    def run(job: Callable) -> pa.Table:
+        return job(spark.newSession(), folder).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(run, job) for name, job in jobs.items()}
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     df.collect()

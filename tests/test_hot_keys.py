@@ -72,7 +72,7 @@ def test_as_of_agrees_with_a_plain_search(spark, small_slices):
 @pytest.mark.parametrize("name", ["change_history", "point_in_time_rule", "config_edit_diff"])
 def test_jobs_give_the_same_rows_when_their_hot_keys_are_cut(spark, hostile_dir, small_slices, name):
     job = ready_made_jobs()[name]
-    assert_matches_sql(job(spark, hostile_dir), check_sql(job), hostile_dir)
+    assert_matches_sql(job(spark, hostile_dir).toArrow(), check_sql(job), hostile_dir)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])

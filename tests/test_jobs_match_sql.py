@@ -3,11 +3,16 @@
 import pytest
 
 from stepgate.jobs import check_sql, ready_made_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_side_by_side
 
 JOBS = {name: job for name, job in ready_made_jobs().items() if check_sql(job)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, tables):
+    return run_side_by_side(spark, JOBS, tables)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_sql(spark, tables, name):
-    assert_matches_sql(JOBS[name](spark, tables), check_sql(JOBS[name]), tables)
+def test_job_matches_its_sql(results, tables, name):
+    assert_matches_sql(results[name].result(), check_sql(JOBS[name]), tables)

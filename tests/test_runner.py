@@ -187,6 +187,26 @@ def test_a_faulty_job_is_refused_before_any_write(depots):
     assert not depots.exists("lake.out.first")
 
 
+def test_a_missing_source_is_noticed_before_any_write(depots):
+    for name in ("lake.raw.gone", "no_catalog.raw.north", "no_view", "not a name"):
+        with pytest.raises(ConfigError, match=f"'{name}' does not exist"):
+            run_job(depots, Job("j", [Step("lake.out.first", NORTH), Step("lake.out.second", [Source(name)])]))
+    assert not depots.exists("lake.out.first")
+
+
+def test_a_target_that_cannot_be_stored_is_noticed_before_any_write(depots):
+    for name in ("unmapped.out.t", "lake.out.no-dashes"):
+        with pytest.raises(ConfigError, match=f"'{name}' is no valid name"):
+            run_job(depots, Job("j", [Step("lake.out.first", NORTH), Step(name, NORTH)]))
+    assert not depots.exists("lake.out.first")
+
+
+def test_a_source_may_be_a_path(depots, spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "some.files"))
+    run_job(depots, Job("j", [Step("lake.out.copy", [Source(f"parquet.`{tmp_path}/some.files`")])]))
+    assert depots.count("lake.out.copy") == 3
+
+
 def test_the_audit_finds_the_same_faults(spark):
     jobs = [Job(message, [Step("lake.out.first", NORTH), step]) for message, step in FAULTS.items()]
     findings = audit(config_frame(spark, [*jobs, stock_job()]))
@@ -234,6 +254,7 @@ def test_jobs_run_after_those_they_read_and_despite_those_that_fail(depots, spar
         copy("b", "lake.out.c"),
         copy("c", "lake.raw.north"),
         copy("broken", "lake.raw.north", rules=[fail("never", "false")]),
+        copy("crashing", "lake.raw.north", rules=[drop("undefined", "item / 0 > 1")]),
         copy("lost", "lake.raw.missing"),
         copy("x", "lake.out.y"),
         copy("y", "lake.out.x"),
@@ -243,8 +264,8 @@ def test_jobs_run_after_those_they_read_and_despite_those_that_fail(depots, spar
     report = run_all(depots, config_frame(spark, jobs)).select("pipeline_id", "outcome", "stored_rows")
     assert bag(report) == bag(
         [(name, "done", 2) for name in "abc"]
-        + [(name, "failed", 0) for name in ("broken", "lost", "x", "y")]
-        + [(name, "rejected", 0) for name in ("twice", "twice", None)]
+        + [(name, "failed", 0) for name in ("broken", "crashing")]
+        + [(name, "rejected", 0) for name in ("lost", "x", "y", "twice", "twice", None)]
     )
 
 
@@ -257,5 +278,8 @@ def test_the_command_line_runs_audits_and_reports_failure(depots, spark, tmp_pat
     assert "southern" in capsys.readouterr().out
     assert main(["run", "--pipeline-id", "bad", *shared]) == 1
     assert main(["run", "--pipeline-id", "unknown", *shared]) == 1
+    assert main(["run", *shared]) == 1
+    assert main(["audit", "--config-table", "no.such.table"]) == 1
+    assert "stepgate: Pass pipeline_id" in capsys.readouterr().err
     assert main(["job", "key_counts_single", data_dir("sf0.001"), "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["meter_id", "count"]

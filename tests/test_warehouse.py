@@ -99,12 +99,18 @@ def test_names_ignore_case_and_quoting(lake, spark):
     assert lake.count("`lake`.test.`SELECT`") == 2
 
 
-@pytest.mark.parametrize("name", ["plain", "a.b", "lake..t", "lake.test.x/y", "lake.test.t` USING csv"])
+@pytest.mark.parametrize("name", ["plain", "a.b", "lake..t", "lake.test.x/y", "lake.test.t` USING csv", "other.a.b"])
 def test_misshapen_names_are_refused(lake, spark, name):
     with pytest.raises(ValueError, match="catalog.schema.table"):
         lake.publish(name, spark.range(1))
 
 
+def test_a_published_table_is_not_streamed(lake, spark):
+    lake.publish(TABLE, spark.range(1))
+    with pytest.raises(ValueError, match="only be read as a batch"):
+        lake.read_stream(TABLE)
+
+
 def test_sandboxes_do_not_see_each_other(lake, spark):
     lake.publish(TABLE, spark.range(1))
     assert Warehouse.sandbox(spark, "lake").count(TABLE) is None
