@@ -26,7 +26,7 @@ from stepgate.operators.targets import BROKEN_COLUMN, quarantine_split, store
 from stepgate.plans.config import Job, Source, Step, TargetType, load_job
 from stepgate.plans.runner import Outcome, run_job
 from stepgate.session import side_by_side
-from stepgate.sources.files import read_table, report_frame
+from stepgate.sources.files import local_frame, read_table
 
 RULE_LISTS = {
     1: [drop("usage", USAGE_NOT_NEGATIVE), fail("usage", USAGE_NOT_NEGATIVE)],
@@ -78,7 +78,7 @@ def expect_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
             counts, outcome = violation.counts, Outcome.FAILED
         return number, *(counts.broken[action] for action in Action), str(outcome), lake.count(target)
 
-    return report_frame(
+    return local_frame(
         spark,
         side_by_side(spark, attempt, RULE_LISTS.items()),
         "case_number INT, warn_rows BIGINT, drop_rows BIGINT, fail_rows BIGINT, outcome STRING, stored_rows BIGINT",

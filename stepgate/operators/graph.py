@@ -106,25 +106,21 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     `starts` has the column `start`. This is a breadth-first search from all of them at once, in
     which only the newest pairs are followed further.
     """
-    arcs = save(_with_loops(edges)).rows.withColumnRenamed("src", "node")
-    frontier = starts.selectExpr("start", "start AS node", "0 AS hops")
+    arcs = save(edges.selectExpr("src AS node", "dst").distinct()).rows
+    frontier = starts.selectExpr("start", "start AS node")
     layers: list[Saved] = []
-    depth = 0
     while not layers or layers[-1].figures["frontier"]:
-        reached = frontier
+        depth = len(layers) * _SEARCH_HOPS_PER_PASS
+        found = []
         for depth in range(depth + 1, depth + 1 + _SEARCH_HOPS_PER_PASS):
-            reached = (
-                lookup(reached, arcs, "node", "inner")
-                .where(f"dst = node OR hops = {depth - 1}")
-                .groupBy("start", F.col("dst").alias("node"))
-                .agg(F.expr("min(hops + int(dst != node)) AS hops"))
-            )
-        reached = reached.where("node != start")
+            frontier = lookup(frontier, arcs, "node", "inner").selectExpr("start", "dst AS node").distinct()
+            found.append(frontier.withColumn("hops", F.lit(depth)))
+        reached = reduce(DataFrame.union, found).groupBy("start", "node").agg(F.min("hops").alias("hops"))
         if layers:
             reached = reached.join(_read_together(layers), ["start", "node"], "left_anti")
         layers.append(save(reached, frontier=F.count_if(F.col("hops") == depth)))
-        frontier = layers[-1].rows.where(f"hops = {depth}")
-    return _read_together(layers)
+        frontier = layers[-1].rows.where(F.col("hops") == depth).drop("hops")
+    return _read_together(layers).where("node != start")
 
 
 def _read_together(parts: list[Saved]) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 
 from stepgate.functions.columns import leaf_fields, quote
 from stepgate.functions.transformations import stack
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 
 
 def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def profile_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Data
     # One row per column that counts for nothing makes sure that an empty table is reported too.
     zeros = [(field.name, 0, True, 0 if field.dataType == StringType() else None, None) for field in numbered.schema]
     layout = "index STRING, count BIGINT, is_null BOOLEAN, blanks BIGINT, length INT"
-    parts.append(report_frame(df.sparkSession, zeros, layout))
+    parts.append(local_frame(df.sparkSession, zeros, layout))
     return (
         stack(*parts)
         .groupBy("index")

@@ -29,7 +29,7 @@ from pyspark.sql.types import (
 
 from stepgate.functions.columns import leaf_fields, quote
 from stepgate.operators.rules import Action, Rule, count_rules, warn
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 
 _TIMES = (DateType, TimestampNTZType, TimestampType)
 # Numbers that differ by less than half a percent share a bin.
@@ -99,7 +99,7 @@ def propose_rules(df: DataFrame, max_failure_rate: float = 0.05) -> DataFrame:
         for (name, rule), failed in zip(candidates, counts.failed)
         if failed <= max_failure_rate * n_rows
     ]
-    return report_frame(df.sparkSession, rows, _PROPOSALS)
+    return local_frame(df.sparkSession, rows, _PROPOSALS)
 
 
 def _histograms(df: DataFrame, columns: Mapping[str, DataType]) -> dict[str, _Histogram]:

@@ -23,7 +23,7 @@ from stepgate.operators.joins import lookup
 from stepgate.operators.rules import is_sql_expression
 from stepgate.plans.outputs import step_outputs, with_declared_tables
 from stepgate.plans.steps import rules_of
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 from stepgate.sources.storage import save
 
 _VALUE = rf"(?:{STRING_LITERAL}|-?[0-9]++(?![\w.]))"
@@ -72,7 +72,7 @@ def check_conditions(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     with ThreadPoolExecutor(_THREADS) as pool:
         while some := list(islice(cases, _CASES_AT_A_TIME)):
             faults += [(case["case"], *fault) for case, fault in zip(some, pool.map(check, some)) if fault]
-    verdicts = report_frame(spark, faults, "case STRING, problem STRING, detail STRING")
+    verdicts = local_frame(spark, faults, "case STRING, problem STRING, detail STRING")
     return lookup(rules, verdicts, "case", "inner").drop("case", "shape", "columns")
 
 

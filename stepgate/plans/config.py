@@ -27,6 +27,7 @@ from stepgate.functions.transformations import (
 )
 from stepgate.operators.conform import conform
 from stepgate.operators.rules import Action, Rule, is_sql_expression
+from stepgate.sources.files import local_frame
 from stepgate.sources.warehouse import Warehouse
 
 # The columns of a config table, as existing tables have them.
@@ -176,7 +177,7 @@ def load_job(configs: DataFrame, pipeline_id: str) -> Job:
 def config_frame(spark: SparkSession, jobs: Sequence[Job]) -> DataFrame:
     """Turn jobs written in Python into config rows."""
     rows = [(job.pipeline_id, job.name, job.description, [step.to_config() for step in job.steps]) for job in jobs]
-    return spark.createDataFrame(rows, CONFIG_COLUMNS)
+    return local_frame(spark, rows, CONFIG_COLUMNS)
 
 
 def publish_configs(warehouse: Warehouse, name: str, configs: DataFrame) -> None:

@@ -16,7 +16,7 @@ from stepgate.plans.config import ConfigError, Job
 from stepgate.plans.dependencies import job_waves
 from stepgate.plans.runner import JobFailed, Outcome, run_job
 from stepgate.session import side_by_side
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 from stepgate.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def run_all(
     report = []
     for wave, rows in groupby(queue.orderBy(F.asc_nulls_last("wave")).toLocalIterator(), lambda row: row.wave):
         report += side_by_side(spark, attempt, rows, threads=1 if wave is None else parallel)
-    return report_frame(spark, report, _REPORT)
+    return local_frame(spark, report, _REPORT)
 
 
 def _attempt(warehouse: Warehouse, row: Row, **options) -> tuple:

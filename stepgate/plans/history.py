@@ -98,29 +98,34 @@ def resume_plan(run_log: DataFrame, configs: DataFrame) -> DataFrame:
     `reason` is 'unfinished', or 'view_needed' for a temporary view that was finished but is gone
     with its run. Jobs without exactly one config row are left out.
     """
-    latest = run_log.groupBy("pipeline_id").agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id"))
-    progress = (
-        lookup(run_log, latest, ["pipeline_id", "run_id"], "left_semi")
-        .groupBy("pipeline_id", "run_id")
-        .agg(F.collect_set(F.when(F.expr(_SUCCEEDED), F.col("step_index"))).alias("done"))
+    sizes = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"), F.expr("max(size(steps)) AS n_steps"))
+    latest = (
+        run_log.groupBy("pipeline_id")
+        .agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id"))
+        .join(sizes.where("n_rows = 1"), "pipeline_id")
     )
-    outline = F.transform(
-        linked_steps(), lambda link: F.struct(link["step_index"], link["reads"], is_view(link["step"]).alias("is_view"))
+    # Only configured steps are gathered, so the set is no larger than the job's own row.
+    finished_step = f"IF({_SUCCEEDED} AND step_index BETWEEN 0 AND n_steps - 1, step_index, NULL)"
+    stopped = (
+        lookup(run_log, latest, ["pipeline_id", "run_id"], "inner")
+        .groupBy("pipeline_id", "run_id", "n_steps")
+        .agg(F.expr(f"collect_set({finished_step}) AS done"))
+        .where("size(done) < n_steps")
     )
-    jobs = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"), F.first(outline).alias("outline"))
 
     def is_unfinished(link: Column) -> Column:
         return ~F.array_contains("done", link["step_index"])
 
     def must_run(link: Column, read_by_step_to_run: Column) -> Column:
-        return is_unfinished(link) | (link["is_view"] & read_by_step_to_run)
+        return is_unfinished(link) | (is_view(link["step"]) & read_by_step_to_run)
 
     link = F.col("link")
     reason = F.when(is_unfinished(link), "unfinished").otherwise("view_needed")
     return (
-        progress.join(jobs.where("n_rows = 1"), "pipeline_id")
-        .withColumn("used", steps_read_by(F.col("outline"), must_run))
-        .select("pipeline_id", "run_id", "done", "used", F.explode("outline").alias("link"))
+        lookup(configs, stopped, "pipeline_id", "inner")
+        .withColumn("linked", linked_steps())
+        .withColumn("used", steps_read_by(F.col("linked"), must_run))
+        .select("pipeline_id", "run_id", "done", "used", F.explode_outer("linked").alias("link"))
         .where(must_run(link, F.array_contains("used", link["step_index"])))
         .select("pipeline_id", "link.step_index", "run_id", reason.alias("reason"))
     )

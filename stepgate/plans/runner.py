@@ -16,7 +16,7 @@ from stepgate.functions.registry import Registry, default_registry
 from stepgate.operators.rules import Action, RuleCounts, RuleViolation
 from stepgate.operators.targets import checked_view, store, with_declared_schema
 from stepgate.plans.config import ConfigError, Job, Step, TargetType, load_job
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.targets import append_stream
 
@@ -81,7 +81,7 @@ class JobRun:
             if run.counts
             for index, *result in run.counts.per_rule()
         ]
-        return report_frame(
+        return local_frame(
             self.warehouse.spark,
             rows,
             "step_index INT, rule_index INT, target_name STRING, rule_name STRING, action STRING, "
@@ -92,7 +92,7 @@ class JobRun:
         """Return one row per step, with the number of its rows that broke a fail rule."""
         rows = [(run.index, run.step.target, str(run.outcome), run.violations) for run in self.steps]
         columns = "step_index INT, target_name STRING, outcome STRING, violations BIGINT"
-        return report_frame(self.warehouse.spark, rows, columns)
+        return local_frame(self.warehouse.spark, rows, columns)
 
     def log_rows(self, run_id: int) -> DataFrame:
         """Return one row per step that started, to append to the run log that `history` analyses."""
@@ -110,7 +110,7 @@ class JobRun:
             for run in self.steps
             if run.outcome != Outcome.SKIPPED
         ]
-        return report_frame(self.warehouse.spark, rows, RUN_LOG_COLUMNS)
+        return local_frame(self.warehouse.spark, rows, RUN_LOG_COLUMNS)
 
 
 class JobFailed(Exception):

@@ -1,4 +1,4 @@
-"""Reading Parquet tables and landing folders, and turning a run's counters into a DataFrame."""
+"""Reading Parquet tables and landing folders, and turning a few rows in memory into a DataFrame."""
 
 from __future__ import annotations
 
@@ -34,7 +34,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> Da
     return stream_folder(spark, pattern, read_table(spark, data_dir, name).schema, **options)
 
 
-def report_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Make a DataFrame of a few rows that are already in memory, such as one per step or rule.
 
     Going through Arrow yields a local relation, which needs no Python workers to be read.

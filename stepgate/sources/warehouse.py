@@ -26,7 +26,7 @@ from stepgate.sources.catalog import (
     layout,
     recorded_progress,
 )
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 from stepgate.sources.storage import NewFolder, on_file_system, shared_folder, unique_name
 
 _THREE_PARTS = re.compile(r"\.".join([r"(`[^`.]+`|[^`.]+)"] * 3))
@@ -121,7 +121,7 @@ class Warehouse:
             table_comment = self.describe(name).get("comment")
             for index, (column, data_type, comment) in enumerate(layout(self.read(name).schema)):
                 rows.append((name.lower(), index, column, data_type, comment, table_comment))
-        return report_frame(self.spark, rows, _LISTING)
+        return local_frame(self.spark, rows, _LISTING)
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view. A published table keeps showing the version that is current now."""

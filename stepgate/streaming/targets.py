@@ -13,7 +13,7 @@ from stepgate.operators.changes import ChangeFeed, merge_changes, replace_keys
 from stepgate.operators.keys import latest_per_key
 from stepgate.operators.rules import RULE_COLUMNS, Rule, RuleCounts, watch_rules
 from stepgate.operators.targets import with_declared_schema
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 from stepgate.sources.storage import ensure_folder, saved_briefly
 from stepgate.sources.warehouse import Split, Warehouse
 from stepgate.streaming.batches import catch_up, state_settings
@@ -49,7 +49,7 @@ def append_stream(
         warehouse.append_batch(name, kept, batch_id, check=lambda: counts().enforce(name))
         batches.append(counts())
         if rules:
-            record = report_frame(warehouse.spark, [(batch_id, batches[-1].per_rule())], _BATCH_RECORD)
+            record = local_frame(warehouse.spark, [(batch_id, batches[-1].per_rule())], _BATCH_RECORD)
             record.write.mode("append").parquet(_counts_folder(progress))
 
     catch_up(stream, progress, append)

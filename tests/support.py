@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
-from stepgate.sources.files import report_frame
+from stepgate.sources.files import local_frame
 
 
 def data_dir(scale: str) -> str:
@@ -22,7 +22,7 @@ def data_dir(scale: str) -> str:
 
 
 def frame(spark: SparkSession, columns: str, rows) -> DataFrame:
-    return report_frame(spark, rows, columns)
+    return local_frame(spark, rows, columns)
 
 
 def bag(rows) -> Counter:
