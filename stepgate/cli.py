@@ -50,6 +50,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame,
             warehouse,
             streamed=options.stream,
             dry_run=options.dry_run,
+            run_log=options.run_log,
         )
     except JobFailed as failure:
         print(f"stepgate: {failure}", file=sys.stderr)
@@ -59,7 +60,7 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame,
 
 def _run_all(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame, bool]:
     configs = warehouse.read(options.config_table)
-    report = run_all(warehouse, configs, parallel=options.parallel, streamed=options.stream)
+    report = run_all(warehouse, configs, parallel=options.parallel, streamed=options.stream, run_log=options.run_log)
     return report, report.where("outcome != 'done'").isEmpty()
 
 
@@ -86,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     add("--stream", action="append", default=[], metavar="SOURCE", help="read this source as a stream")
     add("--schema-prefix", default="", help="put this in front of the schemas of mapped catalogs")
     add("--root", help="the folder for stored targets; by default each schema's own location")
+    add("--run-log", metavar="FOLDER", help="record the steps of each run in this folder")
     add("--output", help="write the result to this new Parquet folder instead of showing its first rows")
 
     parser = argparse.ArgumentParser(prog="stepgate", description=__doc__)

@@ -73,7 +73,7 @@ def expect_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
         number, rules = case
         target = f"lake.silver.case_{number}"
         try:
-            counts, outcome = store(lake, target, lake.read(METER_READS), rules), Outcome.PUBLISHED
+            counts, outcome = store(lake, target, lake.read(METER_READS), rules, check_first=True), Outcome.PUBLISHED
         except RuleViolation as violation:
             counts, outcome = violation.counts, Outcome.FAILED
         return number, *(counts.broken[action] for action in Action), str(outcome), lake.count(target)

@@ -55,7 +55,7 @@ def merge_changes(warehouse: Warehouse, name: str, changes: DataFrame, feed: Cha
     table gets the feed's time and id columns if it lacks them, null in rows that never changed.
     Deletes are remembered in a second table, so that an older upsert in a later load cannot bring
     a key back. Merging a load again changes nothing, which also repairs a merge that was cut off
-    between the two tables.
+    between the two tables. To start over with another feed, drop both.
 
     Only keys and versions of the stored table are ever shuffled as long as the winning changes are
     small enough for Spark to broadcast.

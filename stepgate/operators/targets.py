@@ -38,13 +38,23 @@ def store(
     rules: Sequence[Rule] = (),
     schema: str | None = None,
     comment: str | None = None,
+    check_first: bool = False,
 ) -> RuleCounts:
     """Replace the table `name` with the rows of `df` that pass the drop rules.
 
     The input is read once, whatever the number of rules. A broken fail rule raises `RuleViolation`
     and leaves the table as it was.
+
+    With `check_first`, the rules are counted in a pass of their own over just their columns. A failure
+    then costs no write, and the drop rules reach the scan. That pays off for a plain read that may
+    well fail or lose most rows; the input must give the same rows both times.
     """
-    kept, counts = watch_rules(*with_declared_schema(df, rules, schema))
+    df, rules = with_declared_schema(df, rules, schema)
+    if check_first and rules:
+        passing, counted = checked_view(name, df, rules)
+        warehouse.publish(name, passing, comment)
+        return counted
+    kept, counts = watch_rules(df, rules)
     warehouse.publish(name, kept, comment, check=lambda: counts().enforce(name))
     return counts()
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
 from functools import partial
 from itertools import groupby
 
@@ -29,19 +28,19 @@ def run_all(
     configs: DataFrame,
     registry: Registry = default_registry,
     parallel: int = 4,
-    streamed: Collection[str] = (),
+    **options,
 ) -> DataFrame:
     """Run every job after the jobs whose tables it reads, and report one row per config row.
 
     A job is 'rejected' before it writes anything, 'failed' at some step, or 'done'; none of these
     stops the others. Up to `parallel` independent jobs run side by side; with more than one, their
     temporary views are not registered in the shared session. Jobs that have no valid order because
-    of a cycle run last, one at a time.
+    of a cycle run last, one at a time. `options` go to `run_job`.
     """
     spark = warehouse.spark
     counts = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"))
     queue = lookup(configs, job_waves(configs).join(counts, "pipeline_id"), "pipeline_id")
-    attempt = partial(_attempt, warehouse, registry=registry, streamed=streamed, session_views=parallel == 1)
+    attempt = partial(_attempt, warehouse, registry=registry, session_views=parallel == 1, **options)
     report = []
     for wave, rows in groupby(queue.orderBy(F.asc_nulls_last("wave")).toLocalIterator(), lambda row: row.wave):
         report += side_by_side(spark, attempt, rows, threads=1 if wave is None else parallel)
@@ -60,5 +59,5 @@ def _attempt(warehouse: Warehouse, row: Row, **options) -> tuple:
     except JobFailed as failure:
         log.warning("%s", failure)
         run, outcome, failed_step, error = failure.run, "failed", failure.step_index, str(failure)
-    stored = [step.rows_published for step in run.steps if step.outcome == Outcome.PUBLISHED and step.step.is_stored]
-    return row.pipeline_id, outcome, failed_step, len(stored), sum(stored), error
+    published = [step for step in run.steps if step.outcome == Outcome.PUBLISHED and step.step.is_stored]
+    return row.pipeline_id, outcome, failed_step, len(published), sum(s.rows_published or 0 for s in published), error

@@ -1,6 +1,6 @@
 """What the log of past runs tells: trends of rules, unusual volumes, stopped runs and stale jobs.
 
-The log has the columns of `JobRun.log_rows`. Rows with equal `run_id` and `step_index` are copies.
+The log is what `runner.read_run_log` returns. Rows with equal `run_id` and `step_index` are copies.
 """
 
 from __future__ import annotations

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
@@ -17,6 +18,7 @@ from stepgate.operators.rules import Action, RuleCounts, RuleViolation
 from stepgate.operators.targets import checked_view, store, with_declared_schema
 from stepgate.plans.config import ConfigError, Job, Step, TargetType, load_job
 from stepgate.sources.files import local_frame
+from stepgate.sources.storage import NewFolder
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.targets import append_stream
 
@@ -95,7 +97,7 @@ class JobRun:
         return local_frame(self.warehouse.spark, rows, columns)
 
     def log_rows(self, run_id: int) -> DataFrame:
-        """Return one row per step that started, to append to the run log that `history` analyses."""
+        """Return one row per step that started, as the run log has them."""
         rows = [
             (
                 run_id,
@@ -147,6 +149,7 @@ def run_job(
     only_steps: Collection[int] | None = None,
     session_views: bool = True,
     dry_run: bool = False,
+    run_log: str | None = None,
 ) -> JobRun:
     """Validate a job and run its steps in order.
 
@@ -159,6 +162,7 @@ def run_job(
     `history.resume_plan` lists. While the job runs, SQL can read its temporary views by name,
     unless `session_views` is off because other jobs share the session. A `dry_run` stores nothing:
     it treats every target as a view, and so tells what a real run would count and where it would stop.
+    A real run, finished or failed, records its steps in the folder `run_log` if one is given.
     """
     spark = warehouse.spark
     job.validate(spark, registry)
@@ -171,6 +175,8 @@ def run_job(
         return warehouse.read_stream(name) if name.lower() in streams else run.read(name)
 
     with ExitStack() as cleanup:
+        if run_log and not dry_run:
+            cleanup.callback(_record, run, run_log)
         for step_run in chosen:
             step = step_run.step
             step_run.started_at = _now()
@@ -190,6 +196,11 @@ def run_job(
     return run
 
 
+def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Read what runs have recorded in a folder, for the analyses in `history`."""
+    return spark.read.schema(RUN_LOG_COLUMNS).parquet(folder, recursiveFileLookup=True)
+
+
 def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool) -> RuleCounts | None:
     if not isinstance(result, DataFrame):
         raise TypeError(f"{step.transformation} returned {type(result).__name__} instead of a DataFrame")
@@ -203,6 +214,12 @@ def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool) -> RuleC
     return write(run.warehouse, step.target, result, step.rules, step.schema, step.comment or "")
 
 
+def _record(run: JobRun, run_log: str) -> None:
+    # Appends from jobs that run side by side would share one staging folder, so each run has its own.
+    folder = NewFolder(run.warehouse.spark, run_log)
+    run.log_rows(run_id=secrets.randbits(63)).coalesce(1).write.parquet(folder.path)
+
+
 def _check_names(warehouse: Warehouse, job: Job, chosen: list[Step]) -> None:
     """Refuse the run if a chosen step cannot store its target, or reads something that will not be there."""
     views = {step.target.lower() for step in job.steps if not step.is_stored}

@@ -14,7 +14,7 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -> SparkSession:
+def local_session(cores: int | str = "*", memory: str = "8g", task_attempts: int = 1, **settings: str) -> SparkSession:
     """Start a session on this machine, for tests and trials."""
     defaults = {
         "spark.driver.memory": memory,
@@ -23,7 +23,7 @@ def local_session(cores: int | str = "*", memory: str = "8g", **settings: str) -
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
-    builder = SparkSession.builder.master(f"local[{cores}]").appName("stepgate")
+    builder = SparkSession.builder.master(f"local[{cores},{task_attempts}]").appName("stepgate")
     return builder.config(map=defaults | settings).getOrCreate()
 
 

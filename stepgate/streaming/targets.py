@@ -6,6 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
 from stepgate.functions.columns import Keys, column
 from stepgate.functions.transformations import stack
@@ -114,12 +115,13 @@ def _counts_folder(progress: str) -> str:
 def _unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Keep one row of each key that is not stored yet, with a single shuffle.
 
-    The stored keys join the batch as rows that win against any other. Only those within the batch's
-    range are read, which lets Parquet skip most of the history when keys grow with time.
+    The stored keys join the batch as rows that win against any other. Of integer and text keys only
+    those within the batch's range are read, so Parquet skips most of the history if keys grow with time.
     """
     rows = batch.withColumn("_is_stored", F.lit(False))
     if not stored.isEmpty():
-        least, greatest = batch.agg(F.min(column(key)), F.max(column(key))).first()
-        in_range = column(key).between(least, greatest) | column(key).isNull()
-        rows = stack(rows, stored.where(in_range).select(column(key), F.lit(True).alias("_is_stored")))
+        if isinstance(batch.schema[key].dataType, IntegralType | StringType):
+            least, greatest = batch.agg(F.min(column(key)), F.max(column(key))).first()
+            stored = stored.where(column(key).between(least, greatest) | column(key).isNull())
+        rows = stack(rows, stored.select(column(key), F.lit(True).alias("_is_stored")))
     return latest_per_key(rows, key, ["_is_stored"]).where("NOT _is_stored").drop("_is_stored")

@@ -15,7 +15,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = local_session(**settings)
+    session = local_session(task_attempts=2, **settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -3,6 +3,7 @@ from itertools import permutations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -27,8 +28,9 @@ def test_warn_keeps_every_row_and_counts_null_as_failed(lake, values):
 
 
 @pytest.mark.parametrize(("condition", "ids"), [("v > 0", [1]), ("v IS NULL OR v > 0", [1, 3]), ("1 = 0", [])])
-def test_drop_keeps_rows_whose_condition_is_true(lake, values, condition, ids):
-    counts = store(lake, TARGET, values, [drop("rule", condition)])
+@pytest.mark.parametrize("check_first", [False, True])
+def test_drop_keeps_rows_whose_condition_is_true(lake, values, condition, ids, check_first):
+    counts = store(lake, TARGET, values, [drop("rule", condition)], check_first=check_first)
     assert sorted(row.id for row in lake.read(TARGET).collect()) == ids
     assert (counts.rows_seen, counts.rows_kept) == (3, len(ids))
 
@@ -36,8 +38,9 @@ def test_drop_keeps_rows_whose_condition_is_true(lake, values, condition, ids):
 @pytest.mark.parametrize(("condition", "violations"), [("v > 0", 2), ("1 = 0", 3)])
 def test_no_drop_hides_a_failure(lake, values, condition, violations):
     for rules in permutations([drop("dropping", condition), fail("failing", condition)]):
-        with pytest.raises(RuleViolation, match=f"{TARGET}.*{violations} of 3 rows.*'failing'"):
-            store(lake, TARGET, values, rules)
+        for check_first in (False, True):
+            with pytest.raises(RuleViolation, match=f"{TARGET}.*{violations} of 3 rows.*'failing'"):
+                store(lake, TARGET, values, rules, check_first=check_first)
         with pytest.raises(RuleViolation):
             checked_view("view", values, rules)
     assert not lake.exists(TARGET)
@@ -64,6 +67,18 @@ def test_the_input_is_read_once_for_any_number_of_rules(lake, spark):
     assert computed.value == 100
 
 
+def test_a_task_that_is_retried_is_counted_once(lake, spark):
+    def fail_on_first_attempt(batches):
+        for number, batch in enumerate(batches):
+            if number == 2 and TaskContext.get().attemptNumber() == 0:
+                raise ConnectionError
+            yield batch
+
+    rows = spark.range(100_000, numPartitions=2).mapInArrow(fail_on_first_attempt, "id BIGINT")
+    counts = store(lake, TARGET, rows, [drop("even", "id % 2 = 0")])
+    assert (counts.rows_seen, counts.rows_kept, lake.count(TARGET)) == (100_000, 50_000, 50_000)
+
+
 def test_counts_agree_with_the_stored_rows_for_a_random_condition(lake, spark):
     counts = store(lake, TARGET, spark.range(1000), [drop("coin", "rand() < 0.5")])
     assert counts.rows_kept == lake.count(TARGET)

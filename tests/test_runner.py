@@ -28,6 +28,7 @@ from stepgate.jobs import check_sql
 from stepgate.jobs.configs import contents
 from stepgate.plans.audit import audit
 from stepgate.plans.history import resume_plan
+from stepgate.plans.runner import read_run_log
 from stepgate.session import session_settings
 from tests.support import bag, data_dir, duckdb_result, frame
 
@@ -91,9 +92,11 @@ def test_a_config_row_runs_end_to_end_and_again(depots, spark):
     assert run.read("depots").count() == 4
 
 
-def test_a_broken_key_stops_the_run_and_the_plan_resumes_it(depots, spark):
+def test_a_broken_key_stops_the_run_and_the_plan_resumes_it(depots, spark, tmp_path):
+    log = str(tmp_path)
+    run_job(depots, Job("other", [Step("lake.out.other", NORTH)]), run_log=log)
     with pytest.raises(JobFailed, match="lake.out.keys.*'unique'") as failure:
-        run_job(depots, stock_job(key="shelf"))
+        run_job(depots, stock_job(key="shelf"), run_log=log)
     assert isinstance(failure.value.__cause__, RuleViolation)
     stopped = failure.value.run
     assert bag(stopped.step_report().drop("target_name")) == bag(
@@ -101,7 +104,9 @@ def test_a_broken_key_stops_the_run_and_the_plan_resumes_it(depots, spark):
     )
     assert [depots.exists(step.target) for step in stopped.job.steps[1:]] == [True, True, False, False]
 
-    plan = resume_plan(stopped.log_rows(run_id=7), config_frame(spark, [stock_job()]))
+    failed = read_run_log(spark, log).where("outcome = 'failed'").select("step_index", "rows_seen", "checks")
+    assert bag(failed) == bag([(3, 3, [("unique", 1)])])
+    plan = resume_plan(read_run_log(spark, log), config_frame(spark, [stock_job()]))
     assert bag(plan.select("step_index", "reason")) == bag([(0, "view_needed"), (3, "unfinished"), (4, "unfinished")])
     untouched = depots.describe("lake.out.southern")["location"]
     with pytest.raises(ConfigError, match="'depots' must run too"):

@@ -63,6 +63,11 @@ def test_copies_are_recognised_in_any_later_batch(lake, land):
     assert bag(lake.read(TARGET)) == bag([(1, 1), (None, 0), (9, 9), (5, 5), (2, 2)])
 
 
+def test_copies_are_recognised_by_a_key_of_times(lake, land):
+    append_stream(lake, TARGET, land([(NOON,)], [(NOON,)], columns="at TIMESTAMP_NTZ"), once_per="at")
+    assert bag(lake.read(TARGET)) == bag([(NOON,)])
+
+
 def test_a_stream_takes_its_declared_schema_and_refuses_another(lake, land):
     append_stream(lake, TARGET, land([(1, 2)]), schema="v STRING COMMENT 'Value', id BIGINT", comment="Streamed")
     assert bag(lake.read(TARGET)) == bag([("2", 1)])
