@@ -23,7 +23,22 @@ from stepgate.functions.transformations import (
 )
 from stepgate.operators.joins import lookup
 from stepgate.operators.rules import Action
-from stepgate.plans.steps import aliases, arguments, each_step, is_stored, is_view, key_names, linked_steps, rules_of
+from stepgate.plans.steps import (
+    CALL,
+    RULES,
+    SOURCES,
+    TARGET_NAME,
+    TARGET_TYPE,
+    aliases,
+    arguments,
+    each_step,
+    is_stored,
+    is_view,
+    key_names,
+    link_steps,
+    rules_of,
+    step_count,
+)
 
 
 def audit(configs: DataFrame, registry: Registry | None = None) -> DataFrame:
@@ -38,7 +53,7 @@ def audit_fields(configs: DataFrame) -> DataFrame:
     name_fits = F.when(is_view(step), name.rlike(r"\A[^.]+\z")).otherwise(name.rlike(r"\A[^.]+\.[^.]+\.[^.]+\z"))
     has_type = is_view(step) | is_stored(step)
     return _findings(
-        each_step(configs),
+        each_step(configs, CALL, TARGET_TYPE, TARGET_NAME, RULES),
         target_type=_one_if(~has_type, step["target"]["target_type"]),
         target_name=_one_if(has_type & (name.isNull() | ~name_fits), name),
         rule_type=F.filter(rules["expectation_type"], lambda kind: kind.isNull() | ~kind.isin(*map(str, Action))),
@@ -50,15 +65,15 @@ def audit_fields(configs: DataFrame) -> DataFrame:
 def audit_wiring(configs: DataFrame) -> DataFrame:
     """Find missing and repeated ids, null steps, repeated targets and aliases, and steps that read ahead."""
     repeated = configs.groupBy("pipeline_id").count().where("count > 1")
-    jobs = lookup(configs.selectExpr("pipeline_id", "steps IS NULL AS lacks_steps"), repeated, "pipeline_id")
+    jobs = lookup(configs.select("pipeline_id", step_count().alias("n_steps")), repeated, "pipeline_id")
     of_jobs = _findings(
         jobs.withColumn("step_index", F.lit(None).cast("int")),
         no_id=_one_if(F.isnull("pipeline_id")),
         repeated_id=_one_if(F.isnotnull("count")),
-        no_steps=_one_if(F.col("lacks_steps")),
+        no_steps=_one_if(F.isnull("n_steps")),
     )
     steps = (
-        configs.select("pipeline_id", linked_steps().alias("linked"))
+        link_steps(configs)
         .select("pipeline_id", "linked", F.col("linked.target_name").alias("targets"))
         .select("pipeline_id", "targets", F.inline_outer("linked"))
     )
@@ -88,7 +103,7 @@ def audit_calls(configs: DataFrame, registry: Registry | None = None) -> DataFra
     has_key = (called == KEY_COUNTS) & F.lit(KEY_COUNTS in built_in) & F.array_contains(given, KEY_ARGUMENT)
     key_is_unusable = F.coalesce(F.array_contains(key_names(F.col("members")), COUNT_COLUMN), F.lit(True))
     return _findings(
-        each_step(configs).withColumn("members", arguments(step)),
+        each_step(configs, SOURCES, CALL).withColumn("members", arguments(step)),
         unknown_function=_one_if(called.isNull() | ~called.isin(*registry), called),
         missing_alias=F.array_except(list_for(called, needed_aliases), aliases(step)),
         missing_argument=F.array_except(list_for(called, required), given),

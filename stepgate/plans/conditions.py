@@ -8,12 +8,16 @@ joined back to the rules.
 
 from __future__ import annotations
 
+import logging
 from collections import defaultdict
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 from itertools import islice
 
 from pyspark.errors import AnalysisException, ParseException
+from pyspark.logger import PySparkLogger
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,13 +73,29 @@ def check_conditions(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     rules = save(rules).rows
     cases = rules.select("case", "shape", "columns").distinct().toLocalIterator(prefetchPartitions=True)
     check, faults = _CaseChecker(spark), []
-    with ThreadPoolExecutor(_THREADS) as pool:
+    with _checking_threads() as pool:
         while some := list(islice(cases, _CASES_AT_A_TIME)):
             faults += [(case["case"], *fault) for case, fault in zip(some, pool.map(check, some)) if fault]
     verdicts = local_frame(spark, faults, "case STRING, problem STRING, detail STRING")
     return lookup(rules, verdicts, "case", "inner").drop("case", "shape", "columns")
 
 
+@contextmanager
+def _checking_threads() -> Iterator[ThreadPoolExecutor]:
+    """Yield threads whose analysis errors PySpark does not log, since here those errors are the results."""
+
+    def is_from_elsewhere(record: logging.LogRecord) -> bool:
+        return not record.threadName.startswith(__name__)
+
+    logger = PySparkLogger.getLogger("SQLQueryContextLogger")
+    logger.addFilter(is_from_elsewhere)
+    try:
+        with ThreadPoolExecutor(_THREADS, thread_name_prefix=__name__) as pool:
+            yield pool
+    finally:
+        logger.removeFilter(is_from_elsewhere)
+
+
 def _names_in(condition: Column) -> Column:
     """Return the lower-cased words and quoted names of a condition, which include its columns."""
     names = F.array_distinct(F.regexp_extract_all(condition, F.lit(_NAME), 1))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stepgate.operators.graph import connected_components, longest_paths, strong_components
 from stepgate.operators.joins import lookup
-from stepgate.plans.steps import each_step, is_stored, source_names, target_name
+from stepgate.plans.steps import SOURCES, TARGET_NAME, TARGET_TYPE, each_step, is_stored, source_names, target_name
 from stepgate.sources.storage import save
 
 # Prefixes of graph nodes. Jobs sort before datasets, so the least node of a component is a job.
@@ -24,7 +24,7 @@ def dataset_use(configs: DataFrame) -> DataFrame:
     written = F.when(is_stored(step), target_name(step))
     names = F.array_prepend(F.coalesce(source_names(step), F.array()), written)
     return (
-        each_step(configs)
+        each_step(configs, SOURCES, TARGET_TYPE, TARGET_NAME)
         .select("pipeline_id", F.posexplode(names).alias("position", "dataset"))
         .where("pipeline_id IS NOT NULL AND dataset IS NOT NULL")
         .groupBy("pipeline_id", "dataset")

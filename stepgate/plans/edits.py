@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepgate.operators.changes import ChangeFeed, merge_changes
 from stepgate.operators.ordered import Timeline
-from stepgate.plans.steps import rules_of
+from stepgate.plans.steps import RULES, TARGET_NAME, narrow_steps, rules_of
 from stepgate.sources.warehouse import Warehouse
 
 EDITS = ChangeFeed(key="pipeline_id", time="edited_at", change_id="edit_id", operation="edit_kind", upsert="put")
@@ -40,7 +40,7 @@ def rule_changes(edits: DataFrame) -> DataFrame:
             ),
         )
 
-    puts = edits.where(F.col(EDITS.operation) == EDITS.upsert)
+    puts = narrow_steps(edits.where(F.col(EDITS.operation) == EDITS.upsert), TARGET_NAME, RULES)
     rules = F.coalesce(F.flatten(F.transform("steps", rules_with_target)), F.array())
     versions = puts.select(EDITS.key, *EDITS.version, rules.alias("rules")).dropDuplicates([EDITS.change_id])
     pairs = Timeline.of(puts, EDITS.key, EDITS.version).previous(versions, F.col("rules"), "before")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from stepgate.operators.baselines import compare_with_levels, learn_weekly_levels
 from stepgate.operators.joins import lookup
 from stepgate.plans.dependencies import dataset_use
-from stepgate.plans.steps import each_step, is_view, linked_steps, steps_read_by
+from stepgate.plans.steps import TARGET_TYPE, each_step, is_view, link_steps, step_count, steps_read_by
 
 _STEP = ["pipeline_id", "step_index"]
 _SUCCEEDED = "outcome = 'done'"
@@ -98,7 +98,7 @@ def resume_plan(run_log: DataFrame, configs: DataFrame) -> DataFrame:
     `reason` is 'unfinished', or 'view_needed' for a temporary view that was finished but is gone
     with its run. Jobs without exactly one config row are left out.
     """
-    sizes = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"), F.expr("max(size(steps)) AS n_steps"))
+    sizes = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"), F.max(step_count()).alias("n_steps"))
     latest = (
         run_log.groupBy("pipeline_id")
         .agg(F.max(F.struct("started_at", "run_id"))["run_id"].alias("run_id"))
@@ -122,8 +122,7 @@ def resume_plan(run_log: DataFrame, configs: DataFrame) -> DataFrame:
     link = F.col("link")
     reason = F.when(is_unfinished(link), "unfinished").otherwise("view_needed")
     return (
-        lookup(configs, stopped, "pipeline_id", "inner")
-        .withColumn("linked", linked_steps())
+        link_steps(lookup(configs, stopped, "pipeline_id", "inner"), TARGET_TYPE)
         .withColumn("used", steps_read_by(F.col("linked"), must_run))
         .select("pipeline_id", "run_id", "done", "used", F.explode_outer("linked").alias("link"))
         .where(must_run(link, F.array_contains("used", link["step_index"])))

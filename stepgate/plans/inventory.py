@@ -10,10 +10,17 @@ from stepgate.functions.column_lists import column_list
 from stepgate.functions.transformations import COUNT_COLUMN, KEY_COUNTS
 from stepgate.operators.rules import Action
 from stepgate.plans.steps import (
+    CALL,
+    RULES,
+    SCHEMA,
+    SOURCES,
+    TARGET_NAME,
+    TARGET_TYPE,
     each_step,
     is_stored,
     rules_of,
     source_names,
+    step_count,
     target_name,
     total_length,
 )
@@ -21,17 +28,12 @@ from stepgate.plans.steps import (
 
 def job_sizes() -> dict[str, Column]:
     """Return expressions for a row's numbers of steps, sources and rules."""
-    steps = F.col("steps")
-    return {
-        "n_steps": F.array_size(steps),
-        "n_sources": total_length(steps, lambda step: step["sources"]),
-        "n_rules": total_length(steps, rules_of),
-    }
+    return {"n_steps": step_count(), "n_sources": total_length(SOURCES), "n_rules": total_length(RULES)}
 
 
 def resolve_ids(configs: DataFrame, requests: DataFrame) -> DataFrame:
     """Tell for each distinct `pipeline_id` of `requests` whether it names exactly one usable row."""
-    matches = configs.groupBy("pipeline_id").agg(F.count("*").alias("n"), F.max(F.array_size("steps")).alias("size"))
+    matches = configs.groupBy("pipeline_id").agg(F.count("*").alias("n"), F.max(step_count()).alias("size"))
     outcome = (
         F.when(F.isnull("n"), "not_found")
         .when(F.col("n") > 1, "ambiguous")
@@ -65,7 +67,7 @@ def list_steps(configs: DataFrame) -> DataFrame:
 
 def list_arguments(configs: DataFrame) -> DataFrame:
     """Return one typed row per argument of every step whose kwargs are a strictly valid JSON object."""
-    calls = each_step(configs).select("pipeline_id", "step_index", "step.transformation.*").where("kwargs != ''")
+    calls = each_step(configs, CALL).select("pipeline_id", "step_index", "step.transformation.*").where("kwargs != ''")
     value = F.col("value")
     return calls.select("*", F.inline(json_values.all_members(F.col("kwargs")))).select(
         "pipeline_id",
@@ -83,7 +85,7 @@ def list_arguments(configs: DataFrame) -> DataFrame:
 def list_declared_columns(configs: DataFrame) -> DataFrame:
     """Return one row per column that a stored target declares; a malformed schema gives one row of nulls."""
     schema = F.col("step.target.schema")
-    declaring = each_step(configs).where(is_stored(F.col("step")) & (schema != ""))
+    declaring = each_step(configs, TARGET_TYPE, SCHEMA).where(is_stored(F.col("step")) & (schema != ""))
     columns = F.posexplode_outer(column_list(schema)).alias("column_index", "column")
     return declaring.select("pipeline_id", "step_index", columns).select(
         "pipeline_id",
@@ -123,7 +125,7 @@ def rule_coverage(configs: DataFrame) -> DataFrame:
 
     counts = {"n_warn": Action.WARN, "n_drop": Action.DROP, "n_fail": Action.FAIL}
     return (
-        each_step(configs)
+        each_step(configs, SOURCES, CALL, TARGET_TYPE, TARGET_NAME, RULES)
         .withColumn("target", target_name(step))
         .select(F.inline(facts))
         .dropna()

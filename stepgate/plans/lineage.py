@@ -9,10 +9,14 @@ from stepgate.operators.graph import shortest_hops
 from stepgate.operators.joins import lookup
 from stepgate.operators.rules import Action
 from stepgate.plans.steps import (
+    RULES,
+    SOURCES,
+    TARGET_NAME,
+    TARGET_TYPE,
     each_step,
     is_stored,
     is_view,
-    linked_steps,
+    link_steps,
     rules_of,
     source_names,
     steps_read_by,
@@ -27,12 +31,13 @@ def list_edges(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     target of any row), 'external' (a `table_name` of `catalog`) and 'missing'.
     """
     step = F.col("step")
-    storing = each_step(configs).where(is_stored(step))
+    storing = each_step(configs, TARGET_TYPE, TARGET_NAME).where(is_stored(step))
     stored = storing.select(target_name(step).alias("source_name"), F.lit(True).alias("is_stored"))
     external = catalog.select(F.col("table_name").alias("source_name"), F.lit(False).alias("is_stored"))
     known = stored.union(external).groupBy("source_name").agg(F.bool_or("is_stored").alias("is_stored"))
     edges = (
-        configs.select("pipeline_id", F.inline(linked_steps()))
+        link_steps(configs)
+        .select("pipeline_id", F.inline_outer("linked"))
         .select("pipeline_id", "step_index", "target_name", F.posexplode("inputs").alias("source_index", "input"))
         .selectExpr(
             "pipeline_id",
@@ -59,13 +64,13 @@ def measure_depths(configs: DataFrame) -> DataFrame:
     Steps of equal depth do not depend on each other.
     """
     sweep = """
-        aggregate(reads, CAST(array() AS ARRAY<STRUCT<depth: INT, upstream: ARRAY<INT>>>), (done, direct) ->
+        aggregate(linked.reads, CAST(array() AS ARRAY<STRUCT<depth: INT, upstream: ARRAY<INT>>>), (done, direct) ->
             array_append(done, struct(
                 coalesce(array_max(transform(direct, step -> done[step].depth)) + 1, 0) AS depth,
                 array_union(direct, flatten(transform(direct, step -> done[step].upstream))) AS upstream)))
     """
     return (
-        configs.select("pipeline_id", linked_steps()["reads"].alias("reads"))
+        link_steps(configs)
         .select("pipeline_id", F.posexplode(F.expr(sweep)).alias("step_index", "found"))
         .selectExpr("pipeline_id", "step_index", "found.depth AS depth", "size(found.upstream) AS n_upstream")
     )
@@ -80,7 +85,7 @@ def find_dead_views(configs: DataFrame) -> DataFrame:
 
     link = F.col("link")
     return (
-        configs.select("pipeline_id", linked_steps().alias("linked"))
+        link_steps(configs, TARGET_TYPE, RULES)
         .withColumns({"used": steps_read_by(F.col("linked"), is_live), "all_reads": F.flatten("linked.reads")})
         .select("pipeline_id", "used", "all_reads", F.explode_outer("linked").alias("link"))
         .where(is_view(link["step"]) & ~is_live(link, F.array_contains("used", link["step_index"])))
@@ -106,7 +111,7 @@ def trace_impact(configs: DataFrame, tables: DataFrame) -> DataFrame:
 
     step = F.col("step")
     edges = (
-        each_step(configs.where("pipeline_id IS NOT NULL"))
+        each_step(configs.where("pipeline_id IS NOT NULL"), SOURCES, TARGET_NAME)
         .select("pipeline_id", target_name(step).alias("target"), F.explode(source_names(step)).alias("source"))
         .dropna()
         .select(node(F.col("source")).alias("src"), node(F.col("target")).alias("dst"))

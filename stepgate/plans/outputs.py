@@ -24,7 +24,20 @@ from stepgate.functions.transformations import (
     TAGGED_UNION,
 )
 from stepgate.operators.joins import lookup
-from stepgate.plans.steps import arguments, each_step, is_stored, key_names, linked_steps, target_name
+from stepgate.plans.steps import (
+    CALL,
+    RULES,
+    SCHEMA,
+    SOURCES,
+    TARGET_NAME,
+    TARGET_TYPE,
+    arguments,
+    each_step,
+    is_stored,
+    key_names,
+    link_steps,
+    target_name,
+)
 from stepgate.sources.storage import save
 
 _COLUMNS = "ARRAY<STRUCT<name: STRING, type: STRING>>"
@@ -77,10 +90,12 @@ def step_outputs(
     An output has all columns of its `tables`, plus its typed `columns`. The latter include only those
     columns of the tables that the job asks about, so a very wide table is never gathered into one
     row. A job asks about its keys, and about the `names_in` the `subject` of each step; that subject
-    is returned too. With `trust_declared`, a declared schema stands in for an unknown output.
+    is returned too. With `trust_declared`, a declared schema stands in for an unknown output, and
+    the subject may use the step's schema and rules.
     """
-    calls = F.transform(linked_steps(), lambda link: _call(link, trust_declared, subject))
-    jobs = configs.select(F.struct("pipeline_id", calls.alias("calls")).alias("job"))
+    linked = link_steps(configs, CALL, *([TARGET_TYPE, SCHEMA, RULES] if trust_declared else []))
+    calls = F.transform("linked", lambda link: _call(link, trust_declared, subject))
+    jobs = linked.select(F.struct("pipeline_id", calls.alias("calls")).alias("job"))
     asked = F.flatten(F.array_compact(F.concat("job.calls.keys", F.transform("job.calls.subject", names_in))))
 
     def ask_each_table(names: Column) -> Column:
@@ -119,7 +134,8 @@ def step_outputs(
 def with_declared_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
     """Extend a listing by the stored targets that declare a schema, so that their readers can be checked too."""
     step = F.col("step")
-    declared = each_step(configs).select(target_name(step).alias("table_name"), F.inline(_declared_columns(step)))
+    steps = each_step(configs, TARGET_TYPE, TARGET_NAME, SCHEMA)
+    declared = steps.select(target_name(step).alias("table_name"), F.inline(_declared_columns(step)))
     listed = catalog.select("table_name", "column_name", "data_type")
     return listed.union(declared.where("table_name IS NOT NULL").distinct())
 
@@ -156,7 +172,7 @@ def find_union_drift(configs: DataFrame, catalog: DataFrame) -> DataFrame:
 
     pair = ["left_table", "right_table"]
     pairs = (
-        each_step(configs)
+        each_step(configs, SOURCES, CALL)
         .where(F.col("step.transformation.transformation_id") == TAGGED_UNION)
         .select(only_source(LEFT_ALIAS).alias("left_table"), only_source(RIGHT_ALIAS).alias("right_table"))
         .where("left_table != right_table")

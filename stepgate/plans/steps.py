@@ -16,6 +16,11 @@ from stepgate.functions.columns import let
 from stepgate.functions.transformations import DEFAULT_ALIAS, KEY_ARGUMENT
 from stepgate.plans.config import STORED_TYPES, TargetType
 
+# The fields of a step that an analysis can ask for.
+SOURCES, CALL = "sources", "transformation"
+TARGET_TYPE, TARGET_NAME = "target.target_type", "target.fully_qualified_name"
+SCHEMA, RULES = "target.schema", "target.expectations"
+
 _LINKED_STEPS = f"""
     transform(array(transform(steps, step -> lower(step.target.fully_qualified_name))), targets ->
         transform(steps, (step, step_index) ->
@@ -42,20 +47,37 @@ _LINKED_STEPS = f"""
 """
 
 
-def each_step(configs: DataFrame) -> DataFrame:
-    """Return `pipeline_id`, `step_index` and `step` for every element of `steps`."""
+def narrow_steps(configs: DataFrame, *fields: str) -> DataFrame:
+    """Cut `steps` down to `fields`, so that the scan reads no others.
+
+    Spark prunes the fields of an array only when they are picked from the column itself, not from
+    the elements of an `explode` or a lambda. A null step becomes one whose fields are null.
+    """
+    of_step = [f"picked.`{at}` AS {field}" for at, field in enumerate(fields) if "." not in field]
+    of_target = [f"picked.`{at}` AS {field.split('.')[1]}" for at, field in enumerate(fields) if "." in field]
+    if of_target:
+        of_step.append(f"struct({', '.join(of_target)}) AS target")
+    zipped = F.arrays_zip(*(F.col(f"steps.{field}").alias(str(at)) for at, field in enumerate(fields)))
+    rebuilt = F.expr(f"transform(steps, picked -> struct({', '.join(of_step)}))")
+    return configs.withColumn("steps", zipped).withColumn("steps", rebuilt)
+
+
+def each_step(configs: DataFrame, *fields: str) -> DataFrame:
+    """Return `pipeline_id`, `step_index` and `step` for every element of `steps`; with `fields`, only those."""
+    configs = narrow_steps(configs, *fields) if fields else configs
     return configs.select("pipeline_id", F.posexplode("steps").alias("step_index", "step"))
 
 
-def linked_steps() -> Column:
-    """Return a row's `steps` with the links between them.
+def link_steps(configs: DataFrame, *more_fields: str) -> DataFrame:
+    """Replace `steps` by `linked`: the steps, with their sources, target name and `more_fields`, and their links.
 
     Each element has `step_index`, `step`, the lower-cased `target_name`, `inputs` and `reads`. An
     input has a lower-cased `name`, an `alias` and a `producer`: the last earlier step that makes
     that name, if any. `reads` are the distinct producers. A job is one row, so following these
     links needs no shuffle.
     """
-    return F.expr(_LINKED_STEPS)
+    narrow = narrow_steps(configs, SOURCES, TARGET_NAME, *more_fields)
+    return narrow.withColumn("linked", F.expr(_LINKED_STEPS)).drop("steps")
 
 
 def steps_read_by(linked: Column, is_needed: Callable[[Column, Column], Column]) -> Column:
@@ -112,7 +134,12 @@ def key_names(members: Column) -> Column:
     return let(names, lambda found: F.when((F.size(found) > 0) & F.forall(found, F.isnotnull), found))
 
 
-def total_length(steps: Column, part: Callable[[Column], Column]) -> Column:
-    """Sum the lengths of one list in each step; null lists and null steps add nothing."""
-    lengths = F.transform(steps, lambda step: F.coalesce(F.array_size(part(step)), F.lit(0)))
+def step_count() -> Column:
+    """Return the length of `steps`, null if that is null, from just one of their fields."""
+    return F.array_size(f"steps.{TARGET_TYPE}")
+
+
+def total_length(field: str) -> Column:
+    """Sum the lengths of one list in each of a row's steps; null lists and null steps add nothing."""
+    lengths = F.transform(f"steps.{field}", lambda found: F.coalesce(F.array_size(found), F.lit(0)))
     return F.aggregate(F.coalesce(lengths, F.array()), F.lit(0).cast("bigint"), lambda total, length: total + length)
