@@ -108,8 +108,15 @@ def _parser() -> argparse.ArgumentParser:
     checking.add_argument("--config-table", required=True)
     checking.set_defaults(command=_audit)
 
-    job = commands.add_parser("job", parents=[shared], help="run a ready-made job on a folder of Parquet tables")
-    job.add_argument("name", choices=sorted(ready_made_jobs()), metavar="NAME", help="one of %(choices)s")
+    jobs = dict(sorted(ready_made_jobs().items()))
+    job = commands.add_parser(
+        "job",
+        parents=[shared],
+        help="run a ready-made job on a folder of Parquet tables",
+        epilog="\n".join(f"{name}: {function.__doc__.splitlines()[0]}" for name, function in jobs.items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    job.add_argument("name", choices=jobs, metavar="NAME", help="one of the jobs listed below")
     job.add_argument("data_dir")
     job.set_defaults(command=_job)
     return parser

@@ -38,7 +38,7 @@ def store(
     rules: Sequence[Rule] = (),
     schema: str | None = None,
     comment: str | None = None,
-    check_first: bool = False,
+    check_first: bool | None = None,
 ) -> RuleCounts:
     """Replace the table `name` with the rows of `df` that pass the drop rules.
 
@@ -46,10 +46,12 @@ def store(
     and leaves the table as it was.
 
     With `check_first`, the rules are counted in a pass of their own over just their columns. A failure
-    then costs no write, and the drop rules reach the scan. That pays off for a plain read that may
-    well fail or lose most rows; the input must give the same rows both times.
+    then costs no write, and the drop rules reach the scan; the input must give the same rows both
+    times. By default that is done only where it lets Spark skip most of the input.
     """
     df, rules = with_declared_schema(df, rules, schema)
+    if check_first is None:
+        check_first = _drops_skip_most_input(df, rules)
     if check_first and rules:
         passing, counted = checked_view(name, df, rules)
         warehouse.publish(name, passing, comment)
@@ -59,6 +61,18 @@ def store(
     return counts()
 
 
+def _drops_skip_most_input(df: DataFrame, rules: Sequence[Rule]) -> bool:
+    """Tell whether the drop rules rule out whole union branches or partitions that make up most of `df`."""
+    passing = keep_passing(df, rules)
+    if passing is df:
+        return False
+    whole, rest = (frame._jdf.queryExecution() for frame in (df, passing))
+    if not rest.analyzed().deterministic():
+        return False
+    whole_size, rest_size = (int(str(query.optimizedPlan().stats().sizeInBytes())) for query in (whole, rest))
+    return rest_size < whole_size / 2
+
+
 def checked_view(name: str, df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, RuleCounts | None]:
     """Check `df` without storing it, and return the rows that pass the drop rules.
 

@@ -116,6 +116,12 @@ def test_spikes_do_not_widen_a_range(spark):
     assert bag(ranges) == bag([("spiky", 9, 60.0, 250.0), ("idle", 5, 0.0, 0.0)])
 
 
+def test_many_rows_can_prove_a_wide_range_but_spikes_cannot(spark):
+    rows = [("wide", 2**power) for power in range(10)] * 30 + [("spiky", 100)] * 294 + [("spiky", 10**9)] * 6
+    ranges = learn_ranges(frame(spark, "k STRING, v BIGINT", rows), "k", "v", min_rows=5)
+    assert bag(ranges) == bag([("wide", 300, 1.0, 512.0), ("spiky", 300, 60.0, 150.0)])
+
+
 def test_forecasts_are_close_to_later_volumes(spark):
     folder = data_dir("sf0.01")
     later = exact(

@@ -8,6 +8,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from stepgate import Action, Rule, RuleViolation, SchemaMismatch, drop, fail, store, warn
+from stepgate.functions.transformations import tagged_union
+from stepgate.operators import targets
 from stepgate.operators.conform import conform
 from stepgate.operators.rules import count_rules
 from stepgate.operators.targets import checked_view, quarantine_split
@@ -67,6 +69,23 @@ def test_the_input_is_read_once_for_any_number_of_rules(lake, spark):
     assert computed.value == 100
 
 
+def test_rules_are_counted_first_only_where_the_write_can_skip_most_input(lake, spark, monkeypatch):
+    counted_first = []
+    monkeypatch.setattr(targets, "count_rules", lambda *args: counted_first.append(1) or count_rules(*args))
+    sides = tagged_union({"df1": spark.range(1000), "df2": spark.range(10)}, "large", "small")
+    cases = [
+        (sides, "bar_column IS NOT NULL", 10, 1),
+        (sides, "foo_column IS NOT NULL", 1000, 0),
+        (sides, "id < 5", 10, 0),
+        (sides.withColumn("coin", F.rand()), "bar_column IS NOT NULL", 10, 0),
+    ]
+    for df, condition, kept, extra_passes in cases:
+        counted_first.clear()
+        counts = store(lake, TARGET, df, [drop("rule", condition)])
+        assert (counts.rows_seen, counts.rows_kept, lake.count(TARGET)) == (1010, kept, kept)
+        assert len(counted_first) == extra_passes
+
+
 def test_a_task_that_is_retried_is_counted_once(lake, spark):
     def fail_on_first_attempt(batches):
         for number, batch in enumerate(batches):
