@@ -233,12 +233,15 @@ class Warehouse:
 
     def _parts(self, name: str) -> tuple[str, str, str] | None:
         """Return the real catalog, schema and table of a three-part name, else None."""
-        parts = _THREE_PARTS.fullmatch(name.lower())
+        parts = _THREE_PARTS.fullmatch(name)
         if parts is None:
             return None
         catalog, schema, table = (part.strip("`") for part in parts.groups())
-        if catalog in self._catalogs:
-            return self._catalogs[catalog], self._schema_prefix + schema, table
+        if catalog.lower() in self._catalogs:
+            catalog, schema = self._catalogs[catalog.lower()], self._schema_prefix + schema
+        # The session catalog ignores case, and its tables' folders must too; other catalogs may not.
+        if catalog.lower() == SESSION_CATALOG:
+            return SESSION_CATALOG, schema.lower(), table.lower()
         return catalog, schema, table
 
     def _table(self, name: str) -> CatalogTable:

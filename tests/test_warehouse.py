@@ -99,6 +99,12 @@ def test_names_ignore_case_and_quoting(lake, spark):
     assert lake.count("`lake`.test.`SELECT`") == 2
 
 
+def test_names_in_other_catalogs_keep_their_case(spark):
+    warehouse = Warehouse(spark, {"crm": "postgres"})
+    assert warehouse.resolve("CRM.Sales.Orders") == "`postgres`.`Sales`.`Orders`"
+    assert not warehouse.is_storable("CRM.Sales.Orders")
+
+
 @pytest.mark.parametrize("name", ["plain", "a.b", "lake..t", "lake.test.x/y", "lake.test.t` USING csv", "other.a.b"])
 def test_misshapen_names_are_refused(lake, spark, name):
     with pytest.raises(ValueError, match="catalog.schema.table"):
