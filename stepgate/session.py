@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +19,7 @@ Result = TypeVar("Result")
 def local_session(cores: int | str = "*", memory: str = "8g", task_attempts: int = 1, **settings: str) -> SparkSession:
     """Start a session on this machine, for tests and trials."""
     defaults = {
+        "spark.checkpoint.dir": settings.get("spark.checkpoint.dir") or tempfile.mkdtemp(prefix="stepgate-"),
         "spark.driver.memory": memory,
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
@@ -48,6 +51,6 @@ def side_by_side(
 ) -> list[Result]:
     """Run independent Spark actions at the same time, so that one's last tasks leave no executors idle."""
     with ThreadPoolExecutor(threads) as pool:
-        # Each call gets its own copy of the caller's job group and other local properties.
-        calls = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        # Each call gets its own copy of the caller's job group, other local properties and scratch scope.
+        calls = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
         return [call.result() for call in calls]

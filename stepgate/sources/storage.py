@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import NamedTuple
 
@@ -14,21 +14,16 @@ from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[list[NewFolder] | None] = ContextVar("intermediate results", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """Return the folder that the cluster names for checkpoints.
+    """Return the folder that the session names for checkpoints, or else one in its warehouse.
 
-    A single-machine session that names none gets a temporary one. On a cluster that would scatter
-    the files over the executors' own disks, so there it is an error.
+    Both are shared by all executors, which a machine's own temporary folder is not.
     """
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="stepgate-"))
-        folder = context.getCheckpointDir()
-    return folder.rstrip("/")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    return (folder or spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/checkpoints").rstrip("/")
 
 
 def unique_name() -> str:
@@ -82,10 +77,12 @@ def save(df: DataFrame, **figures: Column) -> Saved:
 
     This cuts the lineage in a way that survives the loss of executors. Spark also learns the real
     size of the result, so later joins broadcast it only while it is small. The aggregates in
-    `figures` are computed during the write.
+    `figures` are computed during the write. An enclosing `scratch_scope` removes the files.
     """
     spark = df.sparkSession
     folder = NewFolder(spark)
+    if (scope := _scope.get()) is not None:
+        scope.append(folder)
     observation = Observation()
     aggregates = [figure.alias(name) for name, figure in {"n_rows": F.count("*"), **figures}.items()]
     df.observe(observation, *aggregates).write.parquet(folder.path)
@@ -100,3 +97,35 @@ def saved_briefly(df: DataFrame, **figures: Column) -> Iterator[Saved]:
         yield saved
     finally:
         saved.folder.remove()
+
+
+class Scratch:
+    """The intermediate results of one `scratch_scope`."""
+
+    def __init__(self, enclosing: list[NewFolder] | None):
+        self._enclosing = enclosing
+        self.folders: list[NewFolder] = []
+
+    def keep(self, saved: Saved) -> Saved:
+        """Let a result outlive this scope; it then belongs to the enclosing one."""
+        self.folders.remove(saved.folder)
+        if self._enclosing is not None:
+            self._enclosing.append(saved.folder)
+        return saved
+
+
+@contextmanager
+def scratch_scope() -> Iterator[Scratch]:
+    """Remove, when the block ends, every intermediate result that was saved inside it.
+
+    Operators return DataFrames that read their last intermediate result. Call them and write what
+    they return inside the block, and nothing stays behind in the shared folder.
+    """
+    scratch = Scratch(_scope.get())
+    token = _scope.set(scratch.folders)
+    try:
+        yield scratch
+    finally:
+        _scope.reset(token)
+        for folder in scratch.folders:
+            folder.remove()
