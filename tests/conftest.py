@@ -4,6 +4,7 @@ import pytest
 
 from stepgate import Warehouse
 from stepgate.session import local_session
+from stepgate.sources import storage
 from tests import hostile_tables
 from tests.support import data_dir
 
@@ -25,6 +26,17 @@ def lake(spark) -> Warehouse:
     return Warehouse.sandbox(spark, "lake")
 
 
+@pytest.fixture
+def checkpoints_in(spark, monkeypatch):
+    """A function that moves the shared folder, for one test, to where the test can look into it."""
+
+    def move(folder):
+        monkeypatch.setattr(storage, "shared_folder", lambda _: str(folder))
+        return spark
+
+    return move
+
+
 @pytest.fixture(scope="session")
 def hostile_dir(tmp_path_factory) -> str:
     return hostile_tables.write(tmp_path_factory.mktemp("hostile"), seed=1)
