@@ -50,12 +50,12 @@ class DecisionList(NamedTuple):
 
 
 def learn_decision_list(
-    features: dict[str, np.ndarray], positive: np.ndarray, min_precision: float = 0.75, min_rows: int = 2
+    features: dict[str, np.ndarray], positive: np.ndarray, min_precision: float = 0.75
 ) -> DecisionList:
     """Cover the `positive` rows, which must come in random order, with as few rules as will do.
 
-    Learning stops at the first rule that covers fewer than `min_rows` of them, or whose precision on
-    the rows held back, or on all remaining rows, is under `min_precision`.
+    Learning stops at the first rule that takes more bits to state than it saves in describing the
+    rows, or whose precision on the rows held back, or on all remaining rows, is under `min_precision`.
     """
     rules = []
     while positive.any():
@@ -65,7 +65,8 @@ def learn_decision_list(
         rule = _prune(rule, _subset(features, held_back), positive[held_back])
         covered = _covers(rule, features, len(positive))
         precise = all(positive[rows].sum() >= min_precision * rows.sum() for rows in (covered, covered & held_back))
-        if not rule or not precise or positive[covered].sum() < min_rows:
+        bits_saved = positive[covered].sum() * np.log2(positive[covered].mean() / positive.mean())
+        if not rule or not precise or bits_saved <= len(rule) * np.log2(2 * len(features) * len(positive)):
             break
         rules.append(rule)
         features, positive = _subset(features, ~covered), positive[~covered]

@@ -92,7 +92,7 @@ def fit_mixture(
     rows = stage(classified.select(KEY, "n_tokens", "posterior")).rows
     gram, present = _second_moments(rows, len(model.domains))
     available = gram.sum(axis=1)
-    shares = np.array([weights.get(domain, 0.0) for domain in model.domains]) * present
+    shares = np.array([weights.get(domain, 0.0) for domain in model.domains], dtype=np.float64) * present
 
     start, steps, targets, expected = min(1.0, max_rate), [], available, available
     if shares.any():
