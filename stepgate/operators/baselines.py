@@ -14,8 +14,6 @@ _REACH = 2.5
 # As multiples of the median: how tight and how wide each bound may get, whatever the quantiles say.
 _LOW_LIMITS = (0.2, 0.6)
 _HIGH_LIMITS = (1.5, 2.5)
-# With this many rows, a range leaves out no more than this share at each end, however wide that makes it.
-_ROWS_FOR_OWN_TAILS, _TAIL = 200, 0.03
 _RUNS_FOR_OWN_WEEKDAY = 3
 
 
@@ -23,24 +21,19 @@ def learn_ranges(history: DataFrame, keys: Keys, value: str, min_rows: int) -> D
     """Learn a plausible `low` and `high` of a non-negative value for each key with enough rows.
 
     The range is as lopsided as the key's own values. It is tied to the median, since a few rows can
-    make the quantiles look tighter than they are, and a few spikes wider. Only a key with many rows
-    can prove that its values really spread further.
+    make the quantiles look tighter than they are, and a few spikes wider. The model is the same for
+    any number of rows.
     """
     keys = as_list(keys)
-    quantiles = F.percentile_approx(value, [_TAIL, 0.1, 0.5, 0.9, 1 - _TAIL], _ACCURACY)
+    quantiles = F.percentile_approx(value, [0.1, 0.5, 0.9], _ACCURACY)
     learned = history.groupBy(*keys).agg(F.count(value).alias("n_train"), quantiles.alias("quantiles"))
-    lowest, lower, median, upper, highest = (F.col("quantiles")[at].cast("double") for at in range(5))
+    lower, median, upper = (F.col("quantiles")[at].cast("double") for at in range(3))
 
     def reach(quantile: Column, limits: tuple[float, float]) -> Column:
         return F.greatest(F.least(median + _REACH * (quantile - median), limits[1] * median), limits[0] * median)
 
-    is_well_known = F.col("n_train") >= _ROWS_FOR_OWN_TAILS
-    return learned.where(F.col("n_train") >= min_rows).select(
-        *keys,
-        "n_train",
-        F.least(reach(lower, _LOW_LIMITS), F.when(is_well_known, lowest)).alias("low"),
-        F.greatest(reach(upper, _HIGH_LIMITS), F.when(is_well_known, highest)).alias("high"),
-    )
+    bounds = reach(lower, _LOW_LIMITS).alias("low"), reach(upper, _HIGH_LIMITS).alias("high")
+    return learned.where(F.col("n_train") >= min_rows).select(*keys, "n_train", *bounds)
 
 
 def learn_weekly_levels(history: DataFrame, keys: Keys, time: str, value: str, min_rows: int) -> DataFrame:

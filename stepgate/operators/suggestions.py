@@ -39,10 +39,14 @@ _TAIL = 0.025
 # A value or a form with a smaller share of a column is taken for a mistake.
 _RARE = 0.005
 _MOST_LISTED_VALUES = 12
-_LONGEST_CODE = 24
+# Texts are counted by their SHA-256 where that is the shorter of the two.
+_DIGEST_LENGTH = 64
 _JSON_OBJECT = "{"
 # In the form of a code, each of these signs stands for a run of such characters.
 _FORM_SIGNS = {"a": "[a-z]+", "A": "[A-Z]+", "0": "[0-9]+"}
+# In a layout, this sign stands for one such character. Random ids have many forms but one layout.
+_LAYOUT_SIGN, _LAYOUT_CHARACTER = "x", "[0-9A-Za-z]"
+_KINDS = ("size", "code", "digest", "form", "layout")
 _PROPOSALS = (
     "column_name STRING, expectation_type STRING, name STRING, condition STRING, "
     "n_rows BIGINT, failed_rows BIGINT, failure_rate DOUBLE"
@@ -51,12 +55,14 @@ _PROPOSALS = (
 
 @dataclass
 class _Histogram:
-    """Row counts of a column's non-null values by `size` (a number, year or length), and for short
-    texts by their most frequent `code` and `form`."""
+    """Row counts of a column's non-null values by `size` (a number, year or length), and for texts
+    by their most frequent `code` (the value itself), `digest`, `form` and `layout`."""
 
     size: dict[str, int] = field(default_factory=dict)
     code: dict[str, int] = field(default_factory=dict)
+    digest: dict[str, int] = field(default_factory=dict)
     form: dict[str, int] = field(default_factory=dict)
+    layout: dict[str, int] = field(default_factory=dict)
 
     @property
     def filled(self) -> int:
@@ -105,32 +111,40 @@ def propose_rules(df: DataFrame, max_failure_rate: float = 0.05) -> DataFrame:
 def _histograms(df: DataFrame, columns: Mapping[str, DataType]) -> dict[str, _Histogram]:
     names = list(columns)
     cells = df.selectExpr(*(f"{_cell(name, columns[name])} AS `{index}`" for index, name in enumerate(names)))
-    distinct = cells.unpivot([], cells.columns, "index", "cell").groupBy("index", "cell.size", "cell.code").count()
-    form = "code"
-    for sign, pattern in _FORM_SIGNS.items():
-        form = f"regexp_replace({form}, '{pattern}', '{sign}')"
+    kinds = ", ".join(f"'{kind}', cell.{kind}" for kind in _KINDS)
     bins = (
-        distinct.selectExpr("*", f"stack(3, 'size', string(size), 'code', code, 'form', {form}) AS (kind, bin)")
+        cells.unpivot([], cells.columns, "index", "cell")
+        .selectExpr("index", f"stack({len(_KINDS)}, {kinds}) AS (kind, bin)")
         .where("bin IS NOT NULL")
         .groupBy("index", "kind", "bin")
-        .agg(F.sum("count").alias("n"))
+        .agg(F.count("*").alias("n"))
     )
     rank = F.row_number().over(Window.partitionBy("index", "kind").orderBy(F.desc("n"), "bin"))
     frequent = bins.where("kind != 'size'").withColumn("rank", rank).where(F.col("rank") <= int(1 / _RARE))
     histograms = defaultdict(_Histogram)
     for index, kind, value, count in bins.where("kind = 'size'").union(frequent.drop("rank")).collect():
         getattr(histograms[names[int(index)]], kind)[value] = count
+    for name, histogram in histograms.items():
+        _spell_out(df, name, histogram)
     return dict(histograms)
 
 
+def _spell_out(df: DataFrame, name: str, histogram: _Histogram) -> None:
+    """Fetch the texts behind a column's common digests, if they could be part of a list of known values."""
+    common = histogram.explained_by(histogram.code | histogram.digest)
+    if wanted := [digest for digest in histogram.digest if digest in common]:
+        texts = df.selectExpr(f"{name} AS code", f"sha2({name}, 256) AS digest").where(F.col("digest").isin(wanted))
+        histogram.code |= {code: histogram.digest[digest] for code, digest in texts.distinct().collect()}
+
+
 def _cell(name: str, kind: DataType) -> str:
-    """Return the SQL for the `size` and `code` under which a value is counted."""
+    """Return the SQL for the bins, one of each kind, in which a value is counted."""
 
     def binned(number: str) -> str:
         step = f"floor(ln(abs(double({number}))) * {_BINS_PER_LOG_UNIT})"
         return f"signum({number}) * coalesce(exp({step} / {_BINS_PER_LOG_UNIT}), 0)"
 
-    size, code = f"IF({name} IS NULL, NULL, 0)", "NULL"
+    size, texts = f"IF({name} IS NULL, NULL, 0)", dict.fromkeys(_KINDS[1:], "NULL")
     if isinstance(kind, NumericType):
         size = binned(name)
     elif isinstance(kind, _TIMES):
@@ -139,9 +153,19 @@ def _cell(name: str, kind: DataType) -> str:
         size = f"array_size({name})"
     elif isinstance(kind, StringType):
         size = binned(f"length({name})")
-        code = f"IF(length({name}) <= {_LONGEST_CODE}, {name}, NULL)"
-        code = f"IF(startswith(ltrim({name}), '{_JSON_OBJECT}'), '{_JSON_OBJECT}', {code})"
-    return f"named_struct('size', double({size}), 'code', string({code}))"
+        is_json, is_short = f"startswith(ltrim({name}), '{_JSON_OBJECT}')", f"length({name}) <= {_DIGEST_LENGTH}"
+        # Texts with spaces get no rule on their form, so they all count as one.
+        form = word = f"IF({is_json} OR contains({name}, ' '), ' ', {name})"
+        for sign, pattern in _FORM_SIGNS.items():
+            form = f"regexp_replace({form}, '{pattern}', '{sign}')"
+        texts = {
+            "code": f"CASE WHEN {is_json} THEN '{_JSON_OBJECT}' WHEN {is_short} THEN {name} END",
+            "digest": f"IF({is_json} OR {is_short}, NULL, sha2({name}, 256))",
+            "form": form,
+            "layout": f"regexp_replace({word}, '{_LAYOUT_CHARACTER}', '{_LAYOUT_SIGN}')",
+        }
+    fields = ", ".join(f"'{kind}', string({value})" for kind, value in {"size": f"double({size})", **texts}.items())
+    return f"named_struct({fields})"
 
 
 def _candidates(name: str, kind: DataType, histogram: _Histogram, n_rows: int) -> Iterator[Rule]:
@@ -173,7 +197,7 @@ def _value_conditions(name: str, kind: DataType, histogram: _Histogram) -> Itera
 
 def _text_conditions(name: str, histogram: _Histogram, usual_length: float) -> Iterator[tuple[str, str]]:
     holds_json = histogram.code.get(_JSON_OBJECT, 0) >= histogram.filled / 2
-    codes, forms = histogram.explained_by(histogram.code), histogram.explained_by(histogram.form)
+    codes, patterns = histogram.explained_by(histogram.code), _patterns(histogram)
     # Of spellings that differ only in case or padding, the most frequent is the right one.
     spellings = {code.strip().lower(): code for code in sorted(codes, key=codes.get)}
     if holds_json:
@@ -181,8 +205,7 @@ def _text_conditions(name: str, histogram: _Histogram, usual_length: float) -> I
     elif 0 < len(spellings) <= min(_MOST_LISTED_VALUES, histogram.filled / 10):
         yield "is a known value", f"{name} IN ({', '.join(map(_literal, sorted(spellings.values())))})"
         return
-    elif 0 < len(forms) <= _MOST_LISTED_VALUES and not any(" " in form for form in forms):
-        patterns = ["".join(_FORM_SIGNS.get(sign, re.escape(sign)) for sign in form) for form in sorted(forms)]
+    elif patterns:
         yield "has its usual form", f"{name} RLIKE {_literal('^(' + '|'.join(patterns) + ')$')}"
         return
     else:
@@ -190,6 +213,17 @@ def _text_conditions(name: str, histogram: _Histogram, usual_length: float) -> I
     yield "is not overlong", f"length({name}) <= {_round(2 * usual_length + 1, usual_length + 1, math.ceil)}"
 
 
+def _patterns(histogram: _Histogram) -> list[str]:
+    """Return regular expressions for the few forms that explain a column, or else for its few layouts."""
+    forms, layouts = histogram.explained_by(histogram.form), histogram.explained_by(histogram.layout)
+    if 0 < len(forms) <= _MOST_LISTED_VALUES:
+        return ["".join(_FORM_SIGNS.get(sign, re.escape(sign)) for sign in form) for form in sorted(forms)]
+    if len(layouts) > _MOST_LISTED_VALUES:
+        return []
+    runs = f"{_LAYOUT_SIGN}+"
+    return [re.sub(runs, lambda run: f"{_LAYOUT_CHARACTER}{{{len(run[0])}}}", re.escape(layout)) for layout in sorted(layouts)]
+
+
 def _round(value: float, scale: float, direction: Callable[[float], int]) -> int | float:
     """Round in `direction` to the leading digit of `scale`, so that a bound reads like a chosen one."""
     exponent = math.floor(math.log10(scale))

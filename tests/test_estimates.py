@@ -1,6 +1,7 @@
 """Jobs without an exact result, held against exact figures and held-out rows."""
 
 import math
+import uuid
 from bisect import bisect_left, bisect_right
 from datetime import datetime, timedelta
 
@@ -116,10 +117,12 @@ def test_spikes_do_not_widen_a_range(spark):
     assert bag(ranges) == bag([("spiky", 9, 60.0, 250.0), ("idle", 5, 0.0, 0.0)])
 
 
-def test_many_rows_can_prove_a_wide_range_but_spikes_cannot(spark):
-    rows = [("wide", 2**power) for power in range(10)] * 30 + [("spiky", 100)] * 294 + [("spiky", 10**9)] * 6
-    ranges = learn_ranges(frame(spark, "k STRING, v BIGINT", rows), "k", "v", min_rows=5)
-    assert bag(ranges) == bag([("wide", 300, 1.0, 512.0), ("spiky", 300, 60.0, 150.0)])
+def test_spikes_leave_a_range_narrow_at_any_number_of_rows(spark):
+    keys = [(n, percent) for n in (199, 200, 5000) for percent in (4, 8)]
+    rows = [(n, percent, 10**6 if i < n * percent // 100 else 90 + i % 21) for n, percent in keys for i in range(n)]
+    ranges = learn_ranges(frame(spark, "n INT, percent INT, v BIGINT", rows), ["n", "percent"], "v", min_rows=5).collect()
+    assert len(ranges) == len(keys)
+    assert all(row.low <= 90 and 110 <= row.high <= row.low + 2.5 * 100 for row in ranges)
 
 
 def test_forecasts_are_close_to_later_volumes(spark):
@@ -193,3 +196,12 @@ def test_columns_with_odd_names_are_profiled_and_given_rules(spark):
         ]
     )
     assert r"`a.b` IN ('it\'s')" in [row.condition for row in propose_rules(df).collect()]
+
+
+def test_long_codes_get_a_list_or_a_form(spark):
+    states = ["a state with a name of some length", "s" * 100]
+    rows = [(str(uuid.uuid5(uuid.NAMESPACE_OID, str(i))), states[i % 2], f"a-very-long-prefix-of-a-code-{i}") for i in range(400)]
+    df = frame(spark, "token STRING, state STRING, code STRING", rows)
+    proposed = {row.name: as_rule(row) for row in propose_rules(df).collect() if not row.failed_rows}
+    rules = [proposed[name] for name in ("token has its usual form", "state is a known value", "code has its usual form")]
+    assert count_rules(frame(spark, "token STRING, state STRING, code STRING", [("1-2", "s", "A")]), rules).failed == (1, 1, 1)
