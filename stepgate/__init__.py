@@ -17,6 +17,7 @@ from stepgate.plans.config import (
 )
 from stepgate.plans.fleet import run_all
 from stepgate.plans.runner import JobFailed, JobRun, run_job, run_pipeline
+from stepgate.sources.storage import scratch_scope
 from stepgate.sources.warehouse import Warehouse
 
 __all__ = [
@@ -44,6 +45,7 @@ __all__ = [
     "run_all",
     "run_job",
     "run_pipeline",
+    "scratch_scope",
     "store",
     "warn",
 ]

@@ -15,6 +15,7 @@ from stepgate.jobs import ready_made_jobs
 from stepgate.plans.audit import audit
 from stepgate.plans.fleet import run_all
 from stepgate.plans.runner import JobFailed, run_pipeline
+from stepgate.sources.storage import scratch_scope
 from stepgate.sources.warehouse import Warehouse
 
 _ROWS_SHOWN = 200
@@ -27,17 +28,18 @@ def main(arguments: Sequence[str] | None = None) -> int:
         importlib.import_module(module)
     spark = SparkSession.builder.appName("stepgate").getOrCreate()
     warehouse = Warehouse(spark, dict(options.catalog), options.schema_prefix, options.root)
-    try:
-        for name, path in options.table:
-            warehouse.attach(name, path)
-        report, succeeded = options.command(warehouse, options)
-    except (AnalysisException, ValueError) as error:
-        print(f"stepgate: {error}", file=sys.stderr)
-        return 1
-    if options.output:
-        report.write.parquet(options.output)
-    else:
-        report.show(_ROWS_SHOWN, truncate=100)
+    with scratch_scope():
+        try:
+            for name, path in options.table:
+                warehouse.attach(name, path)
+            report, succeeded = options.command(warehouse, options)
+        except (AnalysisException, ValueError) as error:
+            print(f"stepgate: {error}", file=sys.stderr)
+            return 1
+        if options.output:
+            report.write.parquet(options.output)
+        else:
+            report.show(_ROWS_SHOWN, truncate=100)
     return 0 if succeeded else 1
 
 
@@ -51,6 +53,8 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame,
             streamed=options.stream,
             dry_run=options.dry_run,
             run_log=options.run_log,
+            refresh=options.refresh,
+            full_refresh=options.full_refresh,
         )
     except JobFailed as failure:
         print(f"stepgate: {failure}", file=sys.stderr)
@@ -60,7 +64,8 @@ def _run(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame,
 
 def _run_all(warehouse: Warehouse, options: argparse.Namespace) -> tuple[DataFrame, bool]:
     configs = warehouse.read(options.config_table)
-    report = run_all(warehouse, configs, parallel=options.parallel, streamed=options.stream, run_log=options.run_log)
+    settings = {"parallel": options.parallel, "hold_back": options.hold_back}
+    report = run_all(warehouse, configs, streamed=options.stream, run_log=options.run_log, **settings)
     return report, report.where("outcome != 'done'").isEmpty()
 
 
@@ -97,11 +102,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--config-table", help="by default the session setting config_table")
     run.add_argument("--pipeline-id", help="by default the session setting pipeline_id")
     run.add_argument("--dry-run", action="store_true", help="count and check, but store nothing")
+    run.add_argument("--refresh", action="append", metavar="TARGET", help="run only this target and what follows it")
+    run.add_argument("--full-refresh", action="store_true", help="rebuild streamed tables from the start")
     run.set_defaults(command=_run)
 
     everything = commands.add_parser("run-all", parents=[shared], help="run every job of a config table")
     everything.add_argument("--config-table", required=True)
     everything.add_argument("--parallel", type=int, default=4, help="how many independent jobs run side by side")
+    everything.add_argument("--hold-back", action="store_true", help="start no job whose sources' jobs are not done")
     everything.set_defaults(command=_run_all)
 
     checking = commands.add_parser("audit", parents=[shared], help="list the faults in a config table")

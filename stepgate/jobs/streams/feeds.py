@@ -6,11 +6,21 @@ landed: it catches up from its saved progress and returns.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.functions.registry import Registry
-from stepgate.functions.transformations import Sources, key_counts, stack, tagged_union
+from stepgate.functions.transformations import (
+    KEY_ARGUMENT,
+    KEY_COUNTS,
+    Sources,
+    key_counts,
+    stack,
+    tagged_union,
+    with_constants,
+)
 from stepgate.jobs.lake import (
     HAS_ID,
     HAS_METER,
@@ -41,6 +51,9 @@ QUARANTINED_MESSAGES = "lake.quarantine.messages"
 REGISTER = "lake.silver.register"
 TARIFF_READS = "lake.silver.tariff_reads"
 TARIFF_DAYS = "lake.gold.tariff_days"
+BRONZE_READS = "lake.bronze.reads"
+SILVER_READS = "lake.silver.reads"
+STATUS_COUNTS = "lake.gold.status_counts"
 
 ARRIVAL_RULES = [
     fail("has_id", HAS_ID),
@@ -83,7 +96,7 @@ def track_hourly_quality(lake: Warehouse, reads: DataFrame) -> None:
         F.count_if(~on_time).alias("n_late"),
         *(F.count_if(on_time & ~rule.passes).alias(rule.name) for rule in checks),
     )
-    keep_totals(lake, HOURLY_QUALITY, hours, "hour_start", large_state=False)
+    keep_totals(lake, HOURLY_QUALITY, hours, "hour_start", small_state_partitions=4, n_buckets=1)
 
 
 def ingest_messages(lake: Warehouse, messages: DataFrame) -> None:
@@ -136,3 +149,34 @@ TARIFF_USAGE = Job(
 def refresh_tariff_usage(lake: Warehouse) -> JobRun:
     """Append the new reads, each with its tariff, to `TARIFF_READS`, then refresh `TARIFF_DAYS` from that table."""
     return run_job(lake, TARIFF_USAGE, Registry(add_tariff, tariff_days), streamed=[METER_READS])
+
+
+def stamp(sources: Sources, **constants) -> DataFrame:
+    return with_constants(sources["df"], constants)
+
+
+def advance_layers(lake: Warehouse, run_number: int, registry: Registry | None = None) -> JobRun:
+    """Append the new reads with a meter to `BRONZE_READS`, and its new rows with a usage to `SILVER_READS`.
+
+    Each layer stamps its rows with `run_number` and keeps its own progress, so after a stop between the
+    two the next run lets silver catch up.
+    """
+
+    def layer(target: str, source: str, stamp_column: str, condition: str) -> Step:
+        constants = json.dumps({stamp_column: run_number})
+        return Step(target, [Source(source)], "stamp", constants, TargetType.TABLE, [drop("usable", condition)])
+
+    bronze = layer(BRONZE_READS, METER_READS, "bronze_run", HAS_METER)
+    silver = layer(SILVER_READS, BRONZE_READS, "silver_run", USAGE_NOT_NEGATIVE)
+    job = Job("layers", [bronze, silver])
+    return run_job(lake, job, registry or Registry(stamp), streamed=[METER_READS, BRONZE_READS])
+
+
+def refresh_status_counts(lake: Warehouse, condition: str, full_refresh: bool = False) -> JobRun:
+    """Append the new reads that meet `condition` to `SILVER_READS`, and count its rows per status in `STATUS_COUNTS`.
+
+    A changed condition applies to new reads only, unless a `full_refresh` rebuilds the table.
+    """
+    reads = Step(SILVER_READS, [Source(METER_READS)], target_type=TargetType.TABLE, rules=[drop("usable", condition)])
+    counts = Step(STATUS_COUNTS, [Source(SILVER_READS)], KEY_COUNTS, json.dumps({KEY_ARGUMENT: "status"}))
+    return run_job(lake, Job("status_counts", [reads, counts]), streamed=[METER_READS], full_refresh=full_refresh)

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from stepgate.functions.columns import Keys, as_list, column
-from stepgate.operators.joins import lookup
 from stepgate.operators.keys import latest_per_key
 from stepgate.operators.ordered import Timeline
+from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from stepgate.sources.storage import saved_briefly
 from stepgate.sources.warehouse import Warehouse
 
@@ -48,7 +49,9 @@ def tombstones_of(name: str) -> str:
     return f"{name}_tombstones"
 
 
-def merge_changes(warehouse: Warehouse, name: str, changes: DataFrame, feed: ChangeFeed) -> None:
+def merge_changes(
+    warehouse: Warehouse, name: str, changes: DataFrame, feed: ChangeFeed, n_buckets: int = DEFAULT_BUCKETS
+) -> None:
     """Merge one load of changes into a stored table.
 
     A winning change replaces or removes all rows of its key, and other rows stay as they are. The
@@ -57,35 +60,26 @@ def merge_changes(warehouse: Warehouse, name: str, changes: DataFrame, feed: Cha
     a key back. Merging a load again changes nothing, which also repairs a merge that was cut off
     between the two tables. To start over with another feed, drop both.
 
-    Only keys and versions of the stored table are ever shuffled as long as the winning changes are
-    small enough for Spark to broadcast.
+    Both are `KeyedTable`s, so a load reads and rewrites only the buckets of its keys. Of those, only
+    keys and versions are shuffled as long as the winning changes are small enough for Spark to broadcast.
     """
-    stored = warehouse.read(name)
-    lacking = [version for version in feed.version if version not in stored.columns]
-    stored = stored.withColumns({version: F.lit(None).cast(changes.schema[version].dataType) for version in lacking})
-    marks = [feed.key, *feed.version]
-    has_tombstones = warehouse.exists(tombstones_of(name))
-    tombstones = warehouse.read(tombstones_of(name)) if has_tombstones else stored.select(*marks).limit(0)
-    known = stored.select(*marks).where(F.col(feed.time).isNotNull()).unionByName(tombstones)
-
-    load = feed.valid(changes).select(*map(column, stored.columns), feed.operation)
-    winners = latest_per_key(load, feed.key, feed.version)
+    present = warehouse.read(name).schema
+    lacking = [StructField(part, changes.schema[part].dataType) for part in feed.version if part not in present.names]
+    schema, marks = StructType([*present, *lacking]), [feed.key, *feed.version]
+    load = feed.valid(changes).select(*map(column, schema.names), feed.operation)
+    table = KeyedTable(warehouse, name, schema, feed.key, load, n_buckets)
+    marks_schema = StructType([schema[mark] for mark in marks])
+    tombstones = KeyedTable(warehouse, tombstones_of(name), marks_schema, feed.key, load, n_buckets)
+
+    known = table.read().select(*marks).where(F.col(feed.time).isNotNull()).unionByName(tombstones.read())
     known = known.select(F.col(feed.key).alias("_known_key"), F.struct(*feed.version).alias("_known_version"))
     is_outdated = (F.col(feed.key) == F.col("_known_key")) & (F.struct(*feed.version) < F.col("_known_version"))
-    with saved_briefly(winners.join(known, is_outdated, "left_anti"), deletes=F.count_if(feed.is_delete)) as fresh:
-        if not fresh.n_rows and not lacking:
-            return
-        upserts = fresh.rows.where(~feed.is_delete).drop(feed.operation).to(stored.schema.toNullable())
-        warehouse.publish(name, replace_keys(stored, fresh.rows, feed.key, upserts))
+    winners = latest_per_key(load, feed.key, feed.version).join(known, is_outdated, "left_anti")
+    with saved_briefly(winners, deletes=F.count_if(feed.is_delete)) as fresh:
+        if fresh.n_rows or lacking:
+            table.replace(fresh.rows, fresh.rows.where(~feed.is_delete))
         if fresh.figures["deletes"]:
-            deletes = fresh.rows.where(feed.is_delete).select(*marks)
-            warehouse.publish(tombstones_of(name), replace_keys(tombstones, fresh.rows, feed.key, deletes))
-
-
-def replace_keys(stored: DataFrame, touched: DataFrame, keys: Keys, replacements: DataFrame) -> DataFrame:
-    """Take the rows of the `touched` keys out of `stored` and put `replacements` in."""
-    kept = lookup(stored, touched.select(*as_list(keys)), keys, "left_anti", match_nulls=True)
-    return kept.unionByName(replacements)
+            tombstones.replace(fresh.rows, fresh.rows.where(feed.is_delete))
 
 
 def version_history(changes: DataFrame, feed: ChangeFeed, attributes: Sequence[str]) -> DataFrame:

@@ -1,23 +1,26 @@
 """Graph questions answered with joins, for graphs of any size and depth.
 
-Edges are rows of `src` and `dst`, both strings. Each pass is written to the shared folder, which
-cuts the lineage and yields the figure that tells when to stop. No function pairs up the neighbours
-of a node, so a node with very many edges costs no more than those edges.
+Edges are rows of `src` and `dst`, of one orderable type unless strings are asked for. Each pass is
+written to the shared folder, which cuts the lineage and yields the figure that tells when to stop.
+No function pairs up all neighbours of a node, so a node with very many edges costs about as much as those.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepgate.operators.joins import lookup
-from stepgate.sources.storage import Saved, save
+from stepgate.sources.storage import Saved, save, scratch_scope
 
 # Following several edges between two writes saves more in job overhead than it wastes in shuffles.
 _LABEL_HOPS_PER_PASS = 2
 _SEARCH_HOPS_PER_PASS = 4
+# Skipping a node multiplies the edges out of it by the edges into it, so only so many may go in.
+_WIDEST_SKIP = 8
 # Weights on a cycle double with every pass. They are never reported, but must not overflow.
 _WEIGHT_CEILING = 2**60
 
@@ -28,30 +31,33 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     Nodes without incoming edges are left out. The length is null on a cycle and downstream of one.
 
     An edge whose source has a final length turns into a lower bound of its target, kept as an edge
-    with a null source. An edge whose source waits for just one other node skips to that node, which
-    halves chains in every pass.
+    with a null source. An edge whose source waits for only a few nodes skips to those, which in every
+    pass halves the depth of chains and of ladders up to that width. Wider ones take a pass per level.
     """
     current = save(edges.select("src", "dst", F.col("weight").cast("bigint")), open=F.count("src"))
+    # The limit is applied before the shuffle, and leaves room for the bound and one edge too many.
+    rank = F.row_number().over(Window.partitionBy("dst").orderBy(F.asc_nulls_first("src")))
+    successors = F.expr(f"""
+        inline(CASE
+            WHEN src IS NULL OR size(awaited) > {_WIDEST_SKIP} THEN array(struct(src, weight))
+            ELSE array_append(
+                transform(coalesce(awaited, array()), edge -> struct(edge.src AS src, edge.weight + weight AS weight)),
+                struct(NULL AS src, coalesce(bound, 0) + weight AS weight))
+        END)""")
+    n_waiting = None
     while current.figures["open"]:
-        sources = current.rows.groupBy(F.col("dst").alias("src")).agg(
+        few = current.rows.withColumn("rank", rank).where(F.col("rank") <= _WIDEST_SKIP + 2)
+        sources = few.groupBy("dst").agg(
             F.expr("max(weight) FILTER (WHERE src IS NULL) AS bound"),
-            F.expr("count(src) AS n_waiting"),
-            F.expr("max(src) AS awaited"),
-            F.expr("max(weight) FILTER (WHERE src IS NOT NULL) AS awaited_weight"),
+            F.expr("collect_list(struct(src, weight)) FILTER (WHERE src IS NOT NULL) AS awaited"),
         )
-        successors = F.expr("""
-            inline(CASE
-                WHEN src IS NULL OR n_waiting > 1 THEN array(struct(src, weight))
-                WHEN n_waiting = 1 THEN array(
-                    struct(awaited AS src, awaited_weight + weight AS weight),
-                    struct(NULL AS src, coalesce(bound, 0) + weight AS weight))
-                ELSE array(struct(NULL AS src, coalesce(bound, 0) + weight AS weight))
-            END)""")
-        shortened = lookup(current.rows, sources, "src").select("dst", successors).groupBy("src", "dst")
+        shortened = lookup(current.rows, sources.withColumnRenamed("dst", "src"), "src").select("dst", successors)
         heaviest = F.least(F.max("weight"), F.lit(_WEIGHT_CEILING)).alias("weight")
-        before, current = current, save(shortened.agg(heaviest), open=F.count("src"))
+        before, current = current, save(shortened.groupBy("src", "dst").agg(heaviest), open=F.count("src"))
         before.folder.remove()
-        if current.figures["open"] == before.figures["open"]:
+        # Every pass finishes a node unless all that still wait are on a cycle or downstream of one.
+        n_before, n_waiting = n_waiting, current.rows.where("src IS NOT NULL").select("dst").distinct().count()
+        if n_waiting == n_before:
             break
     return current.rows.groupBy(F.col("dst").alias("node")).agg(
         F.when(F.count("src") == 0, F.max("weight")).alias("length")
@@ -67,7 +73,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def strong_components(edges: DataFrame) -> DataFrame:
     """Return each `node` that lies on a cycle with an id of its strongly connected `component`.
 
-    Some other nodes are returned too, each as a component of its own.
+    Nodes must be strings. Some other nodes are returned too, each as a component of its own.
 
     Every node is labelled with the least node that reaches it and the least node that it reaches.
     Where the two agree, that node's component is complete. An edge whose ends differ in either
@@ -103,24 +109,43 @@ def strong_components(edges: DataFrame) -> DataFrame:
 def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """Return `start`, `node` and the fewest `hops` for each node that one of the `starts` reaches.
 
-    `starts` has the column `start`. This is a breadth-first search from all of them at once, in
-    which only the newest pairs are followed further.
+    `starts` has the column `start`, and an edge counts as many hops as its positive `weight`. The search
+    runs from all starts at once, and only pairs that have just come closer are followed further.
     """
-    arcs = save(edges.selectExpr("src AS node", "dst").distinct()).rows
-    frontier = starts.selectExpr("start", "start AS node")
-    layers: list[Saved] = []
-    while not layers or layers[-1].figures["frontier"]:
-        depth = len(layers) * _SEARCH_HOPS_PER_PASS
-        found = []
-        for depth in range(depth + 1, depth + 1 + _SEARCH_HOPS_PER_PASS):
-            frontier = lookup(frontier, arcs, "node", "inner").selectExpr("start", "dst AS node").distinct()
-            found.append(frontier.withColumn("hops", F.lit(depth)))
-        reached = reduce(DataFrame.union, found).groupBy("start", "node").agg(F.min("hops").alias("hops"))
-        if layers:
-            reached = reached.join(_read_together(layers), ["start", "node"], "left_anti")
-        layers.append(save(reached, frontier=F.count_if(F.col("hops") == depth)))
-        frontier = layers[-1].rows.where(F.col("hops") == depth).drop("hops")
-    return _read_together(layers).where("node != start")
+    with scratch_scope() as scratch:
+        arcs = save(edges.groupBy(F.col("src").alias("node"), "dst").agg(F.min("weight").alias("weight"))).rows
+        frontier = starts.selectExpr("start", "start AS node", "0 AS hops")
+        layers: list[Saved] = []
+        while not layers or layers[-1].figures["frontier"]:
+            found = []
+            for step in range(1, _SEARCH_HOPS_PER_PASS + 1):
+                further = lookup(frontier, arcs, "node", "inner").groupBy("start", F.col("dst").alias("node"))
+                frontier = further.agg(F.expr("min(hops + weight) AS hops"))
+                found.append(frontier.withColumn("is_last", F.lit(step == _SEARCH_HOPS_PER_PASS)))
+            reached = reduce(DataFrame.union, found).groupBy("start", "node")
+            reached = reached.agg(F.min(F.struct("hops", "is_last")).alias("best")).select("start", "node", "best.*")
+            if layers:
+                known = _read_together(layers).selectExpr("start AS old_start", "node AS old_node", "hops AS old_hops")
+                no_closer = F.expr("start = old_start AND node = old_node AND hops >= old_hops")
+                reached = reached.join(known, no_closer, "left_anti")
+            layers.append(save(reached, frontier=F.count_if("is_last")))
+            frontier = layers[-1].rows.where("is_last").drop("is_last")
+        pairs = _read_together(layers).where("node != start").groupBy("start", "node")
+        return scratch.keep(save(pairs.agg(F.min("hops").alias("hops")))).rows
+
+
+def bypass(edges: DataFrame, is_kept: Callable[[Column], Column]) -> DataFrame:
+    """Return edges between the string nodes that are kept, each with the `weight` of the shortest way through others."""
+    # A kept node gets another name as a destination, under which no edge leaves it.
+    src, dst = F.col("src"), F.col("dst")
+    ends = edges.select(
+        F.concat(F.lit(">"), src).alias("src"),
+        F.concat(F.when(is_kept(dst), "<").otherwise(">"), dst).alias("dst"),
+        "weight",
+    )
+    starts = edges.where(is_kept(src)).select(F.concat(F.lit(">"), src).alias("start")).distinct()
+    arrivals = shortest_hops(ends, starts).where(F.col("node").startswith("<"))
+    return arrivals.selectExpr("substr(start, 2) AS src", "substr(node, 2) AS dst", "hops AS weight")
 
 
 def _read_together(parts: list[Saved]) -> DataFrame:

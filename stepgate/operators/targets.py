@@ -38,41 +38,24 @@ def store(
     rules: Sequence[Rule] = (),
     schema: str | None = None,
     comment: str | None = None,
-    check_first: bool | None = None,
+    check_first: bool = False,
 ) -> RuleCounts:
     """Replace the table `name` with the rows of `df` that pass the drop rules.
 
     The input is read once, whatever the number of rules. A broken fail rule raises `RuleViolation`
     and leaves the table as it was.
 
-    With `check_first`, the rules are counted in a pass of their own over just their columns. A failure
-    then costs no write, and the drop rules reach the scan; the input must give the same rows both
-    times. By default that is done only where it lets Spark skip most of the input.
+    With `check_first`, the rules are also tried in a pass of their own over just their columns, so that
+    a failure costs no write. Either way the counts, and the last word, come from the rows as written.
     """
     df, rules = with_declared_schema(df, rules, schema)
-    if check_first is None:
-        check_first = _drops_skip_most_input(df, rules)
-    if check_first and rules:
-        passing, counted = checked_view(name, df, rules)
-        warehouse.publish(name, passing, comment)
-        return counted
+    if check_first:
+        checked_view(name, df, rules)
     kept, counts = watch_rules(df, rules)
     warehouse.publish(name, kept, comment, check=lambda: counts().enforce(name))
     return counts()
 
 
-def _drops_skip_most_input(df: DataFrame, rules: Sequence[Rule]) -> bool:
-    """Tell whether the drop rules rule out whole union branches or partitions that make up most of `df`."""
-    passing = keep_passing(df, rules)
-    if passing is df:
-        return False
-    whole, rest = (frame._jdf.queryExecution() for frame in (df, passing))
-    if not rest.analyzed().deterministic():
-        return False
-    whole_size, rest_size = (int(str(query.optimizedPlan().stats().sizeInBytes())) for query in (whole, rest))
-    return rest_size < whole_size / 2
-
-
 def checked_view(name: str, df: DataFrame, rules: Sequence[Rule]) -> tuple[DataFrame, RuleCounts | None]:
     """Check `df` without storing it, and return the rows that pass the drop rules.
 
@@ -91,3 +74,12 @@ def quarantine_split(df: DataFrame, rules: Sequence[Rule], clean: str, quarantin
     drop_rules = [rule for rule in rules if rule.action == Action.DROP]
     rows = df.withColumn(BROKEN_COLUMN, broken_rules(drop_rules))
     return Split(rows, F.size(column(BROKEN_COLUMN)) > 0, clean, df.columns, quarantine, rows.columns)
+
+
+def release(warehouse: Warehouse, clean: str, quarantine: str, rules: Sequence[Rule]) -> None:
+    """Move the quarantined rows that break none of today's drop rules to the table `clean`.
+
+    Only the quarantine is read and rewritten, and its other rows get their broken rules brought up to
+    date. A release that was cut off can be repeated, also under other rules.
+    """
+    warehouse.move_to_first(quarantine_split(warehouse.read(quarantine).drop(BROKEN_COLUMN), rules, clean, quarantine))

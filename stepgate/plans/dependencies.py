@@ -6,7 +6,7 @@ has a stored target under a name that it reads.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepgate.operators.graph import connected_components, longest_paths, strong_components
@@ -38,15 +38,29 @@ def find_write_conflicts(configs: DataFrame) -> DataFrame:
     return conflicts.select("dataset", "n_writers", "first_writer", "last_writer", "n_readers")
 
 
-def job_waves(configs: DataFrame) -> DataFrame:
-    """Give each job the first `wave` in which it can run; null on a cycle or downstream of one."""
-    return _waves(configs, _links(configs))
+def run_order(configs: DataFrame) -> DataFrame:
+    """Give each job its `turn`: after the jobs it depends on, and after lower ids that write one of its tables.
+
+    Jobs of one turn can run side by side. The turn is null on a cycle and downstream of one; such jobs
+    must run one at a time, in the order of `wave`, which follows the dependencies alone.
+    """
+    use = save(dataset_use(configs)).rows
+    dependencies = save(_job_graph(_shared(use))).rows
+    # Sorting the writers of a table in one task takes far less than running them one after the other.
+    job = F.concat(F.lit(_JOB), "pipeline_id")
+    before = F.lag(job).over(Window.partitionBy("dataset").orderBy("pipeline_id"))
+    queues = use.where("writes").select(before.alias("src"), job.alias("dst"), F.lit(1).alias("weight")).dropna()
+    turns = _waves(configs, dependencies.union(queues)).withColumnRenamed("wave", "turn")
+    turns = save(turns, undecided=F.count_if(F.isnull("turn")))
+    if turns.figures["undecided"]:
+        return turns.rows.join(_waves(configs, dependencies), "pipeline_id")
+    return turns.rows.withColumn("wave", F.col("turn"))
 
 
 def order_in_waves(configs: DataFrame) -> DataFrame:
-    """Like `job_waves`, with each job's number of direct upstream jobs."""
+    """Give each job its number of direct upstream jobs and its first possible `wave`; null on or after a cycle."""
     links = save(_links(configs)).rows
-    counted = _waves(configs, links).join(_count_upstream(links), "pipeline_id", "left")
+    counted = _waves(configs, _job_graph(links)).join(_count_upstream(links), "pipeline_id", "left")
     return counted.selectExpr("pipeline_id", "coalesce(n_upstream, 0) AS n_upstream", "wave")
 
 
@@ -81,8 +95,11 @@ def _sharing(use: DataFrame) -> DataFrame:
 
 
 def _links(configs: DataFrame) -> DataFrame:
+    return _shared(dataset_use(configs))
+
+
+def _shared(use: DataFrame) -> DataFrame:
     """Return the uses of the datasets that are both written and read, with how each is shared."""
-    use = dataset_use(configs)
     shared = _sharing(use).where("n_writers > 0 AND n_readers > 0")
     return lookup(use, shared, "dataset", "inner")
 
@@ -109,35 +126,32 @@ def _job_graph(links: DataFrame) -> DataFrame:
     return links.select(F.inline(F.array_compact(edges)))
 
 
-def _waves(configs: DataFrame, links: DataFrame) -> DataFrame:
-    paths = _of_jobs(longest_paths(_job_graph(links))).withColumn("has_upstream", F.lit(True))
+def _waves(configs: DataFrame, edges: DataFrame) -> DataFrame:
+    paths = _of_jobs(longest_paths(edges)).withColumn("has_upstream", F.lit(True))
     jobs = _jobs(configs).join(paths, "pipeline_id", "left")
     return jobs.selectExpr("pipeline_id", "int(IF(has_upstream, length, 0)) AS wave")
 
 
 def _count_upstream(links: DataFrame) -> DataFrame:
-    """Count each job's distinct upstream jobs without listing the writers of its most written source.
+    """Count each job's distinct upstream jobs without pairing readers with writers.
 
-    Those are known by their number. Only the writers of its other sources are listed, and count
-    unless they write that source too.
+    A job's sources are taken from the most written to the least, and each adds the writers that write
+    none of those before it. That number depends only on this run of sources, so it is worked out once
+    for all jobs that begin with the same widely shared ones.
     """
-    reads = links.where("reads").select("pipeline_id", "dataset", "n_writers", "writes")
-    writers = links.where("writes").selectExpr("dataset", "pipeline_id AS upstream_id")
-    widest = (
-        reads.groupBy("pipeline_id")
-        .agg(F.max(F.struct("n_writers", "dataset", "writes")).alias("source"))
-        .selectExpr("pipeline_id", "source.dataset AS widest", "source.n_writers - int(source.writes) AS n")
+    jobs = links.groupBy("pipeline_id").agg(
+        F.expr("sort_array(collect_list(struct(n_writers, dataset)) FILTER (WHERE reads), false).dataset AS sources"),
+        F.expr("collect_list(dataset) FILTER (WHERE writes) AS targets"),
     )
-    other_reads = lookup(reads, widest.drop("n"), "pipeline_id", "inner").where("dataset != widest")
-    others = lookup(other_reads, writers, "dataset", "inner").where("upstream_id != pipeline_id")
-    further = lookup(
-        others.select("pipeline_id", "widest", "upstream_id").distinct(),
-        writers.withColumnRenamed("dataset", "widest"),
-        ["widest", "upstream_id"],
-        "left_anti",
+    runs = jobs.selectExpr(
+        "pipeline_id",
+        "int(arrays_overlap(sources, targets)) AS itself",
+        "explode(transform(sources, (name, position) -> slice(sources, 1, position + 1))) AS run",
     )
-    parts = widest.drop("widest").union(further.select("pipeline_id", F.lit(1)))
-    return parts.groupBy("pipeline_id").agg(F.sum("n").alias("n_upstream"))
+    ends = runs.select("run").distinct().withColumn("dataset", F.element_at("run", -1))
+    writers = lookup(ends, jobs.selectExpr("explode(targets) AS dataset", "targets"), "dataset", "inner")
+    added = writers.where("size(array_intersect(run, targets)) = 1").groupBy("run").count()
+    return lookup(runs, added, "run", "inner").groupBy("pipeline_id").agg(F.expr("sum(count) - max(itself) AS n_upstream"))
 
 
 def _of_jobs(nodes: DataFrame) -> DataFrame:

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Container
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from stepgate.functions.registry import Registry, default_registry
 from stepgate.operators.joins import lookup
-from stepgate.plans.config import ConfigError, Job
-from stepgate.plans.dependencies import job_waves
+from stepgate.plans.config import ConfigError, Job, Step
+from stepgate.plans.dependencies import run_order
 from stepgate.plans.runner import JobFailed, Outcome, run_job
 from stepgate.session import side_by_side
-from stepgate.sources.files import local_frame
+from stepgate.sources.storage import ChunkedRows, scratch_scope
 from stepgate.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 _REPORT = "pipeline_id STRING, outcome STRING, failed_step INT, stored_targets INT, stored_rows BIGINT, error STRING"
+_JOBS_IN_FLIGHT = 64
 
 
 def run_all(
@@ -28,26 +30,43 @@ def run_all(
     configs: DataFrame,
     registry: Registry = default_registry,
     parallel: int = 4,
+    hold_back: bool = False,
     **options,
 ) -> DataFrame:
     """Run every job after the jobs whose tables it reads, and report one row per config row.
 
-    A job is 'rejected' before it writes anything, 'failed' at some step, or 'done'; none of these
-    stops the others. Up to `parallel` independent jobs run side by side; with more than one, their
-    temporary views are not registered in the shared session. Jobs that have no valid order because
-    of a cycle run last, one at a time. `options` go to `run_job`.
+    A job is 'rejected' before it writes anything, 'failed' at some step, or 'done'. With `hold_back`, a
+    job is 'blocked', and not started, if one that stores a source of it is not done; otherwise no job
+    stops another. The writers of one table take turns, as `run_order` lays down.
+
+    Up to `parallel` independent jobs run side by side; with more than one, their temporary views are
+    not registered in the shared session. Config rows are fetched a partition at a time, and only a
+    fixed number of jobs is under way. `options` go to `run_job`.
     """
     spark = warehouse.spark
-    counts = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"))
-    queue = lookup(configs, job_waves(configs).join(counts, "pipeline_id"), "pipeline_id")
-    attempt = partial(_attempt, warehouse, registry=registry, session_views=parallel == 1, **options)
-    report = []
-    for wave, rows in groupby(queue.orderBy(F.asc_nulls_last("wave")).toLocalIterator(), lambda row: row.wave):
-        report += side_by_side(spark, attempt, rows, threads=1 if wave is None else parallel)
-    return local_frame(spark, report, _REPORT)
+    report, not_made = ChunkedRows(spark, _REPORT), set()
+    attempt = partial(_attempt, warehouse, not_made, registry=registry, session_views=parallel == 1, **options)
+    with scratch_scope():
+        counts = configs.groupBy("pipeline_id").agg(F.count("*").alias("n_rows"))
+        queue = lookup(configs, run_order(configs).join(counts, "pipeline_id"), "pipeline_id")
+        queue = queue.orderBy(F.asc_nulls_last("turn"), F.asc_nulls_last("wave"), "pipeline_id")
+        for turn, rows in groupby(queue.toLocalIterator(), lambda row: row.turn):
+            while some := list(islice(rows, 1 if turn is None else _JOBS_IN_FLIGHT)):
+                for row, result in zip(some, side_by_side(spark, attempt, some, threads=parallel)):
+                    report.append(result)
+                    if hold_back and result[1] != "done":
+                        not_made.update(step.target.lower() for step in _steps(row) if step.is_stored and step.target)
+    return report.frame()
+
+
+def _steps(row: Row) -> list[Step]:
+    return [Step.from_config(step) for step in row.asDict(recursive=True)["steps"] or ()]
 
 
-def _attempt(warehouse: Warehouse, row: Row, **options) -> tuple:
+def _attempt(warehouse: Warehouse, not_made: Container[str], row: Row, **options) -> tuple:
+    for source in (source.name for step in _steps(row) for source in step.sources):
+        if source and source.lower() in not_made:
+            return row.pipeline_id, "blocked", None, 0, 0, f"A job that stores {source} is not done"
     try:
         if row.n_rows != 1:
             raise ConfigError(row.pipeline_id, ["it needs an id that no other config row has"])

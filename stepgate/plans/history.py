@@ -131,12 +131,23 @@ def resume_plan(run_log: DataFrame, configs: DataFrame) -> DataFrame:
 
 
 def find_stale_jobs(run_log: DataFrame, configs: DataFrame) -> DataFrame:
-    """Return the direct dependencies in which the upstream job has finished a step more recently than its reader."""
+    """Return the direct dependencies in which the upstream job has finished a step more recently than its reader.
+
+    Only readers and writers that are in at least one such pair are paired up.
+    """
     last_times = run_log.where(_SUCCEEDED).groupBy("pipeline_id").agg(F.max("finished_at").alias("last_done")).dropna()
     use = lookup(dataset_use(configs), last_times, "pipeline_id", "inner")
-    writers = use.where("writes").selectExpr("dataset", "pipeline_id AS upstream_id", "last_done AS upstream_done")
+    extremes = use.groupBy("dataset").agg(
+        F.expr("max(last_done) FILTER (WHERE writes) AS last_write"),
+        F.expr("min(last_done) FILTER (WHERE reads) AS first_read"),
+    )
+    use = lookup(use, extremes.where("last_write > first_read"), "dataset", "inner")
+    readers = use.where("reads AND last_done < last_write").select("dataset", "pipeline_id", "last_done")
+    writers = use.where("writes AND last_done > first_read").selectExpr(
+        "dataset", "pipeline_id AS upstream_id", "last_done AS upstream_done"
+    )
     return (
-        lookup(use.where("reads"), writers, "dataset", "inner")
+        lookup(readers, writers, "dataset", "inner")
         .where("upstream_done > last_done")
         .groupBy("pipeline_id", "upstream_id", "last_done", "upstream_done")
         .agg(F.count("*").alias("n_datasets"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepgate.operators.graph import shortest_hops
+from stepgate.operators.graph import bypass, shortest_hops
 from stepgate.operators.joins import lookup
 from stepgate.operators.rules import Action
 from stepgate.plans.steps import (
@@ -102,7 +102,7 @@ def trace_impact(configs: DataFrame, tables: DataFrame) -> DataFrame:
     """List the datasets that a fault in each `table_name` of `tables` would reach, across all jobs.
 
     `hops` is the fewest steps on the way. Names without a dot are local to their job: they count as
-    hops but are not listed.
+    hops but are not listed, and are folded into weighted edges before the search across jobs begins.
     """
 
     def node(name: Column) -> Column:
@@ -114,8 +114,8 @@ def trace_impact(configs: DataFrame, tables: DataFrame) -> DataFrame:
         each_step(configs.where("pipeline_id IS NOT NULL"), SOURCES, TARGET_NAME)
         .select("pipeline_id", target_name(step).alias("target"), F.explode(source_names(step)).alias("source"))
         .dropna()
-        .select(node(F.col("source")).alias("src"), node(F.col("target")).alias("dst"))
+        .select(node(F.col("source")).alias("src"), node(F.col("target")).alias("dst"), F.lit(1).alias("weight"))
     )
     starts = tables.select(F.col("table_name").alias("start")).where(F.col("start").contains(".")).distinct()
-    reached = shortest_hops(edges, starts).where(F.col("node").contains("."))
+    reached = shortest_hops(bypass(edges, lambda name: name.contains(".")), starts)
     return reached.selectExpr("start AS source_table", "node AS dataset", "hops")

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import secrets
+from collections import Counter
 from collections.abc import Collection, Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from enum import StrEnum
+from functools import partial
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from stepgate.functions.registry import Registry, default_registry
 from stepgate.operators.rules import Action, RuleCounts, RuleViolation
 from stepgate.operators.targets import checked_view, store, with_declared_schema
 from stepgate.plans.config import ConfigError, Job, Step, TargetType, load_job
+from stepgate.plans.refresh import Reason, refresh_plan
 from stepgate.sources.files import local_frame
 from stepgate.sources.storage import NewFolder
 from stepgate.sources.warehouse import Warehouse
@@ -150,6 +153,8 @@ def run_job(
     session_views: bool = True,
     dry_run: bool = False,
     run_log: str | None = None,
+    refresh: Collection[str] | None = None,
+    full_refresh: bool = False,
 ) -> JobRun:
     """Validate a job and run its steps in order.
 
@@ -158,16 +163,22 @@ def run_job(
     published, and nothing is retried.
 
     The sources named in `streamed` are read as streams, so the `table` targets made from them get
-    only new rows appended. `only_steps` resumes a stopped run with the steps that
-    `history.resume_plan` lists. While the job runs, SQL can read its temporary views by name,
-    unless `session_views` is off because other jobs share the session. A `dry_run` stores nothing:
-    it treats every target as a view, and so tells what a real run would count and where it would stop.
-    A real run, finished or failed, records its steps in the folder `run_log` if one is given.
+    only new rows appended; such a table can be streamed in turn. A `full_refresh` rebuilds them from
+    the start. `refresh` names the targets to bring up to date, by `refresh_plan`, and `only_steps`
+    resumes a stopped run with the steps that `history.resume_plan` lists.
+
+    While the job runs, SQL can read its temporary views by name, unless `session_views` is off because
+    other jobs share the session. A `dry_run` stores nothing: it treats every target as a view, and so
+    tells what a real run would count and where it would stop. A real run, finished or failed, records
+    its steps in the folder `run_log` if one is given.
     """
     spark = warehouse.spark
     job.validate(spark, registry)
     run = JobRun(job, warehouse, [StepRun(index, step) for index, step in enumerate(job.steps)])
     chosen = [step_run for step_run in run.steps if only_steps is None or step_run.index in only_steps]
+    if refresh is not None:
+        plan = refresh_plan(job, refresh)
+        chosen = [step_run for step_run in chosen if plan[step_run.index] != Reason.UNTOUCHED]
     _check_names(warehouse, job, [step_run.step for step_run in chosen])
     streams = set() if dry_run else {name.lower() for name in streamed}
 
@@ -183,7 +194,7 @@ def run_job(
             try:
                 sources = {source.alias: read(source.name) for source in step.sources}
                 result = registry[step.transformation](sources, **step.arguments)
-                step_run.counts = _publish(run, step, result, dry_run)
+                step_run.counts = _publish(run, step, result, dry_run, full_refresh)
                 if session_views and not step.is_stored:
                     cleanup.enter_context(_session_view(spark, step.target, run.read(step.target)))
                 step_run.outcome = Outcome.PUBLISHED
@@ -201,7 +212,7 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(RUN_LOG_COLUMNS).parquet(folder, recursiveFileLookup=True)
 
 
-def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool) -> RuleCounts | None:
+def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool, full_refresh: bool) -> RuleCounts | None:
     if not isinstance(result, DataFrame):
         raise TypeError(f"{step.transformation} returned {type(result).__name__} instead of a DataFrame")
     if result.isStreaming and step.target_type != TargetType.TABLE and (step.is_stored or step.rules):
@@ -210,7 +221,7 @@ def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool) -> RuleC
         result, rules = with_declared_schema(result, step.rules, step.schema if step.is_stored else None)
         run.views[step.target.lower()], counts = checked_view(step.target, result, rules)
         return counts
-    write = append_stream if result.isStreaming else store
+    write = partial(append_stream, full_refresh=full_refresh) if result.isStreaming else store
     return write(run.warehouse, step.target, result, step.rules, step.schema, step.comment or "")
 
 
@@ -225,10 +236,12 @@ def _check_names(warehouse: Warehouse, job: Job, chosen: list[Step]) -> None:
     views = {step.target.lower() for step in job.steps if not step.is_stored}
     made = {step.target.lower() for step in chosen}
     problems = [
-        f"its target {step.target!r} is no valid name in the session catalog or a catalog mapped to it"
+        f"its target {step.target!r} is no valid name in a catalog that is configured or mapped to one"
         for step in chosen
         if step.is_stored and not warehouse.is_storable(step.target)
     ]
+    tables = Counter(warehouse.resolve(step.target) for step in job.steps if step.is_stored)
+    problems += [f"{uses} of its targets are the one table {table}" for table, uses in tables.items() if uses > 1]
     for name in dict.fromkeys(source.name for step in chosen for source in step.sources):
         if name.lower() in made:
             continue

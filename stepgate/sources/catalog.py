@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -16,19 +18,28 @@ log = logging.getLogger(__name__)
 
 SESSION_CATALOG = "spark_catalog"
 BATCH_COLUMN = "_batch_id"
-_PROGRESS_PROPERTY = "stepgate.progress"
+BUCKET_COLUMN = "_bucket"
+# The columns by which stored targets are partitioned; readers do not see them.
+HIDDEN_COLUMNS = (BATCH_COLUMN, BUCKET_COLUMN)
+PROGRESS_PROPERTY = "stepgate.progress"
+BUCKETS_PROPERTY = "stepgate.buckets"
 
 
 def describe_table(spark: SparkSession, identifier: str) -> dict:
     return json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {identifier} AS JSON").first()[0])
 
 
-def recorded_progress(description: dict) -> str | None:
-    """Return the progress folder that a table was created with, if any."""
-    encoded = description.get("table_properties", {}).get(_PROGRESS_PROPERTY)
+def recorded(description: dict, name: str) -> str | None:
+    """Return a property that a table was created with, if it has it."""
+    encoded = description.get("table_properties", {}).get(name)
     return encoded and bytes.fromhex(encoded).decode()
 
 
+def recorded_progress(description: dict) -> str | None:
+    """Return the progress folder of the stream that feeds a table, if one does."""
+    return recorded(description, PROGRESS_PROPERTY)
+
+
 def layout(schema: StructType) -> list[tuple[str, str, str | None]]:
     """Return the name, type and comment of each column: what the catalog keeps of a schema."""
     return [(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in schema]
@@ -49,10 +60,12 @@ class CatalogTable:
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
-    def create(self, path: str, schema: StructType, comment: str | None = None, progress: str | None = None) -> None:
+    def create(
+        self, path: str, schema: StructType, comment: str | None = None, properties: Mapping[str, str] | None = None
+    ) -> None:
         """Create the table over `path`.
 
-        A stream's table records its `progress` folder, and is partitioned by `BATCH_COLUMN` if it has that.
+        One that is given `properties`, even none, is partitioned by its last column if that is a hidden one.
         """
         values, columns = {"path": path}, []
         for position, field in enumerate(schema.toNullable()):
@@ -61,16 +74,16 @@ class CatalogTable:
                 columns[-1] += f" COMMENT :comment_{position}"
                 values[f"comment_{position}"] = field.metadata["comment"]
         statement = f"CREATE TABLE {self.identifier} ({', '.join(columns)}) USING parquet LOCATION :path"
-        if progress and BATCH_COLUMN in schema.names:
-            statement += f" PARTITIONED BY ({quote(BATCH_COLUMN)})"
+        if properties is not None and schema.names[-1] in HIDDEN_COLUMNS:
+            statement += f" PARTITIONED BY ({quote(schema.names[-1])})"
         if comment:
             statement += " COMMENT :comment"
             values["comment"] = comment
-        if progress:
-            statement += f" TBLPROPERTIES ('{_PROGRESS_PROPERTY}' = :progress)"
+        if properties:
             # Spark masks a property whose value holds "url" or "token", and the plain path of a
             # table like hourly_totals does.
-            values["progress"] = progress.encode().hex()
+            pairs = (f"'{name}' = '{value.encode().hex()}'" for name, value in properties.items())
+            statement += f" TBLPROPERTIES ({', '.join(pairs)})"
         self.spark.sql(statement, values)
 
     def point_at(self, path: str, schema: StructType, comment: str | None = None) -> None:
@@ -79,28 +92,67 @@ class CatalogTable:
             self.create(path, schema, comment)
             return
         present = describe_table(self.spark, self.identifier)
-        if present["type"] == "VIEW":
-            raise ValueError(f"{self.identifier} is a view and cannot be replaced by a table")
         if self._is_plain_table_of(present, schema):
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION :path", {"path": path})
             self.update_comment(present, comment)
             return
-
-        suffix = unique_name()
-        incoming = replace(self, name=f"{self.name}_new_{suffix}")
+        incoming = self.stand_in()
         incoming.create(path, schema, present.get("comment") if comment is None else comment)
-        if present["type"] == "EXTERNAL":
-            self.spark.sql(f"DROP TABLE {self.identifier}")
-        else:
+        self.swap_for(incoming)
+
+    def point_at_partitions(
+        self, path: str, schema: StructType, folders: Mapping[int, str], properties: Mapping[str, str]
+    ) -> None:
+        """Make this a table with one folder per value of its last column. Its comment and its progress stay."""
+        present = describe_table(self.spark, self.identifier) if self.exists() else {}
+        progress = {PROGRESS_PROPERTY: folder} if (folder := recorded_progress(present)) else {}
+        incoming = self.stand_in()
+        incoming.create(path, schema, present.get("comment"), {**progress, **properties})
+        incoming.add_partitions(schema.names[-1], folders)
+        self.swap_for(incoming)
+
+    def stand_in(self) -> CatalogTable:
+        """Return an unused name beside this one, under which its replacement can be built."""
+        if self.exists() and describe_table(self.spark, self.identifier)["type"] == "VIEW":
+            raise ValueError(f"{self.identifier} is a view and cannot be replaced by a table")
+        return replace(self, name=f"{self.name}_new_{unique_name()}")
+
+    def swap_for(self, incoming: CatalogTable) -> None:
+        """Give this name to another table. Between the two commands it resolves to nothing."""
+        if self.exists() and describe_table(self.spark, self.identifier)["type"] != "EXTERNAL":
             # Dropping a managed table would delete files that something else wrote.
-            self._rename(f"{self.name}_old_{suffix}")
-            log.warning("The rows of the managed table %s are kept as %s_old_%s", self.identifier, self.name, suffix)
+            aside = f"{self.name}_old_{unique_name()}"
+            self._rename(aside)
+            log.warning("The rows of the managed table %s are kept as %s", self.identifier, aside)
+        self.forget()
         incoming._rename(self.name)
 
+    def forget(self) -> None:
+        """Take an external table out of the catalog; its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+
+    def add_partitions(self, column: str, folders: Mapping[int, str]) -> None:
+        """Make the files in each folder the rows of a new value of `column`."""
+        paths = {f"path_{position}": path for position, path in enumerate(folders.values())}
+        parts = (f"PARTITION ({quote(column)} = {value:d}) LOCATION :{name}" for value, name in zip(folders, paths))
+        self.spark.sql(f"ALTER TABLE {self.identifier} ADD {' '.join(parts)}", paths)
+
+    def has_partition(self, column: str, value: int) -> bool:
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier} PARTITION ({quote(column)} = {value:d})").collect())
+
     def add_batch(self, path: str, batch_id: int) -> None:
         """Make the files at `path` the rows of a batch, unless the table already has that batch."""
-        partition = f"PARTITION ({quote(BATCH_COLUMN)} = {batch_id:d})"
-        self.spark.sql(f"ALTER TABLE {self.identifier} ADD IF NOT EXISTS {partition} LOCATION :path", {"path": path})
+        # With IF NOT EXISTS some catalogs move the batch, and streams that read the table take it twice.
+        if not self.has_partition(BATCH_COLUMN, batch_id):
+            self.add_partitions(BATCH_COLUMN, {batch_id: path})
+
+    def move_partition(self, column: str, value: int, path: str) -> None:
+        partition = f"PARTITION ({quote(column)} = {value:d})"
+        self.spark.sql(f"ALTER TABLE {self.identifier} {partition} SET LOCATION :path", {"path": path})
+
+    def folders_in_use(self) -> list[str]:
+        """Return the folders whose files the table shows now."""
+        return sorted({unquote(file).rpartition("/")[0] for file in self.spark.table(self.identifier).inputFiles()})
 
     def update_comment(self, present: dict, comment: str | None) -> None:
         if comment is not None and comment != present.get("comment", ""):

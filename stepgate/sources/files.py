@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
+from os.path import commonprefix
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +36,13 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> Da
     return stream_folder(spark, pattern, read_table(spark, data_dir, name).schema, **options)
 
 
+def pattern_for(folders: Sequence[str]) -> str:
+    """Return one path pattern that matches exactly these folders."""
+    escaped = [re.sub(r"([\\{}\[\]*?,])", r"\\\1", folder) for folder in folders]
+    parent = commonprefix(escaped).rpartition("/")[0]
+    return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in escaped)}}}"
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """Make a DataFrame of a few rows that are already in memory, such as one per step or rule.
 

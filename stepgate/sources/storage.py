@@ -12,6 +12,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from stepgate.sources.files import local_frame
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _scope: ContextVar[list[NewFolder] | None] = ContextVar("intermediate results", default=None)
@@ -44,6 +46,21 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def write_once(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file whole or not at all, without a Spark job. One that is already there stays."""
+    file_system, target = on_file_system(spark, path)
+    if file_system.exists(target):
+        return
+    draft = target.getParent().suffix(f"/.{unique_name()}")
+    stream = file_system.create(draft)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, target):
+        raise OSError(f"Could not write {path}")
+
+
 class NewFolder:
     """A folder with a name never used before. These are the only folders the library removes."""
 
@@ -55,8 +72,8 @@ class NewFolder:
         """Return the path of a folder inside this one, creating it if no write has."""
         return ensure_folder(self._spark, f"{self.path}/{name}")
 
-    def remove(self) -> None:
-        file_system, path = on_file_system(self._spark, self.path)
+    def remove(self, subfolder: str = "") -> None:
+        file_system, path = on_file_system(self._spark, f"{self.path}/{subfolder}")
         file_system.delete(path, True)
 
 
@@ -129,3 +146,24 @@ def scratch_scope() -> Iterator[Scratch]:
         _scope.reset(token)
         for folder in scratch.folders:
             folder.remove()
+
+
+class ChunkedRows:
+    """Rows that the application makes one by one. All but the last few wait in the shared folder."""
+
+    def __init__(self, spark: SparkSession, columns: str, chunk_rows: int = 10_000):
+        self._spark, self._columns, self._chunk_rows = spark, columns, chunk_rows
+        self._rows: list[tuple] = []
+        self._folder, self._has_chunks = NewFolder(spark), False
+        if (scope := _scope.get()) is not None:
+            scope.append(self._folder)
+
+    def append(self, row: tuple) -> None:
+        self._rows.append(row)
+        if len(self._rows) >= self._chunk_rows:
+            local_frame(self._spark, self._rows, self._columns).coalesce(1).write.parquet(self._folder.path, "append")
+            self._rows, self._has_chunks = [], True
+
+    def frame(self) -> DataFrame:
+        last = local_frame(self._spark, self._rows, self._columns)
+        return last.union(self._spark.read.schema(self._columns).parquet(self._folder.path)) if self._has_chunks else last

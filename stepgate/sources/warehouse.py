@@ -6,28 +6,34 @@ Here every write goes to a new folder, and one catalog command then makes that f
 
 from __future__ import annotations
 
+import hashlib
 import re
 import threading
-from collections import defaultdict, deque
-from collections.abc import Callable, Mapping
+from collections import Counter, defaultdict, deque
+from collections.abc import Callable, Collection, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
 from stepgate.functions.columns import quote
 from stepgate.sources.catalog import (
     BATCH_COLUMN,
+    BUCKET_COLUMN,
+    BUCKETS_PROPERTY,
+    HIDDEN_COLUMNS,
+    PROGRESS_PROPERTY,
     SESSION_CATALOG,
     CatalogTable,
     describe_table,
     layout,
     recorded_progress,
 )
-from stepgate.sources.files import local_frame
-from stepgate.sources.storage import NewFolder, on_file_system, shared_folder, unique_name
+from stepgate.sources.files import local_frame, pattern_for, stream_folder
+from stepgate.sources.storage import NewFolder, on_file_system, saved_briefly, shared_folder, unique_name
 
 _THREE_PARTS = re.compile(r"\.".join([r"(`[^`.]+`|[^`.]+)"] * 3))
 # The location of a table that a warehouse wrote: the folder of all its versions, and its own one.
@@ -65,7 +71,9 @@ class Warehouse:
 
     `catalogs` maps the catalog names used in config rows to real ones, and `schema_prefix` is put
     in front of the schemas of those catalogs. Together they let one config table drive production
-    and any number of trial runs. Files go under `root`, or else under each schema's own location.
+    and any number of trial runs. Where several names share a real catalog, each also goes in front of
+    its schemas, as in `dev__silver`, so that their tables stay apart. Files go under `root`, or else
+    under each schema's own location.
     """
 
     def __init__(
@@ -77,10 +85,14 @@ class Warehouse:
     ):
         self.spark = spark
         self._catalogs = {name.lower(): real for name, real in (catalogs or {}).items()}
-        self._schema_prefix = schema_prefix
+        uses = Counter(real.lower() for real in self._catalogs.values())
+        self._schema_prefixes = {
+            name: schema_prefix + (f"{name}__" if uses[real.lower()] > 1 else "")
+            for name, real in self._catalogs.items()
+        }
         self._root = root and root.rstrip("/")
         self._schema_folders: dict[str, str] = {}
-        self._own_versions: dict[str, deque[NewFolder]] = defaultdict(deque)
+        self._own_versions: dict[tuple[str, str], deque[NewFolder]] = defaultdict(deque)
         self._catalog_lock = threading.RLock()
 
     @classmethod
@@ -106,9 +118,11 @@ class Warehouse:
             return False
 
     def is_storable(self, name: str) -> bool:
-        """Tell whether `name` resolves to a valid table name in the session catalog."""
+        """Tell whether `name` resolves to a valid table name in the session catalog or another configured one."""
         parts = self._parts(name)
-        return bool(parts) and parts[0] == SESSION_CATALOG and all(re.fullmatch(r"(?a)\w+", part) for part in parts)
+        if parts and parts[0] != SESSION_CATALOG:
+            return bool(self.spark.conf.get(f"spark.sql.catalog.{parts[0]}", None))
+        return bool(parts) and all(re.fullmatch(r"(?a)\w+", part) for part in parts)
 
     def describe(self, name: str) -> dict:
         """Return what the catalog records for a table: columns, comments, location and so on."""
@@ -125,7 +139,11 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """Read a table or view. A published table keeps showing the version that is current now."""
-        return self.spark.read.table(self.resolve(name)).drop(BATCH_COLUMN)
+        return self.read_with_hidden(name).drop(*HIDDEN_COLUMNS)
+
+    def read_with_hidden(self, name: str) -> DataFrame:
+        """Like `read`, with the column by which the table is partitioned into batches or buckets."""
+        return self.spark.read.table(self.resolve(name))
 
     def count(self, name: str) -> int | None:
         """Return the number of rows in a table, or None if there is no such table."""
@@ -133,13 +151,21 @@ class Warehouse:
 
     def read_before_batch(self, name: str, batch_id: int) -> DataFrame:
         """Read a batched table as it was before a batch, even if that batch is being replayed."""
-        return self.spark.read.table(self.resolve(name)).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
+        return self.read_with_hidden(name).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
     def read_stream(self, name: str, **options) -> DataFrame:
-        """Stream the files that arrive in the folder of a table that something else writes."""
-        if _VERSIONED_LOCATION.fullmatch(self.describe(name).get("location", "")):
-            raise ValueError(f"{name} is a stored target, which gets new folders and can only be read as a batch")
-        return self.spark.readStream.options(**options).table(self.resolve(name))
+        """Stream a table that something else writes, or the batches that a stream has appended to one.
+
+        The latter are those that the catalog shows now, so nothing half-written or refused is ever
+        passed on. Read the table again for each start.
+        """
+        description = self.describe(name) if self._in_session_catalog(name) else {}
+        if not _VERSIONED_LOCATION.fullmatch(description.get("location", "")):
+            return self.spark.readStream.options(**options).table(self.resolve(name))
+        if not recorded_progress(description) or description.get("partition_columns") != [BATCH_COLUMN]:
+            raise ValueError(f"{name} is a stored target whose rows get replaced, and can only be read as a batch")
+        folders = self._table(name).folders_in_use() or [description["location"]]
+        return stream_folder(self.spark, pattern_for(folders), self.read(name).schema, **options)
 
     def progress_folder(self, name: str) -> str | None:
         """Return the folder in which the stream that feeds a table keeps its progress, if one does."""
@@ -152,10 +178,16 @@ class Warehouse:
         """
         description = self.describe(name)
         location = _VERSIONED_LOCATION.fullmatch(description.get("location", ""))
-        if location is None or description.get("partition_columns"):
+        if location is None or description.get("partition_columns") == [BATCH_COLUMN]:
             return []
         parent, current = location.groups()
         file_system, path = on_file_system(self.spark, parent)
+        if description.get("partition_columns"):
+            in_use = {tuple(folder.split("/")[-2:]) for folder in self._table(name).folders_in_use()}
+            found = file_system.globStatus(path.suffix(f"/*/{BUCKET_COLUMN}=*"))
+            parts = {(status.getPath().getParent().getName(), status.getPath().getName()) for status in found}
+            newest = max(in_use, default=(current,))[0]
+            return [f"{parent}/{version}/{bucket}" for version, bucket in sorted(parts - in_use) if version < newest]
         versions = sorted(status.getPath().getName() for status in file_system.listStatus(path))
         progress = recorded_progress(description) or ""
         # A folder that is newer than the current version may be a write that is still going on.
@@ -174,20 +206,70 @@ class Warehouse:
         was. A `comment` of None keeps the present one. Of the versions that this object wrote, the
         current and the previous one stay on disk; versions from other runs are never removed.
         """
+        if self.is_storable(name) and not self._in_session_catalog(name):
+            self._publish_elsewhere(name, df, comment, check)
+            return
         table = self._table(name)
         folder = self._write(self._versions_folder(table), df, check)
         with self._catalog_lock:
             table.point_at(folder.path, df.schema, comment)
-            versions = self._own_versions[table.identifier]
-            versions.append(folder)
-            if len(versions) > _VERSIONS_KEPT:
-                versions.popleft().remove()
+            self._retire_own_versions(table, folder)
+
+    def publish_buckets(self, name: str, df: DataFrame, buckets: Collection[int], layout: str | None = None) -> None:
+        """Replace the given `buckets` of a table with `df`, whose last column is `BUCKET_COLUMN`.
+
+        The other buckets' files are left alone, and each bucket changes in one atomic command. With a
+        `layout`, which the table then records, all of it is replaced or created.
+        """
+        table = self._table(name)
+        folder = self._write(self._versions_folder(table), df, None, BUCKET_COLUMN)
+        folders = {bucket: f"{folder.path}/{BUCKET_COLUMN}={bucket}" for bucket in buckets}
+        with self._catalog_lock:
+            if layout:
+                schema = StructType([*df.schema[:-1], StructField(BUCKET_COLUMN, IntegerType())])
+                table.point_at_partitions(folder.path, schema, folders, {BUCKETS_PROPERTY: layout})
+            for bucket in buckets:
+                part = f"{BUCKET_COLUMN}={bucket}"
+                if not layout:
+                    table.move_partition(BUCKET_COLUMN, bucket, folder.subfolder(part))
+                self._retire_own_versions(table, folder, part)
 
     def publish_split(self, split: Split) -> None:
         """Replace two tables from a single pass over their common input."""
         for table, path, schema in self._write_split(split):
             table.point_at(path, schema)
 
+    def move_to_first(self, split: Split) -> None:
+        """Divide the rows of the second table anew, adding those for the first as one more batch of it.
+
+        The batch is named after the version of the second table that it came from. So if the second
+        table's update is cut off, the next attempt replaces that batch instead of adding another.
+        """
+        source, target = self.describe(split.second), self.describe(split.first)
+        if recorded_progress(source) or recorded_progress(target) or BUCKET_COLUMN in target.get("partition_columns", ()):
+            raise ValueError(f"{split.first} and {split.second} must be published tables, not streamed or merged ones")
+        batch_id = 1 + int(hashlib.sha256(source["location"].encode()).hexdigest()[:15], 16)
+        (first, moved, _), (second, remaining, schema) = self._write_split(split)
+        if not target.get("partition_columns"):
+            batched = StructType([*self.read(split.first).schema, StructField(BATCH_COLUMN, LongType())])
+            first.point_at_partitions(target["location"], batched, {0: target["location"]}, {})
+        first.add_batch(moved, batch_id)
+        first.move_partition(BATCH_COLUMN, batch_id, moved)
+        second.point_at(remaining, schema)
+
+    @contextmanager
+    def rebuilding(self, name: str) -> Iterator[str]:
+        """Yield the name under which to build a table anew. If the block succeeds, that table becomes `name`."""
+        table = self._table(name)
+        incoming = table.stand_in()
+        try:
+            yield incoming.identifier
+        except BaseException:
+            incoming.forget()
+            raise
+        with self._catalog_lock:
+            table.swap_for(incoming)
+
     def open_stream_target(
         self,
         name: str,
@@ -208,15 +290,15 @@ class Warehouse:
         if not table.exists():
             folder = NewFolder(self.spark, self._versions_folder(table))
             progress = shared or folder.subfolder("progress")
-            table.create(folder.subfolder("rows"), stored, comment, progress)
+            table.create(folder.subfolder("rows"), stored, comment, {PROGRESS_PROPERTY: progress})
             return progress
         description = self.describe(name)
         progress = recorded_progress(description)
-        same_columns = self.spark.read.table(table.identifier).schema.simpleString() == stored.simpleString()
+        same_columns = self.read_with_hidden(name).drop(BUCKET_COLUMN).schema.simpleString() == stored.simpleString()
         if not (progress and same_columns and shared in (None, progress)):
             raise ValueError(
                 f"{name} was not made by this stream with the columns {schema.simpleString()}; "
-                "drop it to rebuild it from the start"
+                "drop it or ask for a full refresh to rebuild it from the start"
             )
         table.update_comment(description, comment)
         return progress
@@ -238,15 +320,36 @@ class Warehouse:
             return None
         catalog, schema, table = (part.strip("`") for part in parts.groups())
         if catalog.lower() in self._catalogs:
-            catalog, schema = self._catalogs[catalog.lower()], self._schema_prefix + schema
+            catalog, schema = self._catalogs[catalog.lower()], self._schema_prefixes[catalog.lower()] + schema
         # The session catalog ignores case, and its tables' folders must too; other catalogs may not.
         if catalog.lower() == SESSION_CATALOG:
             return SESSION_CATALOG, schema.lower(), table.lower()
         return catalog, schema, table
 
+    def _in_session_catalog(self, name: str) -> bool:
+        parts = self._parts(name)
+        return parts is None or parts[0] == SESSION_CATALOG
+
+    def _publish_elsewhere(self, name: str, df: DataFrame, comment: str | None, check: Callable[[], None] | None) -> None:
+        """Check the rows in the shared folder, then let the catalog replace its table as atomically as it can."""
+        catalog, schema, _ = self._parts(name)
+        with saved_briefly(df) as checked:
+            if check:
+                check()
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote(catalog)}.{quote(schema)}")
+            checked.rows.writeTo(self.resolve(name)).createOrReplace()
+        if comment:
+            self.spark.sql(f"COMMENT ON TABLE {self.resolve(name)} IS :comment", {"comment": comment})
+
+    def _retire_own_versions(self, table: CatalogTable, newest: NewFolder, part: str = "") -> None:
+        versions = self._own_versions[table.identifier, part]
+        versions.append(newest)
+        if len(versions) > _VERSIONS_KEPT:
+            versions.popleft().remove(part)
+
     def _table(self, name: str) -> CatalogTable:
         """Return the catalog's side of a table to be written, creating its schema if need be."""
-        if not self.is_storable(name):
+        if not (self.is_storable(name) and self._in_session_catalog(name)):
             raise ValueError(f"Cannot store {name!r}: it must resolve to {SESSION_CATALOG}.schema.table")
         _, schema, table = self._parts(name)
         with self._catalog_lock:

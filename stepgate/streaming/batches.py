@@ -17,18 +17,17 @@ _STATE_ON_DISK = {
     # Counting the stored keys, which serves only a metric, costs a lookup before every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
 
 
-def state_settings(spark: SparkSession, large_state: bool) -> dict[str, str]:
+def state_settings(spark: SparkSession, small_state_partitions: int | None) -> dict[str, str]:
     """Return the settings for a query with a key per input row, or for one with only thousands of keys.
 
     Large state goes to RocksDB instead of the executors' heaps, unless the session has a choice of
-    its own. Small state gets few partitions, since each costs a checkpoint file in every batch.
+    its own. Small state gets the given few partitions, since each costs a checkpoint file in every batch.
     """
-    if large_state:
+    if small_state_partitions is None:
         return {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-    return _FEW_PARTITIONS
+    return {"spark.sql.shuffle.partitions": str(small_state_partitions)}
 
 
 def catch_up(

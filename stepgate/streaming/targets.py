@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StringType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from stepgate.functions.columns import Keys, column
 from stepgate.functions.transformations import stack
-from stepgate.operators.changes import ChangeFeed, merge_changes, replace_keys
+from stepgate.operators.changes import ChangeFeed, merge_changes
+from stepgate.operators.joins import lookup
 from stepgate.operators.keys import latest_per_key
 from stepgate.operators.rules import RULE_COLUMNS, Rule, RuleCounts, watch_rules
 from stepgate.operators.targets import with_declared_schema
-from stepgate.sources.files import local_frame
-from stepgate.sources.storage import ensure_folder, saved_briefly
+from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from stepgate.sources.storage import ensure_folder, save, saved_briefly, scratch_scope, write_once
 from stepgate.sources.warehouse import Split, Warehouse
 from stepgate.streaming.batches import catch_up, state_settings
 
-_BATCH_RECORD = f"batch_id BIGINT, rules ARRAY<STRUCT<{RULE_COLUMNS}>>"
+_BATCH_RECORD = f"batch_id BIGINT, {RULE_COLUMNS}"
 
 
 def append_stream(
@@ -30,6 +32,7 @@ def append_stream(
     schema: str | None = None,
     comment: str | None = None,
     once_per: str | None = None,
+    full_refresh: bool = False,
 ) -> RuleCounts:
     """Append the unseen rows of a stream to a table, each exactly once, and return this start's counts.
 
@@ -38,20 +41,28 @@ def append_stream(
 
     With `once_per`, a row is appended only if the table has no row with its value in that column,
     however long ago that one came. The table itself is the memory, so no state store grows.
+
+    A `full_refresh` builds the table anew from the start of the stream. The new rows and their progress
+    replace the old ones together, and only if that succeeds. Streams that read the table need one too.
     """
+    if full_refresh:
+        with warehouse.rebuilding(name) as incoming:
+            return append_stream(warehouse, incoming, stream, rules, schema, comment, once_per)
     stream, rules = with_declared_schema(stream, rules, schema)
     progress = warehouse.open_stream_target(name, stream.schema, comment)
+    record_fields = StructType.fromDDL(_BATCH_RECORD).names
     batches: list[RuleCounts] = []
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        if once_per:
-            batch = _unseen(batch, warehouse.read_before_batch(name, batch_id), once_per)
-        kept, counts = watch_rules(batch, rules)
-        warehouse.append_batch(name, kept, batch_id, check=lambda: counts().enforce(name))
+        with scratch_scope():
+            if once_per:
+                batch = _unseen(batch, warehouse.read_before_batch(name, batch_id), once_per)
+            kept, counts = watch_rules(batch, rules)
+            warehouse.append_batch(name, kept, batch_id, check=lambda: counts().enforce(name))
         batches.append(counts())
         if rules:
-            record = local_frame(warehouse.spark, [(batch_id, batches[-1].per_rule())], _BATCH_RECORD)
-            record.write.mode("append").parquet(_counts_folder(progress))
+            records = (json.dumps(dict(zip(record_fields, (batch_id, *rule)))) for rule in batches[-1].per_rule())
+            write_once(warehouse.spark, f"{_counts_folder(progress)}/{batch_id}.json", "\n".join(records))
 
     catch_up(stream, progress, append)
     return RuleCounts.total(rules, batches)
@@ -62,15 +73,12 @@ def batch_rule_counts(warehouse: Warehouse, name: str) -> DataFrame:
     progress = warehouse.progress_folder(name)
     if progress is None:
         raise ValueError(f"{name} is not fed by a stream")
-    folder = ensure_folder(warehouse.spark, _counts_folder(progress))
-    records = warehouse.spark.read.schema(_BATCH_RECORD).parquet(folder)
-    # A batch that was replayed after a crash may have been recorded twice.
-    return records.dropDuplicates(["batch_id"]).select("batch_id", F.inline("rules"))
+    return warehouse.spark.read.schema(_BATCH_RECORD).json(ensure_folder(warehouse.spark, _counts_folder(progress)))
 
 
 def rule_totals(warehouse: Warehouse, name: str) -> DataFrame:
-    """Total `batch_rule_counts` per rule name and action."""
-    rules = batch_rule_counts(warehouse, name).groupBy("rule_name", "action")
+    """Total `batch_rule_counts` per rule; rules with one name and action are told apart by their position."""
+    rules = batch_rule_counts(warehouse, name).groupBy("rule_index", "rule_name", "action")
     return rules.agg(F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
 
 
@@ -82,30 +90,43 @@ def split_stream(warehouse: Warehouse, stream: DataFrame, divide: Callable[[Data
     catch_up(stream, progress, lambda batch, batch_id: warehouse.append_split(divide(batch), batch_id))
 
 
-def keep_totals(warehouse: Warehouse, name: str, totals: DataFrame, keys: Keys, large_state: bool = True) -> None:
+def keep_totals(
+    warehouse: Warehouse,
+    name: str,
+    totals: DataFrame,
+    keys: Keys,
+    small_state_partitions: int | None = None,
+    n_buckets: int = DEFAULT_BUCKETS,
+) -> None:
     """Keep a table equal to a streaming aggregate by `keys`.
 
-    The totals live in Spark's state store, and each batch writes those that changed over their old
-    rows. There is no watermark here: a row counts however late it is. Turn `large_state` off if the
-    number of keys does not grow with the input.
+    The totals live in Spark's state store, and each batch rewrites the buckets of the `KeyedTable` in
+    which some changed. There is no watermark here: a row counts however late it is. Give
+    `small_state_partitions` if the number of keys does not grow with the input.
     """
     progress = warehouse.open_stream_target(name, totals.schema, batched=False)
 
     def update(batch: DataFrame, _: int) -> None:
         with saved_briefly(batch) as changed:
             if changed.n_rows:
-                warehouse.publish(name, replace_keys(warehouse.read(name), changed.rows, keys, changed.rows))
+                table = KeyedTable(warehouse, name, totals.schema, keys, changed.rows, n_buckets)
+                table.replace(changed.rows, changed.rows)
 
-    catch_up(totals, progress, update, "update", state_settings(totals.sparkSession, large_state))
+    catch_up(totals, progress, update, "update", state_settings(totals.sparkSession, small_state_partitions))
 
 
 def merge_stream(
-    warehouse: Warehouse, name: str, changes: DataFrame, feed: ChangeFeed, attributes: Sequence[str]
+    warehouse: Warehouse,
+    name: str,
+    changes: DataFrame,
+    feed: ChangeFeed,
+    attributes: Sequence[str],
+    n_buckets: int = DEFAULT_BUCKETS,
 ) -> None:
     """Keep a table of each key's current `attributes` from a stream of changes in any order."""
     columns = changes.select(feed.key, *feed.version, *map(column, attributes))
     progress = warehouse.open_stream_target(name, columns.schema, batched=False)
-    catch_up(changes, progress, lambda batch, _: merge_changes(warehouse, name, batch, feed))
+    catch_up(changes, progress, lambda batch, _: merge_changes(warehouse, name, batch, feed, n_buckets))
 
 
 def _counts_folder(progress: str) -> str:
@@ -113,15 +134,20 @@ def _counts_folder(progress: str) -> str:
 
 
 def _unseen(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
-    """Keep one row of each key that is not stored yet, with a single shuffle.
+    """Keep one row of each key that is not stored yet.
 
-    The stored keys join the batch as rows that win against any other. Of integer and text keys only
-    those within the batch's range are read, so Parquet skips most of the history if keys grow with time.
+    The batch's keys are saved, so Spark knows their size and, while they are few, finds the stored ones
+    among them without shuffling the history. Those join the batch as rows that win against any other. Of
+    integer and text keys only the batch's range is read, which is little if keys grow with time.
     """
     rows = batch.withColumn("_is_stored", F.lit(False))
     if not stored.isEmpty():
-        if isinstance(batch.schema[key].dataType, IntegralType | StringType):
-            least, greatest = batch.agg(F.min(column(key)), F.max(column(key))).first()
-            stored = stored.where(column(key).between(least, greatest) | column(key).isNull())
-        rows = stack(rows, stored.select(column(key), F.lit(True).alias("_is_stored")))
+        has_range = isinstance(batch.schema[key].dataType, IntegralType | StringType)
+        bounds = {"least": F.min(column(key)), "greatest": F.max(column(key))} if has_range else {}
+        keys = save(batch.select(column(key)), **bounds)
+        if has_range:
+            in_range = column(key).between(keys.figures["least"], keys.figures["greatest"])
+            stored = stored.where(in_range | column(key).isNull())
+        seen = lookup(stored.select(column(key)), keys.rows, key, "left_semi", match_nulls=True)
+        rows = stack(rows, seen.withColumn("_is_stored", F.lit(True)))
     return latest_per_key(rows, key, ["_is_stored"]).where("NOT _is_stored").drop("_is_stored")

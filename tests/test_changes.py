@@ -32,7 +32,7 @@ def test_any_split_and_order_of_loads_gives_the_same_table(lake, spark):
 def test_a_merge_cut_off_between_its_tables_is_repaired_by_repeating_it(lake, spark, monkeypatch):
     lake.publish(TABLE, frame(spark, "k INT, v STRING", [(1, "old")]))
     delete = frame(spark, CHANGES, [(1, 5, 2, "delete", None)])
-    real = Warehouse.publish
+    real = Warehouse.publish_buckets
 
     def crash_on_tombstones(self, name, *args, **options):
         if name == tombstones_of(TABLE):
@@ -40,8 +40,20 @@ def test_a_merge_cut_off_between_its_tables_is_repaired_by_repeating_it(lake, sp
         real(self, name, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Warehouse, "publish", crash_on_tombstones)
+        patch.setattr(Warehouse, "publish_buckets", crash_on_tombstones)
         merge_changes(lake, TABLE, delete, FEED)
     merge_changes(lake, TABLE, delete, FEED)
     merge_changes(lake, TABLE, frame(spark, CHANGES, [(1, 4, 3, "upsert", "late")]), FEED)
     assert lake.count(TABLE) == 0
+
+
+def test_a_load_of_one_key_leaves_the_other_buckets_files_alone(lake, spark):
+    lake.publish(TABLE, frame(spark, "k BIGINT, v STRING", [(k, "old") for k in range(100)]))
+    files = []
+    for number in range(4):
+        merge_changes(lake, TABLE, frame(spark, CHANGES, [(7, number, number, "upsert", f"v{number}")]), FEED)
+        files.append(set(lake.read(TABLE).inputFiles()))
+    assert len({file.split("/")[-2] for file in files[0]}) == 8
+    assert len({file.split("/")[-2] for file in files[0] ^ files[-1]}) == 1
+    assert bag(lake.read(TABLE).select("k", "v")) == bag((k, "v3" if k == 7 else "old") for k in range(100))
+    assert len(lake.superseded_folders(TABLE)) == 1

@@ -1,11 +1,13 @@
 import random
 from collections import defaultdict
+from datetime import datetime
 from functools import cache
 
 import pytest
 
 from stepgate import Job, Source, Step, config_frame
 from stepgate.operators import graph
+from stepgate.plans import dependencies, history
 from stepgate.plans.dependencies import find_cycles, find_groups, order_in_waves
 from tests.support import bag, frame
 
@@ -109,3 +111,30 @@ def test_a_dataset_with_many_writers_and_readers_is_not_paired_up(spark, monkeyp
     assert find_cycles(configs).isEmpty()
     assert bag(find_groups(configs).select("group_id", "group_size").distinct()) == bag([("other", 402)])
     assert max(saved.n_rows for saved in sizes) < 10 * len(jobs)
+
+
+@pytest.mark.parametrize("width", [2, 5])
+def test_a_deep_ladder_takes_few_passes(spark, passes, width):
+    rungs = [(f"{level}/{a}", f"{level + 1}/{b}") for level in range(200) for a in range(width) for b in range(width)]
+    expected = [(f"{level}/{side}", level) for level in range(1, 201) for side in range(width)]
+    assert bag(graph.longest_paths(edge_frame(spark, rungs))) == bag(expected)
+    assert len(passes) <= 10
+
+
+def test_two_widely_shared_datasets_are_not_paired_up(spark, monkeypatch):
+    def job(name, reads, writes):
+        return Job(name, [Step(f"a.b.{target}", [Source(f"a.b.{source}", source) for source in reads]) for target in writes])
+
+    n = 2000
+    jobs = [job(f"w{i}", [], ["left", "right"] if i < 100 else [["left", "right"][i % 2], f"own{i}"]) for i in range(n)]
+    jobs += [job(f"r{i}", ["left", "right", f"own{i}"], [f"t{i}"]) for i in range(n)]
+    joined, real = [], dependencies.lookup
+    for module in (dependencies, history):
+        monkeypatch.setattr(module, "lookup", lambda *args: joined.append(real(*args)) or joined[-1])
+
+    configs = config_frame(spark, jobs)
+    assert bag(order_in_waves(configs).select("n_upstream", "wave")) == bag([(0, 0)] * n + [(n, 1)] * n)
+    days = [(j.pipeline_id, "done", datetime(2025, 1, 1 if j.pipeline_id < "r1" else 2 if j.pipeline_id > "w" else 3)) for j in jobs]
+    run_log = frame(spark, "pipeline_id STRING, outcome STRING, finished_at TIMESTAMP_NTZ", days)
+    assert history.find_stale_jobs(run_log, configs).count() == n
+    assert max(rows.count() for rows in joined) < 10 * n

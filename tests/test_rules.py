@@ -12,7 +12,8 @@ from stepgate.functions.transformations import tagged_union
 from stepgate.operators import targets
 from stepgate.operators.conform import conform
 from stepgate.operators.rules import count_rules
-from stepgate.operators.targets import checked_view, quarantine_split
+from stepgate.operators.targets import checked_view, quarantine_split, release
+from stepgate.sources.catalog import CatalogTable
 from tests.support import bag, data_dir, final_plan, frame, rows_read
 
 TARGET = "lake.test.target"
@@ -69,21 +70,20 @@ def test_the_input_is_read_once_for_any_number_of_rules(lake, spark):
     assert computed.value == 100
 
 
-def test_rules_are_counted_first_only_where_the_write_can_skip_most_input(lake, spark, monkeypatch):
-    counted_first = []
-    monkeypatch.setattr(targets, "count_rules", lambda *args: counted_first.append(1) or count_rules(*args))
-    sides = tagged_union({"df1": spark.range(1000), "df2": spark.range(10)}, "large", "small")
-    cases = [
-        (sides, "bar_column IS NOT NULL", 10, 1),
-        (sides, "foo_column IS NOT NULL", 1000, 0),
-        (sides, "id < 5", 10, 0),
-        (sides.withColumn("coin", F.rand()), "bar_column IS NOT NULL", 10, 0),
-    ]
-    for df, condition, kept, extra_passes in cases:
-        counted_first.clear()
-        counts = store(lake, TARGET, df, [drop("rule", condition)])
-        assert (counts.rows_seen, counts.rows_kept, lake.count(TARGET)) == (1010, kept, kept)
-        assert len(counted_first) == extra_passes
+@pytest.mark.parametrize("check_first", [False, True])
+def test_reported_counts_are_those_of_the_stored_rows(lake, spark, check_first):
+    sides = tagged_union({"df1": spark.range(100_000), "df2": spark.range(1000)}, "large", "small")
+    changing = sides.withColumn("coin", F.xxhash64("id", F.current_timestamp()))
+    rules = [drop("small side", "bar_column IS NOT NULL"), drop("heads", "coin > 0")]
+    for _ in range(2):
+        assert store(lake, TARGET, changing, rules, check_first=check_first).rows_kept == lake.count(TARGET)
+
+
+def test_a_source_that_turns_bad_after_the_first_check_is_not_published(lake, values, monkeypatch):
+    monkeypatch.setattr(targets, "count_rules", lambda df, rules: count_rules(df.limit(0), rules))
+    with pytest.raises(RuleViolation):
+        store(lake, TARGET, values, [fail("positive", "v > 0")], check_first=True)
+    assert not lake.exists(TARGET)
 
 
 def test_a_task_that_is_retried_is_counted_once(lake, spark):
@@ -189,3 +189,19 @@ class TestDeclaredSchema:
         store(lake, TARGET, names, schema="`first name` VARCHAR(3)")
         with pytest.raises(RuleViolation, match="at most 2 characters"):
             store(lake, TARGET, names, schema="`first name` VARCHAR(2)")
+
+
+def test_a_release_that_was_cut_off_can_be_repeated_under_other_rules(lake, spark, monkeypatch):
+    clean, held = "lake.test.clean", "lake.test.held"
+    lake.publish_split(quarantine_split(spark.range(6).union(spark.range(6)), [drop("high", "id >= 5")], clean, held))
+
+    def crash(*_):
+        raise ConnectionError
+
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(CatalogTable, "point_at", crash)
+        release(lake, clean, held, [drop("high", "id >= 4")])
+    for _ in range(2):
+        release(lake, clean, held, [drop("high", "id >= 2"), drop("odd", "id % 2 = 1")])
+        assert bag(lake.read(clean)) == bag([(5,), (3,)] * 2)
+        assert bag(lake.read(held)) == bag([(0, ["high", "odd"]), (1, ["high"]), (2, ["odd"]), (4, ["odd"])] * 2)

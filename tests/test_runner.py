@@ -26,8 +26,10 @@ from stepgate import (
 from stepgate.cli import main
 from stepgate.jobs import check_sql
 from stepgate.jobs.configs import contents
+from stepgate.plans import fleet
 from stepgate.plans.audit import audit
 from stepgate.plans.history import resume_plan
+from stepgate.plans.refresh import refresh_plan
 from stepgate.plans.runner import read_run_log
 from stepgate.session import session_settings
 from tests.support import bag, data_dir, duckdb_result, frame
@@ -288,3 +290,44 @@ def test_the_command_line_runs_audits_and_reports_failure(depots, spark, tmp_pat
     assert "stepgate: Pass pipeline_id" in capsys.readouterr().err
     assert main(["job", "key_counts_single", data_dir("sf0.001"), "--output", str(tmp_path / "out")]) == 0
     assert spark.read.parquet(str(tmp_path / "out")).columns == ["meter_id", "count"]
+
+
+def test_writers_of_one_table_take_turns_and_few_jobs_are_under_way(depots, spark, monkeypatch):
+    def writer(name, source):
+        return Job(name, [Step("lake.out.shared", [Source(source)], "signed", f'{{"name": "{name}"}}')])
+
+    def signed(sources, name):
+        order.append(name)
+        return sources["df"].select(F.lit(name).alias("writer"))
+
+    order, sizes, real = [], [], fleet.side_by_side
+    monkeypatch.setattr(fleet, "_JOBS_IN_FLIGHT", 2)
+    monkeypatch.setattr(fleet, "side_by_side", lambda *args, **options: sizes.append(len(args[2])) or real(*args, **options))
+    jobs = [writer("c", "lake.raw.north"), writer("a", "lake.out.z"), writer("b", "lake.raw.north")]
+    jobs += [Job(name, [Step(f"lake.out.{name}", [Source("lake.raw.north")])]) for name in "wxyz"]
+    assert run_all(depots, config_frame(spark, jobs), Registry(signed)).where("outcome = 'done'").count() == 7
+    assert order == ["a", "b", "c"]
+    assert bag(depots.read("lake.out.shared").distinct()) == bag([("c",)])
+    assert max(sizes) == 2
+
+
+def test_a_dependency_outranks_the_order_of_writers(depots, spark):
+    shared = "lake.out.shared"
+    jobs = [
+        Job("a", [Step(shared, [Source("lake.out.b")], rules=[drop("all", "false")])]),
+        Job("b", [Step("lake.out.b", [Source("lake.raw.north")]), Step(shared, [Source("lake.raw.north")])]),
+    ]
+    assert run_all(depots, config_frame(spark, jobs), hold_back=True).where("outcome = 'done'").count() == 2
+    assert depots.count(shared) == 0
+
+
+def test_a_refresh_follows_views_in_both_directions():
+    def step(target, *sources):
+        return Step(target, [Source(name, name) for name in sources], target_type="table" if "." in target else "temporary_view")
+
+    steps = [step("v1"), step("v2", "v1"), step("a.b.c", "v2"), step("a.b.other", "v1"), step("v3", "A.B.C")]
+    job = Job("job", [*steps, step("v4", "a.b.other"), step("a.b.end", "v3", "v4"), step("unused", "v1")])
+    reasons = "view_needed view_needed selected untouched downstream view_needed downstream untouched"
+    assert refresh_plan(job, ["a.B.c"]) == reasons.split()
+    with pytest.raises(ConfigError, match="no step makes"):
+        refresh_plan(job, ["a.b.missing"])

@@ -43,7 +43,7 @@ def test_rows_and_counts_are_taken_once_across_restarts_and_replays(lake, land):
     append_stream(lake, TARGET, land([(4, -1)]), rules)
     assert append_stream(lake, TARGET, land(), rules).rows_seen == 0
     assert bag(lake.read(TARGET)) == bag([(1, 1), (1, 1), (3, 9)])
-    assert bag(rule_totals(lake, TARGET)) == bag([("positive", "expect_or_drop", 3, 2), ("small", "expect", 3, 2)])
+    assert bag(rule_totals(lake, TARGET)) == bag([(0, "positive", "expect_or_drop", 3, 2), (1, "small", "expect", 3, 2)])
     assert batch_rule_counts(lake, TARGET).count() == 6
 
 
@@ -136,8 +136,9 @@ def test_a_late_upsert_does_not_bring_back_a_deleted_meter(lake, land):
     for rows in deliveries:
         feeds.keep_register_current(lake, land(rows, columns=columns))
     assert bag(lake.read(feeds.REGISTER)) == bag([(2, 1, 4, "south", None, None)])
-    (previous,) = lake.superseded_folders(feeds.REGISTER)
-    assert previous.rsplit("/", 1)[1] not in lake.progress_folder(feeds.REGISTER)
+    superseded = lake.superseded_folders(feeds.REGISTER)
+    assert superseded
+    assert not any(folder.split("/")[-2] in lake.progress_folder(feeds.REGISTER) for folder in superseded)
 
 
 def test_a_view_is_refreshed_from_a_streamed_table(lake, land, spark, tmp_path):
@@ -148,3 +149,37 @@ def test_a_view_is_refreshed_from_a_streamed_table(lake, land, spark, tmp_path):
         land(rows, columns=READS)
         assert feeds.refresh_tariff_usage(lake).steps[0].counts.rows_seen == 2
     assert bag(lake.read(feeds.TARIFF_DAYS)) == bag([("flat", NOON.date(), 2, 11), (None, NOON.date(), 1, 1)])
+
+
+def test_rules_with_one_name_are_totalled_apart(lake, land):
+    append_stream(lake, TARGET, land([(1, 1), (2, 2)]), [warn("same", "v > 0"), warn("same", "v > 1")])
+    assert bag(rule_totals(lake, TARGET)) == bag([(0, "same", "expect", 2, 0), (1, "same", "expect", 1, 1)])
+
+
+def test_a_streamed_table_feeds_another_with_each_row_once(lake, land):
+    silver = "lake.test.silver"
+
+    def catch_up():
+        append_stream(lake, silver, lake.read_stream(TARGET))
+
+    append_stream(lake, TARGET, land())
+    catch_up()
+    append_stream(lake, TARGET, land([(1, 1)], [(2, 2)]))
+    catch_up()
+    for table in (TARGET, silver):
+        forget_last_commit(lake, table)
+    with pytest.raises(RuleViolation):
+        append_stream(lake, TARGET, land([(3, 3)], [(4, -4)]), [fail("positive", "v > 0")])
+    catch_up()
+    assert bag(lake.read(silver)) == bag([(1, 1), (2, 2), (3, 3)])
+
+
+def test_a_full_refresh_replaces_rows_and_progress_only_if_it_succeeds(lake, land):
+    append_stream(lake, TARGET, land([(1, 1), (2, -2)]), [drop("positive", "v > 0")])
+    with pytest.raises(RuleViolation):
+        append_stream(lake, TARGET, land(), [fail("positive", "v > 0")], full_refresh=True)
+    assert bag(lake.read(TARGET)) == bag([(1, 1)])
+    append_stream(lake, TARGET, land(), [drop("negative", "v < 0")], full_refresh=True)
+    assert append_stream(lake, TARGET, land([(3, 3)])).rows_seen == 1
+    append_stream(lake, "lake.test.copy", lake.read_stream(TARGET))
+    assert bag(lake.read("lake.test.copy")) == bag([(2, -2), (3, 3)])

@@ -4,9 +4,12 @@ from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriterV2
 
-from stepgate import Warehouse, store
-from stepgate.sources.storage import save, shared_folder, unique_name
+from stepgate import ConfigError, Job, RuleViolation, Source, Step, Warehouse, fail, run_job, scratch_scope, store
+from stepgate.operators import graph
+from stepgate.session import session_settings
+from stepgate.sources.storage import ChunkedRows, save, shared_folder, unique_name
 from tests.support import bag, final_plan, frame
 
 TABLE = "lake.test.numbers"
@@ -128,7 +131,49 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert saved.n_rows == saved.rows.count() == 4
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+def test_without_a_checkpoint_folder_the_warehouse_is_shared():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs://name/warehouse/"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs://name/warehouse/checkpoints"
+
+
+def test_a_scope_leaves_no_intermediate_files(tmp_path, checkpoints_in):
+    spark = checkpoints_in(tmp_path)
+    edges = frame(spark, "src STRING, dst STRING, weight INT", [("a", "b", 1), ("b", "c", 1)])
+    with scratch_scope():
+        assert graph.longest_paths(edges).count() == 2
+        assert graph.shortest_hops(edges, edges.selectExpr("src AS start")).count() == 3
+        chunked = ChunkedRows(spark, "n INT", chunk_rows=2)
+        for number in range(5):
+            chunked.append((number,))
+        assert bag(chunked.frame()) == bag((number,) for number in range(5))
+        assert len(list((tmp_path / "stepgate").iterdir())) == 3
+    assert not list((tmp_path / "stepgate").iterdir())
+
+
+def test_catalogs_that_share_a_real_one_stay_apart(spark):
+    warehouse = Warehouse.sandbox(spark, "dev", "prod")
+    warehouse.publish("prod.silver.t", spark.range(5))
+    warehouse.publish("dev.silver.t", spark.range(2))
+    assert (warehouse.count("prod.silver.t"), warehouse.count("dev.silver.t")) == (5, 2)
+
+
+def test_two_names_for_one_target_are_refused_before_any_write(lake, spark):
+    lake.publish(TABLE, spark.range(1))
+    names = ["lake.test.copy", lake.resolve("lake.test.copy").replace("`", "")]
+    with pytest.raises(ConfigError, match="2 of its targets are the one table"):
+        run_job(lake, Job("job", [Step(name, [Source(TABLE)]) for name in names]))
+    assert not lake.exists(names[0])
+
+
+def test_another_catalog_gets_only_checked_rows(spark, monkeypatch):
+    # Spark ships no second catalog that works without a database, so its calls are recorded instead.
+    calls = []
+    monkeypatch.setattr(spark, "sql", lambda statement, *_: calls.append(statement))
+    monkeypatch.setattr(DataFrameWriterV2, "createOrReplace", lambda writer: calls.append(writer._df.count()))
+    with session_settings(spark, {"spark.sql.catalog.other": "a.Catalog"}):
+        with pytest.raises(RuleViolation):
+            store(Warehouse(spark), "other.Sales.T", spark.range(3), [fail("positive", "id > 0")])
+        assert calls == []
+        store(Warehouse(spark), "other.Sales.T", spark.range(3))
+    assert calls == ["CREATE NAMESPACE IF NOT EXISTS `other`.`Sales`", 3]
