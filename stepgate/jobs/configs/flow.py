@@ -38,7 +38,7 @@ def column_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def config_condition_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rules whose conditions do not parse, are not boolean or use columns that their step lacks."""
+    """List the rules whose conditions do not parse, are not boolean, use absent columns or cannot be checked."""
     return conditions.check_conditions(*_configs_and_catalog(spark, data_dir))
 
 

@@ -1,9 +1,10 @@
 """Checking the rule conditions of a whole config table against the columns of their steps.
 
-Only Spark's analyzer can check a condition, and it does not run inside tasks. So Spark first boils
-the rules down to their distinct cases: the condition with its compared values blanked out, and the
-types of the columns that it mentions. Each case is analysed once, on no data, and the verdicts are
-joined back to the rules.
+Spark resolves each condition's column names and boils the rules down to their distinct cases: the
+condition with its compared values blanked out and its columns numbered, and the types of those columns.
+So there are as many cases as ways of writing a condition, however many rules, tables and names use them.
+Only Spark's analyzer can judge a case, and it does not run inside tasks. Each is analysed once, on no
+data; the verdicts go to the shared folder in chunks and are joined back to the rules.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache
+from functools import lru_cache
 from itertools import islice
 
 from pyspark.errors import AnalysisException, ParseException
@@ -24,17 +25,23 @@ from pyspark.sql import functions as F
 from stepgate.functions.column_lists import DOUBLE_QUOTED, QUOTED_NAME, STRING_LITERAL, WORD, unquote_name
 from stepgate.functions.columns import let, quote
 from stepgate.operators.joins import lookup
-from stepgate.operators.rules import is_sql_expression
-from stepgate.plans.outputs import step_outputs, with_declared_tables
+from stepgate.plans.outputs import step_outputs, with_stored_tables
 from stepgate.plans.steps import rules_of
-from stepgate.sources.files import local_frame
-from stepgate.sources.storage import save
+from stepgate.sources.storage import ChunkedRows, save, scratch_scope
 
 _VALUE = rf"(?:{STRING_LITERAL}|-?[0-9]++(?![\w.]))"
 _BEFORE_VALUES = r"(?:IN\s*\(|[<>=]|BETWEEN\s|AND\s)"
 _COMPARED_VALUES = rf"IN\s*\(\s*{_VALUE}(?:\s*,\s*{_VALUE})*+|{_BEFORE_VALUES}\s*{_VALUE}"
 _TOKEN = rf"(?is){_COMPARED_VALUES}|{STRING_LITERAL}|{DOUBLE_QUOTED}|{QUOTED_NAME}|{WORD}|."
 _NAME = rf"(?s){STRING_LITERAL}|{DOUBLE_QUOTED}|({QUOTED_NAME}|{WORD})"
+# Fields, function names and prefixed literals are taken with what marks them, so they never pass for a column.
+_PART = (
+    rf"(?is)[rx]?{STRING_LITERAL}|{DOUBLE_QUOTED}|\.\s*(?:{QUOTED_NAME}|{WORD})|{WORD}\s*\(|{QUOTED_NAME}|{WORD}|."
+)
+_COMPARED_NAME = (
+    rf"(?is){STRING_LITERAL}|{DOUBLE_QUOTED}|({QUOTED_NAME}|{WORD})(?=\s*(?:[<>=!]|(?:IS|IN|NOT|BETWEEN|R?LIKE)\b))|{WORD}"
+)
+_NUMBERED = "column__%d__"
 
 _PROBLEM_OF_ERROR = {
     "UNRESOLVED_COLUMN": "unknown_column",
@@ -44,40 +51,49 @@ _PROBLEM_OF_ERROR = {
     "DATATYPE_MISMATCH": "wrong_types",
 }
 _SYNTAX_ERROR = "syntax", "The condition is not a SQL expression."
+_UNCHECKED = "unchecked", "The columns that the condition uses cannot be told from the config."
 _THREADS = 8
 _CASES_AT_A_TIME = 10_000
 
 
 def check_conditions(configs: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Return one row per rule that could not be evaluated, with its `problem` and Spark's `detail`.
+    """Return one row per rule that is not known to be sound, with its `problem` and Spark's `detail`.
 
-    The problem is 'empty', 'syntax', 'unknown_column', 'unknown_function', 'not_boolean',
-    'wrong_types' or, for instance for an aggregate, 'invalid'. Only the first two can be found
-    where a step's columns are unknown, as after a user's function or another job's undeclared table.
+    The problem is 'empty', 'syntax', 'unknown_column', 'unknown_function', 'not_boolean', 'wrong_types'
+    or, for instance for an aggregate, 'invalid'. Tables are followed from job to job. Where a step's
+    columns still are unknown, as after a user's function, a rule is analysed as far as it can be without
+    them, and is 'unchecked' if that finds no fault.
     """
     spark = configs.sparkSession
-    steps = step_outputs(
-        configs,
-        save(with_declared_tables(catalog, configs)).rows,
-        trust_declared=True,
-        subject=lambda step: F.transform(rules_of(step), lambda rule: rule.dropFields("expectation_type")),
-        names_in=lambda rules: F.flatten(F.transform(F.array_compact(rules["condition"]), _names_in)),
-    )
-    rules = (
-        steps.select("pipeline_id", "step_index", "output.columns", F.posexplode("subject").alias("rule_index", "rule"))
-        .selectExpr("pipeline_id", "step_index", "rule_index", "rule.name AS rule_name", "rule.condition", "columns")
-        .withColumn("shape", _without_values(F.coalesce("condition", F.lit(""))))
-        .withColumn("columns", let(_names_in(F.col("shape")), _columns_among))
-        .withColumn("case", F.sha2(F.to_json(F.struct("shape", "columns")), 256))
-    )
-    rules = save(rules).rows
-    cases = rules.select("case", "shape", "columns").distinct().toLocalIterator(prefetchPartitions=True)
-    check, faults = _CaseChecker(spark), []
-    with _checking_threads() as pool:
-        while some := list(islice(cases, _CASES_AT_A_TIME)):
-            faults += [(case["case"], *fault) for case, fault in zip(some, pool.map(check, some)) if fault]
-    verdicts = local_frame(spark, faults, "case STRING, problem STRING, detail STRING")
-    return lookup(rules, verdicts, "case", "inner").drop("case", "shape", "columns")
+    keywords = [row.keyword.lower() for row in spark.sql("SELECT keyword FROM sql_keywords()").collect()]
+    with scratch_scope() as scratch:
+        steps = step_outputs(
+            configs,
+            with_stored_tables(catalog, configs),
+            trust_declared=True,
+            subject=lambda step: F.transform(rules_of(step), lambda rule: rule.dropFields("expectation_type")),
+            names_in=lambda rules: F.flatten(F.transform(F.array_compact(rules["condition"]), _names_in)),
+        )
+        rules = save(
+            steps.select("pipeline_id", "step_index", "output.columns", F.posexplode("subject").alias("rule_index", "rule"))
+            .selectExpr("pipeline_id", "step_index", "rule_index", "rule.name AS rule_name", "rule.condition", "columns")
+            .withColumn("case", let(_without_values(F.coalesce("condition", F.lit(""))), lambda s: _case(s, keywords)))
+            .select("pipeline_id", "step_index", "rule_index", "rule_name", "condition", "case.*")
+            .withColumn("case", F.sha2(F.to_json(F.struct("shape", "columns")), 256))
+        ).rows
+        cases = rules.select("case", "shape", "columns").distinct().toLocalIterator(prefetchPartitions=True)
+        check, verdicts = _CaseChecker(spark), ChunkedRows(spark, "case STRING, problem STRING, detail STRING")
+        with _checking_threads() as pool:
+            while some := list(islice(cases, _CASES_AT_A_TIME)):
+                for case, fault in zip(some, pool.map(check, some)):
+                    if fault:
+                        verdicts.append((case["case"], *fault))
+
+        def name_again(detail: Column, name: Column) -> Column:
+            return F.replace(detail, _numbered(name, F.col("names")), name)
+
+        found = lookup(rules, verdicts.frame(), "case", "inner").withColumn("detail", F.aggregate("names", "detail", name_again))
+        return scratch.keep(save(found.drop("case", "shape", "columns", "names"))).rows
 
 
 @contextmanager
@@ -98,13 +114,42 @@ def _checking_threads() -> Iterator[ThreadPoolExecutor]:
 
 def _names_in(condition: Column) -> Column:
     """Return the lower-cased words and quoted names of a condition, which include its columns."""
-    names = F.array_distinct(F.regexp_extract_all(condition, F.lit(_NAME), 1))
+    return _names_matching(condition, _NAME)
+
+
+def _names_matching(condition: Column, pattern: str) -> Column:
+    names = F.array_distinct(F.regexp_extract_all(condition, F.lit(pattern), 1))
     without_numbers = F.filter(names, lambda name: ~name.rlike(r"\A[0-9]*\z"))
     return F.transform(without_numbers, lambda name: F.lower(unquote_name(name)))
 
 
-def _columns_among(names: Column) -> Column:
-    return F.array_sort(F.filter("columns", lambda column: F.array_contains(names, column["name"])))
+def _numbered(name: Column, names: Column) -> Column:
+    position = F.array_position(names, name)
+    return F.when(position > 0, F.format_string(_NUMBERED, position))
+
+
+def _case(shape: Column, keywords: list[str]) -> Column:
+    """Return the `names` in a condition that are columns, and its `shape` and `columns` with those numbered.
+
+    A name counts as a column if the step has it or if it is compared with something. Keywords stay.
+    """
+
+    def number(used: Column, names: Column) -> Column:
+        def renamed(name: Column, original: Column) -> Column:
+            return F.coalesce(_numbered(name, names), original)
+
+        parts = F.regexp_extract_all(shape, F.lit(_PART), 0)
+        text = F.array_join(F.transform(parts, lambda part: renamed(F.lower(unquote_name(part)), part)), "")
+        mentioned = F.filter("columns", lambda column: F.array_contains(used, column["name"]))
+        columns = F.transform(mentioned, lambda column: column.withField("name", renamed(column["name"], column["name"])))
+        return F.struct(names.alias("names"), text.alias("shape"), F.array_sort(columns).alias("columns"))
+
+    def choose(used: Column) -> Column:
+        likely = F.concat(F.coalesce(F.col("columns")["name"], F.array()), _names_matching(shape, _COMPARED_NAME))
+        plain = F.filter(F.array_intersect(used, likely), lambda name: name.rlike(r"\A[\p{L}_]") & ~name.isin(keywords))
+        return let(plain, lambda names: number(used, names))
+
+    return let(_names_in(shape), choose)
 
 
 def _without_values(condition: Column) -> Column:
@@ -119,26 +164,25 @@ def _without_values(condition: Column) -> Column:
 
 
 class _CaseChecker:
-    """Tells the problem and detail of one case, or None if it has none that can be seen."""
+    """Tells the problem and detail of one case, or None if it is sound."""
 
     def __init__(self, spark: SparkSession):
-        self._spark = spark
-        self._no_columns = spark.sql("SELECT 0")
-        self._empty_frame = cache(self._make_empty_frame)
+        self._no_columns = spark.sql("SELECT 0").select()
+        self._empty_frame = lru_cache(_CASES_AT_A_TIME)(self._make_empty_frame)
 
     def __call__(self, case: Row) -> tuple[str, str] | None:
         if not case.shape.strip():
             return "empty", "The rule has no condition."
         frame = None if case.columns is None else self._empty_frame(tuple(case.columns))
-        if frame is None:
-            return None if is_sql_expression(self._spark, case.shape) else _SYNTAX_ERROR
         try:
-            frame.where(case.shape)
+            (self._no_columns if frame is None else frame).where(case.shape)
         except ParseException:
             return _SYNTAX_ERROR
         except AnalysisException as error:
             kind = error.getCondition() or ""
             problem = next((name for prefix, name in _PROBLEM_OF_ERROR.items() if kind.startswith(prefix)), "invalid")
+            if frame is None and problem == "unknown_column":
+                return _UNCHECKED
             return problem, error.getMessage().split(" SQLSTATE")[0]
         return None
 

@@ -36,9 +36,10 @@ from stepgate.plans.steps import (
     is_stored,
     key_names,
     link_steps,
+    source_names,
     target_name,
 )
-from stepgate.sources.storage import save
+from stepgate.sources.storage import save, scratch_scope
 
 _COLUMNS = "ARRAY<STRUCT<name: STRING, type: STRING>>"
 _OUTPUT = f"STRUCT<tables: ARRAY<STRING>, columns: {_COLUMNS}>"
@@ -140,6 +141,37 @@ def with_declared_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
     return listed.union(declared.where("table_name IS NOT NULL").distinct())
 
 
+def with_stored_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
+    """Like `with_declared_tables`, and with the stored targets whose columns follow from their steps.
+
+    Each pass looks again only at the jobs that read a table which the pass before has learned about.
+    """
+
+    def undeclared_target(step: Column) -> Column:
+        return F.array_compact(F.array(F.when(is_stored(step) & _declared_columns(step).isNull(), target_name(step))))
+
+    with scratch_scope() as scratch:
+        listing, waiting = save(with_declared_tables(catalog, configs)).rows, configs
+        sources = F.explode(source_names(F.col("step"))).alias("table_name")
+        reads = save(each_step(configs, SOURCES).select("pipeline_id", sources).distinct()).rows
+        while True:
+            steps = step_outputs(waiting, listing, True, undeclared_target, lambda names: F.slice(names, 1, 0))
+            known = steps.where("output IS NOT NULL").selectExpr("explode(subject) AS target", "output.*")
+            # A part without a table is one of the step's own columns.
+            parts = known.selectExpr("target", "inline(arrays_zip(tables, columns))").selectExpr(
+                "target", "inline(array(struct(tables AS table_name, NULL AS own), struct(NULL AS table_name, columns AS own)))"
+            )
+            columns = lookup(parts, _typed_columns(listing), "table_name").selectExpr(
+                "target AS table_name", "coalesce(name, own.name) AS column_name", "coalesce(type, own.type) AS data_type"
+            )
+            learned = save(columns.dropna().subtract(_typed_columns(listing)))
+            if not learned.n_rows:
+                return scratch.keep(save(listing)).rows
+            listing = listing.union(learned.rows)
+            readers = lookup(reads, learned.rows.select("table_name").distinct(), "table_name", "left_semi")
+            waiting = lookup(configs, readers.select("pipeline_id").distinct(), "pipeline_id", "left_semi", match_nulls=True)
+
+
 def propagate_columns(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Return one row per lower-cased output column of every step whose output can be derived."""
     outputs = save(step_outputs(configs, catalog).drop("subject").where("output IS NOT NULL")).rows

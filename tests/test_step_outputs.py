@@ -8,6 +8,7 @@ from stepgate import Job, Source, Step, TargetType, config_frame, warn
 from stepgate.functions.column_lists import column_list
 from stepgate.jobs.configs.flow import column_propagation, config_condition_check, config_schema_check
 from stepgate.operators.rules import is_sql_expression
+from stepgate.plans import conditions
 from stepgate.plans.conditions import check_conditions
 from stepgate.plans.outputs import check_declared_schemas
 from tests.support import bag, frame
@@ -77,7 +78,7 @@ def test_conditions_are_checked_against_their_steps_columns(spark):
         "geo.lat < 90 AND exists(tags, tag -> tag = 'it''s gone')": None,
         "day >= DATE '2025-01-01' - INTERVAL 1 DAY": None,
         "id IN (1, 2, 3) -- it's a comment": None,
-        "odd > 0": None,
+        "odd > 0": "unchecked",
         "": "empty",
         None: "empty",
         "id >": "syntax",
@@ -92,7 +93,7 @@ def test_conditions_are_checked_against_their_steps_columns(spark):
     }
     on_union = {"state IN ('x', 'y') AND foo_column <> '' AND year(day) > 2000": None, "count <= 1": "unknown_column"}
     on_counts = {"count <= 1 AND state IS NOT NULL": None, "id > 0": "unknown_column"}
-    on_unknown = {"anything > 0": None, "anything >": "syntax"}
+    on_unknown = {"anything > 0": "unchecked", "anything >": "syntax", "1 + 1": "not_boolean", "1 < 2": None}
     on_declared = {"n > 0": None, "id > 0": "unknown_column"}
     cases = [on_table, on_union, on_counts, on_unknown, on_declared]
     rules = [[warn("rule", condition) for condition in case] for case in cases]
@@ -110,6 +111,18 @@ def test_conditions_are_checked_against_their_steps_columns(spark):
     assert bag(findings.select("step_index", "condition", "problem")) == bag(expected * 2)
 
 
+def test_conditions_are_checked_across_jobs_once_per_way_of_writing_them(spark, monkeypatch):
+    analysed, real = [], conditions._CaseChecker.__call__
+    monkeypatch.setattr(conditions._CaseChecker, "__call__", lambda self, case: analysed.append(case) or real(self, case))
+    rules = [warn("rule", f"{name}{i} > {i}") for name in ("c", "typo") for i in range(50)] + [warn("sum", "c1 + c2")]
+    jobs = [Job(f"job{i}", [Step(f"x.y.t{i + 1}", [Source(f"x.y.t{i}")], rules=rules * (i == 2))]) for i in range(3)]
+    catalog = frame(spark, LISTING, [("x.y.t0", f"c{i}", "INT") for i in range(50)])
+    findings = check_conditions(config_frame(spark, jobs), catalog).collect()
+    assert bag((row.problem,) for row in findings) == bag([("unknown_column",)] * 50 + [("not_boolean",)])
+    assert all(row.condition.split()[0] in row.detail for row in findings)
+    assert len(analysed) == 3
+
+
 def test_declared_schemas_are_compared_with_outputs_also_across_jobs(spark):
     catalog = frame(spark, LISTING, [("a.b.t", "Id", "INT"), ("a.b.t", "v", "INT")])
     outside = [Source("a.b.t")]
@@ -127,10 +140,10 @@ def test_declared_schemas_are_compared_with_outputs_also_across_jobs(spark):
 
 
 def test_every_blank_or_unparsable_condition_of_a_table_is_found(spark, tables):
-    conditions = [rule.condition for job in read_jobs(tables) for step in job.steps for rule in step.rules]
-    unusable = {condition for condition in set(conditions) if not is_sql_expression(spark, condition)}
+    texts = [rule.condition for job in read_jobs(tables) for step in job.steps for rule in step.rules]
+    unusable = {condition for condition in set(texts) if not is_sql_expression(spark, condition)}
     found = config_condition_check(spark, tables).where("problem IN ('empty', 'syntax')").select("condition")
-    assert bag(found) == bag((condition,) for condition in conditions if condition in unusable)
+    assert bag(found) == bag((condition,) for condition in texts if condition in unusable)
 
 
 def test_schema_findings_agree_with_following_each_job(spark, tables):
