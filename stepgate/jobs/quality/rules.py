@@ -22,10 +22,11 @@ from stepgate.jobs.lake import (
 )
 from stepgate.operators.diagnostics import failure_examples, rule_combinations, rule_rates
 from stepgate.operators.rules import Action, Rule, RuleViolation, drop, fail, warn
-from stepgate.operators.targets import BROKEN_COLUMN, quarantine_split, store
+from stepgate.operators.targets import BROKEN_COLUMN, quarantine_split, release, store
 from stepgate.plans.config import Job, Source, Step, TargetType, load_job
 from stepgate.plans.runner import Outcome, run_job
 from stepgate.session import side_by_side
+from stepgate.sources.catalog import BATCH_COLUMN
 from stepgate.sources.files import local_frame, read_table
 
 RULE_LISTS = {
@@ -40,6 +41,7 @@ RULE_LISTS = {
     4: [drop("never", "1 = 0"), warn("never", "1 = 0")],
     5: [drop("never", "1 = 0"), fail("never", "1 = 0")],
 }
+QUARANTINE_RULES = [drop("has_meter", HAS_METER), drop("has_time", HAS_TIME), drop("usage", USAGE_NOT_NEGATIVE)]
 
 
 def expect_warn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,14 +90,31 @@ def expect_stacked(spark: SparkSession, data_dir: str) -> DataFrame:
 def rule_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the reads into a clean table and a quarantine, and return the latter with the rules each row broke."""
     lake, quarantine = open_lake(spark, data_dir), "lake.quarantine.reads"
-    rules = [drop("has_meter", HAS_METER), drop("has_time", HAS_TIME), drop("usage", USAGE_NOT_NEGATIVE)]
     reads = read_table(spark, data_dir, "meter_reads")
-    lake.publish_split(quarantine_split(reads, rules, "lake.silver.reads", quarantine))
+    lake.publish_split(quarantine_split(reads, QUARANTINE_RULES, "lake.silver.reads", quarantine))
     return lake.read(quarantine).select(
         "read_id", "meter_id", "read_at", "usage_wh", F.array_join(BROKEN_COLUMN, ",").alias("broken")
     )
 
 
+def release_from_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine bad reads, relax the rule on usage, release twice, and show where every read ended up."""
+    lake, clean, quarantine = open_lake(spark, data_dir), "lake.silver.reads", "lake.quarantine.reads"
+    reads = read_table(spark, data_dir, "meter_reads")
+    lake.publish_split(quarantine_split(reads, QUARANTINE_RULES, clean, quarantine))
+    relaxed = [*QUARANTINE_RULES[:-1], drop("usage", "usage_wh IS NULL OR usage_wh >= -100")]
+    for _ in range(2):
+        release(lake, clean, quarantine, relaxed)
+
+    shown = ["read_id", "meter_id", "read_at", "usage_wh", "status"]
+    return stack(
+        lake.read_with_hidden(clean).selectExpr("'clean' AS location", *shown, f"{BATCH_COLUMN} != 0 AS released"),
+        lake.read(quarantine).selectExpr(
+            "'quarantine' AS location", *shown, "false AS released", f"array_join({BROKEN_COLUMN}, ',') AS broken"
+        ),
+    )
+
+
 def rule_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the reads per combination of broken rules."""
     rules = [
