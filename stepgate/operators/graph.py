@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stepgate.operators.joins import lookup
-from stepgate.sources.storage import Saved, save, scratch_scope
+from stepgate.sources.storage import Saved, read_together, save, scratch_scope
 
 # Following several edges between two writes saves more in job overhead than it wastes in shuffles.
 _LABEL_HOPS_PER_PASS = 2
@@ -125,17 +125,17 @@ def shortest_hops(edges: DataFrame, starts: DataFrame) -> DataFrame:
             reached = reduce(DataFrame.union, found).groupBy("start", "node")
             reached = reached.agg(F.min(F.struct("hops", "is_last")).alias("best")).select("start", "node", "best.*")
             if layers:
-                known = _read_together(layers).selectExpr("start AS old_start", "node AS old_node", "hops AS old_hops")
+                known = read_together(layers).selectExpr("start AS old_start", "node AS old_node", "hops AS old_hops")
                 no_closer = F.expr("start = old_start AND node = old_node AND hops >= old_hops")
                 reached = reached.join(known, no_closer, "left_anti")
             layers.append(save(reached, frontier=F.count_if("is_last")))
             frontier = layers[-1].rows.where("is_last").drop("is_last")
-        pairs = _read_together(layers).where("node != start").groupBy("start", "node")
+        pairs = read_together(layers).where("node != start").groupBy("start", "node")
         return scratch.keep(save(pairs.agg(F.min("hops").alias("hops")))).rows
 
 
 def bypass(edges: DataFrame, is_kept: Callable[[Column], Column]) -> DataFrame:
-    """Return edges between the string nodes that are kept, each with the `weight` of the shortest way through others."""
+    """Return edges between the kept nodes, which are strings, weighted by the shortest way through the others."""
     # A kept node gets another name as a destination, under which no edge leaves it.
     src, dst = F.col("src"), F.col("dst")
     ends = edges.select(
@@ -148,11 +148,6 @@ def bypass(edges: DataFrame, is_kept: Callable[[Column], Column]) -> DataFrame:
     return arrivals.selectExpr("substr(start, 2) AS src", "substr(node, 2) AS dst", "hops AS weight")
 
 
-def _read_together(parts: list[Saved]) -> DataFrame:
-    first = parts[0].rows
-    return first.sparkSession.read.schema(first.schema).parquet(*(part.folder.path for part in parts))
-
-
 def _with_loops(edges: DataFrame) -> DataFrame:
     """Add an edge from every node to itself, so that one join both keeps a value and passes it on."""
     return edges.selectExpr(

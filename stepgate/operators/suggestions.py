@@ -221,7 +221,8 @@ def _patterns(histogram: _Histogram) -> list[str]:
     if len(layouts) > _MOST_LISTED_VALUES:
         return []
     runs = f"{_LAYOUT_SIGN}+"
-    return [re.sub(runs, lambda run: f"{_LAYOUT_CHARACTER}{{{len(run[0])}}}", re.escape(layout)) for layout in sorted(layouts)]
+    escaped = map(re.escape, sorted(layouts))
+    return [re.sub(runs, lambda run: f"{_LAYOUT_CHARACTER}{{{len(run[0])}}}", layout) for layout in escaped]
 
 
 def _round(value: float, scale: float, direction: Callable[[float], int]) -> int | float:

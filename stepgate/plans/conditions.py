@@ -39,7 +39,8 @@ _PART = (
     rf"(?is)[rx]?{STRING_LITERAL}|{DOUBLE_QUOTED}|\.\s*(?:{QUOTED_NAME}|{WORD})|{WORD}\s*\(|{QUOTED_NAME}|{WORD}|."
 )
 _COMPARED_NAME = (
-    rf"(?is){STRING_LITERAL}|{DOUBLE_QUOTED}|({QUOTED_NAME}|{WORD})(?=\s*(?:[<>=!]|(?:IS|IN|NOT|BETWEEN|R?LIKE)\b))|{WORD}"
+    rf"(?is){STRING_LITERAL}|{DOUBLE_QUOTED}|"
+    rf"({QUOTED_NAME}|{WORD})(?=\s*(?:[<>=!]|(?:IS|IN|NOT|BETWEEN|R?LIKE)\b))|{WORD}"
 )
 _NUMBERED = "column__%d__"
 
@@ -75,8 +76,8 @@ def check_conditions(configs: DataFrame, catalog: DataFrame) -> DataFrame:
             names_in=lambda rules: F.flatten(F.transform(F.array_compact(rules["condition"]), _names_in)),
         )
         rules = save(
-            steps.select("pipeline_id", "step_index", "output.columns", F.posexplode("subject").alias("rule_index", "rule"))
-            .selectExpr("pipeline_id", "step_index", "rule_index", "rule.name AS rule_name", "rule.condition", "columns")
+            steps.select("*", "output.columns", F.posexplode("subject").alias("rule_index", "rule"))
+            .selectExpr("*", "rule.name AS rule_name", "rule.condition")
             .withColumn("case", let(_without_values(F.coalesce("condition", F.lit(""))), lambda s: _case(s, keywords)))
             .select("pipeline_id", "step_index", "rule_index", "rule_name", "condition", "case.*")
             .withColumn("case", F.sha2(F.to_json(F.struct("shape", "columns")), 256))
@@ -92,7 +93,8 @@ def check_conditions(configs: DataFrame, catalog: DataFrame) -> DataFrame:
         def name_again(detail: Column, name: Column) -> Column:
             return F.replace(detail, _numbered(name, F.col("names")), name)
 
-        found = lookup(rules, verdicts.frame(), "case", "inner").withColumn("detail", F.aggregate("names", "detail", name_again))
+        found = lookup(rules, verdicts.frame(), "case", "inner")
+        found = found.withColumn("detail", F.aggregate("names", "detail", name_again))
         return scratch.keep(save(found.drop("case", "shape", "columns", "names"))).rows
 
 
@@ -141,7 +143,7 @@ def _case(shape: Column, keywords: list[str]) -> Column:
         parts = F.regexp_extract_all(shape, F.lit(_PART), 0)
         text = F.array_join(F.transform(parts, lambda part: renamed(F.lower(unquote_name(part)), part)), "")
         mentioned = F.filter("columns", lambda column: F.array_contains(used, column["name"]))
-        columns = F.transform(mentioned, lambda column: column.withField("name", renamed(column["name"], column["name"])))
+        columns = F.transform(mentioned, lambda own: own.withField("name", renamed(own["name"], own["name"])))
         return F.struct(names.alias("names"), text.alias("shape"), F.array_sort(columns).alias("columns"))
 
     def choose(used: Column) -> Column:

@@ -151,7 +151,8 @@ def _count_upstream(links: DataFrame) -> DataFrame:
     ends = runs.select("run").distinct().withColumn("dataset", F.element_at("run", -1))
     writers = lookup(ends, jobs.selectExpr("explode(targets) AS dataset", "targets"), "dataset", "inner")
     added = writers.where("size(array_intersect(run, targets)) = 1").groupBy("run").count()
-    return lookup(runs, added, "run", "inner").groupBy("pipeline_id").agg(F.expr("sum(count) - max(itself) AS n_upstream"))
+    per_job = lookup(runs, added, "run", "inner").groupBy("pipeline_id")
+    return per_job.agg(F.expr("sum(count) - max(itself) AS n_upstream"))
 
 
 def _of_jobs(nodes: DataFrame) -> DataFrame:

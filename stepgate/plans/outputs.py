@@ -36,10 +36,9 @@ from stepgate.plans.steps import (
     is_stored,
     key_names,
     link_steps,
-    source_names,
     target_name,
 )
-from stepgate.sources.storage import save, scratch_scope
+from stepgate.sources.storage import read_together, save, scratch_scope
 
 _COLUMNS = "ARRAY<STRUCT<name: STRING, type: STRING>>"
 _OUTPUT = f"STRUCT<tables: ARRAY<STRING>, columns: {_COLUMNS}>"
@@ -94,9 +93,16 @@ def step_outputs(
     is returned too. With `trust_declared`, a declared schema stands in for an unknown output, and
     the subject may use the step's schema and rules.
     """
+    return _outputs(_jobs(configs, trust_declared, subject), catalog, names_in)
+
+
+def _jobs(configs: DataFrame, trust_declared: bool, subject: Callable[[Column], Column]) -> DataFrame:
     linked = link_steps(configs, CALL, *([TARGET_TYPE, SCHEMA, RULES] if trust_declared else []))
     calls = F.transform("linked", lambda link: _call(link, trust_declared, subject))
-    jobs = linked.select(F.struct("pipeline_id", calls.alias("calls")).alias("job"))
+    return linked.select(F.struct("pipeline_id", calls.alias("calls")).alias("job"))
+
+
+def _outputs(jobs: DataFrame, catalog: DataFrame, names_in: Callable[[Column], Column]) -> DataFrame:
     asked = F.flatten(F.array_compact(F.concat("job.calls.keys", F.transform("job.calls.subject", names_in))))
 
     def ask_each_table(names: Column) -> Column:
@@ -150,26 +156,27 @@ def with_stored_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
     def undeclared_target(step: Column) -> Column:
         return F.array_compact(F.array(F.when(is_stored(step) & _declared_columns(step).isNull(), target_name(step))))
 
+    # A step has all columns of some tables, and some of its own.
+    parts = """inline(concat(
+        transform(output.tables, name -> struct(name AS table_name, NULL AS own)),
+        transform(output.columns, column -> struct(NULL AS table_name, column AS own))))"""
     with scratch_scope() as scratch:
-        listing, waiting = save(with_declared_tables(catalog, configs)).rows, configs
-        sources = F.explode(source_names(F.col("step"))).alias("table_name")
-        reads = save(each_step(configs, SOURCES).select("pipeline_id", sources).distinct()).rows
-        while True:
-            steps = step_outputs(waiting, listing, True, undeclared_target, lambda names: F.slice(names, 1, 0))
-            known = steps.where("output IS NOT NULL").selectExpr("explode(subject) AS target", "output.*")
-            # A part without a table is one of the step's own columns.
-            parts = known.selectExpr("target", "inline(arrays_zip(tables, columns))").selectExpr(
-                "target", "inline(array(struct(tables AS table_name, NULL AS own), struct(NULL AS table_name, columns AS own)))"
-            )
-            columns = lookup(parts, _typed_columns(listing), "table_name").selectExpr(
-                "target AS table_name", "coalesce(name, own.name) AS column_name", "coalesce(type, own.type) AS data_type"
+        listed = [save(with_declared_tables(catalog, configs))]
+        jobs = save(_jobs(configs, True, undeclared_target).where("size(flatten(job.calls.subject)) > 0")).rows
+        reads, waiting = jobs.selectExpr("job", f"explode({_OUTSIDE_TABLES}) AS table_name"), jobs
+        while len(listed) == 1 or listed[-1].n_rows:
+            listing = read_together(listed)
+            steps = _outputs(waiting, listing, lambda names: F.slice(names, 1, 0))
+            known = steps.selectExpr("explode(subject) AS target", "output").selectExpr("target", parts)
+            columns = lookup(known, _typed_columns(listing), "table_name").selectExpr(
+                "target AS table_name",
+                "coalesce(name, own.name) AS column_name",
+                "coalesce(type, own.type) AS data_type",
             )
-            learned = save(columns.dropna().subtract(_typed_columns(listing)))
-            if not learned.n_rows:
-                return scratch.keep(save(listing)).rows
-            listing = listing.union(learned.rows)
-            readers = lookup(reads, learned.rows.select("table_name").distinct(), "table_name", "left_semi")
-            waiting = lookup(configs, readers.select("pipeline_id").distinct(), "pipeline_id", "left_semi", match_nulls=True)
+            listed.append(save(columns.dropna().subtract(_typed_columns(listing))))
+            learned = listed[-1].rows.select("table_name").distinct()
+            waiting = lookup(reads, learned, "table_name", "left_semi").select("job")
+        return scratch.keep(save(read_together(listed))).rows
 
 
 def propagate_columns(configs: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -25,7 +25,8 @@ def refresh_plan(job: Job, targets: Collection[str]) -> list[Reason]:
 
     plan, changed = [], set()
     for name, sources in zip(made, reads):
-        plan.append(Reason.SELECTED if name in selected else Reason.DOWNSTREAM if sources & changed else Reason.UNTOUCHED)
+        unselected = Reason.DOWNSTREAM if sources & changed else Reason.UNTOUCHED
+        plan.append(Reason.SELECTED if name in selected else unselected)
         if plan[-1] != Reason.UNTOUCHED:
             changed.add(name)
 

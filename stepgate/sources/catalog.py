@@ -138,7 +138,8 @@ class CatalogTable:
         self.spark.sql(f"ALTER TABLE {self.identifier} ADD {' '.join(parts)}", paths)
 
     def has_partition(self, column: str, value: int) -> bool:
-        return bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier} PARTITION ({quote(column)} = {value:d})").collect())
+        partition = f"PARTITION ({quote(column)} = {value:d})"
+        return bool(self.spark.sql(f"SHOW PARTITIONS {self.identifier} {partition}").collect())
 
     def add_batch(self, path: str, batch_id: int) -> None:
         """Make the files at `path` the rows of a batch, unless the table already has that batch."""

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
@@ -106,6 +106,12 @@ def save(df: DataFrame, **figures: Column) -> Saved:
     return Saved(spark.read.schema(df.schema).parquet(folder.path), observation.get, folder)
 
 
+def read_together(parts: Sequence[Saved]) -> DataFrame:
+    """Read saved results with the same columns as one table, in a single scan."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(part.folder.path for part in parts))
+
+
 @contextmanager
 def saved_briefly(df: DataFrame, **figures: Column) -> Iterator[Saved]:
     """Like `save`, for a result that nothing reads after the block."""
@@ -166,4 +172,6 @@ class ChunkedRows:
 
     def frame(self) -> DataFrame:
         last = local_frame(self._spark, self._rows, self._columns)
-        return last.union(self._spark.read.schema(self._columns).parquet(self._folder.path)) if self._has_chunks else last
+        if not self._has_chunks:
+            return last
+        return last.union(self._spark.read.schema(self._columns).parquet(self._folder.path))

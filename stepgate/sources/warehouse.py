@@ -246,7 +246,8 @@ class Warehouse:
         table's update is cut off, the next attempt replaces that batch instead of adding another.
         """
         source, target = self.describe(split.second), self.describe(split.first)
-        if recorded_progress(source) or recorded_progress(target) or BUCKET_COLUMN in target.get("partition_columns", ()):
+        is_merged = BUCKET_COLUMN in target.get("partition_columns", ())
+        if is_merged or recorded_progress(source) or recorded_progress(target):
             raise ValueError(f"{split.first} and {split.second} must be published tables, not streamed or merged ones")
         batch_id = 1 + int(hashlib.sha256(source["location"].encode()).hexdigest()[:15], 16)
         (first, moved, _), (second, remaining, schema) = self._write_split(split)
@@ -330,7 +331,9 @@ class Warehouse:
         parts = self._parts(name)
         return parts is None or parts[0] == SESSION_CATALOG
 
-    def _publish_elsewhere(self, name: str, df: DataFrame, comment: str | None, check: Callable[[], None] | None) -> None:
+    def _publish_elsewhere(
+        self, name: str, df: DataFrame, comment: str | None, check: Callable[[], None] | None
+    ) -> None:
         """Check the rows in the shared folder, then let the catalog replace its table as atomically as it can."""
         catalog, schema, _ = self._parts(name)
         with saved_briefly(df) as checked:

@@ -120,7 +120,8 @@ def test_spikes_do_not_widen_a_range(spark):
 def test_spikes_leave_a_range_narrow_at_any_number_of_rows(spark):
     keys = [(n, percent) for n in (199, 200, 5000) for percent in (4, 8)]
     rows = [(n, percent, 10**6 if i < n * percent // 100 else 90 + i % 21) for n, percent in keys for i in range(n)]
-    ranges = learn_ranges(frame(spark, "n INT, percent INT, v BIGINT", rows), ["n", "percent"], "v", min_rows=5).collect()
+    history = frame(spark, "n INT, percent INT, v BIGINT", rows)
+    ranges = learn_ranges(history, ["n", "percent"], "v", min_rows=5).collect()
     assert len(ranges) == len(keys)
     assert all(row.low <= 90 and 110 <= row.high <= row.low + 2.5 * 100 for row in ranges)
 
@@ -200,8 +201,10 @@ def test_columns_with_odd_names_are_profiled_and_given_rules(spark):
 
 def test_long_codes_get_a_list_or_a_form(spark):
     states = ["a state with a name of some length", "s" * 100]
-    rows = [(str(uuid.uuid5(uuid.NAMESPACE_OID, str(i))), states[i % 2], f"a-very-long-prefix-of-a-code-{i}") for i in range(400)]
+    tokens = [str(uuid.uuid5(uuid.NAMESPACE_OID, str(i))) for i in range(400)]
+    rows = [(token, states[i % 2], f"a-very-long-prefix-of-a-code-{i}") for i, token in enumerate(tokens)]
     df = frame(spark, "token STRING, state STRING, code STRING", rows)
     proposed = {row.name: as_rule(row) for row in propose_rules(df).collect() if not row.failed_rows}
-    rules = [proposed[name] for name in ("token has its usual form", "state is a known value", "code has its usual form")]
-    assert count_rules(frame(spark, "token STRING, state STRING, code STRING", [("1-2", "s", "A")]), rules).failed == (1, 1, 1)
+    claims = ("token has its usual form", "state is a known value", "code has its usual form")
+    wrong = frame(spark, "token STRING, state STRING, code STRING", [("1-2", "s", "A")])
+    assert count_rules(wrong, [proposed[claim] for claim in claims]).failed == (1, 1, 1)

@@ -123,7 +123,8 @@ def test_a_deep_ladder_takes_few_passes(spark, passes, width):
 
 def test_two_widely_shared_datasets_are_not_paired_up(spark, monkeypatch):
     def job(name, reads, writes):
-        return Job(name, [Step(f"a.b.{target}", [Source(f"a.b.{source}", source) for source in reads]) for target in writes])
+        sources = [Source(f"a.b.{source}", source) for source in reads]
+        return Job(name, [Step(f"a.b.{target}", sources) for target in writes])
 
     n = 2000
     jobs = [job(f"w{i}", [], ["left", "right"] if i < 100 else [["left", "right"][i % 2], f"own{i}"]) for i in range(n)]
@@ -134,7 +135,8 @@ def test_two_widely_shared_datasets_are_not_paired_up(spark, monkeypatch):
 
     configs = config_frame(spark, jobs)
     assert bag(order_in_waves(configs).select("n_upstream", "wave")) == bag([(0, 0)] * n + [(n, 1)] * n)
-    days = [(j.pipeline_id, "done", datetime(2025, 1, 1 if j.pipeline_id < "r1" else 2 if j.pipeline_id > "w" else 3)) for j in jobs]
+    day_of = {j.pipeline_id: 2 if j.pipeline_id.startswith("w") else 3 for j in jobs} | {"r0": 1}
+    days = [(name, "done", datetime(2025, 1, day)) for name, day in day_of.items()]
     run_log = frame(spark, "pipeline_id STRING, outcome STRING, finished_at TIMESTAMP_NTZ", days)
     assert history.find_stale_jobs(run_log, configs).count() == n
     assert max(rows.count() for rows in joined) < 10 * n

@@ -302,7 +302,7 @@ def test_writers_of_one_table_take_turns_and_few_jobs_are_under_way(depots, spar
 
     order, sizes, real = [], [], fleet.side_by_side
     monkeypatch.setattr(fleet, "_JOBS_IN_FLIGHT", 2)
-    monkeypatch.setattr(fleet, "side_by_side", lambda *args, **options: sizes.append(len(args[2])) or real(*args, **options))
+    monkeypatch.setattr(fleet, "side_by_side", lambda *a, threads: sizes.append(len(a[2])) or real(*a, threads))
     jobs = [writer("c", "lake.raw.north"), writer("a", "lake.out.z"), writer("b", "lake.raw.north")]
     jobs += [Job(name, [Step(f"lake.out.{name}", [Source("lake.raw.north")])]) for name in "wxyz"]
     assert run_all(depots, config_frame(spark, jobs), Registry(signed)).where("outcome = 'done'").count() == 7
@@ -323,7 +323,8 @@ def test_a_dependency_outranks_the_order_of_writers(depots, spark):
 
 def test_a_refresh_follows_views_in_both_directions():
     def step(target, *sources):
-        return Step(target, [Source(name, name) for name in sources], target_type="table" if "." in target else "temporary_view")
+        kind = "table" if "." in target else "temporary_view"
+        return Step(target, [Source(name, name) for name in sources], target_type=kind)
 
     steps = [step("v1"), step("v2", "v1"), step("a.b.c", "v2"), step("a.b.other", "v1"), step("v3", "A.B.C")]
     job = Job("job", [*steps, step("v4", "a.b.other"), step("a.b.end", "v3", "v4"), step("unused", "v1")])

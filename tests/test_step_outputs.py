@@ -113,7 +113,7 @@ def test_conditions_are_checked_against_their_steps_columns(spark):
 
 def test_conditions_are_checked_across_jobs_once_per_way_of_writing_them(spark, monkeypatch):
     analysed, real = [], conditions._CaseChecker.__call__
-    monkeypatch.setattr(conditions._CaseChecker, "__call__", lambda self, case: analysed.append(case) or real(self, case))
+    monkeypatch.setattr(conditions._CaseChecker, "__call__", lambda *args: analysed.append(args) or real(*args))
     rules = [warn("rule", f"{name}{i} > {i}") for name in ("c", "typo") for i in range(50)] + [warn("sum", "c1 + c2")]
     jobs = [Job(f"job{i}", [Step(f"x.y.t{i + 1}", [Source(f"x.y.t{i}")], rules=rules * (i == 2))]) for i in range(3)]
     catalog = frame(spark, LISTING, [("x.y.t0", f"c{i}", "INT") for i in range(50)])

@@ -43,7 +43,8 @@ def test_rows_and_counts_are_taken_once_across_restarts_and_replays(lake, land):
     append_stream(lake, TARGET, land([(4, -1)]), rules)
     assert append_stream(lake, TARGET, land(), rules).rows_seen == 0
     assert bag(lake.read(TARGET)) == bag([(1, 1), (1, 1), (3, 9)])
-    assert bag(rule_totals(lake, TARGET)) == bag([(0, "positive", "expect_or_drop", 3, 2), (1, "small", "expect", 3, 2)])
+    totals = [(0, "positive", "expect_or_drop", 3, 2), (1, "small", "expect", 3, 2)]
+    assert bag(rule_totals(lake, TARGET)) == bag(totals)
     assert batch_rule_counts(lake, TARGET).count() == 6
 
 
