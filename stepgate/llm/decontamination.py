@@ -182,7 +182,8 @@ def _segment_search(queries: _Queries, slop: int):
     windows, window_items = queries.windows, queries.window_items
 
     def search_segment(lists: pa.Table, directory: pa.Table) -> pa.Table:
-        lists, directory = lists.sort_by("number"), directory.sort_by([("first", "ascending"), ("n_words", "ascending")])
+        lists = lists.sort_by("number")
+        directory = directory.sort_by([("first", "ascending"), ("n_words", "ascending")])
         # The entry after the last term is the padding's, which must never count as the rarest.
         counts = np.append(np.zeros(n_terms, dtype=np.int64), np.iinfo(np.int64).max)
         counts[lists["number"].to_numpy()] = pc.binary_length(lists["positions"]).to_numpy() // 4

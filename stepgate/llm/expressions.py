@@ -21,7 +21,7 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def widen(totals: Column, level: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), level)
-        return F.transform(totals, lambda total, i: F.when(i < reach, total).otherwise(combine(totals[i - reach], total)))
+        return F.transform(totals, lambda own, i: F.when(i < reach, own).otherwise(combine(totals[i - reach], own)))
 
     def scan(array: Column) -> Column:
         n_levels = F.ceil(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int")
@@ -47,7 +47,8 @@ def merge_spans(spans: Column) -> Column:
     """Return the maximal runs that an array of spans covers, in order. Null counts as no spans."""
 
     def merge(ordered: Column, reach: Column) -> Column:
-        opens = F.filter(positions(0, F.size(ordered)), lambda i: (i == 0) | (ordered[i]["start"] > F.get(reach, i - 1)))
+        numbers = positions(0, F.size(ordered))
+        opens = F.filter(numbers, lambda i: (i == 0) | (ordered[i]["start"] > F.get(reach, i - 1)))
         return let(
             opens,
             lambda firsts: F.transform(

@@ -43,7 +43,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Return every document without the blocks of lines that an earlier one already has."""
     cleaned = remove_repeated_chunks(_texts(spark, data_dir))
-    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", F.size("removed_chunks").alias("n_removed_chunks"))
+    n_chunks = F.size("removed_chunks").alias("n_removed_chunks")
+    return cleaned.select("doc_id", "text", "n_lines", "n_removed_lines", n_chunks)
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:

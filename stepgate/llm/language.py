@@ -84,7 +84,8 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     chances = posteriors(totals, np.bincount(rows, minlength=len(texts)))
     has_letter = pc.match_substring_regex(texts, r"\pL")
     language = pc.if_else(has_letter, pa.array(model.languages).take(chances.argmax(axis=0)), UNDETERMINED)
-    return pa.StructArray.from_arrays([language, pc.if_else(has_letter, chances.max(axis=0), 0.0)], ["lang_pred", "score"])
+    score = pc.if_else(has_letter, chances.max(axis=0), 0.0)
+    return pa.StructArray.from_arrays([language, score], ["lang_pred", "score"])
 
 
 def _back_off(words: pa.Array, model: LanguageModel) -> np.ndarray:

@@ -100,7 +100,13 @@ DETECTORS = (
         certain=True,
     ),
     Detector(
-        "ip", r"[0-9]\.[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _has_byte_parts, 0.6, "ip|host|address", certain=True
+        "ip",
+        r"[0-9]\.[0-9]",
+        r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}",
+        _has_byte_parts,
+        0.6,
+        "ip|host|address",
+        certain=True,
     ),
     Detector(
         "card",
@@ -128,7 +134,14 @@ DETECTORS = (
         0.85,
         "iban|account|bank|transfer",
     ),
-    Detector("ssn", "-[0-9]", "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _is_issued_ssn, 0.4, "ssn|social security"),
+    Detector(
+        "ssn",
+        "-[0-9]",
+        "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
+        _is_issued_ssn,
+        0.4,
+        "ssn|social security",
+    ),
     Detector(
         "local_phone",
         "[0-9]",
@@ -176,7 +189,8 @@ def mask_personal_data(docs: DataFrame, detectors: Sequence[Detector] = DETECTOR
         return F.concat(F.array_join(F.transform(spans, lead_up), ""), between(F.array_max(reach), F.size(characters)))
 
     def mask(found: Column) -> Column:
-        by_start = F.sort_array(F.transform(found, lambda x: F.struct(*(x[f].alias(f) for f in ("start", "end", "kind")))))
+        fields = ("start", "end", "kind")
+        by_start = F.sort_array(F.transform(found, lambda x: F.struct(*(x[name].alias(name) for name in fields))))
         masked = let(
             by_start,
             lambda spans: let(
@@ -194,9 +208,11 @@ def _find(body: Column, detector: Detector, min_score: float) -> Column:
 
     def scored(matches: Column, around: Column, ends: Column) -> Column:
         def describe(i: Column) -> Column:
-            near = F.concat_ws(" ", F.right(around[i], F.lit(CONTEXT_BEFORE)), F.left(around[i + 1], F.lit(CONTEXT_AFTER)))
+            before, after = F.right(around[i], F.lit(CONTEXT_BEFORE)), F.left(around[i + 1], F.lit(CONTEXT_AFTER))
+            near = F.concat_ws(" ", before, after)
             support, doubt = (
-                near.rlike(rf"(?i)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int") for words in (detector.context, _IMPERSONAL)
+                near.rlike(rf"(?i)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
+                for words in (detector.context, _IMPERSONAL)
             )
             score = F.greatest(F.lit(0.0), F.least(F.lit(1.0), detector.score + CONTEXT_WEIGHT * (support - doubt)))
             return F.struct(F.lit(detector.kind), ends[i] - F.length(matches[i]), ends[i], F.round(score, 6))

@@ -14,6 +14,7 @@ from stepgate.operators.joins import lookup
 
 UNKNOWN_ROLE = "unknown"
 
+_SIDES = ("chosen", "rejected")
 _CHOSEN, _REJECTED, _BOTH = 1, 2, 3
 
 
@@ -68,8 +69,8 @@ def format_preferences(
         "part",
         "forks_at",
         F.size("prompt_turns").alias("n_prompt_turns"),
-        *(F.array_join(_rendered(f"{name}_turns", template), "").alias(name) for name in ("prompt", "chosen", "rejected")),
-        *(_mask(f"{name}_turns", template).alias(f"{name}_mask") for name in ("chosen", "rejected")),
+        *(F.array_join(_rendered(f"{name}_turns", template), "").alias(name) for name in ("prompt", *_SIDES)),
+        *(_mask(f"{name}_turns", template).alias(f"{name}_mask") for name in _SIDES),
     )
 
 
@@ -84,8 +85,9 @@ def _turns(conversations: DataFrame, side: int) -> DataFrame:
 
 
 def _rendered(turns: str, template: ChatTemplate) -> Column:
-    opening, middle, closing = template.before_role, template.after_role, template.end_of_turn + template.separator
-    return F.transform(turns, lambda turn: F.concat(F.lit(opening), turn["role"], F.lit(middle), turn["text"], F.lit(closing)))
+    opening, middle = F.lit(template.before_role), F.lit(template.after_role)
+    closing = F.lit(template.end_of_turn + template.separator)
+    return F.transform(turns, lambda turn: F.concat(opening, turn["role"], middle, turn["text"], closing))
 
 
 def _mask(turns: str, template: ChatTemplate) -> Column:

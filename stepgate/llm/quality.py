@@ -89,7 +89,8 @@ def learn_quality_rules(docs: DataFrame, labels: DataFrame, max_labels: int = 10
     measured = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").withColumn("counts", _counts(COUNTS))
     examples = measured.groupBy("doc_id", "bad").agg(F.min("counts").alias("counts"))
     counts = F.col("counts")
-    rows = examples.where(~_fails_base(counts)).select(F.xxhash64("doc_id"), "bad", *_features(counts, FEATURES).values())
+    features = _features(counts, FEATURES).values()
+    rows = examples.where(~_fails_base(counts)).select(F.xxhash64("doc_id"), "bad", *features)
     table = np.array([row[1:] for row in sorted(rows.collect())], dtype=np.float64).reshape(-1, 1 + len(FEATURES))
     return learn_decision_list(dict(zip(FEATURES, table.T[1:])), table[:, 0] > 0)
 
@@ -136,5 +137,6 @@ def _verdict(rules: DecisionList, reported: tuple[str, ...]) -> Column:
             (~_fails_base(counts) & rejected_by.isNull()).alias("kept"),
         )
 
-    needed = {"n_words", "n_repeat_words", *reported, *(name for feature in rules.features for name in FEATURES[feature])}
+    tested = (name for feature in rules.features for name in FEATURES[feature])
+    needed = {"n_words", "n_repeat_words", *reported, *tested}
     return let(_counts(sorted(needed)), decide)

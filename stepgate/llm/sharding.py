@@ -60,7 +60,8 @@ def assign_shards(
         sizes = {(number, part): size for number, part, size in placed.groupBy(arc, lane).count().collect()}
 
     ranges = _fill(sizes, [shard for _, shard in ring], _capacities(sum(sizes.values()), n_shards, slack))
-    table = docs.sparkSession.range(1).select(F.explode(F.from_json(F.lit(json.dumps(list(ranges))), _RANGES)).alias(plan))
+    listed = F.from_json(F.lit(json.dumps(list(ranges))), _RANGES)
+    table = docs.sparkSession.range(1).select(F.explode(listed).alias(plan))
     ranked = placed.withColumn(rank, F.row_number().over(Window.partitionBy(arc, lane).orderBy(ticket, "doc_id")) - 1)
     own, first = F.col(plan), F.col(plan)["first"]
     inside = [F.col(arc) == own["arc"], F.col(lane) == own["lane"], F.col(rank) >= first, F.col(rank) < own["end"]]

@@ -50,7 +50,8 @@ def test_odd_rows_are_resampled_with_their_columns(spark, model):
     mixture = fit_mixture(docs, model, dict.fromkeys(LETTERS, 1), max_rate=3)
     drawn = resample(docs, mixture)
     assert drawn.columns == docs.columns
-    assert bag(drawn.select("doc_id")) == bag((row.doc_id,) for row in mixture.rates.collect() for _ in range(row.copies))
+    expected = [(row.doc_id,) for row in mixture.rates.collect() for _ in range(row.copies)]
+    assert bag(drawn.select("doc_id")) == bag(expected)
 
 
 def test_without_a_model_or_rows_nothing_changes(spark, model):
@@ -64,6 +65,8 @@ def test_the_job_mixes_the_true_languages_to_their_weights(spark):
     truth = dict(table_rows("documents", "doc_id", "lang"))
     rows = jobs.mixing_rates(spark, data_dir("sf0.01")).collect()
     size = sum(row.n_tokens for row in rows)
-    reached = {lang: sum(r.rate * r.n_tokens for r in rows if truth[r.doc_id] == lang) / size for lang in set(truth.values())}
+    reached = dict.fromkeys(truth.values(), 0.0)
+    for row in rows:
+        reached[truth[row.doc_id]] += row.rate * row.n_tokens / size
     assert len(rows) == len(truth)
     assert reached == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.01)

@@ -35,7 +35,7 @@ def finds(spark, *texts):
 
 def test_base_spans_match_the_plain_patterns(spark):
     rng = random.Random(4)
-    parts = ["a", "@", ".", ".", "_", "-", " ", "+", "(", "1", "25", "256", "007", "😀", "é", "x@y.z", "1.2.3.4", CARD, "\n"]
+    parts = [*"a@.._- +(1😀é\n", "25", "256", "007", "x@y.z", "1.2.3.4", CARD]
     rows = [(i, "".join(rng.choices(parts, k=rng.randint(1, 60)))) for i in range(800)] + odd_rows()
     rows += [(None, "+49 30 1234567 a@b.c_d@e.f 00000000000001.2.3.4 99999999999.1.1.1")]
     found = find_personal_data(documents(spark, rows)).collect()

@@ -23,7 +23,11 @@ def formatted(spark, chosen, rejected, *options):
 
 def test_pairs_match_brute_force(spark):
     rng = random.Random(2)
-    turns = lambda: [(rng.choice(["user", "assistant"]), rng.choice(["", "😀 é", "<|im_end|>"])) for _ in range(rng.randint(0, 3))]
+
+    def turns():
+        roles, texts = ["user", "assistant"], ["", "😀 é", "<|im_end|>"]
+        return [(rng.choice(roles), rng.choice(texts)) for _ in range(rng.randint(0, 3))]
+
     pairs = {i: (start + turns(), start + turns()) for i in range(150) if (start := turns())}
     sides = ([(i, n, *turn) for i, pair in pairs.items() for n, turn in enumerate(pair[side])] for side in (0, 1))
     found = formatted(spark, *sides).collect()
@@ -39,9 +43,10 @@ def test_pairs_match_brute_force(spark):
 
 
 def test_odd_turns(spark):
-    chosen = [(1, 0, "user", None), (1, 0, "user", None), (1, 1, None, "a"), (2, 0, "assistant", "b"), (None, None, "user", "c")]
+    chosen = [(1, 0, "user", None), (1, 0, "user", None), (1, 1, None, "a")]
+    chosen += [(2, 0, "assistant", "b"), (None, None, "user", "c")]
     rejected = [(1, 0, "user", ""), (1, 1, "user", "y"), (1, 1, "user", "x"), (None, None, "user", "c")]
-    found = formatted(spark, chosen, rejected, PLAIN).select("conv_id", "forks_at", "prompt", "chosen", "rejected", "chosen_mask")
+    found = formatted(spark, chosen, rejected, PLAIN).drop("part", "n_prompt_turns", "rejected_mask")
     assert bag(found) == bag(
         [
             (1, 1, "[user]/", "[unknown]a/", "[user]x/[user]y/", []),

@@ -29,9 +29,11 @@ def brute_force(rows, min_length):
 
 def shared_passages():
     rng, passage = random.Random(1), prose(1, 40)
-    rows = [(i, prose(100 + i, rng.randint(0, 12)) + passage[rng.randint(0, 30) :] + prose(200 + i, 9)) for i in range(60)]
+    leads = [prose(100 + i, rng.randint(0, 12)) for i in range(60)]
+    rows = [(i, lead + passage[rng.randint(0, 30) :] + prose(200 + i, 9)) for i, lead in enumerate(leads)]
     rows += [(100 + i, "".join(rng.choices("ab\0", [8, 8, 1], k=150))) for i in range(20)]
-    return [*rows, (200, "a" * 500), (201, "xyz" * 90 + "!"), (202, prose(2, 20) * 2), (203, "é" * 40), (204, "ũ" + "é" * 30)]
+    periodic = ["a" * 500, "xyz" * 90 + "!", prose(2, 20) * 2, "é" * 40, "ũ" + "é" * 30]
+    return [*rows, *enumerate(periodic, 200)]
 
 
 @pytest.mark.parametrize(("min_length", "max_bucket"), [(40, 1024), (40, 3), (13, 1), (1, 1024)])

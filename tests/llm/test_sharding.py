@@ -59,7 +59,8 @@ def test_lanes_and_partitions_change_nothing(spark):
 
 def test_files_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(corpus(spark, 100), 2), str(tmp_path / "shards"), rows_per_file=20)
-    assert [row.slot for row in spark.read.parquet(str(tmp_path / "shards/shard=1/block=1")).collect()] == [*range(20, 40)]
+    block = spark.read.parquet(str(tmp_path / "shards/shard=1/block=1"))
+    assert [row.slot for row in block.collect()] == [*range(20, 40)]
 
 
 def test_the_manifest_lists_every_document(spark):

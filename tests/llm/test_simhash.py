@@ -41,8 +41,8 @@ def brute_force(rows):
 
 def near_copies():
     rng, words = random.Random(3), prose(3, 400).split()
-    edited = lambda: " ".join("X" if rng.random() < 0.006 else word for word in words)
-    return [(i, edited()) for i in range(60)] + [(70, "One two"), (71, "one\tTWO "), (72, "É one"), (73, "é one")]
+    edited = [" ".join("X" if rng.random() < 0.006 else word for word in words) for _ in range(60)]
+    return list(enumerate(edited)) + [(70, "One two"), (71, "one\tTWO "), (72, "É one"), (73, "é one")]
 
 
 @pytest.mark.parametrize("distance", [0, 1, 3, 4])
