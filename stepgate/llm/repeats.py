@@ -59,8 +59,8 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_bucket: int = 102
 
     def without_runs(data: Column) -> Column:
         rest = gaps(F.col("removed_spans"), F.length(data))
-        parts = F.transform(rest, lambda gap: F.substr(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"))
-        return F.array_join(parts, "").cast("binary")
+        parts = F.transform(rest, lambda gap: F.substr(data, gap["start"] + 1, gap["end"] - gap["start"]))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
 
     marked = attach(docs, runs).withColumn("removed_spans", merge_spans(F.col("removed_spans")))
     return marked.withColumns(
@@ -97,9 +97,10 @@ def _shared_pieces(docs: DataFrame, min_length: int, max_bucket: int) -> DataFra
 
     repeated = cuts.rows.groupBy("bucket").count().where("count > 1").select("bucket")
     wanted = lookup(cuts.rows, repeated, "bucket", "left_semi").groupBy(KEY)
-    wanted = wanted.agg(F.sort_array(F.collect_set(F.struct("start", "length", "lead", "bucket"))).alias("cuts"))
-    pieces = _with_digest(texts.join(wanted, KEY).select(KEY, F.inline(let(F.col("data"), read_pieces))))
+    wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "length", "lead", "bucket"))).alias("cuts")))
     cuts.folder.remove()
+    pieces = _with_digest(texts.join(wanted.rows, KEY).select(KEY, F.inline(let(F.col("data"), read_pieces))))
+    wanted.folder.remove()
 
     settled = []
     for block in (math.isqrt(min_length - anchor_length + 1), 1):
