@@ -15,8 +15,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepgate.functions.columns import let
-from stepgate.llm.documents import KEY, attach, doc_key, stage, text, with_fields
+from stepgate.functions.columns import column, let
+from stepgate.llm.documents import KEY, doc_key, stage, text, unused_name, with_fields
 from stepgate.llm.expressions import positions
 from stepgate.operators.joins import lookup
 from stepgate.sources.storage import scratch_scope
@@ -27,7 +27,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
 
     A chunk has at least `min_lines` lines that are not blank, and on average about twice as many.
     The rolling hash spans `window_lines`. Equal hashes only nominate chunks, which are then compared
-    byte by byte. Adds `n_lines`, `n_removed_lines` and `removed_chunks`, their numbers in the document.
+    byte by byte. The texts are shuffled once. Adds `n_lines`, `n_removed_lines` and
+    `removed_chunks`, their numbers in the document.
 
     A null text stays null, and like an empty one has no lines. Equal ids are ordered by a hash of the
     text, and null ids come first. Repeated rows are one document and get one result. No rows give no rows.
@@ -44,18 +45,26 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
     def nominated(chunks: Column) -> Column:
         return F.transform("numbers", lambda n: F.struct(n.alias("number"), _joined(chunks[n]).alias("chunk")))
 
-    texts = docs.select(doc_key().alias(KEY), "text")
     with scratch_scope() as scratch:
-        places = texts.select(KEY, F.posexplode(of_chunks(hashed)).alias("number", "hash"))
+        places = docs.select(doc_key().alias(KEY), F.posexplode(of_chunks(hashed)).alias("number", "hash"))
         places = stage(places.where(F.col("hash").isNotNull())).rows
         repeated = places.groupBy("hash").count().where("count > 1").select("hash")
-        suspects = lookup(places, repeated, "hash", "left_semi").groupBy(KEY).agg(F.collect_set("number").alias("numbers"))
-        chunks = stage(texts.join(suspects, KEY).select(KEY, F.inline(of_chunks(nominated)))).rows
-
-        place = F.struct(KEY, "number")
-        firsts = chunks.groupBy("chunk").agg(F.min(place).alias("first"))
-        later = lookup(chunks, firsts, "chunk", "inner").where(place != F.col("first")).groupBy(KEY)
-        removed = scratch.keep(stage(later.agg(F.sort_array(F.collect_set("number")).alias("removed_chunks")))).rows
+        suspects = lookup(places, repeated, "hash", "left_semi").groupBy(KEY)
+        suspects = scratch.keep(stage(suspects.agg(F.sort_array(F.collect_set("number")).alias("numbers")))).rows
+
+    # Both uses of this join take each row as one value, so Spark prunes neither and they share one shuffle.
+    # With keys of exactly one type no join needs a cast, and that shuffle serves the last join too.
+    key = doc_key().cast(suspects.schema[KEY].dataType).alias(KEY)
+    joined = docs.select(key, F.struct("*").alias("row")).join(suspects, KEY, "left")
+    row = let(F.col("row"), lambda whole: whole)
+    chunks = joined.where(F.col("numbers").isNotNull()).select(KEY, "numbers", row["text"].alias("text"))
+    equal = chunks.select(KEY, F.inline(of_chunks(nominated))).groupBy("chunk")
+    firsts = equal.agg(F.min(F.struct(KEY, "number")).alias("first"))
+    staying = firsts.select("first.*").groupBy(KEY).agg(F.collect_set("number").alias("staying"))
+    packed, removed = unused_name(docs, "row"), F.array_except("numbers", F.coalesce("staying", F.array()))
+    removed = F.coalesce(removed, F.array()).alias("removed_chunks")
+    marked = joined.join(staying, KEY, "left").select(row.alias(packed), removed)
+    others = [column(packed)[name].alias(name) for name in docs.columns if name.lower() != "removed_chunks"]
 
     def result(rest: Column, n_removed: Column) -> Column:
         n_lines = F.when(text() == "", 0).otherwise(F.size(F.split(text(), "\n")))
@@ -66,9 +75,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
         n_removed = F.aggregate("removed_chunks", F.lit(0), lambda total, n: total + F.size(chunks[n]))
         return result(_joined(F.flatten(F.transform(kept, lambda n: chunks[n]))), n_removed)
 
-    marked = attach(docs, removed)
-    cleaned = F.when(F.col("removed_chunks").isNotNull(), of_chunks(rebuilt)).otherwise(result(F.col("text"), F.lit(0)))
-    return with_fields(marked, cleaned).withColumn("removed_chunks", F.coalesce("removed_chunks", F.array()))
+    cleaned = F.when(F.size("removed_chunks") > 0, of_chunks(rebuilt)).otherwise(result(F.col("text"), F.lit(0)))
+    return with_fields(marked.select(*others, "removed_chunks"), cleaned)
 
 
 def _joined(lines: Column) -> Column:
@@ -92,7 +100,7 @@ def _chunks(min_lines: int, window_lines: int) -> Column:
 
         def between(ends: Column) -> Column:
             starts, stops = F.array_prepend(ends, 0), F.array_append(ends, F.size(lines))
-            return F.zip_with(starts, stops, lambda start, stop: F.transform(positions(start, stop), lambda i: lines[i]))
+            return F.zip_with(starts, stops, lambda a, b: F.transform(positions(a, b), lambda i: lines[i]))
 
         line_hashes = F.transform(filled, lambda i: F.xxhash64(lines[i]))
         rolling = let(line_hashes, lambda hashes: _rolling(hashes, window_lines))
@@ -112,4 +120,7 @@ def _rolling(hashes: Column, window_lines: int) -> Column:
         value = F.coalesce(F.get(hashes, i - age), F.lit(0))
         return F.shiftleft(value, age).bitwiseOR(F.shiftrightunsigned(value, 64 - age))
 
-    return F.transform(hashes, lambda last, i: reduce(lambda a, age: a.bitwiseXOR(rotated(i, age)), range(1, window_lines), last))
+    def of_window(newest: Column, i: Column) -> Column:
+        return reduce(lambda total, age: total.bitwiseXOR(rotated(i, age)), range(1, window_lines), newest)
+
+    return F.transform(hashes, of_window)

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import io
 import random
+import re
+from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stepgate.session import session_settings
 from tests.support import data_dir, frame
 
 # Names that operators return or use along the way.
@@ -47,3 +51,11 @@ def documents(spark: SparkSession, rows, clashing: bool = True) -> DataFrame:
 def table_rows(name: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
     table = pq.read_table(f"{data_dir(scale)}/{name}.parquet", columns=list(columns))
     return list(zip(*(column.to_pylist() for column in table.columns)))
+
+
+def shuffles_of(df: DataFrame, column: str) -> int:
+    """Count the shuffles that carry a column when nothing is small enough to broadcast."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(df.sparkSession, settings), redirect_stdout(io.StringIO()) as plan:
+        df.select("*").explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", plan.getvalue()))

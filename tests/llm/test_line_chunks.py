@@ -2,7 +2,8 @@ import random
 
 from stepgate.llm import jobs
 from stepgate.llm.line_chunks import _chunks, remove_repeated_chunks
-from tests.llm.corpus import documents, odd_rows, prose, table_rows
+from stepgate.sources.files import read_table
+from tests.llm.corpus import documents, odd_rows, prose, shuffles_of, table_rows
 from tests.support import bag, data_dir
 
 
@@ -61,3 +62,8 @@ def test_odd_rows(spark):
 def test_the_job_matches_brute_force(spark):
     found = jobs.documents_without_repeated_lines(spark, data_dir("sf0.01")).select("doc_id", "text", "n_removed_lines")
     assert bag(found) == bag(brute_force(spark, table_rows("documents", "doc_id", "text")))
+
+
+def test_the_texts_are_shuffled_once(spark):
+    cleaned = remove_repeated_chunks(read_table(spark, data_dir("sf0.001"), "documents"))
+    assert shuffles_of(cleaned, "row") == 1
