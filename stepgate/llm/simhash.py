@@ -75,7 +75,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     key = unused_name(docs, KEY)
     kept = _leaders(docs, shingle_words, max_distance)[1].select(F.col("leader").alias(key)).distinct()
-    return docs.withColumn(key, doc_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    # With keys of exactly one type the join needs no cast, and its shuffle serves the deduplication too.
+    keyed = docs.withColumn(key, doc_key().cast(kept.schema[key].dataType))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def close_pairs(fingerprints: DataFrame, n_fingerprints: int, max_distance: int) -> DataFrame:
@@ -109,7 +111,8 @@ def _leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> tuple[Da
         firsts = linked.groupBy("component").agg(F.min("first")[KEY].alias("leader"))
         led = lookup(linked, firsts, "component", "inner").select("fingerprint", "leader")
         leader = F.coalesce("leader", F.col("first")[KEY]).alias("leader")
-        return rows, scratch.keep(stage(distinct.rows.join(led, "fingerprint", "left").select("fingerprint", leader))).rows
+        leaders = distinct.rows.join(led, "fingerprint", "left").select("fingerprint", leader)
+        return rows, scratch.keep(stage(leaders)).rows
 
 
 def _simhash(data: bytes, shingle_words: int) -> int:

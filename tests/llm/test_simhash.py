@@ -7,7 +7,7 @@ from xxhash import xxh64_intdigest
 
 from stepgate.llm import jobs
 from stepgate.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.corpus import documents, odd_rows, prose, table_rows
+from tests.llm.corpus import documents, odd_rows, prose, shuffles_of, table_rows
 from tests.support import bag, data_dir, frame
 
 
@@ -70,6 +70,7 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
+    assert shuffles_of(kept, "text") == 1 + shuffles_of(docs, "text")
     leaders = {(doc_id, value) for doc_id, value, component in brute_force(rows) if doc_id == component}
     expected = {(doc_id, value) for doc_id, value in leaders if (doc_id, value) != (None, 0)}
     assert bag((row.doc_id, plain_fingerprint(row.text)) for row in kept.collect()) == bag(expected)
