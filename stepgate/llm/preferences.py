@@ -40,29 +40,32 @@ def format_preferences(
     all prompt. `n_prompt_turns` counts the row's shared turns.
 
     A conversation takes one row per `turns_per_row` turn numbers, counted by `part` from 0, so that
-    none can outgrow a row; concatenating its parts gives the whole.
+    none can outgrow a row; concatenating its parts gives the whole. The texts are shuffled once, after
+    each task has dropped its repeated rows. Both tables are read more than once.
 
     A null text is empty, a null role is `unknown`, a null turn is -1 and null ids form one conversation.
     Repeated rows count once. Different turns with one number all stay, ordered by role and text. If one
     side lacks the conversation, its completion and the prompt are empty. Markers inside a text are left
     alone and do not shift the masks. Other columns are ignored, and no rows give no rows.
     """
-    turns = _turns(chosen, _CHOSEN).union(_turns(rejected, _REJECTED))
-    digest = F.unhex(F.sha2(F.concat(F.length("role"), F.lit(":"), "role", "text"), 256))
-    versions = turns.groupBy("conv_id", "turn", digest.alias("digest")).agg(F.bit_or("side").alias("sides"))
-    forks = versions.where(F.col("sides") != _BOTH).groupBy("conv_id").agg(F.min("turn").alias("forks_at"))
+    if turns_per_row < 1:
+        raise ValueError("turns_per_row must be at least 1")
+    # A struct is never null and matches on null fields, so one shuffle by it serves the grouping and the join.
+    key = F.struct("conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part"))
+    turns = _turns(chosen, _CHOSEN).union(_turns(rejected, _REJECTED)).withColumn("key", key)
 
-    shared = F.col("forks_at").isNull() | (F.col("turn") < F.col("forks_at"))
-    needed = lookup(turns, forks, "conv_id", match_nulls=True).where(~shared | (F.col("side") == _CHOSEN))
+    def collected(side: int) -> Column:
+        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text"))))
 
-    def collected(wanted: Column) -> Column:
-        return F.sort_array(F.collect_set(F.when(wanted, F.struct("turn", "role", "text"))))
+    def is_shared(turn: Column) -> Column:
+        return F.col("forks_at").isNull() | (turn["turn"] < F.col("forks_at"))
 
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part")
-    pairs = needed.groupBy("conv_id", part, "forks_at").agg(
-        collected(shared).alias("prompt_turns"),
-        collected(~shared & (F.col("side") == _CHOSEN)).alias("chosen_turns"),
-        collected(~shared & (F.col("side") == _REJECTED)).alias("rejected_turns"),
+    parts = turns.groupBy("key").agg(collected(_CHOSEN).alias("chosen"), collected(_REJECTED).alias("rejected"))
+    pairs = parts.join(_forks(turns), "key", "left").select(
+        "key.*",
+        "forks_at",
+        F.filter("chosen", is_shared).alias("prompt_turns"),
+        *(F.filter(name, lambda turn: ~is_shared(turn)).alias(f"{name}_turns") for name in _SIDES),
     )
     return pairs.select(
         "conv_id",
@@ -84,6 +87,15 @@ def _turns(conversations: DataFrame, side: int) -> DataFrame:
     )
 
 
+def _forks(turns: DataFrame) -> DataFrame:
+    """Return each part's `key` with the turn at which its conversation forks, shuffling only digests."""
+    digest = F.unhex(F.sha2(F.concat(F.length("role"), F.lit(":"), "role", "text"), 256))
+    versions = turns.groupBy("conv_id", "turn", digest.alias("digest")).agg(F.bit_or("side").alias("sides"))
+    forks = versions.where(F.col("sides") != _BOTH).groupBy("conv_id").agg(F.min("turn").alias("forks_at"))
+    keys = turns.select("key").distinct().withColumn("conv_id", F.col("key")["conv_id"])
+    return lookup(keys, forks, "conv_id", "inner", match_nulls=True).select("key", "forks_at")
+
+
 def _rendered(turns: str, template: ChatTemplate) -> Column:
     opening, middle = F.lit(template.before_role), F.lit(template.after_role)
     closing = F.lit(template.end_of_turn + template.separator)

@@ -1,11 +1,13 @@
 """All chat turns here are made up."""
 
 import random
+import re
 from os.path import commonprefix
 
 from pyspark.sql import functions as F
 
 from stepgate.llm.preferences import ChatTemplate, format_preferences
+from stepgate.session import session_settings
 from tests.support import bag, frame
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
@@ -64,3 +66,11 @@ def test_a_long_conversation_continues_in_further_rows(spark):
     parts = formatted(spark, chosen, rejected, ChatTemplate(), 10).orderBy("part").collect()
     assert [row.n_prompt_turns for row in parts] == [10, 2, 0]
     assert all("".join(row[name] for row in parts) == whole[name] for name in ("prompt", "chosen", "rejected"))
+
+
+def test_the_texts_are_shuffled_once(spark, capsys):
+    turns = [(i, n, "assistant", f"{i} {n}") for i in range(5) for n in range(3)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        formatted(spark, turns, turns[1:]).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", capsys.readouterr().out)
+    assert sum(bool(re.search(r"\b(text|buf|chosen)#", columns)) for columns in shuffled) == 1
