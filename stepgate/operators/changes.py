@@ -12,6 +12,7 @@ from pyspark.sql.types import StructField, StructType
 from stepgate.functions.columns import Keys, as_list, column
 from stepgate.operators.keys import latest_per_key
 from stepgate.operators.ordered import Timeline
+from stepgate.session import side_by_side
 from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from stepgate.sources.storage import saved_briefly
 from stepgate.sources.warehouse import Warehouse
@@ -58,7 +59,7 @@ def merge_changes(
     table gets the feed's time and id columns if it lacks them, null in rows that never changed.
     Deletes are remembered in a second table, so that an older upsert in a later load cannot bring
     a key back. Merging a load again changes nothing, which also repairs a merge that was cut off
-    between the two tables. To start over with another feed, drop both.
+    after either of the two tables. To start over with another feed, drop both.
 
     Both are `KeyedTable`s, so a load reads and rewrites only the buckets of its keys. Of those, only
     keys and versions are shuffled as long as the winning changes are small enough for Spark to broadcast.
@@ -67,19 +68,22 @@ def merge_changes(
     lacking = [StructField(part, changes.schema[part].dataType) for part in feed.version if part not in present.names]
     schema, marks = StructType([*present, *lacking]), [feed.key, *feed.version]
     load = feed.valid(changes).select(*map(column, schema.names), feed.operation)
-    table = KeyedTable(warehouse, name, schema, feed.key, load, n_buckets)
-    marks_schema = StructType([schema[mark] for mark in marks])
-    tombstones = KeyedTable(warehouse, tombstones_of(name), marks_schema, feed.key, load, n_buckets)
+    schemas = {name: schema, tombstones_of(name): StructType([schema[mark] for mark in marks])}
+    table, tombstones = side_by_side(
+        warehouse.spark, lambda own: KeyedTable(warehouse, own, schemas[own], feed.key, load, n_buckets), schemas
+    )
 
     known = table.read().select(*marks).where(F.col(feed.time).isNotNull()).unionByName(tombstones.read())
     known = known.select(F.col(feed.key).alias("_known_key"), F.struct(*feed.version).alias("_known_version"))
     is_outdated = (F.col(feed.key) == F.col("_known_key")) & (F.struct(*feed.version) < F.col("_known_version"))
     winners = latest_per_key(load, feed.key, feed.version).join(known, is_outdated, "left_anti")
     with saved_briefly(winners, deletes=F.count_if(feed.is_delete)) as fresh:
+        added = {}
         if fresh.n_rows or lacking:
-            table.replace(fresh.rows, fresh.rows.where(~feed.is_delete))
+            added[table] = fresh.rows.where(~feed.is_delete)
         if fresh.figures["deletes"]:
-            tombstones.replace(fresh.rows, fresh.rows.where(feed.is_delete))
+            added[tombstones] = fresh.rows.where(feed.is_delete)
+        side_by_side(warehouse.spark, lambda target: target.replace(fresh.rows, added[target]), added)
 
 
 def version_history(changes: DataFrame, feed: ChangeFeed, attributes: Sequence[str]) -> DataFrame:

@@ -29,18 +29,19 @@ def test_any_split_and_order_of_loads_gives_the_same_table(lake, spark):
     assert bag(lake.read(TABLE)) == bag(expected)
 
 
-def test_a_merge_cut_off_between_its_tables_is_repaired_by_repeating_it(lake, spark, monkeypatch):
+@pytest.mark.parametrize("unwritten", [TABLE, tombstones_of(TABLE)])
+def test_a_merge_cut_off_between_its_tables_is_repaired_by_repeating_it(lake, spark, monkeypatch, unwritten):
     lake.publish(TABLE, frame(spark, "k INT, v STRING", [(1, "old")]))
     delete = frame(spark, CHANGES, [(1, 5, 2, "delete", None)])
     real = Warehouse.publish_buckets
 
-    def crash_on_tombstones(self, name, *args, **options):
-        if name == tombstones_of(TABLE):
+    def crash_on_one(self, name, *args, **options):
+        if name == unwritten:
             raise ConnectionError
         real(self, name, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(Warehouse, "publish_buckets", crash_on_tombstones)
+        patch.setattr(Warehouse, "publish_buckets", crash_on_one)
         merge_changes(lake, TABLE, delete, FEED)
     merge_changes(lake, TABLE, delete, FEED)
     merge_changes(lake, TABLE, frame(spark, CHANGES, [(1, 4, 3, "upsert", "late")]), FEED)
