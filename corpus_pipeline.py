@@ -22,7 +22,7 @@ from stepgate.sources.storage import scratch_scope
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the base rules or the rules learned from `labels` reject; null and empty texts go."""
-    rules = learn_quality_rules(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "labels"))
+    rules = learn_quality_rules(jobs.read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, rules)
 
 
@@ -57,7 +57,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written to the shared folder and replaces the one before."""
-    docs, before = read_table(spark, sf_dir, "documents"), None
+    docs, before = jobs.read_documents(spark, sf_dir), None
     for _, apply in STAGES:
         with scratch_scope() as scratch:
             result = scratch.keep(stage(apply(spark, docs, sf_dir)))

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepgate.session import session_settings
-from stepgate.sources.storage import Saved, save
+from stepgate.sources.storage import Saved, on_file_system, save
 
 KEY = "doc_key"
 
+_ROW_GROUP_BYTES = 128 << 20
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -27,6 +30,21 @@ def doc_key() -> Column:
     return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64(text()).alias("text_hash"))
 
 
+def spread(docs: DataFrame) -> DataFrame:
+    """Deal the rows of a table that is a single small file to all cores. The rows stay the same.
+
+    Parquet splits only between row groups, so one task would do all the work on such a file's texts.
+    Any other table is returned as it is, without a shuffle.
+    """
+    spark, files = docs.sparkSession, docs.inputFiles()
+    if len(files) != 1:
+        return docs
+    file_system, path = on_file_system(spark, unquote(files[0]))
+    if file_system.getFileStatus(path).getLen() > _ROW_GROUP_BYTES:
+        return docs
+    return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """Return `name`, changed if need be so that no column of `df` has it."""
     taken = {column.lower() for column in df.columns}

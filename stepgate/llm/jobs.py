@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.llm.decontamination import contamination
-from stepgate.llm.documents import text
+from stepgate.llm.documents import spread, text
 from stepgate.llm.language import identify_language, train_language_model
 from stepgate.llm.line_chunks import remove_repeated_chunks
 from stepgate.llm.mixing import DomainModel, fit_mixture, train_domain_model
@@ -35,7 +35,7 @@ MAX_DOMAIN_LABELS = 10_000
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from two thirds of them and holding out the rest."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    docs = read_table(spark, data_dir, "documents").withColumn("held_out", held_out)
+    docs = read_documents(spark, data_dir).withColumn("held_out", held_out)
     model = train_language_model(docs.where(~F.col("held_out")))
     return identify_language(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
@@ -99,7 +99,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deal the documents into eight shards whose row counts are at most one apart."""
     measures = {"size": F.octet_length(text()).cast("bigint") + 1, "text_crc32": F.crc32(text())}
-    return assign_shards(_texts(spark, data_dir).withColumns(measures), N_SHARDS).select(
+    return assign_shards(read_table(spark, data_dir, "documents").withColumns(measures), N_SHARDS).select(
         "doc_id", *measures, F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
 
@@ -125,9 +125,14 @@ def language_domains(spark: SparkSession, data_dir: str, max_labels: int = MAX_D
     """Learn one domain per language from up to `max_labels` documents that `labels` marks as good and not toxic."""
     good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
     drawn = good.orderBy(uniform(F.col("doc_id")), "doc_id").limit(max_labels)
-    labelled = read_table(spark, data_dir, "documents").join(F.broadcast(drawn), "doc_id", "left_semi")
+    labelled = read_documents(spark, data_dir).join(F.broadcast(drawn), "doc_id", "left_semi")
     return train_domain_model(labelled.select("text", F.col("lang").alias("domain")))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read `documents` for work on its texts, which all cores should share."""
+    return spread(read_table(spark, data_dir, "documents"))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return read_documents(spark, data_dir).select("doc_id", "text")
