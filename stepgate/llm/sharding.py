@@ -15,13 +15,14 @@ import json
 import math
 from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from stepgate.functions.columns import let
-from stepgate.llm.documents import doc_key, unused_name
+from stepgate.llm.documents import doc_key, stage, unused_name
 
 MAX_POINTS = 1 << 17
 
@@ -40,13 +41,14 @@ def assign_shards(
 
     Only ids decide the arc, so any number of equal texts, null or empty ones included, spread evenly.
     Rows that share an id, null too, are ordered by a hash of their text, and repeated rows take
-    successive places. No rows give no rows.
+    successive places; very many of them get lanes of their own. No rows give no rows.
     """
     if n_shards < 1 or slack < 0 or not 0 < n_shards * points_per_shard <= MAX_POINTS:
         raise ValueError(f"Need a shard or more, no negative slack, and at most {MAX_POINTS} points on the ring")
     ring = _ring(n_shards, points_per_shard)
     arc, lane, ticket, rank, plan = (unused_name(docs, name) for name in ("arc", "lane", "ticket", "rank", "plan"))
-    placed = docs.withColumns({arc: _arc([point for point, _ in ring]), ticket: F.xxhash64(doc_key())})
+    next_point = _n_below([point for point, _ in ring], F.xxhash64("doc_id")) % len(ring)
+    placed = docs.withColumns({arc: next_point, ticket: F.xxhash64(doc_key())})
 
     arc_sizes = dict(placed.groupBy(arc).count().collect())
     n_lanes = [math.ceil(arc_sizes.get(number, 0) / rows_per_sort) for number in range(len(ring))]
@@ -57,7 +59,12 @@ def assign_shards(
         # Lanes are ranges of tickets, so ranking them one after the other ranks the whole arc.
         share = (F.shiftright(ticket, 32) + (1 << 31)) * _array(n_lanes)[F.col(arc)]
         placed = placed.withColumn(lane, F.shiftright(share, 32).cast("int"))
-        sizes = {(number, part): size for number, part, size in placed.groupBy(arc, lane).count().collect()}
+        sizes = _lane_sizes(placed, arc, lane)
+    if crowded := {number for (number, _), size in sizes.items() if size > 2 * rows_per_sort}:
+        tickets = placed.where(F.col(arc).isin(*crowded)).groupBy(ticket).count()
+        widths = tickets.select(ticket, F.ceil(F.col("count") / rows_per_sort).alias("n_lanes")).where("n_lanes > 1")
+        placed = _spread_repeats(placed, lane, ticket, dict(widths.collect()))
+        sizes = _lane_sizes(placed, arc, lane)
 
     ranges = _fill(sizes, [shard for _, shard in ring], _capacities(sum(sizes.values()), n_shards, slack))
     listed = F.from_json(F.lit(json.dumps(list(ranges))), _RANGES)
@@ -89,18 +96,39 @@ def _array(numbers: list[int]) -> Column:
     return F.from_json(F.lit(json.dumps(numbers)), "array<bigint>")
 
 
-def _arc(points: list[int]) -> Column:
-    """Return the number of the first point clockwise from the id's hash, by binary search."""
+def _n_below(points: list[int], value: Column) -> Column:
+    """Count the ordered `points` that are less than `value`, by binary search."""
     strides = F.lit([1 << level for level in reversed(range(len(points).bit_length()))])
-    ring = _array(points)
+    ordered = _array(points)
 
     def points_before(position: Column) -> Column:
         def advance(passed: Column, stride: Column) -> Column:
-            return F.when(F.get(ring, passed + stride - 1) < position, passed + stride).otherwise(passed)
+            return F.when(F.get(ordered, passed + stride - 1) < position, passed + stride).otherwise(passed)
 
         return F.aggregate(strides, F.lit(0), advance)
 
-    return let(F.xxhash64("doc_id"), points_before) % len(points)
+    return let(value, points_before)
+
+
+def _lane_sizes(placed: DataFrame, arc: str, lane: str) -> dict[tuple[int, int], int]:
+    return {(number, part): size for number, part, size in placed.groupBy(arc, lane).count().collect()}
+
+
+def _spread_repeats(placed: DataFrame, lane: str, ticket: str, n_lanes: dict[int, int]) -> DataFrame:
+    """Deal the rows of each ticket in `n_lanes` into that many new lanes, between those of its neighbours.
+
+    Nothing tells repeated rows apart, so they are dealt by their place in the input. They are then
+    saved, for a task that runs again must find them in the lanes in which they were counted.
+    """
+    if not n_lanes:
+        return placed
+    tickets, widths = zip(*sorted(n_lanes.items()))
+    nth = _n_below(list(tickets), F.col(ticket))
+    is_repeat = F.get(_array(list(tickets)), nth).eqNullSafe(F.col(ticket))
+    shifted = F.col(lane) + _array([0, *accumulate(width + 1 for width in widths)])[nth]
+    dealt = shifted + 1 + F.pmod(F.xxhash64(F.monotonically_increasing_id()), _array(list(widths))[nth])
+    repeats = stage(placed.where(is_repeat).withColumn(lane, dealt.cast("int"))).rows
+    return placed.where(~is_repeat).withColumn(lane, shifted.cast("int")).union(repeats)
 
 
 def _capacities(n_rows: int, n_shards: int, slack: float) -> list[int]:

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from stepgate.llm import jobs
+from stepgate.llm import jobs, sharding
 from stepgate.llm.sharding import _ring, assign_shards, write_shards
 from tests.llm.corpus import documents, odd_rows, table_rows
 from tests.support import bag, data_dir
@@ -57,6 +57,16 @@ def test_lanes_and_partitions_change_nothing(spark):
     assert bag(assign_shards(docs, 4, 0, 4)) == bag(assign_shards(docs.repartition(5), 4, 0, 4, rows_per_sort=30))
 
 
+def test_repeated_rows_are_ranked_in_several_lanes(spark, monkeypatch):
+    rows = [(None, None)] * 700 + [(7, "same")] * 500 + [(7, f"other {i}") for i in range(200)]
+    docs = documents(spark, rows + [(i, "text") for i in range(300)])
+    expected = bag(assign_shards(docs, 4, 0, 2))
+    sizes, fill = [], sharding._fill
+    monkeypatch.setattr(sharding, "_fill", lambda lanes, *rest: sizes.extend(lanes.values()) or fill(lanes, *rest))
+    assert bag(assign_shards(docs, 4, 0, 2, rows_per_sort=50)) == expected
+    assert max(sizes) <= 100
+
+
 def test_files_hold_their_slots_in_order(spark, tmp_path):
     write_shards(assign_shards(corpus(spark, 100), 2), str(tmp_path / "shards"), rows_per_file=20)
     block = spark.read.parquet(str(tmp_path / "shards/shard=1/block=1"))
