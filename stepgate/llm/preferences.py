@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stepgate.functions.columns import let
-from stepgate.llm.documents import text
+from stepgate.llm.documents import stage, text
 from stepgate.llm.expressions import running_sums, span
 from stepgate.operators.joins import lookup
 
@@ -39,9 +39,10 @@ def format_preferences(
     role. `forks_at` is the first turn that differs, and null for identical conversations, which are
     all prompt. `n_prompt_turns` counts the row's shared turns.
 
-    A conversation takes one row per `turns_per_row` turn numbers, counted by `part` from 0, so that
-    none can outgrow a row; concatenating its parts gives the whole. The texts are shuffled once, after
-    each task has dropped its repeated rows. Both tables are read more than once.
+    No conversation can outgrow a row: it takes one per `turns_per_row` turn numbers, counted by `part`
+    from 0. A part with over twice that many different turns, which must then share numbers, is cut into
+    rows with a rising `piece`; otherwise `piece` is 0. Concatenating by `part` and `piece` gives the whole.
+    The texts are shuffled once, after each task has dropped its repeated rows. Both tables are read twice or more.
 
     A null text is empty, a null role is `unknown`, a null turn is -1 and null ids form one conversation.
     Repeated rows count once. Different turns with one number all stay, ordered by role and text. If one
@@ -51,8 +52,18 @@ def format_preferences(
     if turns_per_row < 1:
         raise ValueError("turns_per_row must be at least 1")
     # A struct is never null and matches on null fields, so one shuffle by it serves the grouping and the join.
-    key = F.struct("conv_id", F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part"))
-    turns = _turns(chosen, _CHOSEN).union(_turns(rejected, _REJECTED)).withColumn("key", key)
+    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part")
+    key = F.struct("conv_id", part, F.lit(0).cast("bigint").alias("piece")).alias("key")
+    turns = _turns(chosen, _CHOSEN).union(_turns(rejected, _REJECTED)).select(key, "turn", "role", "text", "side")
+    is_crowded = F.col("n_turns") > 2 * turns_per_row
+    compared = stage(_compared(turns), n_crowded=F.count_if(is_crowded))
+    keys = compared.rows.select("key")
+    turns = turns.withColumn("key", F.col("key").cast(keys.schema["key"].dataType))
+    if compared.figures["n_crowded"]:
+        crowded = compared.rows.where(is_crowded).select("key")
+        pieces = _in_pieces(lookup(turns, crowded, "key", "left_semi"), turns_per_row)
+        turns = lookup(turns, crowded, "key", "left_anti").union(pieces)
+        keys = compared.rows.where(~is_crowded).select("key").union(pieces.select("key").distinct())
 
     def collected(side: int) -> Column:
         return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text"))))
@@ -61,7 +72,7 @@ def format_preferences(
         return F.col("forks_at").isNull() | (turn["turn"] < F.col("forks_at"))
 
     parts = turns.groupBy("key").agg(collected(_CHOSEN).alias("chosen"), collected(_REJECTED).alias("rejected"))
-    pairs = parts.join(_forks(turns), "key", "left").select(
+    pairs = parts.join(_forks(keys, compared.rows), "key", "left").select(
         "key.*",
         "forks_at",
         F.filter("chosen", is_shared).alias("prompt_turns"),
@@ -70,6 +81,7 @@ def format_preferences(
     return pairs.select(
         "conv_id",
         "part",
+        "piece",
         "forks_at",
         F.size("prompt_turns").alias("n_prompt_turns"),
         *(F.array_join(_rendered(f"{name}_turns", template), "").alias(name) for name in ("prompt", *_SIDES)),
@@ -87,13 +99,28 @@ def _turns(conversations: DataFrame, side: int) -> DataFrame:
     )
 
 
-def _forks(turns: DataFrame) -> DataFrame:
-    """Return each part's `key` with the turn at which its conversation forks, shuffling only digests."""
+def _compared(turns: DataFrame) -> DataFrame:
+    """Return per `key` its number of different turns and the first that one side lacks, shuffling only digests."""
     digest = F.unhex(F.sha2(F.concat(F.length("role"), F.lit(":"), "role", "text"), 256))
-    versions = turns.groupBy("conv_id", "turn", digest.alias("digest")).agg(F.bit_or("side").alias("sides"))
-    forks = versions.where(F.col("sides") != _BOTH).groupBy("conv_id").agg(F.min("turn").alias("forks_at"))
-    keys = turns.select("key").distinct().withColumn("conv_id", F.col("key")["conv_id"])
-    return lookup(keys, forks, "conv_id", "inner", match_nulls=True).select("key", "forks_at")
+    versions = turns.select("key.*", "turn", "side", digest.alias("digest"))
+    versions = versions.groupBy("conv_id", "part", "piece", "turn", "digest").agg(F.bit_or("side").alias("sides"))
+    differs_at = F.min(F.when(F.col("sides") != _BOTH, F.col("turn"))).alias("differs_at")
+    parts = versions.groupBy("conv_id", "part", "piece").agg(F.count("*").alias("n_turns"), differs_at)
+    return parts.select(F.struct("conv_id", "part", "piece").alias("key"), "n_turns", "differs_at")
+
+
+def _in_pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Sort turns over many tasks and number runs of them as pieces. Saving fixes the numbers for retried tasks."""
+    ordered = turns.distinct().orderBy("key", "turn", "role", "text", "side")
+    piece = F.expr(f"monotonically_increasing_id() div {turns_per_row}")
+    return stage(ordered.withColumn("key", F.col("key").withField("piece", piece))).rows
+
+
+def _forks(keys: DataFrame, compared: DataFrame) -> DataFrame:
+    """Return each `key` with the turn at which its conversation forks."""
+    conv_id = F.col("key")["conv_id"].alias("conv_id")
+    forks = compared.groupBy(conv_id).agg(F.min("differs_at").alias("forks_at"))
+    return lookup(keys.select("key", conv_id), forks, "conv_id", "inner", match_nulls=True).select("key", "forks_at")
 
 
 def _rendered(turns: str, template: ChatTemplate) -> Column:

@@ -48,7 +48,7 @@ def test_odd_turns(spark):
     chosen = [(1, 0, "user", None), (1, 0, "user", None), (1, 1, None, "a")]
     chosen += [(2, 0, "assistant", "b"), (None, None, "user", "c")]
     rejected = [(1, 0, "user", ""), (1, 1, "user", "y"), (1, 1, "user", "x"), (None, None, "user", "c")]
-    found = formatted(spark, chosen, rejected, PLAIN).drop("part", "n_prompt_turns", "rejected_mask")
+    found = formatted(spark, chosen, rejected, PLAIN).drop("part", "piece", "n_prompt_turns", "rejected_mask")
     assert bag(found) == bag(
         [
             (1, 1, "[user]/", "[unknown]a/", "[user]x/[user]y/", []),
@@ -68,6 +68,20 @@ def test_a_long_conversation_continues_in_further_rows(spark):
     assert all("".join(row[name] for row in parts) == whole[name] for name in ("prompt", "chosen", "rejected"))
 
 
+def test_very_many_turns_with_one_number_continue_in_further_rows(spark):
+    chosen = [(None, n % 3, "assistant", f"text {n}") for n in range(300)] + [(1, 0, "user", "same")] * 50
+    rejected = [(conv_id, turn, role, text + "!" * turn) for conv_id, turn, role, text in chosen]
+    whole = {row.conv_id: row for row in formatted(spark, chosen, rejected, PLAIN).collect()}
+    [small, *pieces] = formatted(spark, chosen, rejected, PLAIN, 10).orderBy(F.desc("conv_id"), "piece").collect()
+    assert small == whole[1]
+    assert {row.forks_at for row in pieces} == {1}
+    assert max((row.prompt + row.chosen + row.rejected).count("/") for row in pieces) <= 10
+    for name in ("prompt", "chosen", "rejected"):
+        assert "".join(row[name] for row in pieces) == whole[None][name]
+    trained = [row.chosen[start:end] for row in pieces for start, end in row.chosen_mask]
+    assert trained == [whole[None].chosen[start:end] for start, end in whole[None].chosen_mask]
+
+
 def test_the_texts_are_shuffled_once(spark, capsys):
     turns = [(i, n, "assistant", f"{i} {n}") for i in range(5) for n in range(3)]
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
