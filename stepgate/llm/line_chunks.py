@@ -52,18 +52,18 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
         suspects = lookup(places, repeated, "hash", "left_semi").groupBy(KEY)
         suspects = scratch.keep(stage(suspects.agg(F.sort_array(F.collect_set("number")).alias("numbers")))).rows
 
-    # Both uses of this join take each row as one value, so Spark prunes neither and they share one shuffle.
-    # With keys of exactly one type no join needs a cast, and that shuffle serves the last join too.
-    key = doc_key().cast(suspects.schema[KEY].dataType).alias(KEY)
-    joined = docs.select(key, F.struct("*").alias("row")).join(suspects, KEY, "left")
+    # Both joins take each row as one value, with a key that needs no cast, so they share one shuffle.
+    # Each reads straight from it, which lets Spark split the partition of a row that is repeated very often.
+    keyed = docs.select(doc_key().cast(suspects.schema[KEY].dataType).alias(KEY), F.struct("*").alias("row"))
     row = let(F.col("row"), lambda whole: whole)
-    chunks = joined.where(F.col("numbers").isNotNull()).select(KEY, "numbers", row["text"].alias("text"))
+    chunks = keyed.join(suspects, KEY).select(KEY, "numbers", row["text"].alias("text"))
     equal = chunks.select(KEY, F.inline(of_chunks(nominated))).groupBy("chunk")
     firsts = equal.agg(F.min(F.struct(KEY, "number")).alias("first"))
     staying = firsts.select("first.*").groupBy(KEY).agg(F.collect_set("number").alias("staying"))
-    packed, removed = unused_name(docs, "row"), F.array_except("numbers", F.coalesce("staying", F.array()))
-    removed = F.coalesce(removed, F.array()).alias("removed_chunks")
-    marked = joined.join(staying, KEY, "left").select(row.alias(packed), removed)
+    going = F.array_except("numbers", F.coalesce("staying", F.array())).alias("going")
+    removals = lookup(suspects, staying, KEY).select(KEY, going)
+    packed, removed = unused_name(docs, "row"), F.coalesce("going", F.array()).alias("removed_chunks")
+    marked = keyed.join(removals, KEY, "left").select(row.alias(packed), removed)
     others = [column(packed)[name].alias(name) for name in docs.columns if name.lower() != "removed_chunks"]
 
     def result(rest: Column, n_removed: Column) -> Column:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import random
 import re
+from collections import Counter
 from contextlib import redirect_stdout
 
 import pyarrow.parquet as pq
@@ -53,6 +54,29 @@ def table_rows(name: str, *columns: str, scale: str = "sf0.01") -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
+def with_a_repeated_row(spark: SparkSession, text: str) -> DataFrame:
+    """Return 4,000 rows of which half are one row without an id, repeated; the others are all different."""
+    is_repeat = F.col("id") % 2 == 0
+    own_text = F.concat_ws("\n", *(F.sha2(F.concat(F.lit(line), "id"), 256) for line in "ab"))
+    return spark.range(0, 4000, numPartitions=8).select(
+        F.when(~is_repeat, F.col("id")).alias("doc_id"), F.when(is_repeat, text).otherwise(own_text).alias("text")
+    )
+
+
+def rows_per_task(df: DataFrame) -> list[int]:
+    """Run a query without broadcasts, and with thresholds under which a small hot key counts as skewed."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
+    }
+    with session_settings(df.sparkSession, settings):
+        return list(Counter(row.task for row in df.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
 def shuffles_of(df: DataFrame, column: str) -> int:
     """Count the shuffles that carry a column when nothing is small enough to broadcast."""
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}

@@ -3,7 +3,7 @@ import random
 from stepgate.llm import jobs
 from stepgate.llm.line_chunks import _chunks, remove_repeated_chunks
 from stepgate.sources.files import read_table
-from tests.llm.corpus import documents, odd_rows, prose, shuffles_of, table_rows
+from tests.llm.corpus import documents, odd_rows, prose, rows_per_task, shuffles_of, table_rows, with_a_repeated_row
 from tests.support import bag, data_dir
 
 
@@ -64,6 +64,12 @@ def test_the_job_matches_brute_force(spark):
     assert bag(found) == bag(brute_force(spark, table_rows("documents", "doc_id", "text")))
 
 
+def test_a_row_that_is_repeated_very_often_is_shared_among_tasks(spark):
+    sizes = rows_per_task(remove_repeated_chunks(with_a_repeated_row(spark, "\n".join(lines(1, 100)))))
+    assert sum(sizes) == 4000
+    assert max(sizes) < 1000
+
+
 def test_the_texts_are_shuffled_once(spark):
     cleaned = remove_repeated_chunks(read_table(spark, data_dir("sf0.001"), "documents"))
     assert shuffles_of(cleaned, "row") == 1
