@@ -75,9 +75,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance:
     """
     key = unused_name(docs, KEY)
     kept = _leaders(docs, shingle_words, max_distance)[1].select(F.col("leader").alias(key)).distinct()
-    # With keys of exactly one type the join needs no cast, and its shuffle serves the deduplication too.
+    # Repeated rows collapse before the shuffle. With keys of exactly one type, that shuffle serves the join too.
     keyed = docs.withColumn(key, doc_key().cast(kept.schema[key].dataType))
-    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
+    return keyed.dropDuplicates([key]).join(kept, key, "left_semi").drop(key)
 
 
 def close_pairs(fingerprints: DataFrame, n_fingerprints: int, max_distance: int) -> DataFrame:

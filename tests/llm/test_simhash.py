@@ -7,8 +7,9 @@ from xxhash import xxh64_intdigest
 
 from stepgate.llm import jobs
 from stepgate.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicate_groups
-from tests.llm.corpus import documents, odd_rows, prose, shuffles_of, table_rows
-from tests.support import bag, data_dir, frame
+from stepgate.session import session_settings
+from tests.llm.corpus import documents, odd_rows, prose, shuffles_of, table_rows, with_a_repeated_row
+from tests.support import bag, data_dir, final_plan, frame
 
 
 def plain_fingerprint(text):
@@ -70,12 +71,20 @@ def test_one_row_of_each_group_stays(spark):
     docs = documents(spark, rows)
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert shuffles_of(kept, "text") == 1 + shuffles_of(docs, "text")
+    # Once repeated rows have collapsed, a text travels in an aggregation buffer named `first`.
+    assert shuffles_of(kept, "(?:text|first)") == 1 + shuffles_of(docs, "text")
     leaders = {(doc_id, value) for doc_id, value, component in brute_force(rows) if doc_id == component}
     expected = {(doc_id, value) for doc_id, value in leaders if (doc_id, value) != (None, 0)}
     assert bag((row.doc_id, plain_fingerprint(row.text)) for row in kept.collect()) == bag(expected)
 
 
+def test_repeated_rows_collapse_before_the_texts_are_shuffled(spark):
+    kept = drop_near_duplicates(with_a_repeated_row(spark, prose(1, 50)))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert re.search(r"(?s)Exchange hashpartitioning\(doc_key.*partial_first\(text", final_plan(kept))
+    assert kept.count() == 2001
+
+
 def test_a_single_shingle_is_hashed_as_spark_hashes_it(spark):
     row = spark.range(1).select(fingerprint(F.lit("A  b c")), F.xxhash64(F.lit("a b c"))).first()
     assert row[0] == row[1]
