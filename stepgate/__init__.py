@@ -17,6 +17,7 @@ from stepgate.plans.config import (
 )
 from stepgate.plans.fleet import run_all
 from stepgate.plans.runner import JobFailed, JobRun, run_job, run_pipeline
+from stepgate.sources.origins import SourceRebuilt
 from stepgate.sources.storage import scratch_scope
 from stepgate.sources.warehouse import Warehouse
 
@@ -33,6 +34,7 @@ __all__ = [
     "RuleViolation",
     "SchemaMismatch",
     "Source",
+    "SourceRebuilt",
     "Step",
     "TargetType",
     "Warehouse",

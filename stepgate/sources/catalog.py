@@ -8,6 +8,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructField, StructType
 
@@ -18,6 +19,7 @@ log = logging.getLogger(__name__)
 
 SESSION_CATALOG = "spark_catalog"
 BATCH_COLUMN = "_batch_id"
+NO_BATCH = -1
 BUCKET_COLUMN = "_bucket"
 # The columns by which stored targets are partitioned; readers do not see them.
 HIDDEN_COLUMNS = (BATCH_COLUMN, BUCKET_COLUMN)
@@ -118,14 +120,39 @@ class CatalogTable:
         return replace(self, name=f"{self.name}_new_{unique_name()}")
 
     def swap_for(self, incoming: CatalogTable) -> None:
-        """Give this name to another table. Between the two commands it resolves to nothing."""
+        """Give this name to another table, which must be complete.
+
+        For a moment the name resolves to nothing. The other table waits under an agreed name by then,
+        so `finish_swap` can go on from there if this is cut off.
+        """
+        self._successor.forget()
+        incoming._rename(self._successor.name)
         if self.exists() and describe_table(self.spark, self.identifier)["type"] != "EXTERNAL":
             # Dropping a managed table would delete files that something else wrote.
             aside = f"{self.name}_old_{unique_name()}"
             self._rename(aside)
             log.warning("The rows of the managed table %s are kept as %s", self.identifier, aside)
         self.forget()
-        incoming._rename(self.name)
+        self.finish_swap()
+
+    def finish_swap(self) -> bool:
+        """Put the waiting table in place of a missing one, and tell whether the name resolves now."""
+        if self._successor.exists():
+            try:
+                self._successor._rename(self.name)
+            except AnalysisException:
+                # Another application may have finished the same swap.
+                if not self.exists():
+                    raise
+        return self.exists()
+
+    def settle_swap(self) -> None:
+        """Before a write: finish a swap that was cut off, or call it off if the old table is still there."""
+        if self._successor.exists():
+            if self.exists():
+                self._successor.forget()
+            else:
+                self.finish_swap()
 
     def forget(self) -> None:
         """Take an external table out of the catalog; its files stay."""
@@ -151,14 +178,24 @@ class CatalogTable:
         partition = f"PARTITION ({quote(column)} = {value:d})"
         self.spark.sql(f"ALTER TABLE {self.identifier} {partition} SET LOCATION :path", {"path": path})
 
-    def folders_in_use(self) -> list[str]:
-        """Return the folders whose files the table shows now."""
-        return sorted({unquote(file).rpartition("/")[0] for file in self.spark.table(self.identifier).inputFiles()})
+    def last_batch(self) -> int:
+        """Return the greatest batch that the table has, or `NO_BATCH`."""
+        partitions = self.spark.sql(f"SHOW PARTITIONS {self.identifier}").collect()
+        return max((int(partition.partition("=")[2]) for (partition,) in partitions), default=NO_BATCH)
+
+    def folders_in_use(self, partitions: str = "true") -> list[str]:
+        """Return the folders whose files the table shows now, in the `partitions` that meet a condition."""
+        files = self.spark.table(self.identifier).where(partitions).inputFiles()
+        return sorted({unquote(file).rpartition("/")[0] for file in files})
 
     def update_comment(self, present: dict, comment: str | None) -> None:
         if comment is not None and comment != present.get("comment", ""):
             self.spark.sql(f"COMMENT ON TABLE {self.identifier} IS :comment", {"comment": comment})
 
+    @property
+    def _successor(self) -> CatalogTable:
+        return replace(self, name=f"{self.name}__stepgate_successor")
+
     def _is_plain_table_of(self, present: dict, schema: StructType) -> bool:
         return (
             present["type"] == "EXTERNAL"

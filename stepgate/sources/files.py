@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# Spark's file source would pass over a new file that is dated a week before the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "100000d"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
@@ -22,11 +25,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, folder: str, schema: StructType | str, **options) -> DataFrame:
-    """Stream the Parquet files that land in a folder.
+    """Stream the Parquet files that land in a folder, whatever their dates.
 
     `options` go to Spark's file source; `maxBytesPerTrigger` bounds the size of a batch.
     """
-    return spark.readStream.schema(schema).options(**options).parquet(folder)
+    return spark.readStream.schema(schema).options(**FILES_OF_ANY_AGE | options).parquet(folder)
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:

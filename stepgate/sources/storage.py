@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -46,17 +46,29 @@ def ensure_folder(spark: SparkSession, path: str) -> str:
     return path
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """Read a small file without a Spark job, or return None if it is missing."""
+    file_system, source = on_file_system(spark, path)
+    if not file_system.exists(source):
+        return None
+    with closing(file_system.open(source)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write or replace a small file without a Spark job. A crash may leave only the start of it."""
+    file_system, target = on_file_system(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(text.encode())
+
+
 def write_once(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file whole or not at all, without a Spark job. One that is already there stays."""
+    """Write a small file whole or not at all. One that is already there stays."""
     file_system, target = on_file_system(spark, path)
     if file_system.exists(target):
         return
     draft = target.getParent().suffix(f"/.{unique_name()}")
-    stream = file_system.create(draft)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
+    write_text(spark, draft.toString(), text)
     if not file_system.rename(draft, target):
         raise OSError(f"Could not write {path}")
 

@@ -7,12 +7,15 @@ Here every write goes to a new folder, and one catalog command then makes that f
 from __future__ import annotations
 
 import hashlib
+import json
 import re
 import threading
 from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
+from typing import TypeVar
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +28,7 @@ from stepgate.sources.catalog import (
     BUCKET_COLUMN,
     BUCKETS_PROPERTY,
     HIDDEN_COLUMNS,
+    NO_BATCH,
     PROGRESS_PROPERTY,
     SESSION_CATALOG,
     CatalogTable,
@@ -32,13 +36,17 @@ from stepgate.sources.catalog import (
     layout,
     recorded_progress,
 )
-from stepgate.sources.files import local_frame, pattern_for, stream_folder
+from stepgate.sources.files import FILES_OF_ANY_AGE, local_frame, pattern_for, stream_folder
+from stepgate.sources.origins import Origin, last_batch_taken
 from stepgate.sources.storage import NewFolder, on_file_system, saved_briefly, shared_folder, unique_name
 
+Found = TypeVar("Found")
+
 _THREE_PARTS = re.compile(r"\.".join([r"(`[^`.]+`|[^`.]+)"] * 3))
 # The location of a table that a warehouse wrote: the folder of all its versions, and its own one.
 _VERSIONED_LOCATION = re.compile(r"(.*\.versions(?:\.split)?)/([^/]+)(?:/[^/]+)?")
 _VERSIONS_KEPT = 2
+_LONGEST_LABEL = 60
 _SIDE_COLUMN = "goes_to_second_table"
 _LISTING = (
     "table_name STRING, column_index INT, column_name STRING, data_type STRING, "
@@ -90,6 +98,7 @@ class Warehouse:
             name: schema_prefix + (f"{name}__" if uses[real.lower()] > 1 else "")
             for name, real in self._catalogs.items()
         }
+        self._own_schema = f"{schema_prefix}stepgate"
         self._root = root and root.rstrip("/")
         self._schema_folders: dict[str, str] = {}
         self._own_versions: dict[tuple[str, str], deque[NewFolder]] = defaultdict(deque)
@@ -108,7 +117,7 @@ class Warehouse:
         return ".".join(map(quote, parts)) if parts else name
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(self.resolve(name))
+        return self.spark.catalog.tableExists(self.resolve(name)) or self._finish_swap(name)
 
     def is_readable(self, name: str) -> bool:
         """Like `exists`, for any source: also a path such as parquet.`/data`, or a name in an unknown catalog."""
@@ -126,7 +135,7 @@ class Warehouse:
 
     def describe(self, name: str) -> dict:
         """Return what the catalog records for a table: columns, comments, location and so on."""
-        return describe_table(self.spark, self.resolve(name))
+        return self._look_up(name, partial(describe_table, self.spark))
 
     def list_columns(self, *names: str) -> DataFrame:
         """Return the catalog's entry for each column of these tables, as the config analyses take it."""
@@ -143,7 +152,7 @@ class Warehouse:
 
     def read_with_hidden(self, name: str) -> DataFrame:
         """Like `read`, with the column by which the table is partitioned into batches or buckets."""
-        return self.spark.read.table(self.resolve(name))
+        return self._look_up(name, self.spark.read.table)
 
     def count(self, name: str) -> int | None:
         """Return the number of rows in a table, or None if there is no such table."""
@@ -153,19 +162,31 @@ class Warehouse:
         """Read a batched table as it was before a batch, even if that batch is being replayed."""
         return self.read_with_hidden(name).where(F.col(BATCH_COLUMN) < batch_id).drop(BATCH_COLUMN)
 
-    def read_stream(self, name: str, **options) -> DataFrame:
+    def read_stream(self, name: str, reader: str | None = None, **options) -> DataFrame:
         """Stream a table that something else writes, or the batches that a stream has appended to one.
 
         The latter are those that the catalog shows now, so nothing half-written or refused is ever
-        passed on. Read the table again for each start.
+        passed on. Read the table again for each start. Name the table that the stream will feed as its
+        `reader`, and the batches that this one has taken are not listed again.
         """
         description = self.describe(name) if self._in_session_catalog(name) else {}
         if not _VERSIONED_LOCATION.fullmatch(description.get("location", "")):
-            return self.spark.readStream.options(**options).table(self.resolve(name))
+            return self.spark.readStream.options(**FILES_OF_ANY_AGE | options).table(self.resolve(name))
         if not recorded_progress(description) or description.get("partition_columns") != [BATCH_COLUMN]:
             raise ValueError(f"{name} is a stored target whose rows get replaced, and can only be read as a batch")
-        folders = self._table(name).folders_in_use() or [description["location"]]
-        return stream_folder(self.spark, pattern_for(folders), self.read(name).schema, **options)
+        table = self._table(name)
+        reader_progress = reader and self.exists(reader) and self.progress_folder(reader)
+        taken = last_batch_taken(self.spark, reader_progress, table.identifier) if reader_progress else NO_BATCH
+        origin = Origin(table.identifier, recorded_progress(description), taken, table.last_batch())
+        folders = table.folders_in_use(f"{BATCH_COLUMN} > {origin.after} AND {BATCH_COLUMN} <= {origin.last}")
+        pattern = pattern_for(folders or [description["location"]])
+        return stream_folder(self.spark, pattern, self.read(name).schema, **options, **origin.as_option())
+
+    def own_table(self, *purpose: str) -> str:
+        """Return the name of a table for the library's own records, apart from those of other warehouses."""
+        label = re.sub(r"(?a)\W", "_", "_".join(purpose))[:_LONGEST_LABEL]
+        digest = hashlib.sha256(json.dumps([sorted(self._catalogs.items()), purpose]).encode()).hexdigest()
+        return f"{SESSION_CATALOG}.{self._own_schema}.{label}_{digest[:12]}".lower()
 
     def progress_folder(self, name: str) -> str | None:
         """Return the folder in which the stream that feeds a table keeps its progress, if one does."""
@@ -237,7 +258,8 @@ class Warehouse:
     def publish_split(self, split: Split) -> None:
         """Replace two tables from a single pass over their common input."""
         for table, path, schema in self._write_split(split):
-            table.point_at(path, schema)
+            with self._catalog_lock:
+                table.point_at(path, schema)
 
     def move_to_first(self, split: Split) -> None:
         """Divide the rows of the second table anew, adding those for the first as one more batch of it.
@@ -251,12 +273,13 @@ class Warehouse:
             raise ValueError(f"{split.first} and {split.second} must be published tables, not streamed or merged ones")
         batch_id = 1 + int(hashlib.sha256(source["location"].encode()).hexdigest()[:15], 16)
         (first, moved, _), (second, remaining, schema) = self._write_split(split)
-        if not target.get("partition_columns"):
-            batched = StructType([*self.read(split.first).schema, StructField(BATCH_COLUMN, LongType())])
-            first.point_at_partitions(target["location"], batched, {0: target["location"]}, {})
-        first.add_batch(moved, batch_id)
-        first.move_partition(BATCH_COLUMN, batch_id, moved)
-        second.point_at(remaining, schema)
+        with self._catalog_lock:
+            if not target.get("partition_columns"):
+                batched = StructType([*self.read(split.first).schema, StructField(BATCH_COLUMN, LongType())])
+                first.point_at_partitions(target["location"], batched, {0: target["location"]}, {})
+            first.add_batch(moved, batch_id)
+            first.move_partition(BATCH_COLUMN, batch_id, moved)
+            second.point_at(remaining, schema)
 
     @contextmanager
     def rebuilding(self, name: str) -> Iterator[str]:
@@ -358,7 +381,24 @@ class Warehouse:
         with self._catalog_lock:
             if schema not in self._schema_folders:
                 self._schema_folders[schema] = self._open_schema(schema)
-        return CatalogTable(self.spark, schema, table)
+            found = CatalogTable(self.spark, schema, table)
+            found.settle_swap()
+        return found
+
+    def _look_up(self, name: str, fetch: Callable[[str], Found]) -> Found:
+        try:
+            return fetch(self.resolve(name))
+        except AnalysisException:
+            if not self._finish_swap(name):
+                raise
+        return fetch(self.resolve(name))
+
+    def _finish_swap(self, name: str) -> bool:
+        """Bring back a table that is missing because its swap was cut off; tell whether it is there now."""
+        if not (self.is_storable(name) and self._in_session_catalog(name)):
+            return False
+        with self._catalog_lock:
+            return CatalogTable(self.spark, *self._parts(name)[1:]).finish_swap()
 
     def _open_schema(self, schema: str) -> str:
         identifier = f"{SESSION_CATALOG}.{quote(schema)}"

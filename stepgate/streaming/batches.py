@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from stepgate.session import session_settings
+from stepgate.sources.origins import origins_of
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,6 +21,13 @@ _STATE_ON_DISK = {
 }
 
 
+class StateChange(NamedTuple):
+    """How many entries one start of a stream wrote to its running state, and how many it let go of."""
+
+    updated: int
+    removed: int
+
+
 def state_settings(spark: SparkSession, small_state_partitions: int | None) -> dict[str, str]:
     """Return the settings for a query with a key per input row, or for one with only thousands of keys.
 
@@ -36,13 +45,17 @@ def catch_up(
     handle_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
     settings: Mapping[str, str] | None = None,
-) -> None:
+) -> StateChange:
     """Process all input that is available now, starting from the saved progress, and stop.
 
     After a crash the last batch comes again under the same id, so `handle_batch` must be safe to
     repeat. An error that it raises reaches the caller as it is, and leaves that batch to the next
-    start. `settings` apply to this query only.
+    start. `settings` apply to this query only. If the stream reads a table that was rebuilt since the
+    last start, `SourceRebuilt` is raised before any row is taken.
     """
+    spark, origins = stream.sparkSession, origins_of(stream)
+    for origin in origins:
+        origin.claim(spark, progress_folder)
     errors: list[Exception] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -54,7 +67,7 @@ def catch_up(
 
     writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(availableNow=True)
     # A query copies the session's settings when it starts.
-    with session_settings(stream.sparkSession, settings or {}):
+    with session_settings(spark, settings or {}):
         query = writer.start(checkpointLocation=f"{progress_folder}/checkpoint")
     try:
         query.awaitTermination()
@@ -64,3 +77,7 @@ def catch_up(
         raise
     finally:
         query.stop()
+    for origin in origins:
+        origin.mark_taken(spark, progress_folder)
+    states = [state for progress in query.recentProgress for state in progress.stateOperators]
+    return StateChange(sum(state.numRowsUpdated for state in states), sum(state.numRowsRemoved for state in states))

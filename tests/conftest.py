@@ -3,10 +3,12 @@ from __future__ import annotations
 import pytest
 
 from stepgate import Warehouse
+from stepgate.operators import ordered
 from stepgate.session import local_session
 from stepgate.sources import storage
+from stepgate.sources.files import stream_folder
 from tests import hostile_tables
-from tests.support import data_dir
+from tests.support import data_dir, frame
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,26 @@ def lake(spark) -> Warehouse:
     return Warehouse.sandbox(spark, "lake")
 
 
+@pytest.fixture
+def land(spark, tmp_path):
+    """Land each list of rows as one file, and return a stream that takes one file per batch."""
+
+    def deliver(*files, columns="id INT, v INT", feed=""):
+        folder = tmp_path / feed
+        folder.mkdir(exist_ok=True)
+        for rows in files:
+            frame(spark, columns, rows).coalesce(1).write.mode("append").parquet(str(folder))
+        return stream_folder(spark, str(folder), columns, maxFilesPerTrigger=1)
+
+    return deliver
+
+
+@pytest.fixture
+def small_slices(monkeypatch):
+    """Cut hot keys up even in tables as small as those of the tests."""
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 5)
+
+
 @pytest.fixture
 def checkpoints_in(spark, monkeypatch):
     """A function that moves the shared folder, for one test, to where the test can look into it."""

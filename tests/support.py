@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -70,6 +71,14 @@ def run_side_by_side(spark: SparkSession, jobs: Mapping[str, Callable], folder:
         return {name: pool.submit(run, job) for name, job in jobs.items()}
 
 
+def forget_last_commit(lake, name: str) -> None:
+    """Leave the checkpoint of a streamed table as a crash just before the end of the last batch would."""
+    commits = Path(urlparse(lake.progress_folder(name)).path) / "checkpoint" / "commits"
+    last = max(int(path.name) for path in commits.glob("[0-9]*"))
+    for file in (str(last), f".{last}.crc"):
+        (commits / file).unlink(missing_ok=True)
+
+
 def final_plan(df: DataFrame) -> str:
     """Run a query and return the plan that adaptive execution ended up with."""
     df.collect()
