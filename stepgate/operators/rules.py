@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -120,6 +122,20 @@ def keep_passing(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return df
 
 
+def guard(df: DataFrame, rules: Sequence[Rule], name: str) -> DataFrame:
+    """Apply the drop rules, and fail the query that meets a row which breaks a fail rule.
+
+    This is for rows that cannot be counted beforehand. The tests form one expression, so that no
+    drop rule is moved ahead of a fail rule.
+    """
+    verdict = reduce(and_, (rule.passes for rule in rules if rule.action == Action.DROP), F.lit(True))
+    for rule in reversed(rules):
+        if rule.action == Action.FAIL:
+            message = f"A row of {name} breaks the fail rule {rule.name!r} ({rule.condition})"
+            verdict = F.when(rule.passes, verdict).otherwise(F.raise_error(F.lit(message)))
+    return df.where(verdict)
+
+
 def count_rules(df: DataFrame, rules: Sequence[Rule]) -> RuleCounts:
     """Count the failures of all rules in one pass that reads only the columns they use."""
     totals = df.select(*_outcomes(rules)).agg(*_counters(rules)).first()

@@ -8,6 +8,7 @@ from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
+from graphlib import CycleError, TopologicalSorter
 from typing import Any
 
 from pyspark.errors import PySparkException
@@ -71,7 +72,7 @@ class ConfigError(ValueError):
 
 @dataclass(frozen=True)
 class Source:
-    """A table or an earlier target, and the alias under which the transformation gets it."""
+    """A table or another step's target, and the alias under which the transformation gets it."""
 
     name: str
     alias: str | None = None
@@ -135,7 +136,7 @@ class Step:
 
 @dataclass(frozen=True)
 class Job:
-    """One row of a config table: steps that run in the order listed."""
+    """One row of a config table: steps that run after those whose targets they read, and else as listed."""
 
     pipeline_id: str
     steps: Sequence[Step]
@@ -150,6 +151,22 @@ class Job:
         steps = [Step.from_config(step) for step in fields["steps"]]
         return cls(fields["pipeline_id"], steps, fields.get("pipeline_name"), fields.get("pipeline_description"))
 
+    def run_order(self) -> list[int]:
+        """Return the positions of the steps in the order to run them. Raise `CycleError` if there is none."""
+        makers: dict[str, int] = {}
+        for index, step in enumerate(self.steps):
+            makers.setdefault((step.target or "").lower(), index)
+        waiting = TopologicalSorter()
+        for index, step in enumerate(self.steps):
+            names = (source.name.lower() for source in step.sources if source.name)
+            waiting.add(index, *(makers[name] for name in names if name in makers))
+        waiting.prepare()
+        order, ready = [], []
+        while ready := sorted([*ready, *waiting.get_ready()]):
+            order.append(ready.pop(0))
+            waiting.done(order[-1])
+        return order
+
     def validate(self, spark: SparkSession, registry: Registry) -> None:
         """Raise `ConfigError` with every fault that can be seen without reading any data."""
         targets = [(step.target or "").lower() for step in self.steps]
@@ -157,11 +174,16 @@ class Job:
             f"step {index} {problem}"
             for index, step in enumerate(self.steps)
             for problem in (
-                *_wiring_problems(step, set(targets[:index]), set(targets[index:])),
+                *_wiring_problems(step, set(targets[:index])),
                 *_call_problems(step, registry),
                 *_target_problems(spark, step),
             )
         ]
+        try:
+            self.run_order()
+        except CycleError as error:
+            circle = " -> ".join(repr(self.steps[index].target) for index in error.args[1])
+            problems.append(f"its steps feed one another in a circle: {circle}")
         if problems:
             raise ConfigError(self.pipeline_id, problems)
 
@@ -189,14 +211,12 @@ def _refuse_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
-def _wiring_problems(step: Step, earlier_targets: set[str], pending_targets: set[str]) -> Iterator[str]:
+def _wiring_problems(step: Step, earlier_targets: set[str]) -> Iterator[str]:
     if step.target and step.target.lower() in earlier_targets:
         yield f"makes {step.target!r} a second time"
     for source in step.sources:
         if not source.name:
             yield "has a source without a name"
-        elif source.name.lower() in pending_targets - earlier_targets:
-            yield f"reads {source.name!r} before it is made"
     for alias, uses in Counter(source.alias for source in step.sources).items():
         if uses > 1:
             yield f"uses the alias {alias!r} for {uses} sources"

@@ -23,15 +23,14 @@ def refresh_plan(job: Job, targets: Collection[str]) -> list[Reason]:
     if unknown := sorted(selected - set(made)):
         raise ConfigError(job.pipeline_id, [f"no step makes {name!r}" for name in unknown])
 
-    plan, changed = [], set()
-    for name, sources in zip(made, reads):
-        unselected = Reason.DOWNSTREAM if sources & changed else Reason.UNTOUCHED
-        plan.append(Reason.SELECTED if name in selected else unselected)
-        if plan[-1] != Reason.UNTOUCHED:
-            changed.add(name)
+    order, plan, changed = job.run_order(), [Reason.UNTOUCHED] * len(made), set()
+    for index in order:
+        if made[index] in selected or reads[index] & changed:
+            plan[index] = Reason.SELECTED if made[index] in selected else Reason.DOWNSTREAM
+            changed.add(made[index])
 
     needed: set[str] = set()
-    for index in reversed(range(len(plan))):
+    for index in reversed(order):
         if plan[index] == Reason.UNTOUCHED and not job.steps[index].is_stored and made[index] in needed:
             plan[index] = Reason.VIEW_NEEDED
         if plan[index] != Reason.UNTOUCHED:

@@ -23,7 +23,7 @@ from stepgate.plans.refresh import Reason, refresh_plan
 from stepgate.sources.files import local_frame
 from stepgate.sources.storage import NewFolder
 from stepgate.sources.warehouse import Warehouse
-from stepgate.streaming.targets import append_stream
+from stepgate.streaming.targets import append_stream, checked_stream
 
 # The session settings from which `run_pipeline` takes what it is not told.
 PIPELINE_ID_SETTING = "pipeline_id"
@@ -156,16 +156,17 @@ def run_job(
     refresh: Collection[str] | None = None,
     full_refresh: bool = False,
 ) -> JobRun:
-    """Validate a job and run its steps in order.
+    """Validate a job and run each of its steps after those whose targets it reads, however they are listed.
 
     A faulty config or a missing source raises `ConfigError` before anything is written. A step that
     fails raises `JobFailed`: its target stays as it was, later steps do not run, earlier targets stay
     published, and nothing is retried.
 
     The sources named in `streamed` are read as streams, so the `table` targets made from them get
-    only new rows appended; such a table can be streamed in turn. A `full_refresh` rebuilds them from
-    the start. `refresh` names the targets to bring up to date, by `refresh_plan`, and `only_steps`
-    resumes a stopped run with the steps that `history.resume_plan` lists.
+    only new rows appended; such a table can be streamed in turn. A temporary view between the two
+    checks each batch once for all its readers. A `full_refresh` starts all of them over. `refresh`
+    names the targets to bring up to date, by `refresh_plan`, and `only_steps` resumes a stopped run
+    with the steps that `history.resume_plan` lists.
 
     While the job runs, SQL can read its temporary views by name, unless `session_views` is off because
     other jobs share the session. A `dry_run` stores nothing: it treats every target as a view, and so
@@ -175,15 +176,17 @@ def run_job(
     spark = warehouse.spark
     job.validate(spark, registry)
     run = JobRun(job, warehouse, [StepRun(index, step) for index, step in enumerate(job.steps)])
-    chosen = [step_run for step_run in run.steps if only_steps is None or step_run.index in only_steps]
+    chosen = [run.steps[index] for index in job.run_order() if only_steps is None or index in only_steps]
     if refresh is not None:
         plan = refresh_plan(job, refresh)
         chosen = [step_run for step_run in chosen if plan[step_run.index] != Reason.UNTOUCHED]
     _check_names(warehouse, job, [step_run.step for step_run in chosen])
     streams = set() if dry_run else {name.lower() for name in streamed}
 
-    def read(name: str) -> DataFrame:
-        return warehouse.read_stream(name) if name.lower() in streams else run.read(name)
+    def read(name: str, step: Step) -> DataFrame:
+        if name.lower() not in streams:
+            return run.read(name)
+        return warehouse.read_stream(name, reader=step.target if step.is_stored and not full_refresh else None)
 
     with ExitStack() as cleanup:
         if run_log and not dry_run:
@@ -192,7 +195,7 @@ def run_job(
             step = step_run.step
             step_run.started_at = _now()
             try:
-                sources = {source.alias: read(source.name) for source in step.sources}
+                sources = {source.alias: read(source.name, step) for source in step.sources}
                 result = registry[step.transformation](sources, **step.arguments)
                 step_run.counts = _publish(run, step, result, dry_run, full_refresh)
                 if session_views and not step.is_stored:
@@ -207,6 +210,11 @@ def run_job(
     return run
 
 
+def view_ledger(warehouse: Warehouse, pipeline_id: str, view: str) -> str:
+    """Return the table that holds the progress and the counts of a job's streamed view, for `rule_totals`."""
+    return warehouse.own_table("checks", pipeline_id, view.lower())
+
+
 def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
     """Read what runs have recorded in a folder, for the analyses in `history`."""
     return spark.read.schema(RUN_LOG_COLUMNS).parquet(folder, recursiveFileLookup=True)
@@ -215,8 +223,15 @@ def read_run_log(spark: SparkSession, folder: str) -> DataFrame:
 def _publish(run: JobRun, step: Step, result: DataFrame, dry_run: bool, full_refresh: bool) -> RuleCounts | None:
     if not isinstance(result, DataFrame):
         raise TypeError(f"{step.transformation} returned {type(result).__name__} instead of a DataFrame")
-    if result.isStreaming and step.target_type != TargetType.TABLE and (step.is_stored or step.rules):
-        raise ValueError("A stream can feed only a table, directly or through temporary views without rules")
+    if result.isStreaming and step.target_type == TargetType.MATERIALIZED_VIEW:
+        raise ValueError("A stream can feed only a table, directly or through temporary views")
+    if result.isStreaming and dry_run and step.rules:
+        raise ValueError("A dry run cannot count the rules of a stream that a transformation opens itself")
+    if result.isStreaming and step.rules and not step.is_stored:
+        ledger = view_ledger(run.warehouse, run.job.pipeline_id, step.target)
+        kept, counts = checked_stream(run.warehouse, step.target, ledger, result, step.rules, full_refresh)
+        run.views[step.target.lower()] = kept
+        return counts
     if dry_run or not step.is_stored:
         result, rules = with_declared_schema(result, step.rules, step.schema if step.is_stored else None)
         run.views[step.target.lower()], counts = checked_view(step.target, result, rules)

@@ -14,14 +14,16 @@ from stepgate.functions.transformations import stack
 from stepgate.operators.changes import ChangeFeed, merge_changes
 from stepgate.operators.joins import lookup
 from stepgate.operators.keys import latest_per_key
-from stepgate.operators.rules import RULE_COLUMNS, Rule, RuleCounts, watch_rules
+from stepgate.operators.rules import RULE_COLUMNS, Rule, RuleCounts, count_rules, guard, watch_rules
 from stepgate.operators.targets import with_declared_schema
+from stepgate.sources.files import local_frame
 from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from stepgate.sources.storage import ensure_folder, save, saved_briefly, scratch_scope, write_once
 from stepgate.sources.warehouse import Split, Warehouse
-from stepgate.streaming.batches import catch_up, state_settings
+from stepgate.streaming.batches import StateChange, catch_up, state_settings
 
 _BATCH_RECORD = f"batch_id BIGINT, {RULE_COLUMNS}"
+_LEDGER = "batch_id BIGINT, rows_seen BIGINT, rows_kept BIGINT"
 
 
 def append_stream(
@@ -43,14 +45,14 @@ def append_stream(
     however long ago that one came. The table itself is the memory, so no state store grows.
 
     A `full_refresh` builds the table anew from the start of the stream. The new rows and their progress
-    replace the old ones together, and only if that succeeds. Streams that read the table need one too.
+    replace the old ones together, and only if that succeeds. Streams that read the table need one too,
+    and raise `SourceRebuilt` until they get it.
     """
     if full_refresh:
         with warehouse.rebuilding(name) as incoming:
             return append_stream(warehouse, incoming, stream, rules, schema, comment, once_per)
     stream, rules = with_declared_schema(stream, rules, schema)
     progress = warehouse.open_stream_target(name, stream.schema, comment)
-    record_fields = StructType.fromDDL(_BATCH_RECORD).names
     batches: list[RuleCounts] = []
 
     def append(batch: DataFrame, batch_id: int) -> None:
@@ -60,14 +62,41 @@ def append_stream(
             kept, counts = watch_rules(batch, rules)
             warehouse.append_batch(name, kept, batch_id, check=lambda: counts().enforce(name))
         batches.append(counts())
-        if rules:
-            records = (json.dumps(dict(zip(record_fields, (batch_id, *rule)))) for rule in batches[-1].per_rule())
-            write_once(warehouse.spark, f"{_counts_folder(progress)}/{batch_id}.json", "\n".join(records))
+        _record_counts(warehouse, progress, batch_id, batches[-1])
 
     catch_up(stream, progress, append)
     return RuleCounts.total(rules, batches)
 
 
+def checked_stream(
+    warehouse: Warehouse, name: str, ledger: str, stream: DataFrame, rules: Sequence[Rule], full_refresh: bool = False
+) -> tuple[DataFrame, RuleCounts]:
+    """Check the unseen rows of the stream `name` without storing them. Return its kept rows and this start's counts.
+
+    The check reads only the rules' columns and has its own progress, so each batch is counted once
+    however many tables the result feeds. The table `ledger` gets a row per accepted batch, and
+    `rule_totals` takes its name. A batch that breaks a fail rule raises `RuleViolation` before any
+    reader has started, and is checked again by the next call. Should such rows land later, while
+    the readers run, they fail the reader's batch.
+    """
+    if full_refresh:
+        with warehouse.rebuilding(ledger) as incoming:
+            return checked_stream(warehouse, name, incoming, stream, rules)
+    progress = warehouse.open_stream_target(ledger, StructType.fromDDL(_LEDGER))
+    batches: list[RuleCounts] = []
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        counts = count_rules(batch, rules)
+        counts.enforce(name)
+        entry = local_frame(warehouse.spark, [(batch_id, counts.rows_seen, counts.rows_kept)], _LEDGER)
+        warehouse.append_batch(ledger, entry, batch_id)
+        _record_counts(warehouse, progress, batch_id, counts)
+        batches.append(counts)
+
+    catch_up(stream, progress, check)
+    return guard(stream, rules, name), RuleCounts.total(rules, batches)
+
+
 def batch_rule_counts(warehouse: Warehouse, name: str) -> DataFrame:
     """Return the counts of every rule in every batch that was appended to a table, over all starts."""
     progress = warehouse.progress_folder(name)
@@ -97,11 +126,11 @@ def keep_totals(
     keys: Keys,
     small_state_partitions: int | None = None,
     n_buckets: int = DEFAULT_BUCKETS,
-) -> None:
+) -> StateChange:
     """Keep a table equal to a streaming aggregate by `keys`.
 
     The totals live in Spark's state store, and each batch rewrites the buckets of the `KeyedTable` in
-    which some changed. There is no watermark here: a row counts however late it is. Give
+    which some changed. Without a watermark on its input, a row counts however late it is. Give
     `small_state_partitions` if the number of keys does not grow with the input.
     """
     progress = warehouse.open_stream_target(name, totals.schema, batched=False)
@@ -112,7 +141,7 @@ def keep_totals(
                 table = KeyedTable(warehouse, name, totals.schema, keys, changed.rows, n_buckets)
                 table.replace(changed.rows, changed.rows)
 
-    catch_up(totals, progress, update, "update", state_settings(totals.sparkSession, small_state_partitions))
+    return catch_up(totals, progress, update, "update", state_settings(totals.sparkSession, small_state_partitions))
 
 
 def merge_stream(
@@ -129,6 +158,13 @@ def merge_stream(
     catch_up(changes, progress, lambda batch, _: merge_changes(warehouse, name, batch, feed, n_buckets))
 
 
+def _record_counts(warehouse: Warehouse, progress: str, batch_id: int, counts: RuleCounts) -> None:
+    if counts.rules:
+        fields = StructType.fromDDL(_BATCH_RECORD).names
+        records = (json.dumps(dict(zip(fields, (batch_id, *rule)))) for rule in counts.per_rule())
+        write_once(warehouse.spark, f"{_counts_folder(progress)}/{batch_id}.json", "\n".join(records))
+
+
 def _counts_folder(progress: str) -> str:
     return f"{progress}/rule_counts"
 

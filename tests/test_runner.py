@@ -1,5 +1,6 @@
 from collections import defaultdict
 from dataclasses import replace
+from itertools import permutations
 
 import pytest
 from pyspark.sql import functions as F
@@ -165,7 +166,7 @@ FAULTS = {
     "'a.b' instead of catalog": replace(GOOD, target="a.b"),
     "'a..b' instead of catalog": replace(GOOD, target="a..b"),
     "a second time": replace(GOOD, target="LAKE.out.first"),
-    "before it is made": replace(GOOD, sources=[Source("lake.out.second")]),
+    "in a circle": replace(GOOD, sources=[Source("lake.out.second")]),
     "for 2 sources": replace(GOOD, sources=NORTH * 2),
     "no source aliased 'df'": replace(GOOD, sources=[Source("lake.raw.north", "other")]),
     "unknown transformation 'nope'": replace(GOOD, transformation="nope"),
@@ -332,3 +333,33 @@ def test_a_refresh_follows_views_in_both_directions():
     assert refresh_plan(job, ["a.B.c"]) == reasons.split()
     with pytest.raises(ConfigError, match="no step makes"):
         refresh_plan(job, ["a.b.missing"])
+
+
+def test_every_listing_of_the_steps_puts_makers_first_and_refreshes_the_same_targets():
+    job = stock_job()
+    selected = [job.steps[2].target]
+    reasons = dict(zip((step.target for step in job.steps), refresh_plan(job, selected)))
+    assert job.run_order() == list(range(len(job.steps)))
+    for steps in permutations(job.steps):
+        shuffled = replace(job, steps=steps)
+        pending = {step.target.lower() for step in steps}
+        for index in shuffled.run_order():
+            assert not pending & {source.name.lower() for source in steps[index].sources}
+            pending.remove(steps[index].target.lower())
+        assert not pending
+        assert dict(zip((step.target for step in steps), refresh_plan(shuffled, selected))) == reasons
+
+
+def test_a_step_listed_early_never_reads_the_last_run_s_rows(lake, spark):
+    job = Job("j", [Step("lake.out.end", [Source("lake.OUT.middle")]), Step("lake.out.middle", [Source("lake.raw.t")])])
+    for size in (2, 5):
+        lake.publish("lake.raw.t", spark.range(size))
+        run_job(lake, job)
+        assert lake.count("lake.out.end") == size
+
+
+def test_a_circle_is_refused_with_its_targets_before_any_write(depots):
+    circle = [Step("lake.out.a", [Source("b")]), Step("b", [Source("lake.out.a")], target_type=VIEW)]
+    with pytest.raises(ConfigError, match="circle: 'lake.out.a' -> 'b' -> 'lake.out.a'"):
+        run_job(depots, Job("j", [Step("lake.out.first", NORTH), *circle]))
+    assert not depots.exists("lake.out.first")

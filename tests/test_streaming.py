@@ -1,41 +1,24 @@
+import os
+import time
 from datetime import datetime
-from pathlib import Path
-from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
-from stepgate import Job, JobFailed, RuleViolation, Source, Step, drop, fail, run_job, warn
+from stepgate import Job, JobFailed, RuleViolation, Source, SourceRebuilt, Step, drop, fail, run_job, warn
 from stepgate.jobs.lake import METER_READS, METERS
 from stepgate.jobs.streams import feeds
-from stepgate.sources.files import stream_folder
-from stepgate.streaming.targets import append_stream, batch_rule_counts, rule_totals
-from tests.support import bag, frame
+from stepgate.plans.runner import view_ledger
+from stepgate.sources.origins import origins_of
+from stepgate.streaming.targets import append_stream, batch_rule_counts, checked_stream, rule_totals
+from tests.support import bag, forget_last_commit, frame
 
+SOURCE = "lake.test.source"
 TARGET = "lake.test.hourly_token"
 NOON, NEXT_DAY = datetime(2025, 3, 8, 12), datetime(2025, 3, 9, 12)
 READS = "meter_id BIGINT, read_at TIMESTAMP_NTZ, received_at TIMESTAMP_NTZ, usage_wh BIGINT, voltage DOUBLE"
 
 
-@pytest.fixture
-def land(spark, tmp_path):
-    """Land each list of rows as one file, and return a stream that takes one file per batch."""
-
-    def deliver(*files, columns="id INT, v INT"):
-        for rows in files:
-            frame(spark, columns, rows).coalesce(1).write.mode("append").parquet(str(tmp_path))
-        return stream_folder(spark, str(tmp_path), columns, maxFilesPerTrigger=1)
-
-    return deliver
-
-
-def forget_last_commit(lake, name):
-    """Leave the checkpoint as a crash just before the end of the last batch would."""
-    commits = Path(urlparse(lake.progress_folder(name)).path) / "checkpoint" / "commits"
-    last = max(int(path.name) for path in commits.glob("[0-9]*"))
-    for file in (str(last), f".{last}.crc"):
-        (commits / file).unlink(missing_ok=True)
-
-
 def test_rows_and_counts_are_taken_once_across_restarts_and_replays(lake, land):
     rules = [drop("positive", "v > 0"), warn("small", "v < 5")]
     assert append_stream(lake, TARGET, land([(1, 1), (1, 1)], [(2, None), (3, 9)]), rules).rows_seen == 4
@@ -184,3 +167,82 @@ def test_a_full_refresh_replaces_rows_and_progress_only_if_it_succeeds(lake, lan
     assert append_stream(lake, TARGET, land([(3, 3)])).rows_seen == 1
     append_stream(lake, "lake.test.copy", lake.read_stream(TARGET))
     assert bag(lake.read("lake.test.copy")) == bag([(2, -2), (3, 3)])
+
+
+def test_a_file_with_an_old_date_is_still_taken(lake, land, tmp_path):
+    def catch_up():
+        append_stream(lake, TARGET, land())
+        append_stream(lake, "lake.test.by_name", lake.read_stream(SOURCE))
+
+    lake.attach(SOURCE, str(tmp_path), land([(1, 1)]).schema)
+    catch_up()
+    known = set(tmp_path.glob("*.parquet"))
+    land([(2, 2)])
+    for file in set(tmp_path.glob("*.parquet")) - known:
+        os.utime(file, (time.time() - 9 * 86400,) * 2)
+    catch_up()
+    assert lake.count(TARGET) == lake.count("lake.test.by_name") == 2
+
+
+def test_the_reader_of_a_rebuilt_table_is_refused_until_it_is_rebuilt_too(lake, land):
+    def catch_up(**options):
+        append_stream(lake, "lake.test.silver", lake.read_stream(TARGET).where("v > 0").select("id"), **options)
+
+    append_stream(lake, TARGET, land([(1, 1)]))
+    catch_up()
+    append_stream(lake, TARGET, land([(2, 2)]), full_refresh=True)
+    with pytest.raises(SourceRebuilt, match="hourly_token.*full refresh"):
+        catch_up()
+    assert lake.count("lake.test.silver") == 1
+    catch_up(full_refresh=True)
+    catch_up()
+    assert bag(lake.read("lake.test.silver")) == bag([(1,), (2,)])
+
+
+def test_a_reader_is_offered_only_the_batches_that_it_lacks(lake, land):
+    silver = "lake.test.silver"
+    append_stream(lake, TARGET, land([(1, 1)], [(2, 2)]))
+    append_stream(lake, silver, lake.read_stream(TARGET, silver))
+    append_stream(lake, TARGET, land([(3, 3)]))
+    rest = lake.read_stream(TARGET, silver)
+    assert [(origin.after, origin.last) for origin in origins_of(rest)] == [(1, 2)]
+    with pytest.raises(ValueError, match="another reader"):
+        append_stream(lake, "lake.test.other", rest)
+    forget_last_commit(lake, silver)
+    append_stream(lake, silver, rest)
+    append_stream(lake, silver, lake.read_stream(TARGET, silver))
+    assert bag(lake.read(silver)) == bag([(1, 1), (2, 2), (3, 3)])
+
+
+def test_a_streamed_view_checks_each_batch_once_for_all_its_readers(lake, land, tmp_path):
+    def run(positive, **options):
+        view = Step("kept", [Source(SOURCE)], target_type="temporary_view", rules=[positive, warn("small", "v < 5")])
+        odd = Step("lake.test.odd", [Source("kept")], target_type="table", rules=[drop("odd", "id % 2 = 1")])
+        steps = [view, odd, Step(TARGET, [Source("kept")], target_type="table")]
+        return run_job(lake, Job("j", steps), streamed=[SOURCE], **options)
+
+    def totals():
+        return bag(rule_totals(lake, view_ledger(lake, "j", "Kept")).select("rule_name", "passed", "failed"))
+
+    lake.attach(SOURCE, str(tmp_path), land([(1, 1), (2, 9), (3, None)]).schema)
+    assert run(drop("positive", "v > 0")).steps[0].counts.failed == (1, 2)
+    forget_last_commit(lake, view_ledger(lake, "j", "kept"))
+    land([(4, -4), (5, 5)])
+    with pytest.raises(JobFailed, match="kept was not published.*'has value'"):
+        run(fail("has value", "v IS NULL OR v > 0"))
+    assert (lake.count(TARGET), lake.count("lake.test.odd")) == (2, 1)
+    assert totals() == bag([("positive", 2, 1), ("small", 1, 2)])
+    run(drop("positive", "v > 0"))
+    assert (bag(lake.read(TARGET)), lake.count("lake.test.odd")) == (bag([(1, 1), (2, 9), (5, 5)]), 2)
+    assert totals() == bag([("positive", 3, 2), ("small", 2, 3)])
+    run(drop("negative", "v < 0"), full_refresh=True)
+    assert (bag(lake.read(TARGET)), totals()) == (bag([(4, -4)]), bag([("negative", 1, 4), ("small", 2, 3)]))
+
+
+def test_a_bad_row_that_lands_after_the_view_s_check_reaches_no_table(lake, land):
+    rules = [drop("hiding", "v > 0"), fail("positive", "v > 0")]
+    kept, _ = checked_stream(lake, "kept", "lake.test.ledger", land([(1, 1)]), rules)
+    land([(2, 2), (3, -3)])
+    with pytest.raises(PySparkException, match="kept breaks the fail rule 'positive'"):
+        append_stream(lake, TARGET, kept)
+    assert bag(lake.read(TARGET)) == bag([(1, 1)])
