@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.functions.transformations import stack
-from stepgate.jobs.lake import METER_ATTRIBUTES, METER_CHANGES, before_cutover, open_lake
-from stepgate.operators.changes import merge_changes, version_history
+from stepgate.jobs.lake import LONG_SILENCE, METER_ATTRIBUTES, METER_CHANGES, before_cutover, open_lake
+from stepgate.operators.changes import merge_changes, validity_periods, version_history
 from stepgate.operators.gates import above_limit_at_time
+from stepgate.operators.intervals import overlap_join
+from stepgate.operators.ordered import long_gaps
 from stepgate.sources.files import read_table
 
 
@@ -48,3 +50,14 @@ def point_in_time_rule(spark: SparkSession, data_dir: str) -> DataFrame:
         tie_break="change_id",
     )
     return too_high.select("read_id", "meter_id", "usage_wh", "limit_wh", "change_id")
+
+
+def silence_tariff_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much of each long silence of a meter, whose usage nobody measured, falls under which tariff."""
+    silences = long_gaps(read_table(spark, data_dir, "meter_reads"), "meter_id", "read_at", LONG_SILENCE)
+    register = (read_table(spark, data_dir, table) for table in ("meters", "meter_changes"))
+    periods = validity_periods(*register, METER_CHANGES, ["tariff"])
+    shared = overlap_join(silences, periods, "meter_id", ("gap_start", "gap_end"), ("valid_from", "valid_to"))
+    seconds = (F.col("overlap_end") - F.col("overlap_start")).cast("bigint").alias("overlap_seconds")
+    bounds = ["gap_start", "gap_end", "overlap_start", "overlap_end"]
+    return shared.select("meter_id", *bounds, seconds, "change_id", "tariff")

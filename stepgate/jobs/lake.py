@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ TIMELY = "read_at <= received_at"
 USAGE_NOT_NEGATIVE = "usage_wh >= 0"
 VOLTAGE_IN_BAND = "voltage BETWEEN 207 AND 253"
 BILLABLE_STATUS = "status IN ('ok', 'estimated')"
+LONG_SILENCE = timedelta(hours=72)
 
 # Where one load ends and the next begins, and where training data ends.
 CUTOVER = "2025-02-01"

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stepgate.functions.transformations import stack, tagged_union
-from stepgate.jobs.lake import USAGE_NOT_NEGATIVE, open_lake
+from stepgate.jobs.lake import LONG_SILENCE, USAGE_NOT_NEGATIVE, open_lake
 from stepgate.operators.gates import hold_back_groups, remove_orphans
 from stepgate.operators.ordered import long_gaps
 from stepgate.operators.payloads import payload_split
+from stepgate.operators.rolling import trailing_totals
 from stepgate.operators.rules import drop
 from stepgate.sources.files import read_table
+from stepgate.sources.storage import save
 
 MESSAGE_MEMBERS = "meter_id BIGINT NOT NULL, read_at TIMESTAMP_NTZ NOT NULL, usage_wh BIGINT NOT NULL, status STRING"
 
@@ -48,7 +50,16 @@ def orphan_reads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_gap_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the times at which a meter was silent for more than 72 hours."""
-    return long_gaps(read_table(spark, data_dir, "meter_reads"), "meter_id", "read_at", timedelta(hours=72))
+    return long_gaps(read_table(spark, data_dir, "meter_reads"), "meter_id", "read_at", LONG_SILENCE)
+
+
+def rolling_usage_rule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the reads with more than twice the mean usage of their meter's reads in the 24 hours before."""
+    reads = read_table(spark, data_dir, "meter_reads").where(USAGE_NOT_NEGATIVE)
+    reads = save(reads.select("read_id", "meter_id", "read_at", "usage_wh").distinct()).rows
+    totals = {"window_reads": F.lit(1), "window_wh": F.col("usage_wh")}
+    compared = trailing_totals(reads, "meter_id", "read_at", "read_id", timedelta(hours=24), totals)
+    return compared.where("CAST(usage_wh AS DECIMAL(18, 0)) * window_reads > CAST(window_wh AS DECIMAL(20, 0)) * 2")
 
 
 def raw_to_typed_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -105,6 +105,20 @@ def version_history(changes: DataFrame, feed: ChangeFeed, attributes: Sequence[s
     )
 
 
+def validity_periods(initial: DataFrame, changes: DataFrame, feed: ChangeFeed, attributes: Sequence[str]) -> DataFrame:
+    """Give every upsert, and every row of the `initial` table, its `valid_from` and `valid_to`.
+
+    A period lasts until the key's next change, and is open at an end that is null. An initial row has
+    no start and no change id. Of a key's changes at one time only the one with the greatest id counts.
+    """
+    changes = feed.valid(changes).dropna(subset=feed.time).select(feed.key, *feed.version, feed.operation, *attributes)
+    events = initial.select(feed.key, *attributes).unionByName(changes, allowMissingColumns=True)
+    winners = latest_per_key(events, [feed.key, feed.time], [feed.change_id])
+    ended = Timeline.of(events, feed.key, [feed.time]).following(winners, F.col(feed.time), "valid_to")
+    periods = ended.where(~feed.is_delete.eqNullSafe(True)).withColumnRenamed(feed.time, "valid_from")
+    return periods.select(feed.key, "valid_from", "valid_to", feed.change_id, *attributes)
+
+
 def refresh_changes(df: DataFrame, keys: Keys, order: Sequence[str], value: Column, seen_before: Column) -> DataFrame:
     """Show what a refresh changes in a target that holds the `value` of each key's latest row.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -66,6 +66,24 @@ class Timeline:
         """Add the first non-null `value` among the later rows of the same key."""
         return self._nearest(df, value, name, backwards=True)
 
+    def running_totals(self, df: DataFrame, values: Mapping[str, Column], tie_break: Sequence[str] = ()) -> DataFrame:
+        """Add under each name the sum of its value, which is never null, over the key's rows up to this one."""
+        in_slice = Window.partitionBy(self.key, _SLICE).orderBy(*self.order, *tie_break)
+        so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        sliced = df.withColumn(_SLICE, self.slice_of_key())
+        inside = sliced.withColumns({name: F.sum(value).over(so_far) for name, value in values.items()})
+        if not self.hot_keys:
+            return inside.drop(_SLICE)
+
+        sums = F.struct(*(F.sum(value).alias(name) for name, value in values.items())).alias("_sums")
+        earlier = Window.partitionBy(self.key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        before = F.struct(*(F.sum(F.col("_sums")[name]).over(earlier).alias(name) for name in values))
+        # At most two rows per cut, so the size of this side is bounded by MAX_SLICES.
+        carried = sliced.where(self.is_hot()).groupBy(self.key, _SLICE).agg(sums).withColumn("_sums", before)
+        joined = lookup(inside, F.broadcast(carried), [self.key, _SLICE], match_nulls=True)
+        totals = {name: F.col(name) + F.coalesce(F.col("_sums")[name], F.lit(0)) for name in values}
+        return joined.withColumns(totals).drop(_SLICE, "_sums")
+
     def _nearest(self, df: DataFrame, value: Column, name: str, backwards: bool) -> DataFrame:
         direction, edge = (F.desc, F.min_by) if backwards else (F.asc, F.max_by)
 
@@ -76,9 +94,9 @@ class Timeline:
         if not self.hot_keys:
             return df.withColumn(name, nearest(value, [self.key], self.order))
 
-        sliced = df.withColumn(_SLICE, F.when(self._is_hot(), self.slice_number()).otherwise(0))
+        sliced = df.withColumn(_SLICE, self.slice_of_key())
         edges = (
-            sliced.where(self._is_hot() & value.isNotNull())
+            sliced.where(self.is_hot() & value.isNotNull())
             .groupBy(self.key, _SLICE)
             .agg(edge(value, F.struct(*self.order)).alias("_edge"))
         )
@@ -90,10 +108,14 @@ class Timeline:
         joined = lookup(inside, F.broadcast(carried), [self.key, _SLICE], match_nulls=True)
         return joined.withColumn(name, F.coalesce("_inside", "_carried")).drop(_SLICE, "_inside", "_carried")
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
         listed = F.col(self.key).isin([key for key in self.hot_keys if key is not None])
         return listed | F.col(self.key).isNull() if None in self.hot_keys else listed
 
+    def slice_of_key(self) -> Column:
+        """Return the slice of a hot key's row, and 0 for the rows of all other keys."""
+        return F.when(self.is_hot(), self.slice_number()).otherwise(0) if self.hot_keys else F.lit(0)
+
     def slice_number(self) -> Column:
         """Count the cuts at or before the row, by binary search."""
         position = F.struct(self.key, *self.order)
@@ -108,7 +130,7 @@ class Timeline:
         """List every slice of every hot key: those on both sides of each of its cuts."""
         cuts = df.sparkSession.range(1, numPartitions=1).select(F.posexplode(self.cuts))
         sides = F.explode(F.array(F.col("pos"), F.col("pos") + 1)).alias(_SLICE)
-        return cuts.select(F.col("col")[self.key].alias(self.key), sides).where(self._is_hot()).distinct()
+        return cuts.select(F.col("col")[self.key].alias(self.key), sides).where(self.is_hot()).distinct()
 
 
 def as_of(rows: DataFrame, versions: DataFrame, key: str, time: str, valid_from: str, tie_break: str) -> DataFrame:

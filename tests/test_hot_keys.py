@@ -8,7 +8,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stepgate.jobs import check_sql, ready_made_jobs
-from stepgate.operators import ordered
 from stepgate.operators.joins import lookup
 from stepgate.operators.keys import latest_per_key
 from stepgate.operators.ordered import Timeline, as_of
@@ -16,12 +15,6 @@ from stepgate.session import session_settings
 from tests.support import assert_matches_sql, bag, final_plan, frame
 
 
-@pytest.fixture
-def small_slices(monkeypatch):
-    """Cut hot keys up even in tables as small as those of the tests."""
-    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 5)
-
-
 def test_neighbours_across_slices_equal_those_of_a_plain_window(spark, small_slices):
     chance = random.Random(5)
     start = datetime(2025, 3, 9, 2, 30)
@@ -69,7 +62,9 @@ def test_as_of_agrees_with_a_plain_search(spark, small_slices):
     assert bag(found) == bag([(key, time, number, valid_at(key, time)) for key, time, number in rows])
 
 
-@pytest.mark.parametrize("name", ["change_history", "point_in_time_rule", "config_edit_diff"])
+@pytest.mark.parametrize(
+    "name", ["change_history", "point_in_time_rule", "config_edit_diff", "rolling_usage_rule", "silence_tariff_overlap"]
+)
 def test_jobs_give_the_same_rows_when_their_hot_keys_are_cut(spark, hostile_dir, small_slices, name):
     job = ready_made_jobs()[name]
     assert_matches_sql(job(spark, hostile_dir).toArrow(), check_sql(job), hostile_dir)
