@@ -7,6 +7,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import DTypeLike
 
 
 def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
@@ -41,6 +42,32 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(waiting)
 
 
+def each_group(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Like `whole_groups`, with one batch for each key."""
+    for batch in whole_groups(batches, key):
+        starts = run_starts(batch[key].to_numpy()).tolist()
+        yield from (batch[start:end] for start, end in zip(starts, [*starts[1:], batch.num_rows]))
+
+
+def packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """Cut numbers at `starts` into binary values, which Spark moves without looking inside."""
+    borders = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(borders), pa.py_buffer(values)])
+
+
+def unpacked(rows: pa.Array, kind: DTypeLike) -> tuple[np.ndarray, np.ndarray]:
+    """Undo `packed`: return all numbers, and how many each row holds."""
+    values = np.frombuffer(b"".join(rows.to_numpy(False)), kind)
+    return values, pc.binary_length(rows).to_numpy().astype(np.int64) // values.itemsize
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit values one to one, by the finalizer of SplitMix64."""
+    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> np.uint64(31)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Return the index at which each run of equal values begins."""
     changed = np.ones(len(values), dtype=bool)

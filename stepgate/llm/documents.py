@@ -45,6 +45,11 @@ def spread(docs: DataFrame) -> DataFrame:
     return docs.repartition(spark.sparkContext.defaultParallelism, "doc_id")
 
 
+def n_partitions(df: DataFrame) -> int:
+    """Return the session's number of shuffle partitions, for rows that are small next to the work they stand for."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """Return `name`, changed if need be so that no column of `df` has it."""
     taken = {column.lower() for column in df.columns}

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from stepgate.llm.decontamination import contamination
 from stepgate.llm.documents import spread, text
+from stepgate.llm.jaccard import jaccard_join
 from stepgate.llm.language import identify_language, train_language_model
 from stepgate.llm.line_chunks import remove_repeated_chunks
 from stepgate.llm.mixing import DomainModel, fit_mixture, train_domain_model
@@ -72,6 +73,11 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def similarity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the least id that it reaches by sharing four fifths of its five-word shingles."""
+    return jaccard_join(_texts(spark, data_dir)).groups.select("doc_id", "n_shingles", "component_id")
+
+
 def repeated_bytes_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how much of each document lies in strings of 200 bytes that occur twice, and what is left."""
     return remove_repeats(_texts(spark, data_dir), REPEAT_BYTES).select(
