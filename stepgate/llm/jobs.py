@@ -6,6 +6,8 @@ They read `documents` (`doc_id`, `text`, `lang`), `labels` (`doc_id`, `quality`,
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,9 +31,12 @@ REPEAT_BYTES = 200
 WINDOW_WORDS = 10
 N_SHARDS = 8
 DOMAIN_WEIGHTS = {"en": 0.52, "de": 0.18, "fr": 0.18, "es": 0.12}
+GRADE_WEIGHTS = {"clean": 0.9, "flawed": 0.1}
 MAX_EPOCHS = 4.0
 MAX_DOMAIN_LABELS = 10_000
 
+_IS_CLEAN = "quality = 1 AND toxic = 0"
+
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the language of every document, learning from two thirds of them and holding out the rest."""
@@ -118,21 +123,35 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit how often to train on each document, up to four times, for a corpus of the same size in the target mix."""
-    model = language_domains(spark, data_dir)
-    rates = fit_mixture(_texts(spark, data_dir), model, DOMAIN_WEIGHTS, max_rate=MAX_EPOCHS).rates
-    domains = F.array(*map(F.lit, model.domains)).cast("array<string>")
-    likeliest = F.get(domains, F.array_position("posterior", F.array_max("posterior")).cast("int") - 1)
-    shares = [F.col("posterior")[number].alias(f"p_{domain}") for number, domain in enumerate(model.domains)]
-    return rates.select("doc_id", "n_tokens", likeliest.alias("domain"), "rate", "copies", *shares)
+    """Fit how often to train on each document, up to four times, for a corpus of the same size in the target mix.
+
+    Each language has a clean and a flawed domain, which overlap. `domain` is a document's
+    likeliest, of equally likely ones the most common, and `shortfall` the tokens that this domain lacks.
+    """
+    grade = F.when(F.expr(_IS_CLEAN), "clean").otherwise("flawed")
+    model = _domains(spark, data_dir, f"({_IS_CLEAN}) IS NOT NULL", F.concat("lang", F.lit("_"), grade))
+    weights = {f"{lang}_{name}": a * b for lang, a in DOMAIN_WEIGHTS.items() for name, b in GRADE_WEIGHTS.items()}
+    mixture = fit_mixture(_texts(spark, data_dir), model, weights, max_rate=MAX_EPOCHS)
 
+    def of_likeliest(values: Iterable, kind: str) -> Column:
+        likeliest = F.array_position("posterior", F.array_max("posterior")).cast("int") - 1
+        return F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), likeliest)
 
-def language_domains(spark: SparkSession, data_dir: str, max_labels: int = MAX_DOMAIN_LABELS) -> DomainModel:
-    """Learn one domain per language from up to `max_labels` documents that `labels` marks as good and not toxic."""
-    good = read_table(spark, data_dir, "labels").where("quality = 1 AND toxic = 0").select("doc_id")
-    drawn = good.orderBy(uniform(F.col("doc_id")), "doc_id").limit(max_labels)
-    labelled = read_documents(spark, data_dir).join(F.broadcast(drawn), "doc_id", "left_semi")
-    return train_domain_model(labelled.select("text", F.col("lang").alias("domain")))
+    return mixture.rates.select(
+        "doc_id",
+        "n_tokens",
+        of_likeliest(model.domains, "string").alias("domain"),
+        "rate",
+        "copies",
+        of_likeliest(mixture.shortfalls.values(), "double").alias("shortfall"),
+        F.lit(mixture.converged).alias("converged"),
+        *(F.col("posterior")[number].alias(f"p_{domain}") for number, domain in enumerate(model.domains)),
+    )
+
+
+def language_domains(spark: SparkSession, data_dir: str) -> DomainModel:
+    """Learn one domain per language from the documents that `labels` marks as good and not toxic."""
+    return _domains(spark, data_dir, _IS_CLEAN, F.col("lang"))
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,3 +161,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_documents(spark, data_dir).select("doc_id", "text")
+
+
+def _domains(spark: SparkSession, data_dir: str, usable: str, domain: Column) -> DomainModel:
+    """Learn each document's `domain` from at most `MAX_DOMAIN_LABELS` of the `usable` rows of `labels`."""
+    labels = read_table(spark, data_dir, "labels").where(usable).select("doc_id", "quality", "toxic")
+    drawn = labels.orderBy(uniform(F.col("doc_id")), *labels.columns).limit(MAX_DOMAIN_LABELS)
+    labelled = read_documents(spark, data_dir).select("doc_id", "text", "lang").join(F.broadcast(drawn), "doc_id")
+    return train_domain_model(labelled.select("text", domain.alias("domain")))

@@ -32,12 +32,10 @@ class LanguageModel(NamedTuple):
     grams: list[FrequencyTable]
 
 
-def train_language_model(
-    labelled: DataFrame, docs_per_language: int = 2500, max_gram: int = 4, min_share: float = 1e-5
-) -> LanguageModel:
+def train_language_model(labelled: DataFrame, docs_per_language: int = 2500, max_gram: int = 4) -> LanguageModel:
     """Learn from the `text` and `lang` of about `docs_per_language` distinct texts of each language.
 
-    The model keeps at most `1 / min_share` words, and as many n-grams of each length, per language.
+    The model keeps every word and n-gram of those texts; that number alone bounds what each task gets.
     Rows with a null `lang` are ignored, a null text has no words, and repeated texts count once.
     """
     rows = labelled.select("text", F.col("lang").cast("string").alias("label"))
@@ -54,7 +52,7 @@ def train_language_model(
         .groupBy("kind", "label", "feature")
         .agg(F.sum("count").alias("count"))
     )
-    words, *gram_tables = word_models.frequency_tables(counts, list(sizes), max_gram + 1, min_share)
+    words, *gram_tables = word_models.frequency_tables(counts, list(sizes), max_gram + 1)
     return LanguageModel(list(sizes), words, gram_tables)
 
 
@@ -63,7 +61,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter gets `und` and 0, as all do if the model learned no language.
     Ties, as for a script that the model never saw, go to the most common language. Each row is judged
-    by its text alone, so repeated rows agree, and no rows give no rows.
+    by its text alone, read whole however long, so repeated rows agree. No rows give no rows.
     """
     if not model.languages:
         return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
@@ -78,8 +76,8 @@ def _predict(texts: pa.Array, model: LanguageModel) -> pa.Array:
     known = found >= 0
     totals = model.words.sum_by_row(found[known], rows[known], len(texts))
     unseen = words.filter(~known).dictionary_encode()
-    backed_off = FrequencyTable(unseen.dictionary, _back_off(unseen.dictionary, model))
-    totals += backed_off.sum_by_row(unseen.indices.to_numpy(), rows[~known], len(texts))
+    for total, scores in zip(totals, _back_off(unseen.dictionary, model)):
+        total += np.bincount(rows[~known], scores[unseen.indices.to_numpy()], len(texts))
 
     chances = posteriors(totals, np.bincount(rows, minlength=len(texts)))
     has_letter = pc.match_substring_regex(texts, r"\pL")

@@ -3,6 +3,8 @@
 A classifier gives document `i` a posterior `p[i]` over the domains. Taking it at the rate `r[i]` adds
 `r[i] * tokens[i] * p[i]` to the domains' expected token totals. Projected gradient descent finds
 rates between zero and a ceiling that bring these totals to their targets in the least-squares sense.
+A domain's squared error is divided by the greater of its target and its size, so one that is all but
+missing falls short without pulling the others along.
 
 Each step is one aggregate over all documents, and moves every rate by `-p[i] · step` for a vector
 `step` with one number per domain. The list of those vectors is the whole state: no rates are stored
@@ -11,6 +13,7 @@ between steps, and a lost executor costs only its tasks.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 from functools import partial, reduce
 from operator import add
@@ -26,6 +29,11 @@ from stepgate.llm.documents import KEY, attach, doc_key, stage, unused_name, wit
 from stepgate.llm.expressions import positions
 from stepgate.llm.word_models import FrequencyTable, find, posteriors, split_words, uniform
 
+log = logging.getLogger(__name__)
+
+# Totals that a step moves by less than this part of the tolerance have come as near as they will.
+_STANDSTILL = 0.05
+
 
 class DomainModel(NamedTuple):
     """A naive Bayes classifier on words; `domains` run from the most to the least common."""
@@ -42,19 +50,25 @@ class Mixture(NamedTuple):
     targets: dict[str, float]
     expected: dict[str, float]
     n_steps: int
+    converged: bool
+
+    @property
+    def shortfalls(self) -> dict[str, float]:
+        """The tokens that each domain lacks for its target; a surplus is negative."""
+        return {domain: target - self.expected[domain] for domain, target in self.targets.items()}
 
 
-def train_domain_model(labelled: DataFrame, docs_per_domain: int = 2500, min_share: float = 1e-5) -> DomainModel:
+def train_domain_model(labelled: DataFrame, docs_per_domain: int = 2500) -> DomainModel:
     """Learn from the `text` and `domain` of about `docs_per_domain` distinct texts of each domain.
 
-    The model keeps at most `1 / min_share` words per domain. Rows with a null domain are ignored.
+    The model keeps every word of those texts. Repeated texts count once, and rows with a null domain are ignored.
     """
     rows = labelled.select("text", F.col("domain").cast("string").alias("label"))
     sizes = word_models.label_sizes(rows)
     if not sizes:
         return DomainModel([], np.zeros(0), None)
     counts = word_models.word_counts(rows, sizes, docs_per_domain).withColumn("kind", F.lit(0))
-    [words] = word_models.frequency_tables(counts, list(sizes), 1, min_share)
+    [words] = word_models.frequency_tables(counts, list(sizes), 1)
     return DomainModel(list(sizes), np.log(list(sizes.values())), words)
 
 
@@ -68,52 +82,51 @@ def fit_mixture(
     docs: DataFrame,
     model: DomainModel,
     weights: Mapping[str, float],
-    total_tokens: float | None = None,
+    budget: float = 1.0,
     max_rate: float = 1.0,
     tolerance: float = 0.001,
-    max_steps: int = 60,
+    max_steps: int = 200,
     seed: int = 0,
 ) -> Mixture:
     """Fit a `rate` from 0 to `max_rate` for each row, and draw its number of `copies` from that.
 
-    The targets share `total_tokens` among the domains by `weights`. By default that is the corpus's
-    size, or less if a domain would otherwise need rates above `max_rate` on average. A domain without
-    a weight has the target zero. A weight is ignored if the model lacks its domain or no document
-    has it as its likeliest. Fitting ends when every total is within `tolerance` of `total_tokens` of
-    its target, or no longer moves; targets out of reach give the nearest totals.
+    The targets share `budget` times the corpus's tokens among the domains by `weights`. A domain
+    without a weight has the target zero, and a weight is ignored only if the model lacks its domain.
+    Fitting has `converged` when every total is within `tolerance` of the budget of its target, or none
+    moves any more. Targets out of reach give the nearest totals and show in `shortfalls`. Both that and
+    an end after `max_steps` are logged as warnings.
 
     `rates` has `doc_key`, `doc_id`, `n_tokens`, `posterior`, `rate` and `copies`. A null or empty text
-    has no tokens and the prior as its posterior. Repeated rows each count, and share one draw. If no
-    weight applies, as with an empty model or no rows, every rate is 1 or the lower `max_rate`.
+    has no tokens and the prior as its posterior, and a long one is read whole. Repeated rows each
+    count, and share one draw. Without tokens, or a weight that applies, every rate is `budget` or the
+    lower `max_rate`.
     """
-    if max_rate <= 0 or any(weight < 0 for weight in weights.values()):
-        raise ValueError("max_rate must be positive, and weights cannot be negative")
+    if max_rate <= 0 or budget <= 0 or any(weight < 0 for weight in weights.values()):
+        raise ValueError("max_rate and budget must be positive, and weights cannot be negative")
     classified = memberships(docs.select(doc_key().alias(KEY), "text"), model)
-    rows = stage(classified.select(KEY, "n_tokens", "posterior")).rows
-    gram, present = _second_moments(rows, len(model.domains))
-    available = gram.sum(axis=1)
-    shares = np.array([weights.get(domain, 0.0) for domain in model.domains], dtype=np.float64) * present
-
-    start, steps, targets, expected = min(1.0, max_rate), [], available, available
-    if shares.any():
-        shares /= shares.sum()
-        if total_tokens is None:
-            total_tokens = min(available.sum(), *(max_rate * available[shares > 0] / shares[shares > 0]))
-        targets = shares * total_tokens
-        start = min(total_tokens / available.sum(), max_rate)
-        expected = start * available
-        # Measuring errors through the inverse Gram matrix makes 1 the ideal step length at any scale.
-        whitening = np.linalg.pinv(gram, rcond=1e-9, hermitian=True)
-        while len(steps) < max_steps and np.abs(expected - targets).max() > tolerance * total_tokens:
-            steps.append(whitening @ (expected - targets))
+    saved = stage(classified.select(KEY, "n_tokens", "posterior"), n_tokens=F.sum("n_tokens"))
+    rows, start, steps, converged = saved.rows, min(budget, max_rate), [], True
+    available = _expected_totals(rows, F.lit(1.0), len(model.domains))
+    shares = np.array([weights.get(domain, 0.0) for domain in model.domains], dtype=np.float64)
+
+    targets = expected = start * available
+    if shares.any() and saved.figures["n_tokens"]:
+        targets = shares / shares.sum() * budget * saved.figures["n_tokens"]
+        # With errors on this scale a step of length 1 never overshoots, at any size of the corpus.
+        scale, near = np.maximum(np.maximum(targets, available), 1.0), tolerance * targets.sum()
+        converged = bool(np.abs(expected - targets).max() <= near)
+        while not converged and len(steps) < max_steps:
+            steps.append((expected - targets) / scale)
             before, expected = expected, _expected_totals(rows, _rate(start, steps, max_rate), len(targets))
-            if np.abs(expected - before).max() <= tolerance * total_tokens / max_steps:
-                break
+            error, move = np.abs(expected - targets).max(), np.abs(expected - before).max()
+            converged = bool(error <= near or move <= _STANDSTILL * near)
+        if missed := {domain: round(gap) for domain, gap in zip(model.domains, targets - expected) if abs(gap) > near}:
+            log.warning("After %d of at most %d steps, domains lack these tokens: %s", len(steps), max_steps, missed)
 
     rates = rows.select(KEY, F.col(KEY)["doc_id"].alias("doc_id"), "n_tokens", "posterior")
     rates = rates.withColumn("rate", _rate(start, steps, max_rate))
     rates = rates.withColumn("copies", F.floor(F.col("rate") + uniform(F.col(KEY), F.lit(seed))).cast("int"))
-    return Mixture(rates, *(dict(zip(model.domains, x.tolist())) for x in (targets, expected)), len(steps))
+    return Mixture(rates, *(dict(zip(model.domains, x.tolist())) for x in (targets, expected)), len(steps), converged)
 
 
 def resample(docs: DataFrame, mixture: Mixture) -> DataFrame:
@@ -136,18 +149,6 @@ def _classify(texts: pa.Array, model: DomainModel) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["n_tokens", "posterior"])
 
 
-def _second_moments(rows: DataFrame, n_domains: int) -> tuple[np.ndarray, np.ndarray]:
-    """Return the token-weighted Gram matrix of the posteriors, and whether each domain is some text's likeliest."""
-    gram, present = np.zeros((n_domains, n_domains)), np.zeros(n_domains, dtype=bool)
-    if n_domains:
-        shares = rows.where("n_tokens > 0").select("*", F.posexplode("posterior").alias("domain", "share"))
-        products = [F.sum(F.col("n_tokens") * F.col("share") * F.col("posterior")[other]) for other in range(n_domains)]
-        likeliest = F.bool_or(F.col("share") == F.array_max("posterior"))
-        for domain, is_likeliest, sums in shares.groupBy("domain").agg(likeliest, F.array(*products)).collect():
-            gram[domain], present[domain] = sums, is_likeliest
-    return gram, present
-
-
 def _rate(start: float, steps: list[np.ndarray], max_rate: float) -> Column:
     """Replay the descent for one row: each step is followed by a projection onto the allowed range."""
     if not steps:
@@ -162,5 +163,6 @@ def _rate(start: float, steps: list[np.ndarray], max_rate: float) -> Column:
 
 
 def _expected_totals(rows: DataFrame, rate: Column, n_domains: int) -> np.ndarray:
-    taken = rows.select("posterior", (rate * F.col("n_tokens")).alias("tokens"))
-    return np.array(taken.agg(*(F.sum(F.col("tokens") * F.col("posterior")[k]) for k in range(n_domains))).first())
+    taken = rows.select((rate * F.col("n_tokens")).alias("tokens"), "posterior")
+    totals = (F.coalesce(F.sum(F.col("tokens") * F.col("posterior")[k]), F.lit(0.0)) for k in range(n_domains))
+    return np.array(taken.agg(F.array(*totals)).first()[0], dtype=np.float64)

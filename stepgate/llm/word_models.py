@@ -14,30 +14,41 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepgate.llm.batches import text_slices
+from stepgate.llm.batches import expand, run_starts, text_slices
 from stepgate.llm.documents import text
-from stepgate.sources.storage import saved_briefly
 
 MAX_LABELS = 1000
-MAX_CELLS = 50_000_000
+# Where only other labels have a feature, it counts as occurring this often in the largest label.
+UNSEEN_COUNT = 0.1
 
 _TEXT_BYTES_PER_STEP = 2 << 20
 
 
 class FrequencyTable(NamedTuple):
-    """The log share of each feature among the features of each label; `log_shares` has a row per label."""
+    """A sparse table. The entries from `borders[i]` to `borders[i + 1]` are the `labels` that have feature `i`.
+
+    An entry's gain is the feature's log share in that label, less the log share of an unseen feature.
+    """
 
     features: pa.Array
-    log_shares: np.ndarray
+    borders: np.ndarray
+    labels: np.ndarray
+    gains: np.ndarray
+    n_labels: int
 
     def sum_by_row(self, found: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
-        """Add up, per label, the values of the features numbered `found`, each in its row."""
-        return np.stack([np.bincount(rows, shares[found], n_rows) for shares in self.log_shares]).astype(np.float64)
+        """Add up, per label, the gains of the features numbered `found`, each in its row."""
+        use, nth = expand(self.borders[found + 1] - self.borders[found])
+        entries = self.borders[found][use] + nth
+        cells = self.labels[entries].astype(np.int64) * n_rows + rows[use]
+        sums = np.bincount(cells, self.gains[entries], self.n_labels * n_rows)
+        return sums.astype(np.float64).reshape(self.n_labels, n_rows)
 
 
 def label_sizes(labelled: DataFrame) -> dict[str, int]:
-    """Return the number of rows of each non-null `label`, the most common first."""
-    counts = labelled.where(F.col("label").isNotNull()).groupBy("label").count().take(MAX_LABELS + 1)
+    """Return the number of distinct texts of each non-null `label`, the most common first."""
+    labels = labelled.where(F.col("label").isNotNull()).groupBy("label")
+    counts = labels.agg(F.count_distinct(F.xxhash64(text()))).take(MAX_LABELS + 1)
     if len(counts) > MAX_LABELS:
         raise ValueError(f"A classifier can have at most {MAX_LABELS} labels")
     return dict(sorted(map(tuple, counts), key=lambda entry: (-entry[1], entry[0])))
@@ -60,27 +71,21 @@ def word_counts(labelled: DataFrame, sizes: dict[str, int], docs_per_label: int)
     return sample.select("label", F.explode(words_of("text")).alias("feature")).groupBy("label", "feature").count()
 
 
-def frequency_tables(counts: DataFrame, labels: list[str], n_kinds: int, min_share: float) -> list[FrequencyTable]:
+def frequency_tables(counts: DataFrame, labels: list[str], n_kinds: int) -> list[FrequencyTable]:
     """Turn rows of `kind`, `label`, `feature` and `count` into one table per kind.
 
-    Features under `min_share` are left out, so a label has at most `1 / min_share` of each kind. Where
-    only other labels have a feature, it counts as a tenth of that share.
+    Every feature is kept, so only the sample of texts bounds the size of the tables.
     """
-    with saved_briefly(counts) as saved:
-        totals = saved.rows.groupBy("kind", "label").agg(F.sum("count").alias("total"))
-        shares = saved.rows.join(F.broadcast(totals), ["kind", "label"]).withColumn("share", F.expr("count / total"))
-        common = shares.where(F.col("share") >= min_share).select("kind", "label", "feature", "share")
-        entries = common.limit(MAX_CELLS // len(labels) + 1).toArrow()
-    if entries.num_rows * len(labels) > MAX_CELLS:
-        raise ValueError("The model is too large to send to every task; raise min_share")
+    entries = counts.select("kind", "label", "feature", "count").toArrow()
     tables = []
     for kind in range(n_kinds):
         own = entries.filter(pc.equal(entries["kind"], kind)).sort_by("feature")
         encoded = own["feature"].combine_chunks().dictionary_encode()
-        log_shares = np.full((len(labels), len(encoded.dictionary)), np.log(min_share / 10), dtype=np.float32)
-        label_numbers = pc.index_in(own["label"], pa.array(labels)).to_numpy()
-        log_shares[label_numbers, encoded.indices.to_numpy()] = np.log(own["share"].to_numpy())
-        tables.append(FrequencyTable(encoded.dictionary, log_shares))
+        borders = np.append(run_starts(encoded.indices.to_numpy()), own.num_rows).astype(np.int32)
+        numbers, seen = pc.index_in(own["label"], pa.array(labels)).to_numpy(), own["count"].to_numpy()
+        totals = np.bincount(numbers, seen, len(labels))
+        gains = np.log(seen / totals[numbers] * totals.max() / UNSEEN_COUNT).astype(np.float32)
+        tables.append(FrequencyTable(encoded.dictionary, borders, numbers.astype(np.int16), gains, len(labels)))
     return tables
 
 
@@ -109,8 +114,11 @@ def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def find(values: pa.Array, among: pa.Array) -> np.ndarray:
-    """Return the index of each value in `among`, or -1."""
-    return pc.index_in(values, among).fill_null(-1).to_numpy()
+    """Return the index of each value in `among`, or -1. Only the values, the smaller side, are put in a hash table."""
+    distinct = values.dictionary_encode()
+    indexes = np.full(len(distinct.dictionary) + 1, -1)
+    indexes[pc.index_in(among, distinct.dictionary).fill_null(-1).to_numpy()] = np.arange(len(among))
+    return indexes[distinct.indices.to_numpy()]
 
 
 def posteriors(log_likelihoods: np.ndarray, n_words: np.ndarray, log_priors: np.ndarray | float = 0.0) -> np.ndarray:

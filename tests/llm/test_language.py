@@ -1,5 +1,7 @@
 import math
 import re
+from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
@@ -12,15 +14,34 @@ from tests.support import bag, data_dir, frame
 LABELLED = "text STRING, lang STRING"
 
 
+def training_rows():
+    rows = [(prose(i, 80, "abcdefg") + " zzz", "first") for i in range(6)]
+    return rows + [(prose(i, 80, "efghzzé"), "second") for i in range(4)]
+
+
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(prose(i, 80, "abcdefg") + " zzz", "first") for i in range(6)]
-    rows += [(prose(i, 80, "efghzzé"), "second") for i in range(4)]
+    rows = training_rows()
     return train_language_model(frame(spark, LABELLED, [*rows, rows[0], (None, "first"), ("qqq", None)]))
 
 
+@cache
+def plain_table(n):
+    """Return the log share in both languages of every word, or of every n-gram."""
+    counts = {"first": Counter(), "second": Counter()}
+    for text, lang in training_rows():
+        for word in text.split():
+            features = [f" {word} "[i : i + n] for i in range(len(word) + 3 - n)] if n else [word]
+            counts[lang].update(feature for feature in features if feature != " ")
+    totals = [own.total() for own in counts.values()]
+    return {
+        feature: np.log([own[feature] / total or 0.1 / max(totals) for own, total in zip(counts.values(), totals)])
+        for feature in counts["first"] | counts["second"]
+    }
+
+
 def plain_scores(text, model):
-    tables = [dict(zip(table.features.to_pylist(), table.log_shares.T)) for table in (model.words, *model.grams)]
+    tables = [plain_table(n) for n in range(5)]
     words, total = re.findall(r"[^\W\d_]+", text.lower()), np.zeros(len(model.languages))
     for word in words:
         levels = [[tables[0].get(word)]]
@@ -61,6 +82,22 @@ def test_nothing_to_learn_from(spark, rows, expected):
     assert identify_language(documents(spark, [(1, "words")]), model).first().lang_pred == expected
 
 
+def test_copies_of_one_text_leave_the_model_as_it_is(spark):
+    texts = frame(spark, LABELLED, training_rows())
+    copies = spark.range(2_000_000).selectExpr("'abc' AS text", "'second' AS lang")
+    one, many = (train_language_model(texts.union(extra), 5).words for extra in (copies.limit(1), copies))
+    assert (many.features, many.gains.sum()) == (one.features, pytest.approx(one.gains.sum()))
+
+
+def test_a_hundred_languages_keep_even_their_rarest_words(spark):
+    rare = {f"lang {i}": f"rare{chr(0x4E00 + i)}" for i in range(100)}
+    rows = [(f"{prose(i, 300)} {word}", lang) for i, (lang, word) in enumerate(rare.items())]
+    model = train_language_model(frame(spark, LABELLED, [*rows, ("the " * 200_000, "lang 0")]))
+    found = identify_language(documents(spark, list(enumerate(rare.values()))), model)
+    assert bag(found.select("lang_pred", "text")) == bag(rare.items())
+    assert set(rare.values()) <= set(model.words.features.to_pylist())
+
+
 def test_held_out_accuracy(spark):
     truth = dict(table_rows("documents", "doc_id", "lang"))
     found = jobs.document_languages(spark, data_dir("sf0.01")).collect()

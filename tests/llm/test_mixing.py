@@ -1,3 +1,5 @@
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -36,7 +38,8 @@ def test_expected_totals_meet_the_targets(spark, model):
 
 
 def test_rates_are_projected_onto_their_range(spark, model):
-    mixture = fit_mixture(documents(spark, corpus()), model, {"code": 1, "talk": 1, "unheard of": 5})
+    # All of "talk" is about an eighth of the corpus, so this budget takes its rates to the ceiling.
+    mixture = fit_mixture(documents(spark, corpus()), model, {"code": 1, "talk": 1, "unheard of": 5}, budget=0.28)
     rows = mixture.rates.collect()
     assert mixture.n_steps > 1
     assert all(0 <= row.rate <= 1 for row in rows)
@@ -45,6 +48,41 @@ def test_rates_are_projected_onto_their_range(spark, model):
     assert mixture.expected == pytest.approx(mixture.targets, abs=0.01 * sum(mixture.targets.values()))
 
 
+def plain_posterior(text):
+    counts = [Counter(" ".join(prose(i, 300, letters) for i in range(3)).split()) for letters in LETTERS.values()]
+    known = [word for word in text.split() if any(word in own for own in counts)]
+    scores = np.array([sum(np.log(own[word] or 0.1) for word in known) for own in counts])
+    odds = np.exp((scores - scores.max()) / np.sqrt(len(known) or 1)) * [4, 3, 3]
+    return odds / odds.sum()
+
+
+def test_rates_match_a_plain_classifier_and_solver_when_a_target_is_out_of_reach(spark, model):
+    rows = corpus()[::3]
+    mixture = fit_mixture(documents(spark, rows), model, {"code": 1, "news": 1, "talk": 2}, max_rate=2)
+    chances = np.array([plain_posterior(text) for _, text in rows])
+    tokens = np.array([len(text.split()) for _, text in rows])
+    targets, history = tokens.sum() * np.array([0.25, 0.25, 0.5]), [np.ones(len(rows))]
+    for _ in range(2000):
+        errors = (history[-1] * tokens @ chances - targets) / np.maximum(targets, tokens @ chances)
+        history.append(np.clip(history[-1] - chances @ errors, 0, 2))
+    found = [row.rate for row in mixture.rates.orderBy("doc_id").collect()]
+    assert found == pytest.approx(history[mixture.n_steps], abs=1e-4)
+    best = targets - history[-1] * tokens @ chances
+    assert list(mixture.shortfalls.values()) == pytest.approx(best, abs=0.002 * tokens.sum())
+    assert mixture.converged and best[2] > 0.1 * tokens.sum()
+    assert not fit_mixture(documents(spark, rows), model, {"talk": 1}, max_rate=9, max_steps=1).converged
+
+
+def test_one_document_of_a_missing_domain_barely_changes_what_is_kept(spark, model):
+    rows = [(i, prose(i, 40, "ab" if i % 3 else "cd")) for i in range(300)]
+    without, with_one = (
+        fit_mixture(documents(spark, own), model, {"code": 5, "news": 4, "talk": 1}).rates.where("copies > 0").count()
+        for own in (rows, [*rows, (999, prose(1, 40, "ef"))])
+    )
+    assert without > 200
+    assert abs(with_one - without) <= 3
+
+
 def test_odd_rows_are_resampled_with_their_columns(spark, model):
     docs = documents(spark, corpus()[:50] + odd_rows())
     mixture = fit_mixture(docs, model, dict.fromkeys(LETTERS, 1), max_rate=3)
@@ -70,3 +108,5 @@ def test_the_job_mixes_the_true_languages_to_their_weights(spark):
         reached[truth[row.doc_id]] += row.rate * row.n_tokens / size
     assert len(rows) == len(truth)
     assert reached == pytest.approx(jobs.DOMAIN_WEIGHTS, abs=0.01)
+    assert all(row.converged for row in rows)
+    assert np.mean([row[f"p_{row.domain}"] < 0.99 for row in rows]) > 0.03
