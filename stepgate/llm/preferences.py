@@ -11,11 +11,14 @@ from stepgate.functions.columns import let
 from stepgate.llm.documents import stage, text
 from stepgate.llm.expressions import running_sums, span
 from stepgate.operators.joins import lookup
+from stepgate.operators.ordered import Timeline
 
 UNKNOWN_ROLE = "unknown"
 
 _SIDES = ("chosen", "rejected")
-_CHOSEN, _REJECTED, _BOTH = 1, 2, 3
+_CHOSEN, _REJECTED = 1, 2
+# The borders of slices are sent to every task, and so hold only this much of a text.
+_OPENING_LENGTH = 64
 
 
 class ChatTemplate(NamedTuple):
@@ -29,7 +32,7 @@ class ChatTemplate(NamedTuple):
 
 
 def format_preferences(
-    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int = 4096
+    chosen: DataFrame, rejected: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_row: int | None = None
 ) -> DataFrame:
     """Pair two tables of `conv_id`, `turn`, `role` and `text` by conversation, and render each pair.
 
@@ -39,41 +42,31 @@ def format_preferences(
     role. `forks_at` is the first turn that differs, and null for identical conversations, which are
     all prompt. `n_prompt_turns` counts the row's shared turns.
 
-    No conversation can outgrow a row: it takes one per `turns_per_row` turn numbers, counted by `part`
-    from 0. A part with over twice that many different turns, which must then share numbers, is cut into
-    rows with a rising `piece`; otherwise `piece` is 0. Concatenating by `part` and `piece` gives the whole.
-    The texts are shuffled once, after each task has dropped its repeated rows. Both tables are read twice or more.
+    A pair is one row, whatever its turn numbers, and its texts are shuffled once. For conversations
+    too long for a row, give `turns_per_row`: the different turns of a pair are then ranked, and each so
+    many make a row with the next `part`, which is otherwise 0. Concatenating the parts gives the whole.
 
     A null text is empty, a null role is `unknown`, a null turn is -1 and null ids form one conversation.
     Repeated rows count once. Different turns with one number all stay, ordered by role and text. If one
     side lacks the conversation, its completion and the prompt are empty. Markers inside a text are left
     alone and do not shift the masks. Other columns are ignored, and no rows give no rows.
     """
-    if turns_per_row < 1:
+    if turns_per_row is not None and turns_per_row < 1:
         raise ValueError("turns_per_row must be at least 1")
-    # A struct is never null and matches on null fields, so one shuffle by it serves the grouping and the join.
-    part = F.floor(F.greatest("turn", F.lit(0)) / turns_per_row).alias("part")
-    key = F.struct("conv_id", part, F.lit(0).cast("bigint").alias("piece")).alias("key")
-    turns = _turns(chosen, _CHOSEN).union(_turns(rejected, _REJECTED)).select(key, "turn", "role", "text", "side")
-    is_crowded = F.col("n_turns") > 2 * turns_per_row
-    compared = stage(_compared(turns), n_crowded=F.count_if(is_crowded))
-    keys = compared.rows.select("key")
-    turns = turns.withColumn("key", F.col("key").cast(keys.schema["key"].dataType))
-    if compared.figures["n_crowded"]:
-        crowded = compared.rows.where(is_crowded).select("key")
-        pieces = _in_pieces(lookup(turns, crowded, "key", "left_semi"), turns_per_row)
-        turns = lookup(turns, crowded, "key", "left_anti").union(pieces)
-        keys = compared.rows.where(~is_crowded).select("key").union(pieces.select("key").distinct())
-
-    def collected(side: int) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("side") == side, F.struct("turn", "role", "text"))))
+    turns = _turns(chosen, _CHOSEN).union(_turns(rejected, _REJECTED))
+    if turns_per_row is None:
+        parts = _compared(turns.withColumn("part", F.lit(0).cast("bigint")))
+    else:
+        parts = stage(_compared(_in_parts(turns, turns_per_row))).rows
+        forks = parts.groupBy("conv_id").agg(F.min("forks_at").alias("forks_at"))
+        parts = lookup(parts.drop("forks_at"), forks, "conv_id", "inner", match_nulls=True)
 
     def is_shared(turn: Column) -> Column:
         return F.col("forks_at").isNull() | (turn["turn"] < F.col("forks_at"))
 
-    parts = turns.groupBy("key").agg(collected(_CHOSEN).alias("chosen"), collected(_REJECTED).alias("rejected"))
-    pairs = parts.join(_forks(keys, compared.rows), "key", "left").select(
-        "key.*",
+    pairs = parts.select(
+        "conv_id",
+        "part",
         "forks_at",
         F.filter("chosen", is_shared).alias("prompt_turns"),
         *(F.filter(name, lambda turn: ~is_shared(turn)).alias(f"{name}_turns") for name in _SIDES),
@@ -81,7 +74,6 @@ def format_preferences(
     return pairs.select(
         "conv_id",
         "part",
-        "piece",
         "forks_at",
         F.size("prompt_turns").alias("n_prompt_turns"),
         *(F.array_join(_rendered(f"{name}_turns", template), "").alias(name) for name in ("prompt", *_SIDES)),
@@ -100,27 +92,24 @@ def _turns(conversations: DataFrame, side: int) -> DataFrame:
 
 
 def _compared(turns: DataFrame) -> DataFrame:
-    """Return per `key` its number of different turns and the first that one side lacks, shuffling only digests."""
-    digest = F.unhex(F.sha2(F.concat(F.length("role"), F.lit(":"), "role", "text"), 256))
-    versions = turns.select("key.*", "turn", "side", digest.alias("digest"))
-    versions = versions.groupBy("conv_id", "part", "piece", "turn", "digest").agg(F.bit_or("side").alias("sides"))
-    differs_at = F.min(F.when(F.col("sides") != _BOTH, F.col("turn"))).alias("differs_at")
-    parts = versions.groupBy("conv_id", "part", "piece").agg(F.count("*").alias("n_turns"), differs_at)
-    return parts.select(F.struct("conv_id", "part", "piece").alias("key"), "n_turns", "differs_at")
-
-
-def _in_pieces(turns: DataFrame, turns_per_row: int) -> DataFrame:
-    """Sort turns over many tasks and number runs of them as pieces. Saving fixes the numbers for retried tasks."""
-    ordered = turns.distinct().orderBy("key", "turn", "role", "text", "side")
-    piece = F.expr(f"monotonically_increasing_id() div {turns_per_row}")
-    return stage(ordered.withColumn("key", F.col("key").withField("piece", piece))).rows
-
-
-def _forks(keys: DataFrame, compared: DataFrame) -> DataFrame:
-    """Return each `key` with the turn at which its conversation forks."""
-    conv_id = F.col("key")["conv_id"].alias("conv_id")
-    forks = compared.groupBy(conv_id).agg(F.min("differs_at").alias("forks_at"))
-    return lookup(keys.select("key", conv_id), forks, "conv_id", "inner", match_nulls=True).select("key", "forks_at")
+    """Return each part's `chosen` and `rejected` turns in order, and the number at which it `forks_at`."""
+
+    def collected(side: int) -> Column:
+        is_own = F.col("side").bitwiseAND(side) > 0
+        return F.sort_array(F.collect_set(F.when(is_own, F.struct("turn", "role", "text"))))
+
+    sides = collected(_CHOSEN).alias("chosen"), collected(_REJECTED).alias("rejected")
+    differences = F.zip_with(*_SIDES, lambda a, b: F.when(~a.eqNullSafe(b), F.least(a["turn"], b["turn"])))
+    return turns.groupBy("conv_id", "part").agg(*sides).withColumn("forks_at", F.array_min(differences))
+
+
+def _in_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
+    """Number runs of each pair's different turns. A very long conversation is ranked in slices, by many tasks."""
+    different = stage(turns.groupBy("conv_id", "turn", "role", "text").agg(F.bit_or("side").alias("side"))).rows
+    different = different.withColumn("opening", F.left("text", F.lit(_OPENING_LENGTH)))
+    timeline = Timeline.of(different, "conv_id", ["turn", "role", "opening"])
+    ranked = timeline.running_totals(different, {"rank": F.lit(1)}, tie_break=["text"])
+    return ranked.withColumn("part", F.expr(f"(rank - 1) div {turns_per_row}"))
 
 
 def _rendered(turns: str, template: ChatTemplate) -> Column:

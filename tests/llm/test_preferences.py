@@ -48,7 +48,7 @@ def test_odd_turns(spark):
     chosen = [(1, 0, "user", None), (1, 0, "user", None), (1, 1, None, "a")]
     chosen += [(2, 0, "assistant", "b"), (None, None, "user", "c")]
     rejected = [(1, 0, "user", ""), (1, 1, "user", "y"), (1, 1, "user", "x"), (None, None, "user", "c")]
-    found = formatted(spark, chosen, rejected, PLAIN).drop("part", "piece", "n_prompt_turns", "rejected_mask")
+    found = formatted(spark, chosen, rejected, PLAIN).drop("part", "n_prompt_turns", "rejected_mask")
     assert bag(found) == bag(
         [
             (1, 1, "[user]/", "[unknown]a/", "[user]x/[user]y/", []),
@@ -59,6 +59,13 @@ def test_odd_turns(spark):
     assert formatted(spark, [], []).collect() == []
 
 
+def test_a_pair_is_one_row_whatever_its_turn_numbers(spark):
+    chosen, rejected = ([(1, 0, "user", "q"), (1, 5000, "assistant", answer)] for answer in "ab")
+    for options in ([PLAIN], [PLAIN, 3]):
+        found = formatted(spark, chosen, rejected, *options).select("part", "prompt", "chosen", "rejected")
+        assert bag(found) == bag([(0, "[user]q/", "[assistant]a/", "[assistant]b/")])
+
+
 def test_a_long_conversation_continues_in_further_rows(spark):
     chosen = [(1, n, "assistant", str(n) * (100_000 if n == 3 else 1)) for n in range(25)]
     rejected = [(1, n, role, "other" if n == 12 else text) for _, n, role, text in chosen]
@@ -72,7 +79,7 @@ def test_very_many_turns_with_one_number_continue_in_further_rows(spark):
     chosen = [(None, n % 3, "assistant", f"text {n}") for n in range(300)] + [(1, 0, "user", "same")] * 50
     rejected = [(conv_id, turn, role, text + "!" * turn) for conv_id, turn, role, text in chosen]
     whole = {row.conv_id: row for row in formatted(spark, chosen, rejected, PLAIN).collect()}
-    [small, *pieces] = formatted(spark, chosen, rejected, PLAIN, 10).orderBy(F.desc("conv_id"), "piece").collect()
+    [small, *pieces] = formatted(spark, chosen, rejected, PLAIN, 10).orderBy(F.desc("conv_id"), "part").collect()
     assert small == whole[1]
     assert {row.forks_at for row in pieces} == {1}
     assert max((row.prompt + row.chosen + row.rejected).count("/") for row in pieces) <= 10
