@@ -3,7 +3,8 @@
 A rolling hash runs over the hashes of a document's lines, and a chunk ends where that hash is lower
 than at the lines around it. Borders thus depend only on nearby lines: a block is cut alike wherever it
 stands, and an inserted line disturbs only its own neighbourhood. Every chunk has several lines, so a
-common single line, such as a closing brace, is never removed for its own sake.
+common single line, such as a closing brace, is never removed for its own sake. Where equal lines make
+the hash stand still, the run is cut into the shortest possible chunks, counted from its start.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stepgate.functions.columns import column, let
 from stepgate.llm.documents import KEY, doc_key, stage, text, unused_name, with_fields
-from stepgate.llm.expressions import positions
+from stepgate.llm.expressions import positions, running
 from stepgate.operators.joins import lookup
 from stepgate.sources.storage import scratch_scope
 
@@ -31,7 +32,8 @@ def remove_repeated_chunks(docs: DataFrame, min_lines: int = 2, window_lines: in
     `removed_chunks`, their numbers in the document.
 
     A null text stays null, and like an empty one has no lines. Equal ids are ordered by a hash of the
-    text, and null ids come first. Repeated rows are one document and get one result. No rows give no rows.
+    text, and null ids come first. Repeated rows are one document and get one result. A long text is
+    cut whole, in about linear time. No rows give no rows.
     """
     if min_lines < 2 or window_lines < 1:
         raise ValueError("min_lines must be at least 2, and window_lines at least 1")
@@ -95,8 +97,17 @@ def _chunks(min_lines: int, window_lines: int) -> Column:
             def is_minimum(i: Column) -> Column:
                 return reduce(and_, (hashes[i] < hashes[i + d] for d in range(1 - min_lines, min_lines) if d))
 
-            minima = F.filter(positions(min_lines - 1, F.size(hashes) - min_lines), is_minimum)
-            return F.transform(minima, lambda i: filled[i] + 1)
+            def within_runs(starts: Column) -> Column:
+                def is_due(i: Column) -> Column:
+                    return ((i - starts[i] + 1) % min_lines == 0) & (starts[i + min_lines - 1] == starts[i])
+
+                return F.filter(inner, lambda i: is_minimum(i) | is_due(i))
+
+            inner = positions(min_lines - 1, F.size(hashes) - min_lines)
+            changes = F.transform(hashes, lambda own, i: F.when(own == F.get(hashes, i - 1), 0).otherwise(i))
+            has_run = F.exists(inner, lambda i: hashes[i] == hashes[i + 1])
+            with_runs = F.when(has_run, let(running(changes, F.greatest), within_runs))
+            return F.transform(with_runs.otherwise(F.filter(inner, is_minimum)), lambda i: filled[i] + 1)
 
         def between(ends: Column) -> Column:
             starts, stops = F.array_prepend(ends, 0), F.array_append(ends, F.size(lines))

@@ -1,4 +1,8 @@
 import random
+from ctypes import c_int64
+from itertools import pairwise
+
+from xxhash import xxh64_intdigest
 
 from stepgate.llm import jobs
 from stepgate.llm.line_chunks import _chunks, remove_repeated_chunks
@@ -16,12 +20,24 @@ def chunks_of(spark, rows):
     return dict(found)
 
 
-def brute_force(spark, rows):
-    seen, chunks = set(), chunks_of(spark, rows)
+def plain_chunks(text):
+    own = text.split("\n")
+    filled = [number for number, line in enumerate(own) if line.encode().strip()]
+    hashes = [0, *(xxh64_intdigest(own[number], 42) for number in filled)]
+    rolling = [c_int64(new ^ (old << 1 | old >> 63)).value for old, new in pairwise(hashes)]
+    ends, run_length = [0], 1
+    for i in range(1, len(rolling) - 2):
+        run_length = run_length + 1 if rolling[i] == rolling[i - 1] else 1
+        if rolling[i - 1] > rolling[i] < rolling[i + 1] or (run_length % 2 == 0 and rolling[i] == rolling[i + 1]):
+            ends.append(filled[i] + 1)
+    return [own[start:end] for start, end in pairwise([*ends, len(own)])]
+
+
+def brute_force(rows):
+    seen = set()
     for doc_id, text in sorted(rows):
-        assert "\n".join(line for chunk in chunks[doc_id] for line in chunk) == text
         kept = []
-        for chunk in chunks[doc_id]:
+        for chunk in plain_chunks(text):
             if tuple(chunk) not in seen or sum(bool(line.strip()) for line in chunk) < 2:
                 kept += chunk
             seen.add(tuple(chunk))
@@ -32,7 +48,7 @@ def test_removal_matches_brute_force(spark):
     rng, pool = random.Random(3), [*lines(1, 4), ""]
     rows = [(i, "\n".join(rng.choices(pool, k=rng.randint(1, 30))) + "x") for i in range(80)]
     found = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "n_removed_lines")
-    assert bag(found) == bag(brute_force(spark, rows))
+    assert bag(found) == bag(brute_force(rows))
 
 
 def test_a_shifted_block_is_found_and_a_common_line_stays(spark):
@@ -52,6 +68,13 @@ def test_every_chunk_has_several_lines(spark):
     assert 2.8 < 20_000 / len(chunks) < 3.2
 
 
+def test_a_run_of_equal_lines_is_cut_and_removed(spark):
+    rows = [(i, "\n".join([*lines(i, i + 1), *["the same line"] * 500, *lines(10 + i, 2)])) for i in range(5)]
+    found = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "n_removed_lines").collect()
+    assert bag(found) == bag(brute_force(rows))
+    assert min(row.n_removed_lines for row in found) > 490
+
+
 def test_odd_rows(spark):
     rows = [*odd_rows(), (1, "a\nb"), (1, "a\nb"), (2, "a\nb"), (3, "\n\n\n"), (4, "\n\n\n")]
     found = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "numbers")
@@ -61,7 +84,7 @@ def test_odd_rows(spark):
 
 def test_the_job_matches_brute_force(spark):
     found = jobs.documents_without_repeated_lines(spark, data_dir("sf0.01")).select("doc_id", "text", "n_removed_lines")
-    assert bag(found) == bag(brute_force(spark, table_rows("documents", "doc_id", "text")))
+    assert bag(found) == bag(brute_force(table_rows("documents", "doc_id", "text")))
 
 
 def test_a_row_that_is_repeated_very_often_is_shared_among_tasks(spark):
