@@ -88,6 +88,28 @@ def _always(match: Column) -> Column:
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _PHONE_WORDS = "phone|telephone|tel|mobile|cell|call|fax"
+# The countries whose IBANs have each length, by the ISO 13616 registry.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+}
+_IBAN_FORMS = [f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in _IBAN_COUNTRIES.items()]
+_IBAN_FORMS += ["[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"]
 
 DETECTORS = (
     Detector(
@@ -129,7 +151,7 @@ DETECTORS = (
     Detector(
         "iban",
         "[A-Z][0-9]",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        rf"\b(?=[A-Z]{{2}}[0-9])(?:{'|'.join(_IBAN_FORMS)})\b",
         _passes_mod_97,
         0.85,
         "iban|account|bank|transfer",
@@ -165,7 +187,8 @@ def find_personal_data(docs: DataFrame, detectors: Sequence[Detector] = DETECTOR
     """Add `pii_spans`: the `kind`, `start`, `end` and `score` of each find, by detector and then by start.
 
     Offsets count code points, and the end is exclusive. Spans of different kinds may overlap. A null
-    or empty text has none. Each row is searched alone, so repeated rows agree, and no rows give no rows.
+    or empty text has none. Each row is searched alone and whole, in time that grows in step with its
+    length, so repeated rows agree. No rows give no rows.
     """
     spans = let(text(), lambda body: F.concat(*(_find(body, detector, min_score) for detector in detectors)))
     return docs.withColumn("pii_spans", spans)

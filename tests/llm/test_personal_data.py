@@ -28,6 +28,27 @@ def base_spans(text):
     return [(k, *m.span()) for k, (pattern, ok) in PLAIN.items() for m in re.finditer(pattern, text or "") if ok(m[0])]
 
 
+def mod_97(match):
+    code = match.replace(" ", "")
+    return len(code) >= 15 and int("".join(str(int(character, 36)) for character in code[4:] + code[:4])) % 97 == 1
+
+
+def added_spans(text):
+    """Yield the IBANs, and the weaker kinds where a telling word is near and no impersonal one."""
+    ibans = re.finditer(r"\b[A-Z]{2}\d\d( ?[A-Z0-9]{4})+( ?[A-Z0-9]{1,3})?\b", text)
+    yield from (("iban", *match.span()) for match in ibans if mod_97(match[0]))
+    impersonal = set("order invoice serial sku isbn version build tracking example sample dummy".split())
+    for kind, pattern, telling in [
+        ("ssn", r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])", "ssn"),
+        ("local_phone", r"(?<![\d+(])(?<!\d[ .-])(\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)", "phone tel call"),
+        ("secret", r"(?a)(?<![\w-])(?=[\w-]*\d)(?=[\w-]*[A-Za-z])[\w-]{24,}", "token secret key password bearer"),
+    ]:
+        for match in re.finditer(pattern, text):
+            near = set(re.findall(r"[^\W\d_]+", f"{text[: match.start()][-40:]} {text[match.end() :][:16]}".lower()))
+            if near & set(telling.split()) and not near & impersonal:
+                yield kind, *match.span()
+
+
 def finds(spark, *texts):
     rows = find_personal_data(documents(spark, list(enumerate(texts)))).orderBy("doc_id").collect()
     return [[(x.kind, row.text[x.start : x.end], x.score) for x in row.pii_spans] for row in rows]
@@ -53,6 +74,12 @@ def test_checksums_confirm(spark):
     assert found == [[("card", CARD, 0.7)], [], [("iban", IBAN, 0.85)], []]
 
 
+def test_an_iban_ends_at_its_country_s_length(spark):
+    short = "BE68 5390 0754 7034"
+    found = finds(spark, f"{short} BIC GKCCBEBB", f"{short} {short} 2024")
+    assert found == [[("iban", short, 0.85)], [("iban", short, 0.85)] * 2]
+
+
 def test_context_moves_the_score(spark):
     found = finds(spark, f"Visa {CARD}", f"order {CARD}", "SSN: 123-45-6789", "123-45-6789", f"token = {KEY}", KEY)
     assert [[(kind, score) for kind, _, score in row] for row in found] == [
@@ -72,5 +99,6 @@ def test_the_report_matches_the_plain_patterns(spark):
     for doc_id, text in table_rows("documents", "doc_id", "text"):
         spans = base_spans(text)
         digest = hashlib.sha256(",".join("%s:%d:%d" % span for span in spans).encode()).hexdigest()
-        expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in PLAIN), digest))
-    assert bag(jobs.personal_data_report(spark, data_dir("sf0.01")).drop("spans", "max_score")) == bag(expected)
+        listed = ",".join("%s:%d:%d" % span for span in [*spans, *added_spans(text)])
+        expected.append((doc_id, *(sum(span[0] == kind for span in spans) for kind in PLAIN), digest, listed))
+    assert bag(jobs.personal_data_report(spark, data_dir("sf0.01")).drop("max_score")) == bag(expected)
