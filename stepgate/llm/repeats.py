@@ -4,7 +4,8 @@ A suffix can begin a repeat only together with suffixes that share its first `mi
 *window*. The array is therefore cut into buckets by the window's *anchor*, the least hash among its
 shorter substrings. Neighbouring windows mostly have the same anchor, and travel as one *piece* of text.
 
-1. Every text is cut into pieces. A piece whose anchor occurs once cannot repeat, and is never read again.
+1. Every text is cut into pieces, block by block. Equal pieces in a row, as in a periodic run, become one
+   with a count. A piece whose anchor occurs once cannot repeat, and is never read again.
 2. Equal pieces are counted, so copies of a passage cost a bucket one row. A bucket that is still
    crowded is split by longer and longer parts of its windows.
 3. Each bucket gets an enhanced suffix array, whose interval tree yields the maximal repeats.
@@ -20,7 +21,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -34,9 +35,11 @@ from stepgate.sources.storage import scratch_scope
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _LOW_HALF = np.uint64(0xFFFFFFFF)
-_WINDOWS_PER_BLOCK = 1 << 20
+_WINDOWS_PER_BLOCK = 1 << 16
 _TEXT_BYTES_PER_BATCH = 4 << 20
 _SUFFIXES_PER_ARRAY = 4096
+# A piece stands `times` in a row, each `stride` bytes after the last.
+_CUT_FIELDS = ["start", "length", "lead", "times", "stride"]
 
 
 def remove_repeats(docs: DataFrame, min_length: int = 200, max_bucket: int = 1024) -> DataFrame:
@@ -48,14 +51,16 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_bucket: int = 102
     `max_bucket` bounds the distinct pieces in one suffix array and has no effect on the result.
 
     A null text is empty, and an empty or short one loses nothing. Repeated rows are copies of each
-    other. Rows without an id, or with another row's, are documents like any other. No rows give no rows.
+    other. Rows without an id, or with another row's, are documents like any other. A text of any
+    length and content is worked on in blocks of bounded size. No rows give no rows.
     """
     with scratch_scope() as scratch:
         pieces = _shared_pieces(docs, min_length, max_bucket)
         reach = _scan(pieces, partial(_reach_per_piece, min_length=min_length), "digest binary, first int, end int")
-        spans = lookup(pieces, reach, "digest", "inner").groupBy(KEY)
-        removed = F.collect_set(span(F.col("start") + F.col("first"), F.col("start") + F.col("end")))
-        runs = scratch.keep(stage(spans.agg(merge_spans(removed).alias("removed_spans")))).rows
+        blocks = lookup(pieces, reach, "digest", "inner").groupBy(KEY, F.expr(f"start div {_WINDOWS_PER_BLOCK}"))
+        removed = F.collect_set(span(F.expr("start + first"), F.expr("start + (times - 1) * stride + end")))
+        spans = blocks.agg(merge_spans(removed).alias("spans")).groupBy(KEY)
+        runs = scratch.keep(stage(spans.agg(F.flatten(F.collect_list("spans")).alias("removed_spans")))).rows
 
     def without_runs(data: Column) -> Column:
         rest = gaps(F.col("removed_spans"), F.length(data))
@@ -71,35 +76,56 @@ def remove_repeats(docs: DataFrame, min_length: int = 200, max_bucket: int = 102
 def maximal_repeats(docs: DataFrame, min_length: int = 200, max_bucket: int = 1024) -> DataFrame:
     """Return groups of repeats with all their occurrences: `repeat` (its bytes), `doc_id` and `start`.
 
-    No repeat can be extended by a byte to either side in all of its occurrences at once without
-    leaving its piece. One that is longer than a piece, which is under twice `min_length`, comes as
-    a chain of overlapping groups. That keeps the result linear in the number of near copies.
-    Odd rows are treated as in `remove_repeats`.
+    The scan finds the repeats that are maximal within their pieces. Those that overlap and have the same
+    occurrences, shifted alike, are then joined, so a repeat of any length is one group. Only where it
+    runs through a passage with further occurrences, which is a group of its own, may it come in parts.
+    That keeps the result linear in the number of near copies. Odd rows are treated as in `remove_repeats`.
     """
     pieces = _shared_pieces(docs, min_length, max_bucket)
     members = _scan(pieces, partial(_group_members, min_length=min_length), "digest binary, first int, repeat binary")
-    return lookup(pieces.drop("piece"), members, "digest", "inner").select(
-        "repeat", F.col(KEY)["doc_id"].alias("doc_id"), (F.col("start") + F.col("first")).alias("start")
+    starts = "explode(sequence(start + first, start + first + (times - 1) * stride, stride)) AS start"
+    places = stage(lookup(pieces.drop("piece"), members, "digest", "inner").selectExpr("repeat", KEY, starts)).rows
+    bases = places.groupBy("repeat").agg(F.min(F.struct(KEY, "start"))["start"].alias("base"))
+    # A hash of where the occurrences lie relative to the first, which all parts of one repeat share.
+    pattern = F.sum(F.xxhash64(KEY, F.expr("start - base")).cast("decimal(28, 0)")).alias("pattern")
+    parts = lookup(places, bases, "repeat", "inner").groupBy("repeat", "base").agg(pattern)
+    return lookup(places, _joined_parts(parts), "repeat", "inner").select(
+        F.col("whole").alias("repeat"), F.col(KEY)["doc_id"].alias("doc_id"), "start"
     )
 
 
+def _joined_parts(parts: DataFrame) -> DataFrame:
+    """Return the first `repeat` of each chain of overlapping parts, and the `whole` that they spell."""
+    in_order = Window.partitionBy("pattern").orderBy("base", F.length("repeat"))
+    reach = F.max(F.col("base") + F.length("repeat")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    overlapping = parts.withColumn("overlap", F.greatest(reach - F.col("base"), F.lit(0)))
+    chained = overlapping.withColumn("chain", F.count_if(F.col("overlap") == 0).over(in_order))
+    links = F.sort_array(F.collect_list(F.struct("base", F.length("repeat"), "overlap", "repeat")))
+    added = F.transform(links, lambda link: F.substr(link["repeat"], link["overlap"] + 1).cast("string"))
+    whole = F.array_join(added, "").cast("binary").alias("whole")
+    return chained.groupBy("pattern", "chain").agg(links[0]["repeat"].alias("repeat"), whole).select("repeat", "whole")
+
+
 def _shared_pieces(docs: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
     """Return the pieces that may hold a repeat: `doc_key`, `start`, `bucket`, `piece` and its `digest`."""
     if min_length < 1 or max_bucket < 1:
         raise ValueError("min_length and max_bucket must be at least 1")
     anchor_length = 1 << (max(min_length // 3, 1).bit_length() - 1)
-    texts = docs.select(doc_key().alias(KEY), text().cast("binary").alias("data"))
-    schema = StructType([texts.schema[KEY], *StructType.fromDDL("start int, length int, lead int, bucket long")])
+    blocks = let(text().cast("binary"), partial(_blocks, min_length))
+    texts = docs.select(doc_key().alias(KEY), "text").select(KEY, F.inline(blocks))
+    numbers = ", ".join(f"{name} int" for name in ["offset", *_CUT_FIELDS])
+    schema = StructType([texts.schema[KEY], *StructType.fromDDL(f"{numbers}, bucket long")])
     cuts = stage(texts.mapInArrow(partial(_cut, min_length=min_length, anchor_length=anchor_length), schema))
 
     def read_pieces(data: Column) -> Column:
         return F.transform("cuts", lambda cut: cut.withField("piece", F.substr(data, cut["start"] + 1, cut["length"])))
 
-    repeated = cuts.rows.groupBy("bucket").count().where("count > 1").select("bucket")
-    wanted = lookup(cuts.rows, repeated, "bucket", "left_semi").groupBy(KEY)
-    wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct("start", "length", "lead", "bucket"))).alias("cuts")))
+    repeated = cuts.rows.groupBy("bucket").agg(F.sum("times").alias("count")).where("count > 1").select("bucket")
+    wanted = lookup(cuts.rows, repeated, "bucket", "left_semi").groupBy(KEY, "offset")
+    wanted = stage(wanted.agg(F.sort_array(F.collect_set(F.struct(*_CUT_FIELDS, "bucket"))).alias("cuts")))
     cuts.folder.remove()
-    pieces = _with_digest(texts.join(wanted.rows, KEY).select(KEY, F.inline(let(F.col("data"), read_pieces))))
+    pieces = texts.join(wanted.rows, [KEY, "offset"]).select(KEY, "offset", F.inline(let(F.col("data"), read_pieces)))
+    pieces = _with_digest(pieces.withColumn("start", F.col("offset") + F.col("start")))
     wanted.folder.remove()
 
     settled = []
@@ -113,9 +139,16 @@ def _shared_pieces(docs: DataFrame, min_length: int, max_bucket: int) -> DataFra
     return reduce(DataFrame.union, settled, pieces)
 
 
+def _blocks(min_length: int, data: Column) -> Column:
+    """Cut a text into overlapping blocks, each with its `offset`, so that every window is in exactly one."""
+    offsets = F.sequence(F.lit(0), F.greatest(F.length(data) - min_length, F.lit(0)), F.lit(_WINDOWS_PER_BLOCK))
+    size = F.lit(_WINDOWS_PER_BLOCK + min_length - 1)
+    return F.transform(offsets, lambda at: F.struct(at.alias("offset"), F.substr(data, at + 1, size).alias("data")))
+
+
 def _with_digest(pieces: DataFrame) -> DataFrame:
     digest = F.unhex(F.sha2("piece", 256)).alias("digest")
-    return stage(pieces.select(KEY, "start", "lead", "bucket", "piece", digest)).rows
+    return stage(pieces.select(KEY, "start", "lead", "times", "stride", "bucket", "piece", digest)).rows
 
 
 def _split(pieces: DataFrame, block: int, min_length: int) -> DataFrame:
@@ -134,13 +167,15 @@ def _split(pieces: DataFrame, block: int, min_length: int) -> DataFrame:
         KEY,
         (F.col("start") + skipped).alias("start"),
         (lead - skipped).alias("lead"),
+        "times",
+        "stride",
         F.xxhash64("number", F.substr("piece", last + 1, F.lit(min_length - block + 1))).alias("bucket"),
         F.substr("piece", skipped + 1, last - skipped + min_length).alias("piece"),
     )
 
 
 def _scan(pieces: DataFrame, scan_batches, schema: str) -> DataFrame:
-    distinct = pieces.groupBy("bucket", "digest", "piece").agg((F.count("*") > 1).alias("repeated"))
+    distinct = pieces.groupBy("bucket", "digest", "piece").agg((F.sum("times") > 1).alias("repeated"))
     return distinct.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(scan_batches, schema)
 
 
@@ -149,15 +184,29 @@ def _cut(batches: Iterable[pa.RecordBatch], min_length: int, anchor_length: int)
         for part in text_slices(batch["data"], _TEXT_BYTES_PER_BATCH):
             rows, found = [], []
             for row, data in enumerate(batch["data"][part].to_pylist(), part.start):
-                for offset in range(0, len(data) - min_length + 1, _WINDOWS_PER_BLOCK):
-                    block = data[offset : offset + _WINDOWS_PER_BLOCK + min_length - 1]
-                    starts, *rest = _anchored_runs(block, min_length, anchor_length)
-                    rows.append(np.full(len(starts), row))
-                    found.append((starts + offset, *rest))
+                if len(data) >= min_length:
+                    found.append(_with_series_folded(data, *_anchored_runs(data, min_length, anchor_length)))
+                    rows.append(np.full(len(found[-1][0]), row))
             if found:
                 *numbers, buckets = map(np.concatenate, zip(*found))
-                columns = [batch[KEY].take(np.concatenate(rows)), *(x.astype(np.int32) for x in numbers), buckets]
-                yield pa.record_batch(columns, names=[KEY, "start", "length", "lead", "bucket"])
+                places = batch.select([KEY, "offset"]).take(np.concatenate(rows)).columns
+                columns = [*places, *(x.astype(np.int32) for x in numbers), buckets]
+                yield pa.record_batch(columns, names=[KEY, "offset", *_CUT_FIELDS, "bucket"])
+
+
+def _with_series_folded(data: bytes, *runs: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Replace each series of equal pieces by its first; return the `_CUT_FIELDS` and the anchor of what is left."""
+    starts, lengths, leads, anchors = runs
+    strides, is_echo = np.ones_like(starts), np.zeros(len(starts), bool)
+    alike = np.flatnonzero((anchors[1:] == anchors[:-1]) & (lengths[1:] == lengths[:-1]))
+    if not len(alike):
+        return starts, lengths, leads, strides, strides, anchors
+    strides[alike], values = starts[alike + 1] - starts[alike], np.frombuffer(data, np.uint8)
+    for stride in np.unique(strides[alike]).tolist():
+        breaks, own = np.append(0, np.cumsum(values[stride:] != values[:-stride])), alike[strides[alike] == stride]
+        is_echo[own + 1] = breaks[starts[own] + lengths[own]] == breaks[starts[own]]
+    kept = np.flatnonzero(~is_echo)
+    return starts[kept], lengths[kept], leads[kept], np.diff(kept, append=len(starts)), strides[kept], anchors[kept]
 
 
 def _anchored_runs(data: bytes, min_length: int, anchor_length: int) -> tuple[np.ndarray, ...]:

@@ -51,6 +51,20 @@ def test_a_repeat_one_byte_too_short_stays(spark):
     assert bag(found) == bag([(1, 200), (2, 200), (3, 0), (4, 0)])
 
 
+def test_long_periodic_runs_become_a_few_pieces_and_go_whole(spark):
+    text = "concat('<', repeat(left('=ab', int(id)), int(20000000 div id)), '>') AS text"
+    docs = spark.range(1, 4, numPartitions=3).selectExpr("id AS doc_id", text)
+    found = remove_repeats(docs).select("doc_id", "removed_spans", "kept_bytes")
+    assert bag(found) == bag((period, [(1, 20_000_000 // period * period + 1)], b"<>") for period in (1, 2, 3))
+
+
+def test_a_long_repeat_is_one_group(spark):
+    passage = prose(1, 600)
+    rows = [(1, f"1{passage}1"), (2, f"{prose(2, 50)}2{passage}2"), (3, passage)]
+    places = [(1, 1), (2, len(prose(2, 50).encode()) + 1), (3, 0)]
+    assert bag(maximal_repeats(documents(spark, rows))) == bag((passage.encode(), *place) for place in places)
+
+
 def test_groups_hold_all_occurrences(spark):
     rows = shared_passages()[:40]
     groups = defaultdict(set)
