@@ -90,7 +90,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
     A word is hit if it lies in a match of `search`. `item_ids` are distinct and sorted as strings;
     an item without an id hits words but is not listed. A null or empty text has no words. Repeated
     rows each get a row, and null or shared ids are no different from others. An empty benchmark
-    leaves all documents clean, no documents give no rows, and other columns are ignored.
+    leaves all documents clean, no documents give no rows, and other columns are ignored. A text longer
+    than a segment is indexed whole, as a segment of its own.
     """
     with scratch_scope() as scratch:
         index = stage(build_index(docs)).rows

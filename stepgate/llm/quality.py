@@ -100,8 +100,8 @@ def judge_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
 
     The base rules fail a text with under 50 words, or with over half of its words in windows of three
     that occur twice. `rejected_by` is the first learned rule that the text meets, and `kept` means
-    neither. A null or empty text has no words and fails. Each row is judged by its text alone, so
-    repeated rows agree, and no rows give no rows.
+    neither. A null or empty text has no words and fails. Each row is judged by its text alone, read
+    whole however long, so repeated rows agree. No rows give no rows.
     """
     return with_fields(docs, _verdict(rules, BASE_COUNTS))
 

@@ -41,7 +41,8 @@ def assign_shards(
 
     Only ids decide the arc, so any number of equal texts, null or empty ones included, spread evenly.
     Rows that share an id, null too, are ordered by a hash of their text, and repeated rows take
-    successive places; very many of them get lanes of their own. No rows give no rows.
+    successive places; very many of them get lanes of their own. A long text counts as one row like
+    any other. No rows give no rows.
     """
     if n_shards < 1 or slack < 0 or not 0 < n_shards * points_per_shard <= MAX_POINTS:
         raise ValueError(f"Need a shard or more, no negative slack, and at most {MAX_POINTS} points on the ring")

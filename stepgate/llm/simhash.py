@@ -60,7 +60,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, max_distance:
 
     Fingerprints link if they differ in at most `max_distance` bits. Null and empty texts share the
     fingerprint zero, which links like any other. Repeated rows each get a row. A null id is the
-    component's only where it has no other. Other columns are ignored, and no rows give no rows.
+    component's only where it has no other. All shingles of a long text vote. Other columns are
+    ignored, and no rows give no rows.
     """
     rows, leaders = _leaders(docs, shingle_words, max_distance)
     return lookup(rows, leaders, "fingerprint", "inner").select(

@@ -1,5 +1,7 @@
 from collections import Counter
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from stepgate.llm import jobs
 from stepgate.sources.files import read_table
 from stepgate.sources.storage import save, scratch_scope
 from tests.llm.corpus import documents, odd_rows
-from tests.support import data_dir
+from tests.support import bag, data_dir
 
 
 def ids(df):
@@ -41,6 +43,25 @@ def test_every_stage_takes_odd_rows(spark, apply, rows):
     assert set(map(tuple, result.select("doc_id", "text").collect())) <= set(rows)
 
 
+@pytest.mark.parametrize(
+    ("name", "dropped"),
+    [
+        ("quality_rules", [0, 1, 2, 8, 9]),
+        ("simhash_near_dedup", [1, 2, 4, 8]),
+        ("benchmark_decontamination", [6]),
+        ("mixing", []),
+        ("sharding", []),
+    ],
+)
+def test_without_labels_each_stage_drops_exactly_these_odd_rows(spark, tmp_path, name, dropped):
+    for table in ("documents", "labels"):
+        pq.write_table(pq.read_table(f"{data_dir('sf0.001')}/{table}.parquet")[:0], tmp_path / f"{table}.parquet")
+    pq.write_table(pa.table({"item_id": [1], "text": [odd_rows()[6][1]]}), tmp_path / "benchmark.parquet")
+    result = dict(corpus_pipeline.STAGES)[name](spark, documents(spark, odd_rows()), str(tmp_path))
+    expected = [(*row, "mine") for position, row in enumerate(odd_rows()) if position not in dropped]
+    assert bag(result.select("doc_id", "text", "copies")) == bag(expected)
+
+
 def test_a_run_leaves_only_its_result(spark, tmp_path, checkpoints_in):
     session = checkpoints_in(tmp_path)
     with scratch_scope():

@@ -1,8 +1,12 @@
+import zlib
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, deque
+from ctypes import c_int64
+from functools import reduce
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from stepgate.llm import jobs, sharding
 from stepgate.llm.sharding import _ring, assign_shards, write_shards
@@ -78,3 +82,22 @@ def test_the_manifest_lists_every_document(spark):
     expected = [(doc_id, len(text.encode()) + 1) for doc_id, text in table_rows("documents", "doc_id", "text")]
     assert bag((row.doc_id, row["size"]) for row in rows) == bag(expected)
     assert_balanced_and_gapless(rows, 8)
+
+
+def test_the_manifest_matches_a_walk_of_each_row_around_the_ring(spark):
+    def hashed(*longs):
+        return c_int64(reduce(lambda seed, n: xxh64_intdigest(bytes(c_int64(n)), seed), longs, 42)).value
+
+    ring = sorted((xxh64_intdigest(f"{shard}/{n}") - 2**63, shard) for shard in range(8) for n in range(256))
+    docs, loads, expected = table_rows("documents", "doc_id", "text"), [0] * 8, []
+    arcs = {doc_id: bisect_left(ring, (hashed(doc_id),)) % len(ring) for doc_id, _ in docs}
+    walkers = deque(sorted((arcs[i], hashed(i, xxh64_intdigest(text, 42)), i, text.encode()) for i, text in docs))
+    while walkers:
+        point, ticket, doc_id, data = walkers.popleft()
+        shard = ring[point % len(ring)][1]
+        if loads[shard] == len(docs) // 8 + (shard < len(docs) % 8):
+            walkers.append((point + 1, ticket, doc_id, data))
+        else:
+            expected.append((doc_id, len(data) + 1, zlib.crc32(data), "rows", shard, loads[shard], None))
+            loads[shard] += 1
+    assert bag(jobs.shard_manifest(spark, data_dir("sf0.01"))) == bag(expected)
