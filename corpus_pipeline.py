@@ -1,8 +1,9 @@
 """From raw documents to training shards: filter, deduplicate, decontaminate, mix and deal.
 
 Each stage takes what the one before it kept, and all but the last return the columns they were given.
-The stages read `documents`, `labels` and `benchmark` from a folder of Parquet tables. Their docstrings
-name the operators, which say what becomes of null, empty and repeated rows.
+The stages read `documents`, `labels` and `benchmark` from a folder of Parquet tables. Every stage
+reads texts whole however long, passes other columns through whatever their names, and gives no rows
+for no rows. Only `shard` and `slot` replace columns of those names.
 """
 
 from __future__ import annotations
@@ -19,30 +20,50 @@ from stepgate.llm.simhash import drop_near_duplicates
 from stepgate.sources.files import read_table
 from stepgate.sources.storage import scratch_scope
 
+TOKEN_BUDGET = 0.85
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the base rules or the rules learned from `labels` reject; null and empty texts go."""
+    """Drop what the base rules or the rules learned from `labels` reject.
+
+    Null and empty texts go. Ids play no part, so repeated rows stay or go together.
+    """
     rules = learn_quality_rules(jobs.read_documents(spark, sf_dir), read_table(spark, sf_dir, "labels"))
     return drop_low_quality(docs, rules)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near copies; of repeated rows, one."""
+    """Keep the document with the least id of each group of near copies; of repeated rows, one.
+
+    Null and empty texts form one group. Null ids come last, and equal ids go by a hash of the text.
+    """
     return drop_near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MAX_BIT_DISTANCE)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share a window of words with `benchmark`; texts without words stay."""
+    """Drop the documents that share a window of words with `benchmark`.
+
+    Null texts and those without words stay. Ids play no part, so repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), jobs.WINDOW_WORDS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest sample in the target mix that takes no document twice; with no labels, all stay."""
-    return resample(docs, fit_mixture(docs, jobs.language_domains(spark, sf_dir), jobs.DOMAIN_WEIGHTS, max_rate=1.0))
+    """Draw up to `TOKEN_BUDGET` of the tokens, as near to the target mix as one gets without repeating a document.
+
+    A scarce language is kept whole and costs the others nothing. Texts without words are drawn by the
+    languages' priors, and repeated rows stay or go together. With no labels to learn from, all rows stay.
+    """
+    model = jobs.language_domains(spark, sf_dir)
+    budget = TOKEN_BUDGET if jobs.DOMAIN_WEIGHTS.keys() & set(model.domains) else 1.0
+    return resample(docs, fit_mixture(docs, model, jobs.DOMAIN_WEIGHTS, budget, max_rate=1.0))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row a `shard` and a `slot`, with the shards' row counts at most one apart."""
+    """Give every row a `shard` and a `slot`, with the shards' row counts at most one apart.
+
+    No row goes: null ids and texts are dealt like any other, and repeated rows get a slot each.
+    """
     return assign_shards(docs, jobs.N_SHARDS)
 
 
