@@ -352,9 +352,9 @@ def test_every_listing_of_the_steps_puts_makers_first_and_refreshes_the_same_tar
 
 def test_a_step_listed_early_never_reads_the_last_run_s_rows(lake, spark):
     job = Job("j", [Step("lake.out.end", [Source("lake.OUT.middle")]), Step("lake.out.middle", [Source("lake.raw.t")])])
-    for size in (2, 5):
+    for size, run in ((2, lambda: run_job(lake, job)), (5, lambda: run_all(lake, config_frame(spark, [job])))):
         lake.publish("lake.raw.t", spark.range(size))
-        run_job(lake, job)
+        run()
         assert lake.count("lake.out.end") == size
 
 
