@@ -133,7 +133,8 @@ class CatalogTable:
             self._rename(aside)
             log.warning("The rows of the managed table %s are kept as %s", self.identifier, aside)
         self.forget()
-        self.finish_swap()
+        if not self.finish_swap():
+            raise RuntimeError(f"Another writer of {self.identifier} called this swap off")
 
     def finish_swap(self) -> bool:
         """Put the waiting table in place of a missing one, and tell whether the name resolves now."""

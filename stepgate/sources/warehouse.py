@@ -174,7 +174,7 @@ class Warehouse:
             return self.spark.readStream.options(**FILES_OF_ANY_AGE | options).table(self.resolve(name))
         if not recorded_progress(description) or description.get("partition_columns") != [BATCH_COLUMN]:
             raise ValueError(f"{name} is a stored target whose rows get replaced, and can only be read as a batch")
-        table = self._table(name)
+        table = self._entry(name)
         reader_progress = reader and self.exists(reader) and self.progress_folder(reader)
         taken = last_batch_taken(self.spark, reader_progress, table.identifier) if reader_progress else NO_BATCH
         origin = Origin(table.identifier, recorded_progress(description), taken, table.last_batch())
@@ -204,7 +204,7 @@ class Warehouse:
         parent, current = location.groups()
         file_system, path = on_file_system(self.spark, parent)
         if description.get("partition_columns"):
-            in_use = {tuple(folder.split("/")[-2:]) for folder in self._table(name).folders_in_use()}
+            in_use = {tuple(folder.split("/")[-2:]) for folder in self._entry(name).folders_in_use()}
             found = file_system.globStatus(path.suffix(f"/*/{BUCKET_COLUMN}=*"))
             parts = {(status.getPath().getParent().getName(), status.getPath().getName()) for status in found}
             newest = max(in_use, default=(current,))[0]
@@ -377,13 +377,16 @@ class Warehouse:
         """Return the catalog's side of a table to be written, creating its schema if need be."""
         if not (self.is_storable(name) and self._in_session_catalog(name)):
             raise ValueError(f"Cannot store {name!r}: it must resolve to {SESSION_CATALOG}.schema.table")
-        _, schema, table = self._parts(name)
+        table = self._entry(name)
         with self._catalog_lock:
-            if schema not in self._schema_folders:
-                self._schema_folders[schema] = self._open_schema(schema)
-            found = CatalogTable(self.spark, schema, table)
-            found.settle_swap()
-        return found
+            if table.schema_name not in self._schema_folders:
+                self._schema_folders[table.schema_name] = self._open_schema(table.schema_name)
+            table.settle_swap()
+        return table
+
+    def _entry(self, name: str) -> CatalogTable:
+        """Like `_table` for a reader, which must not call off a swap that a writer is in the middle of."""
+        return CatalogTable(self.spark, *self._parts(name)[1:])
 
     def _look_up(self, name: str, fetch: Callable[[str], Found]) -> Found:
         try:
@@ -398,7 +401,7 @@ class Warehouse:
         if not (self.is_storable(name) and self._in_session_catalog(name)):
             return False
         with self._catalog_lock:
-            return CatalogTable(self.spark, *self._parts(name)[1:]).finish_swap()
+            return self._entry(name).finish_swap()
 
     def _open_schema(self, schema: str) -> str:
         identifier = f"{SESSION_CATALOG}.{quote(schema)}"

@@ -49,6 +49,12 @@ def test_slices_equal_a_plain_enumeration_and_read_the_table_once(spark, min_sha
     assert n_read.value == len(rows)
 
 
+def test_a_dimension_whose_values_are_all_rare_drops_out_of_the_search(spark):
+    dimensions = {"id": F.col("id"), "a": F.col("id") % 3, "b": F.col("id") % 5}
+    found = failing_slices(spark.range(150), [warn("rule", "id % 15 != 0")], dimensions, min_share=Fraction(1, 2))
+    assert bag(found) == bag([("rule", "a,b", None, 0, 0, 10, 10)])
+
+
 @pytest.mark.parametrize("sample_rows", [10, 1000])
 def test_keys_equal_a_check_of_all_subsets(spark, sample_rows):
     chance = random.Random(sample_rows)
