@@ -23,8 +23,10 @@ from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.batches import StateChange, catch_up, state_settings
 from stepgate.streaming.intake import HEAD_START, LATEST, Intake, screened
 from stepgate.streaming.levels import (
+    ALARM_FIELDS,
     FOUND_COLUMNS,
     NEVER,
+    NUMBERS,
     SLOWDOWN,
     STATE_COLUMNS,
     DriftRule,
@@ -32,8 +34,6 @@ from stepgate.streaming.levels import (
     key_follower,
 )
 
-_ALARM = ["key", "id", "time", "value", "level", "alarm"]
-
 
 @dataclass(frozen=True)
 class Readings:
@@ -66,10 +66,11 @@ def keep_drift_alarms(
     intake.admit(screened(stream, required, usable), partial(_followed_in_slices, readings=readings, rule=rule))
 
     inbox = intake.admitted()
-    settled = inbox.where("alarm != 0").select(*_ALARM)
+    settled = inbox.where("alarm != 0").select(*ALARM_FIELDS)
+    numbers = F.array(*(F.col(number).cast("bigint") for number in NUMBERS)).alias("numbers")
     linked = (
         inbox.where("is_last OR NOT is_known")
-        .withColumn("clock", F.timestamp_micros(F.expr(f"time div {SLOWDOWN}")))
+        .select("key", "id", numbers, F.timestamp_micros(F.expr(f"time div {SLOWDOWN}")).alias("clock"))
         .withWatermark("clock", "1 millisecond")
         .groupBy("key")
         .applyInPandasWithState(

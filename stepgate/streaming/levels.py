@@ -6,8 +6,10 @@ import sys
 from collections.abc import Iterable, Iterator
 from datetime import timedelta
 from fractions import Fraction
+from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,6 +21,9 @@ NEVER = -(2**62)
 # pandas holds times up to the year 2262. On a clock that runs this much slower, all timestamps fit.
 SLOWDOWN = 64
 STATE_COLUMNS = "time BIGINT, level BIGINT, streak INT"
+# These reach the stateful function as one array, since every column costs time for every key.
+NUMBERS = ("time", "previous", "value", "is_known", "level", "streak")
+ALARM_FIELDS = ["key", "id", "time", "value", "level", "alarm"]
 FOUND_COLUMNS = "is_known BOOLEAN, level BIGINT, streak BIGINT, alarm BIGINT"
 
 _FOUND = pa.struct({"is_known": pa.bool_(), "level": pa.int64(), "streak": pa.int64(), "alarm": pa.int64()})
@@ -87,15 +92,15 @@ def key_follower(rule: DriftRule):
     """Return the stateful function that takes a key through the rows which `follow_slices` left open."""
     silence = rule.silence // timedelta(microseconds=1)
 
-    def follow(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    def follow(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(frames).sort_values(["time", "id"])
+        rows = (zip(frame["id"].tolist(), map(np.ndarray.tolist, frame["numbers"].tolist())) for frame in frames)
+        ordered = sorted((time, row_id, *rest) for row_id, (time, *rest) in chain.from_iterable(rows))
         last, level, streak = state.get if state.exists else (NEVER, 0, 0)
         alarms = []
-        columns = (rows[name].tolist() for name in ("time", "previous", "value", "is_known", "level", "streak"))
-        for row, (time, previous, value, is_known, *known) in enumerate(zip(*columns)):
+        for time, row_id, previous, value, is_known, *known in ordered:
             if is_known:
                 level, streak = rule.advance(*known, value)
             elif time - max(last, previous) > silence:
@@ -103,12 +108,11 @@ def key_follower(rule: DriftRule):
             else:
                 before, (level, streak) = level, rule.advance(level, streak, value)
                 if abs(streak) == rule.series:
-                    alarms.append((row, before, streak))
+                    alarms.append((*key, row_id, time, value, before, streak))
             last = time
         state.update((last, level, streak))
         state.setTimeoutTimestamp((last + silence) // SLOWDOWN // 1000 + 1)
         if alarms:
-            places, levels, streaks = map(list, zip(*alarms))
-            yield rows.iloc[places][["key", "id", "time", "value"]].assign(level=levels, alarm=streaks)
+            yield pd.DataFrame(alarms, columns=ALARM_FIELDS)
 
     return follow
