@@ -2,8 +2,9 @@
 
 The index is a Parquet table that is partitioned by document: each *segment* holds a few megabytes of
 whole documents, with one row per term that lists where it occurs. A frequent word is thus spread over
-all segments. A search reads only the benchmark's terms, brings each segment's lists together, takes
-candidates from the rarest word of each window and intersects them with the other words' lists.
+all segments. Tasks cut the benchmark into *phrases*, runs of windows with the same rarest word. One scan
+of the index gives each segment its lists of the benchmark's terms and the phrases whose rarest word it
+has. There a window's candidates come from its shortest list, and are intersected with its other lists.
 
 Words are runs of digits, letters a to z and characters beyond ASCII, after A to Z are lower-cased.
 """
@@ -12,39 +13,34 @@ from __future__ import annotations
 
 import string
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from typing import NamedTuple
+from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stepgate.llm.batches import expand, slices, text_slices
+from stepgate.llm.batches import expand, run_starts, slices, text_slices, unpacked
 from stepgate.llm.documents import KEY, attach, doc_key, stage, text, unused_name
 from stepgate.llm.expressions import covered, merge_spans, span
-from stepgate.sources.storage import scratch_scope
+from stepgate.operators.joins import lookup
+from stepgate.sources.storage import Saved, scratch_scope
 
 _WORD_BYTES = (string.ascii_letters + string.digits).encode() + bytes(range(0x80, 0x100))
 _FOLDED = bytes(byte if byte in _WORD_BYTES else ord(" ") for byte in range(256)).lower()
 _POSITION_BITS = 32
 _CANDIDATES_PER_STEP = 1 << 20
+_WINDOWS_PER_PIECE = 128
+# What a row and a word of a phrase take in Spark's memory besides their own bytes.
+_ROW_BYTES, _WORD_OVERHEAD_BYTES = 64, 16
 _NO_TERM = -1
 
 
-class _Queries(NamedTuple):
-    """A block of benchmark items. A row of `windows` holds term numbers, padded with `_NO_TERM`."""
-
-    terms: list[bytes]
-    item_ids: list[str | None]
-    windows: np.ndarray
-    window_items: np.ndarray
-
-
 def build_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
     """Return the index of `docs`, to be stored once and searched for any number of benchmarks.
 
@@ -59,7 +55,7 @@ def build_index(docs: DataFrame, segment_bytes: int = 8 << 20) -> DataFrame:
 
 
 def search(
-    index: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0, block_bytes: int = 4 << 20
+    index: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0, broadcast_bytes: int = 64 << 20
 ) -> DataFrame:
     """Return the passages that match a benchmark item: `doc_key`, `item_id`, `start`, `end` and `exact`.
 
@@ -67,21 +63,27 @@ def search(
     where its words follow each other in a document, with at most `slop` other words between them;
     `exact` means none. Overlapping matches of one item are merged; `start` and `end` count words.
 
-    `benchmark` has `item_id` and `text`. It is searched in blocks of about `block_bytes`, which bounds
-    what is broadcast. Items without words match nothing.
+    `benchmark` has `item_id` and `text`; items without words match nothing. The index is scanned once
+    for a benchmark of any size. Its phrases are broadcast while they measure at most `broadcast_bytes`.
+    Beyond that they are shuffled to each segment that has their rarest word, with the same result.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be at least 1, and slop cannot be negative")
-    spark = index.sparkSession
-    directory = _directory(index).withColumnRenamed("segment", "home")
     schema = StructType([index.schema[KEY], *StructType.fromDDL("item_id string, start int, end int, exact boolean")])
-    found = []
-    for queries in _query_blocks(benchmark, window_words, block_bytes):
-        numbers = pa.table({"term": pa.array(queries.terms, pa.binary()), "number": np.arange(len(queries.terms))})
-        lists = index.join(F.broadcast(spark.createDataFrame(numbers)), "term").select("segment", "number", "positions")
-        segments = lists.groupBy("segment").cogroup(directory.groupBy("home"))
-        found.append(stage(segments.applyInArrow(_segment_search(queries, slop), schema)).rows)
-    return reduce(DataFrame.union, found) if found else spark.createDataFrame([], schema)
+    with scratch_scope() as scratch:
+        requests = _requests(benchmark, window_words)
+        is_phrase = F.col("phrase").isNotNull()
+        lists_once = {"is_phrase": is_phrase, "positions": F.when(~is_phrase, F.col("positions"))}
+        if requests.figures["n_bytes"] <= broadcast_bytes:
+            terms = F.broadcast(requests.rows.where(~is_phrase).select("term"))
+            lists = lookup(index, terms, "term", "left_semi", match_nulls=True).repartition("segment")
+            met = lookup(lists, F.broadcast(requests.rows), "term", "inner", match_nulls=True).withColumns(lists_once)
+        else:
+            met = lookup(index, requests.rows.hint("merge"), "term", "inner", match_nulls=True)
+            met = met.withColumns(lists_once).repartition("segment")
+        segments = met.sortWithinPartitions("segment", "is_phrase")
+        found = segments.mapInArrow(partial(_search_segments, window_words=window_words, slop=slop), schema)
+        return scratch.keep(stage(found)).rows
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0) -> DataFrame:
@@ -99,7 +101,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window_words: int = 10,
             F.collect_set(span(F.col("start"), F.col("end"))).alias("spans"),
             F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         )
-        report = _directory(index).join(hits, KEY, "left").select(
+        report = lookup(_directory(index), hits, KEY).select(
             KEY,
             F.col(KEY)["doc_id"].alias("doc_id"),
             "n_words",
@@ -153,63 +155,113 @@ def _postings(words: pa.Array) -> dict[str, pa.Array]:
     return {"term": encoded.dictionary, "positions": pa.Array.from_buffers(pa.binary(), len(borders) - 1, buffers)}
 
 
-def _query_blocks(benchmark: DataFrame, window_words: int, block_bytes: int) -> Iterator[_Queries]:
-    items, size = [], 0
-    rows = benchmark.select(F.col("item_id").cast("string"), text().cast("binary"))
-    for item_id, data in rows.toLocalIterator():
-        if words := _words(bytes(data)):
-            items.append((item_id, words))
-            size += len(data)
-        if size >= block_bytes:
-            yield _queries(items, window_words)
-            items, size = [], 0
-    if items:
-        yield _queries(items, window_words)
-
-
-def _queries(items: list[tuple[str | None, list[bytes]]], window_words: int) -> _Queries:
-    numbers: dict[bytes, int] = {}
-    windows = []
-    for _, words in items:
-        terms = [numbers.setdefault(word, len(numbers)) for word in words] + [_NO_TERM] * (window_words - len(words))
-        windows.append(sliding_window_view(np.array(terms, dtype=np.int32), window_words))
-    window_items = np.repeat(np.arange(len(items)), [len(rows) for rows in windows])
-    return _Queries(list(numbers), [item_id for item_id, _ in items], np.concatenate(windows), window_items)
-
-
-def _segment_search(queries: _Queries, slop: int):
-    """Return the task that searches one segment for a block of items."""
-    n_terms, item_ids = len(queries.terms), pa.array(queries.item_ids, pa.string())
-    windows, window_items = queries.windows, queries.window_items
-
-    def search_segment(lists: pa.Table, directory: pa.Table) -> pa.Table:
-        lists = lists.sort_by("number")
-        directory = directory.sort_by([("first", "ascending"), ("n_words", "ascending")])
-        # The entry after the last term is the padding's, which must never count as the rarest.
-        counts = np.append(np.zeros(n_terms, dtype=np.int64), np.iinfo(np.int64).max)
-        counts[lists["number"].to_numpy()] = pc.binary_length(lists["positions"]).to_numpy() // 4
-        positions = np.frombuffer(b"".join(lists["positions"].to_pylist()), "<u4")
-        postings = np.repeat(np.arange(n_terms), counts[:-1]) << _POSITION_BITS | positions
-        postings = np.append(postings, np.iinfo(np.int64).max)
-
-        firsts, n_words = directory["first"].to_numpy(), directory["n_words"].to_numpy()
-        n_candidates = counts[windows].min(axis=1)
-        possible = np.flatnonzero(n_candidates)
+def _requests(benchmark: DataFrame, window_words: int) -> Saved:
+    """Return what a benchmark asks of each `term` of the index, and measure it as `n_bytes`.
+
+    A row with a `phrase` has it searched wherever the term occurs. One without asks for the term's
+    lists, or, if the term is null, for the rows that describe the documents.
+    """
+    items = benchmark.select(F.col("item_id").cast("string"), text().cast("binary").alias("data"))
+    pieces = items.mapInArrow(partial(_cut_items, window_words=window_words), "item_id string, words array<binary>")
+    pieces = stage(pieces.distinct().withColumn("piece", F.monotonically_increasing_id())).rows
+    places = pieces.select("piece", F.posexplode("words").alias("place", "term"))
+    terms = places.groupBy("term").agg(F.count("*").alias("n"))
+    counts = lookup(places, terms, "term", "inner").groupBy("piece")
+    counts = counts.agg(F.expr("sort_array(collect_list(struct(place, n))).n AS counts"))
+
+    # The place of each window's first rarest word. It never falls, so equal places follow each other.
+    window = f"slice(counts, first + 1, {window_words})"
+    rarest = f"""transform(sequence(0, greatest(size(counts) - {window_words}, 0)),
+        first -> first + int(array_position({window}, array_min({window}))) - 1) AS rarest"""
+    anchored = pieces.join(counts, "piece").selectExpr("item_id", "words", rarest)
+    n_words = f"size(rarest) - size(array_remove(rarest, place)) + {window_words - 1}"
+    phrases = anchored.selectExpr("*", "explode_outer(array_distinct(rarest)) AS place").selectExpr(
+        "words[place] AS term", "item_id", f"slice(words, int(array_position(rarest, place)), {n_words}) AS phrase"
+    )
+    lists = terms.select("term").union(benchmark.sparkSession.range(1).select(F.lit(None).cast("binary")))
+    size = f"""{_ROW_BYTES} + coalesce(length(term), 0) + coalesce(octet_length(item_id), 0)
+        + coalesce(aggregate(phrase, 0L, (total, word) -> total + {_WORD_OVERHEAD_BYTES} + length(word)), 0)"""
+    return stage(phrases.unionByName(lists, allowMissingColumns=True), n_bytes=F.sum(F.expr(size)))
+
+
+def _cut_items(batches: Iterable[pa.RecordBatch], window_words: int) -> Iterator[pa.RecordBatch]:
+    """Cut each item into pieces of a bounded number of words, which overlap so that every window lies in one."""
+    for batch in batches:
+        items, pieces = [], []
+        for item, data in enumerate(batch["data"]):
+            words = _words(data.as_py())
+            for first in range(0, max(len(words) - window_words + 1, 1 if words else 0), _WINDOWS_PER_PIECE):
+                items.append(item)
+                pieces.append(words[first : first + _WINDOWS_PER_PIECE + window_words - 1])
+        if items:
+            words = pa.array(pieces, pa.list_(pa.binary()))
+            yield pa.record_batch({"item_id": batch["item_id"].take(items), "words": words})
+
+
+def _search_segments(batches: Iterable[pa.RecordBatch], window_words: int, slop: int) -> Iterator[pa.RecordBatch]:
+    """Load one segment's lists at a time, and let the phrases that follow them stream past."""
+
+    def runs() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            kinds = batch["segment"].to_numpy() * 2 + batch["is_phrase"].to_numpy(False)
+            starts = run_starts(kinds).tolist()
+            yield from ((kinds[start], batch[start:end]) for start, end in zip(starts, [*starts[1:], len(kinds)]))
+
+    for kind, run in groupby(runs(), itemgetter(0)):
+        rows = map(itemgetter(1), run)
+        if kind % 2 == 0:
+            segment = _Segment(pa.concat_batches(list(rows)))
+        else:
+            yield segment.search(rows, window_words, slop)
+
+
+class _Segment:
+    """The documents of one segment and its lists of a benchmark's terms, which are numbered in their order."""
+
+    def __init__(self, rows: pa.RecordBatch):
+        lists = rows.filter(rows["term"].is_valid())
+        directory = rows.filter(rows["term"].is_null()).sort_by([("first", "ascending"), ("n_words", "ascending")])
+        self._terms, self._keys = lists["term"], directory[KEY]
+        self._firsts, self._n_words = directory["first"].to_numpy(), directory["n_words"].to_numpy()
+        positions, counts = unpacked(lists["positions"], "<u4")
+        postings = np.repeat(np.arange(len(counts)), counts) << _POSITION_BITS | positions
+        self._postings = np.append(postings, np.iinfo(np.int64).max)
+        # Two more entries: for the words that the segment lacks, and for padding, which is never the rarest.
+        self._counts = np.append(counts, [0, np.iinfo(np.int64).max])
+
+    def search(self, batches: Iterable[pa.RecordBatch], window_words: int, slop: int) -> pa.RecordBatch:
+        """Return the merged matches of all windows of the phrases in `batches`."""
+        numbers: dict[str | None, int] = {}
         passages = [np.empty((3, 0), dtype=np.int64)]
-        for step in slices(n_candidates[possible] * (slop + 1), _CANDIDATES_PER_STEP):
-            window, start, end = _matches(windows[possible[step]], postings, counts, slop)
-            window = possible[step][window]
-            doc = np.searchsorted(firsts, start, side="right") - 1
-            exact = end - start == (windows[window] != _NO_TERM).sum(axis=1)
-            inside = end <= firsts[doc] + n_words[doc]
-            passages.append(_merged(np.stack([window_items[window] * 2 + exact, start, end])[:, inside]))
+        for batch in batches:
+            for phrase, exact, start, end in self._phrase_matches(batch["phrase"], window_words, slop):
+                found, nth = np.unique(phrase, return_inverse=True)
+                items = [numbers.setdefault(name, len(numbers)) for name in batch["item_id"].take(found).to_pylist()]
+                passages.append(_merged(np.stack([np.array(items, np.int64)[nth] * 2 + exact, start, end])))
         group, start, end = _merged(np.concatenate(passages, axis=1))
-        doc = np.searchsorted(firsts, start, side="right") - 1
-        columns = {KEY: directory[KEY].take(doc), "item_id": item_ids.take(group // 2)}
-        columns |= {"start": (start - firsts[doc]).astype(np.int32), "end": (end - firsts[doc]).astype(np.int32)}
-        return pa.table(columns | {"exact": group % 2 == 1})
+        doc = self._document_at(start)
+        names = {KEY: self._keys.take(doc), "item_id": pa.array(list(numbers), pa.string()).take(group // 2)}
+        start, end = (np.stack([start, end]) - self._firsts[doc]).astype(np.int32)
+        return pa.record_batch(names | {"start": start, "end": end, "exact": group % 2 == 1})
+
+    def _phrase_matches(self, phrases: pa.Array, window_words: int, slop: int) -> Iterator[np.ndarray]:
+        """Yield, a few at a time, the phrase, exactness, start and end of the matches that lie in one document."""
+        terms = pc.index_in(phrases.flatten(), self._terms).fill_null(len(self._terms)).to_numpy()
+        lengths, offsets = phrases.value_lengths().to_numpy(), np.arange(window_words)
+        phrase, nth = expand(np.maximum(lengths - window_words + 1, 1))
+        places = ((np.cumsum(lengths) - lengths)[phrase] + nth)[:, None] + offsets
+        windows = np.where(offsets < lengths[phrase, None], terms.take(places, mode="clip"), _NO_TERM)
+
+        n_candidates = self._counts[windows].min(axis=1)
+        possible = np.flatnonzero(n_candidates)
+        for step in slices(n_candidates[possible] * (slop + 1), _CANDIDATES_PER_STEP):
+            window, start, end = _matches(windows[possible[step]], self._postings, self._counts, slop)
+            owner, doc = phrase[possible[step][window]], self._document_at(start)
+            exact = end - start == np.minimum(lengths[owner], window_words)
+            yield np.stack([owner, exact, start, end])[:, end <= self._firsts[doc] + self._n_words[doc]]
 
-    return search_segment
+    def _document_at(self, positions: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self._firsts, positions, side="right") - 1
 
 
 def _matches(windows: np.ndarray, postings: np.ndarray, counts: np.ndarray, slop: int) -> tuple[np.ndarray, ...]:

@@ -6,6 +6,7 @@ import pytest
 from stepgate.jobs import check_sql
 from stepgate.llm import jobs
 from stepgate.llm.decontamination import build_index, contamination, drop_contaminated, search
+from stepgate.session import session_settings
 from stepgate.sources.storage import save
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import assert_matches_sql, bag, data_dir, frame
@@ -27,13 +28,15 @@ def matches(text, item, width, slop):
                 yield start, places[-1] + 1, places[-1] + 1 - start == len(window)
 
 
+@pytest.mark.parametrize("broadcast_bytes", [70, 1 << 20])
 @pytest.mark.parametrize("slop", [0, 2])
-def test_search_matches_brute_force_across_segments_and_blocks(spark, slop):
+def test_search_matches_brute_force_across_segments_and_batches(spark, slop, broadcast_bytes):
     rng = random.Random(slop)
     rows = [(i, " ".join(rng.choices("aabbcde", k=rng.randint(0, 25)))) for i in range(60)]
     items = [(i, " ".join(rng.choices("abcdef", k=rng.randint(2, 8)))) for i in range(14)]
     index = save(build_index(documents(spark, rows), segment_bytes=300)).rows
-    found = search(index, frame(spark, ITEM_COLUMNS, items), window_words=4, slop=slop, block_bytes=70).collect()
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = search(index, frame(spark, ITEM_COLUMNS, items), 4, slop, broadcast_bytes).collect()
     expected = {
         (doc_id, str(item_id), word, exact)
         for doc_id, text in rows
@@ -44,6 +47,24 @@ def test_search_matches_brute_force_across_segments_and_blocks(spark, slop):
     assert {(r.doc_key.doc_id, r.item_id, w, r.exact) for r in found for w in range(r.start, r.end)} == expected
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 64 << 20])
+def test_a_large_benchmark_takes_one_scan_and_a_long_item_is_one_passage(spark, broadcast_bytes):
+    long_item = " ".join(f"w{number * number % 997}" for number in range(1000))
+    items = [(0, long_item), *((i, " ".join(f"item{i}x{word}" for word in range(30))) for i in range(1, 2000))]
+    stored = save(build_index(documents(spark, [(1, f"two more {long_item}"), (2, items[7][1]), (3, "clean")])))
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    index = stored.rows.mapInArrow(counted, stored.rows.schema)
+    found = search(index, frame(spark, ITEM_COLUMNS, items), broadcast_bytes=broadcast_bytes)
+    assert bag(found.select("doc_key.doc_id", "item_id", "start", "end")) == bag([(1, "0", 2, 1002), (2, "7", 0, 30)])
+    assert rows_read.value == stored.n_rows
+
+
 def test_odd_rows_and_items(spark):
     item = prose(1, 14)
     rows = [(1, f"{prose(2, 5)} {item.upper().replace('É', 'é').replace(' ', ', ')}"), (2, " ".join(item.split()[:9]))]
