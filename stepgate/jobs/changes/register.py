@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stepgate.functions.transformations import stack
 from stepgate.jobs.lake import LONG_SILENCE, METER_ATTRIBUTES, METER_CHANGES, before_cutover, open_lake
-from stepgate.operators.changes import merge_changes, validity_periods, version_history
+from stepgate.operators.changes import append_changes, validity_periods, version_history
 from stepgate.operators.gates import above_limit_at_time
 from stepgate.operators.intervals import overlap_join
 from stepgate.operators.ordered import long_gaps
@@ -20,7 +20,7 @@ def upsert_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     lake.publish(register, read_table(spark, data_dir, "meters").select("meter_id", *METER_ATTRIBUTES))
     changes = read_table(spark, data_dir, "meter_changes")
     for load in (before_cutover(), ~before_cutover()):
-        merge_changes(lake, register, changes.where(load), METER_CHANGES)
+        append_changes(lake, register, changes.where(load), METER_CHANGES)
     return lake.read(register).select("meter_id", *METER_ATTRIBUTES, "change_id")
 
 

@@ -40,6 +40,7 @@ from stepgate.operators.rules import drop, fail, warn
 from stepgate.plans.config import Job, Source, Step, TargetType
 from stepgate.plans.runner import JobRun, run_job
 from stepgate.sources.files import stream_table
+from stepgate.sources.keyed import DEFAULT_BUCKETS
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.targets import append_stream, keep_totals, merge_stream, split_stream
 
@@ -117,9 +118,9 @@ def daily_intake(lake: Warehouse) -> DataFrame:
     )
 
 
-def keep_register_current(lake: Warehouse, changes: DataFrame) -> None:
-    """Merge the register's change feed into `REGISTER`."""
-    merge_stream(lake, REGISTER, changes, METER_CHANGES, METER_ATTRIBUTES)
+def keep_register_current(lake: Warehouse, changes: DataFrame, n_buckets: int | None = DEFAULT_BUCKETS) -> None:
+    """Merge the register's change feed into `REGISTER`. Without buckets, each batch writes only its own changes."""
+    merge_stream(lake, REGISTER, changes, METER_CHANGES, METER_ATTRIBUTES, n_buckets)
 
 
 def add_tariff(sources: Sources) -> DataFrame:

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from stepgate.functions.columns import Keys, as_list, column
+from stepgate.functions.columns import Keys, as_list, column, quote
 from stepgate.operators.keys import latest_per_key
 from stepgate.operators.ordered import Timeline
 from stepgate.session import side_by_side
+from stepgate.sources.catalog import BATCH_COLUMN, BUCKETS_PROPERTY, LOADS_PROPERTY, recorded
 from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable
 from stepgate.sources.storage import saved_briefly
 from stepgate.sources.warehouse import Warehouse
 
+_IS_DELETE = "_is_delete"
+
 
 @dataclass(frozen=True)
 class ChangeFeed:
@@ -50,10 +54,44 @@ def tombstones_of(name: str) -> str:
     return f"{name}_tombstones"
 
 
+def append_changes(warehouse: Warehouse, name: str, changes: DataFrame, feed: ChangeFeed) -> None:
+    """Merge one load of changes into a stored table, reading none of its rows and writing one per changed key.
+
+    The rows that result are those of `merge_changes`. The load's winners, deletes included, become visible
+    all at once as one more partition, and `name` becomes a view of each key's latest row. A load may come
+    late or twice. Readers pay instead: each read totals the keys and versions of all loads so far.
+
+    Publishing over `name`, with its own rows if you like, makes it a table again, and forgets the deletes.
+    """
+    if recorded(warehouse.describe(name), BUCKETS_PROPERTY):
+        raise ValueError(f"{name} is kept in buckets, with its deletes in another table; go on with merge_changes")
+    schema = _with_versions(warehouse.read(name).schema, changes, feed)
+    load = feed.valid(changes).select(*map(column, schema.names), feed.is_delete.alias(_IS_DELETE))
+    winners = latest_per_key(load.to(schema.toNullable().add(_IS_DELETE, "boolean")), feed.key, feed.version)
+    warehouse.append_load(name, winners, partial(_latest_rows, columns=schema.names, feed=feed))
+
+
+def _latest_rows(loads: str, columns: Sequence[str], feed: ChangeFeed) -> str:
+    """Return the query for the rows that no change has outdated. Only the changes' keys and versions are aggregated."""
+    key, version = quote(feed.key), f"struct({', '.join(map(quote, [*feed.version, BATCH_COLUMN]))})"
+    # Null-safe equality lets Spark split a hot key, as in `lookup`; no change has a null key.
+    return f"""
+        SELECT {", ".join(map(quote, columns))} FROM {loads}
+        ANTI JOIN (
+            SELECT {key} AS _changed_key, max({version}) AS _latest FROM {loads} WHERE {BATCH_COLUMN} > 0 GROUP BY {key}
+        ) ON {key} <=> _changed_key AND {version} < _latest
+        WHERE {_IS_DELETE} IS NOT TRUE"""
+
+
+def _with_versions(present: StructType, changes: DataFrame, feed: ChangeFeed) -> StructType:
+    lacking = [StructField(part, changes.schema[part].dataType) for part in feed.version if part not in present.names]
+    return StructType([*present, *lacking])
+
+
 def merge_changes(
     warehouse: Warehouse, name: str, changes: DataFrame, feed: ChangeFeed, n_buckets: int = DEFAULT_BUCKETS
 ) -> None:
-    """Merge one load of changes into a stored table.
+    """Merge one load of changes into a stored table by rewriting it in part, so that reading it stays a plain scan.
 
     A winning change replaces or removes all rows of its key, and other rows stay as they are. The
     table gets the feed's time and id columns if it lacks them, null in rows that never changed.
@@ -64,9 +102,10 @@ def merge_changes(
     Both are `KeyedTable`s, so a load reads and rewrites only the buckets of its keys. Of those, only
     keys and versions are shuffled as long as the winning changes are small enough for Spark to broadcast.
     """
+    if recorded(warehouse.describe(name), LOADS_PROPERTY):
+        raise ValueError(f"{name} is a view of appended loads, which hold its deletes; go on with append_changes")
     present = warehouse.read(name).schema
-    lacking = [StructField(part, changes.schema[part].dataType) for part in feed.version if part not in present.names]
-    schema, marks = StructType([*present, *lacking]), [feed.key, *feed.version]
+    schema, marks = _with_versions(present, changes, feed), [feed.key, *feed.version]
     load = feed.valid(changes).select(*map(column, schema.names), feed.operation)
     schemas = {name: schema, tombstones_of(name): StructType([schema[mark] for mark in marks])}
     table, tombstones = side_by_side(
@@ -79,7 +118,7 @@ def merge_changes(
     winners = latest_per_key(load, feed.key, feed.version).join(known, is_outdated, "left_anti")
     with saved_briefly(winners, deletes=F.count_if(feed.is_delete)) as fresh:
         added = {}
-        if fresh.n_rows or lacking:
+        if fresh.n_rows or schema != present:
             added[table] = fresh.rows.where(~feed.is_delete)
         if fresh.figures["deletes"]:
             added[tombstones] = fresh.rows.where(feed.is_delete)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stepgate.operators.changes import ChangeFeed, merge_changes
+from stepgate.operators.changes import ChangeFeed, append_changes
 from stepgate.operators.ordered import Timeline
 from stepgate.plans.steps import RULES, TARGET_NAME, narrow_steps, rules_of
 from stepgate.sources.warehouse import Warehouse
@@ -18,8 +18,9 @@ def apply_edits(warehouse: Warehouse, config_table: str, edits: DataFrame) -> No
 
     The latest edit of a job wins, also over those applied before. To know them, the table gets the
     columns `edited_at` and `edit_id` behind its own; they are null in rows that were never edited.
+    Only the edits are written, and the table's name goes to a view of its current rows.
     """
-    merge_changes(warehouse, config_table, edits, EDITS)
+    append_changes(warehouse, config_table, edits, EDITS)
 
 
 def rule_changes(edits: DataFrame) -> DataFrame:

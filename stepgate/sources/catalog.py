@@ -25,6 +25,7 @@ BUCKET_COLUMN = "_bucket"
 HIDDEN_COLUMNS = (BATCH_COLUMN, BUCKET_COLUMN)
 PROGRESS_PROPERTY = "stepgate.progress"
 BUCKETS_PROPERTY = "stepgate.buckets"
+LOADS_PROPERTY = "stepgate.loads"
 
 
 def describe_table(spark: SparkSession, identifier: str) -> dict:
@@ -42,14 +43,35 @@ def recorded_progress(description: dict) -> str | None:
     return recorded(description, PROGRESS_PROPERTY)
 
 
+def is_plain(description: dict) -> bool:
+    """Tell whether a table is just the Parquet files at its location, which the catalog does not manage."""
+    return (
+        description["type"] == "EXTERNAL"
+        and description.get("provider", "").lower() == "parquet"
+        and not description.get("partition_columns")
+        and not description.get("bucket_columns")
+    )
+
+
 def layout(schema: StructType) -> list[tuple[str, str, str | None]]:
     """Return the name, type and comment of each column: what the catalog keeps of a schema."""
     return [(field.name, field.dataType.simpleString(), field.metadata.get("comment")) for field in schema]
 
 
+def _properties_clause(properties: Mapping[str, str]) -> str:
+    # Spark masks a property whose value holds "url" or "token", and the plain path of a
+    # table like hourly_totals does.
+    pairs = (f"'{name}' = '{value.encode().hex()}'" for name, value in properties.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
+def _progress_property(description: dict) -> dict[str, str]:
+    return {PROGRESS_PROPERTY: folder} if (folder := recorded_progress(description)) else {}
+
+
 @dataclass(frozen=True)
 class CatalogTable:
-    """An external Parquet table in the session catalog."""
+    """An external Parquet table in the session catalog, or the view of its loads that has taken its name."""
 
     spark: SparkSession
     schema_name: str
@@ -59,6 +81,10 @@ class CatalogTable:
     def identifier(self) -> str:
         return f"{SESSION_CATALOG}.{quote(self.schema_name)}.{quote(self.name)}"
 
+    @property
+    def loads(self) -> CatalogTable:
+        return replace(self, name=f"{self.name}__stepgate_loads")
+
     def exists(self) -> bool:
         return self.spark.catalog.tableExists(self.identifier)
 
@@ -82,10 +108,7 @@ class CatalogTable:
             statement += " COMMENT :comment"
             values["comment"] = comment
         if properties:
-            # Spark masks a property whose value holds "url" or "token", and the plain path of a
-            # table like hourly_totals does.
-            pairs = (f"'{name}' = '{value.encode().hex()}'" for name, value in properties.items())
-            statement += f" TBLPROPERTIES ({', '.join(pairs)})"
+            statement += f" {_properties_clause(properties)}"
         self.spark.sql(statement, values)
 
     def point_at(self, path: str, schema: StructType, comment: str | None = None) -> None:
@@ -94,7 +117,7 @@ class CatalogTable:
             self.create(path, schema, comment)
             return
         present = describe_table(self.spark, self.identifier)
-        if self._is_plain_table_of(present, schema):
+        if is_plain(present) and layout(self.spark.read.table(self.identifier).schema) == layout(schema):
             self.spark.sql(f"ALTER TABLE {self.identifier} SET LOCATION :path", {"path": path})
             self.update_comment(present, comment)
             return
@@ -107,15 +130,23 @@ class CatalogTable:
     ) -> None:
         """Make this a table with one folder per value of its last column. Its comment and its progress stay."""
         present = describe_table(self.spark, self.identifier) if self.exists() else {}
-        progress = {PROGRESS_PROPERTY: folder} if (folder := recorded_progress(present)) else {}
         incoming = self.stand_in()
-        incoming.create(path, schema, present.get("comment"), {**progress, **properties})
+        incoming.create(path, schema, present.get("comment"), {**_progress_property(present), **properties})
         incoming.add_partitions(schema.names[-1], folders)
         self.swap_for(incoming)
 
+    def become_view(self, query: str) -> None:
+        """Give this name to a view of a `query` on its `loads`. The table's comment, progress and files stay."""
+        present, incoming = describe_table(self.spark, self.identifier), self.stand_in()
+        properties = _properties_clause({**_progress_property(present), LOADS_PROPERTY: self.loads.identifier})
+        self.spark.sql(f"CREATE VIEW {incoming.identifier} {properties} AS {query}")
+        if comment := present.get("comment"):
+            self.spark.sql(f"ALTER VIEW {incoming.identifier} SET TBLPROPERTIES ('comment' = :text)", {"text": comment})
+        self.swap_for(incoming)
+
     def stand_in(self) -> CatalogTable:
         """Return an unused name beside this one, under which its replacement can be built."""
-        if self.exists() and describe_table(self.spark, self.identifier)["type"] == "VIEW":
+        if self._kind() == "VIEW" and not recorded(describe_table(self.spark, self.identifier), LOADS_PROPERTY):
             raise ValueError(f"{self.identifier} is a view and cannot be replaced by a table")
         return replace(self, name=f"{self.name}_new_{unique_name()}")
 
@@ -127,7 +158,7 @@ class CatalogTable:
         """
         self._successor.forget()
         incoming._rename(self._successor.name)
-        if self.exists() and describe_table(self.spark, self.identifier)["type"] != "EXTERNAL":
+        if self._kind() not in (None, "EXTERNAL", "VIEW"):
             # Dropping a managed table would delete files that something else wrote.
             aside = f"{self.name}_old_{unique_name()}"
             self._rename(aside)
@@ -156,8 +187,8 @@ class CatalogTable:
                 self.finish_swap()
 
     def forget(self) -> None:
-        """Take an external table out of the catalog; its files stay."""
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.identifier}")
+        """Take an external table or a view out of the catalog; all files stay."""
+        self.spark.sql(f"DROP {self._keyword()} IF EXISTS {self.identifier}")
 
     def add_partitions(self, column: str, folders: Mapping[int, str]) -> None:
         """Make the files in each folder the rows of a new value of `column`."""
@@ -197,14 +228,11 @@ class CatalogTable:
     def _successor(self) -> CatalogTable:
         return replace(self, name=f"{self.name}__stepgate_successor")
 
-    def _is_plain_table_of(self, present: dict, schema: StructType) -> bool:
-        return (
-            present["type"] == "EXTERNAL"
-            and present.get("provider", "").lower() == "parquet"
-            and not present.get("partition_columns")
-            and not present.get("bucket_columns")
-            and layout(self.spark.read.table(self.identifier).schema) == layout(schema)
-        )
+    def _kind(self) -> str | None:
+        return describe_table(self.spark, self.identifier)["type"] if self.exists() else None
+
+    def _keyword(self) -> str:
+        return "VIEW" if self._kind() == "VIEW" else "TABLE"
 
     def _rename(self, name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self.identifier} RENAME TO {quote(self.schema_name)}.{quote(name)}")
+        self.spark.sql(f"ALTER {self._keyword()} {self.identifier} RENAME TO {quote(self.schema_name)}.{quote(name)}")

@@ -28,12 +28,15 @@ from stepgate.sources.catalog import (
     BUCKET_COLUMN,
     BUCKETS_PROPERTY,
     HIDDEN_COLUMNS,
+    LOADS_PROPERTY,
     NO_BATCH,
     PROGRESS_PROPERTY,
     SESSION_CATALOG,
     CatalogTable,
     describe_table,
+    is_plain,
     layout,
+    recorded,
     recorded_progress,
 )
 from stepgate.sources.files import FILES_OF_ANY_AGE, local_frame, pattern_for, stream_folder
@@ -268,7 +271,7 @@ class Warehouse:
         table's update is cut off, the next attempt replaces that batch instead of adding another.
         """
         source, target = self.describe(split.second), self.describe(split.first)
-        is_merged = BUCKET_COLUMN in target.get("partition_columns", ())
+        is_merged = BUCKET_COLUMN in target.get("partition_columns", ()) or recorded(target, LOADS_PROPERTY)
         if is_merged or recorded_progress(source) or recorded_progress(target):
             raise ValueError(f"{split.first} and {split.second} must be published tables, not streamed or merged ones")
         batch_id = 1 + int(hashlib.sha256(source["location"].encode()).hexdigest()[:15], 16)
@@ -332,6 +335,26 @@ class Warehouse:
         table = self._table(name)
         table.add_batch(self._write(self._versions_folder(table), df, check).path, batch_id)
 
+    def append_load(self, name: str, load: DataFrame, current_rows: Callable[[str], str]) -> None:
+        """Add all rows of `load`, or none, as the next batch behind the view `name`.
+
+        On the first call `name` is a table. Its files become batch 0 where they lie, with nulls in the
+        columns that only `load` has; only a table that is not plain Parquet is copied first. The name
+        then goes to the view of `current_rows`, which returns a query on the table that it is given.
+        """
+        table, description = self._table(name), self.describe(name)
+        if not recorded(description, LOADS_PROPERTY):
+            if not is_plain(description):
+                self.publish(name, self.read(name))
+                description = self.describe(name)
+            batched = StructType([*load.schema, StructField(BATCH_COLUMN, LongType())])
+            with self._catalog_lock:
+                table.loads.point_at_partitions(description["location"], batched, {0: description["location"]}, {})
+                table.become_view(current_rows(table.loads.identifier))
+        folder = self._write(self._versions_folder(table.loads), load, None)
+        with self._catalog_lock:
+            table.loads.add_partitions(BATCH_COLUMN, {table.loads.last_batch() + 1: folder.path})
+
     def append_split(self, split: Split, batch_id: int) -> None:
         """Add one stream batch to two batched tables from a single pass over it."""
         for table, path, _ in self._write_split(split):

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 
 from stepgate.functions.columns import Keys, column
 from stepgate.functions.transformations import stack
-from stepgate.operators.changes import ChangeFeed, merge_changes
+from stepgate.operators.changes import ChangeFeed, append_changes, merge_changes
 from stepgate.operators.joins import lookup
 from stepgate.operators.keys import latest_per_key
 from stepgate.operators.rules import RULE_COLUMNS, Rule, RuleCounts, count_rules, guard, watch_rules
@@ -150,12 +151,16 @@ def merge_stream(
     changes: DataFrame,
     feed: ChangeFeed,
     attributes: Sequence[str],
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = DEFAULT_BUCKETS,
 ) -> None:
-    """Keep a table of each key's current `attributes` from a stream of changes in any order."""
+    """Keep a table of each key's current `attributes` from a stream of changes in any order.
+
+    Each batch goes through `merge_changes`, or through `append_changes` if `n_buckets` is None.
+    """
+    merge = append_changes if n_buckets is None else partial(merge_changes, n_buckets=n_buckets)
     columns = changes.select(feed.key, *feed.version, *map(column, attributes))
     progress = warehouse.open_stream_target(name, columns.schema, batched=False)
-    catch_up(changes, progress, lambda batch, _: merge_changes(warehouse, name, batch, feed, n_buckets))
+    catch_up(changes, progress, lambda batch, _: merge(warehouse, name, batch, feed))
 
 
 def _record_counts(warehouse: Warehouse, progress: str, batch_id: int, counts: RuleCounts) -> None:

@@ -3,15 +3,17 @@ import random
 import pytest
 
 from stepgate import Warehouse
-from stepgate.operators.changes import ChangeFeed, merge_changes, tombstones_of
-from tests.support import bag, frame
+from stepgate.operators.changes import ChangeFeed, append_changes, merge_changes, tombstones_of
+from stepgate.streaming.targets import merge_stream
+from tests.support import bag, forget_last_commit, frame
 
 FEED = ChangeFeed(key="k", time="at", change_id="id")
 CHANGES = "k INT, at INT, id INT, op STRING, v STRING"
 TABLE = "lake.test.current"
 
 
-def test_any_split_and_order_of_loads_gives_the_same_table(lake, spark):
+@pytest.mark.parametrize("merge", [merge_changes, append_changes])
+def test_any_split_and_order_of_loads_gives_the_same_table(lake, spark, merge):
     chance = random.Random(2)
     changes = [
         (chance.randint(0, 14), chance.randint(0, 4), n, chance.choice(["upsert", "delete", "other"]), f"v{n}")
@@ -21,7 +23,7 @@ def test_any_split_and_order_of_loads_gives_the_same_table(lake, spark):
     lake.publish(TABLE, frame(spark, "k INT, v STRING", start))
     loads = [changes[0::3], changes[1::3], changes[2::3]]
     for load in [*loads, loads[0]]:
-        merge_changes(lake, TABLE, frame(spark, CHANGES, load), FEED)
+        merge(lake, TABLE, frame(spark, CHANGES, load), FEED)
 
     winners = {change[0]: change for change in sorted(changes) if change[3] != "other"}
     expected = [(k, v, None, None) for k, v in start if k not in winners]
@@ -58,3 +60,44 @@ def test_a_load_of_one_key_leaves_the_other_buckets_files_alone(lake, spark):
     assert len({file.split("/")[-2] for file in files[0] ^ files[-1]}) == 1
     assert bag(lake.read(TABLE).select("k", "v")) == bag((k, "v3" if k == 7 else "old") for k in range(100))
     assert len(lake.superseded_folders(TABLE)) == 1
+
+
+def test_an_appended_load_writes_one_row_per_key_and_is_seen_by_plain_sql(lake, spark):
+    lake.publish(TABLE, spark.range(200_000).selectExpr("id AS k", "'old' AS v"), comment="Today's rows")
+    before = set(lake.read(TABLE).inputFiles())
+    load = spark.range(3000).selectExpr("int(id % 1000) * 200 AS k", "id AS at", "id", "'upsert' AS op", "'new' AS v")
+    append_changes(lake, TABLE, load, FEED)
+    after = set(lake.read(TABLE).inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1000
+    counts = spark.sql(f"SELECT v, count(*), min(at) FROM {lake.resolve(TABLE)} GROUP BY v")
+    assert bag(counts) == bag([("old", 199_000, None), ("new", 1000, 2000)])
+    assert lake.describe(TABLE)["comment"] == "Today's rows"
+
+
+def test_the_two_ways_of_merging_are_not_mixed_until_the_table_is_published_anew(lake, spark):
+    lake.publish(TABLE, frame(spark, "k INT, v STRING", [(1, "old"), (2, "old")]))
+    delete, upsert = (frame(spark, CHANGES, [row]) for row in [(1, 5, 1, "delete", None), (2, 5, 2, "upsert", "new")])
+    append_changes(lake, TABLE, delete, FEED)
+    with pytest.raises(ValueError, match="append_changes"):
+        merge_changes(lake, TABLE, upsert, FEED)
+    lake.publish(TABLE, lake.read(TABLE))
+    merge_changes(lake, TABLE, upsert, FEED)
+    with pytest.raises(ValueError, match="merge_changes"):
+        append_changes(lake, TABLE, delete, FEED)
+    assert bag(lake.read(TABLE)) == bag([(2, "new", 5, 2)])
+
+
+def test_a_managed_table_with_versions_of_its_own_takes_only_later_changes(lake, spark):
+    lake.publish("lake.test.other", spark.range(0))
+    rows = frame(spark, "k INT, v STRING, at INT, id INT", [(1, "kept", 5, 1), (2, "old", 5, 2)])
+    rows.write.saveAsTable(lake.resolve(TABLE))
+    append_changes(lake, TABLE, frame(spark, CHANGES, [(1, 4, 3, "delete", None), (2, 6, 4, "upsert", "new")]), FEED)
+    assert bag(lake.read(TABLE)) == bag([(1, "kept", 5, 1), (2, "new", 6, 4)])
+
+
+def test_an_appending_stream_survives_a_replay_and_keeps_its_deletes(lake, land):
+    first = [(1, 1, 1, "upsert", "a"), (2, 1, 2, "upsert", "b")], [(1, 5, 3, "delete", None), (3, 5, 4, "upsert", "c")]
+    merge_stream(lake, TABLE, land(*first, columns=CHANGES), FEED, ["v"], n_buckets=None)
+    forget_last_commit(lake, TABLE)
+    merge_stream(lake, TABLE, land([(1, 2, 5, "upsert", "late")], columns=CHANGES), FEED, ["v"], n_buckets=None)
+    assert bag(lake.read(TABLE)) == bag([(2, 1, 2, "b"), (3, 5, 4, "c")])

@@ -6,7 +6,7 @@ from itertools import count
 import pytest
 
 from stepgate import Warehouse, drop
-from stepgate.operators.changes import ChangeFeed, merge_changes
+from stepgate.operators.changes import ChangeFeed, append_changes, merge_changes
 from stepgate.operators.targets import quarantine_split, release
 from stepgate.streaming.targets import append_stream
 from tests.support import bag, frame
@@ -24,7 +24,7 @@ def cuts(spark, monkeypatch):
         changes = count()
 
         def sql(statement, *values):
-            if statement.startswith(("CREATE TABLE", "ALTER", "DROP")) and next(changes) >= n_changes:
+            if statement.startswith(("CREATE TABLE", "CREATE VIEW", "ALTER", "DROP")) and next(changes) >= n_changes:
                 was_cut.append(n_changes)
                 raise ConnectionError
             return real(statement, *values)
@@ -64,14 +64,15 @@ def test_a_release_loses_and_doubles_no_row(spark, cuts):
         assert (bag(lake.read(TABLE)), bag(lake.read(HELD))) == (bag([(1,), (2,)]), bag([(0, ["high"])]))
 
 
-def test_a_first_merge_keeps_the_other_rows(spark, cuts):
+@pytest.mark.parametrize("merge", [merge_changes, append_changes])
+def test_a_first_merge_keeps_the_other_rows(spark, cuts, merge):
     feed = ChangeFeed(key="k", time="at", change_id="id")
     changes = frame(spark, "k INT, at INT, id INT, op STRING, v STRING", [(1, 1, 1, "upsert", "new")])
     for lake, cut in cuts:
         lake.publish(TABLE, frame(spark, "k INT, v STRING", [(1, "old"), (2, "old")]))
         with cut:
-            merge_changes(lake, TABLE, changes, feed)
-        merge_changes(lake, TABLE, changes, feed)
+            merge(lake, TABLE, changes, feed)
+        merge(lake, TABLE, changes, feed)
         assert bag(lake.read(TABLE).select("k", "v")) == bag([(1, "new"), (2, "old")])
 
 
