@@ -42,6 +42,13 @@ def config_condition_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return conditions.check_conditions(*_configs_and_catalog(spark, data_dir))
 
 
+def draft_condition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the rules of the jobs in `draft_configs` against the tables that running jobs and other drafts make."""
+    running, catalog = _configs_and_catalog(spark, data_dir)
+    drafts = read_table(spark, data_dir, "draft_configs")
+    return conditions.check_conditions(drafts, outputs.with_stored_tables(catalog, running))
+
+
 def config_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the columns on which a declared schema and the output of its step disagree."""
     return outputs.check_declared_schemas(*_configs_and_catalog(spark, data_dir))

@@ -34,7 +34,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     with a null source. An edge whose source waits for only a few nodes skips to those, which in every
     pass halves the depth of chains and of ladders up to that width. Wider ones take a pass per level.
     """
-    current = save(edges.select("src", "dst", F.col("weight").cast("bigint")), open=F.count("src"))
+    figures = {"open": F.count("src"), "waiting": F.expr("approx_count_distinct(IF(src IS NULL, NULL, dst))")}
+    current = save(edges.select("src", "dst", F.col("weight").cast("bigint")), **figures)
     # The limit is applied before the shuffle, and leaves room for the bound and one edge too many.
     rank = F.row_number().over(Window.partitionBy("dst").orderBy(F.asc_nulls_first("src")))
     successors = F.expr(f"""
@@ -44,8 +45,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
                 transform(coalesce(awaited, array()), edge -> struct(edge.src AS src, edge.weight + weight AS weight)),
                 struct(NULL AS src, coalesce(bound, 0) + weight AS weight))
         END)""")
-    n_waiting = None
-    while current.figures["open"]:
+    is_stuck = False
+    while current.figures["open"] and not is_stuck:
         few = current.rows.withColumn("rank", rank).where(F.col("rank") <= _WIDEST_SKIP + 2)
         sources = few.groupBy("dst").agg(
             F.expr("max(weight) FILTER (WHERE src IS NULL) AS bound"),
@@ -53,12 +54,11 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         )
         shortened = lookup(current.rows, sources.withColumnRenamed("dst", "src"), "src").select("dst", successors)
         heaviest = F.least(F.max("weight"), F.lit(_WEIGHT_CEILING)).alias("weight")
-        before, current = current, save(shortened.groupBy("src", "dst").agg(heaviest), open=F.count("src"))
-        before.folder.remove()
+        before, current = current, save(shortened.groupBy("src", "dst").agg(heaviest), **figures)
         # Every pass finishes a node unless all that still wait are on a cycle or downstream of one.
-        n_before, n_waiting = n_waiting, current.rows.where("src IS NOT NULL").select("dst").distinct().count()
-        if n_waiting == n_before:
-            break
+        # Estimates that differ prove that it did, so the nodes are compared only when those agree.
+        is_stuck = before.figures["waiting"] == current.figures["waiting"] and _same_nodes_wait(before, current)
+        before.folder.remove()
     return current.rows.groupBy(F.col("dst").alias("node")).agg(
         F.when(F.count("src") == 0, F.max("weight")).alias("length")
     )
@@ -148,6 +148,31 @@ def bypass(edges: DataFrame, is_kept: Callable[[Column], Column]) -> DataFrame:
     return arrivals.selectExpr("substr(start, 2) AS src", "substr(node, 2) AS dst", "hops AS weight")
 
 
+def inherited_values(rows: DataFrame) -> Saved:
+    """Give each `node` every `value` on its way up to a root, by pointer doubling.
+
+    A row holds a `value` of its node or its `parent`, and null in the other column. A node has at
+    most one parent, and a root has values only. Nodes that reach no root, as on a cycle, are left out.
+    """
+    with scratch_scope() as scratch:
+        current, n_open = save(rows, open=F.count("parent")), None
+        while current.figures["open"] not in (0, n_open):
+            above = current.rows.selectExpr("node AS parent", "parent AS further", "value AS inherited")
+            jumped = lookup(current.rows, above, "parent").selectExpr(
+                "node",
+                "IF(inherited IS NULL, coalesce(further, parent), NULL) AS parent",
+                "coalesce(value, inherited) AS value",
+            )
+            n_open, current = current.figures["open"], save(jumped.distinct(), open=F.count("parent"))
+        rooted = lookup(current.rows, current.rows.where("parent IS NOT NULL").select("node"), "node", "left_anti")
+        return scratch.keep(save(rooted.select("node", "value")))
+
+
+def _same_nodes_wait(before: Saved, after: Saved) -> bool:
+    waited, waits = (edges.rows.where("src IS NOT NULL").select("dst") for edges in (before, after))
+    return lookup(waited, waits.distinct(), "dst", "left_anti").isEmpty()
+
+
 def _with_loops(edges: DataFrame) -> DataFrame:
     """Add an edge from every node to itself, so that one join both keeps a value and passes it on."""
     return edges.selectExpr(

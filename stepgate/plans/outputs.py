@@ -23,6 +23,7 @@ from stepgate.functions.transformations import (
     RIGHT_TAG,
     TAGGED_UNION,
 )
+from stepgate.operators.graph import inherited_values
 from stepgate.operators.joins import lookup
 from stepgate.plans.steps import (
     CALL,
@@ -40,7 +41,8 @@ from stepgate.plans.steps import (
 )
 from stepgate.sources.storage import read_together, save, scratch_scope
 
-_COLUMNS = "ARRAY<STRUCT<name: STRING, type: STRING>>"
+_COLUMN = "STRUCT<name: STRING, type: STRING>"
+_COLUMNS = f"ARRAY<{_COLUMN}>"
 _OUTPUT = f"STRUCT<tables: ARRAY<STRING>, columns: {_COLUMNS}>"
 
 # One sweep over a job's `calls`. `done` holds the outputs of the steps before, and `found` the
@@ -76,6 +78,12 @@ _SWEEP = f"""
     ) AS {_OUTPUT})))
 """
 _OUTSIDE_TABLES = "array_distinct(filter(flatten(array_compact(job.calls.inputs)), i -> i.producer IS NULL).name)"
+# A step has all columns of some tables, and some of its own.
+_PARTS = """inline(concat(
+    transform(output.tables, name -> struct(name AS table_name, NULL AS own)),
+    transform(output.columns, column -> struct(NULL AS table_name, column AS own))))"""
+# Most chains of jobs end within this many passes, which then cost less than following them would.
+_PASSES_PER_DOUBLING = 6
 
 
 def step_outputs(
@@ -151,34 +159,70 @@ def with_stored_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
     """Like `with_declared_tables`, and with the stored targets whose columns follow from their steps.
 
     Each pass looks again only at the jobs that read a table which the pass before has learned about.
+    Every few passes, chains of jobs that only pass on or stack tables are followed to their ends by pointer
+    doubling. A pass per job is left for key counts, unions of two tables that are both still unknown, and
+    columns that a known table gains from another of its writers.
     """
 
     def undeclared_target(step: Column) -> Column:
         return F.array_compact(F.array(F.when(is_stored(step) & _declared_columns(step).isNull(), target_name(step))))
 
-    # A step has all columns of some tables, and some of its own.
-    parts = """inline(concat(
-        transform(output.tables, name -> struct(name AS table_name, NULL AS own)),
-        transform(output.columns, column -> struct(NULL AS table_name, column AS own))))"""
     with scratch_scope() as scratch:
         listed = [save(with_declared_tables(catalog, configs))]
         jobs = save(_jobs(configs, True, undeclared_target).where("size(flatten(job.calls.subject)) > 0")).rows
         reads, waiting = jobs.selectExpr("job", f"explode({_OUTSIDE_TABLES}) AS table_name"), jobs
-        while len(listed) == 1 or listed[-1].n_rows:
-            listing = read_together(listed)
-            steps = _outputs(waiting, listing, lambda names: F.slice(names, 1, 0))
-            known = steps.selectExpr("explode(subject) AS target", "output").selectExpr("target", parts)
-            columns = lookup(known, _typed_columns(listing), "table_name").selectExpr(
-                "target AS table_name",
-                "coalesce(name, own.name) AS column_name",
-                "coalesce(type, own.type) AS data_type",
-            )
-            listed.append(save(columns.dropna().subtract(_typed_columns(listing))))
-            learned = listed[-1].rows.select("table_name").distinct()
-            waiting = lookup(reads, learned, "table_name", "left_semi").select("job")
+        copies, n_passes = None, 0
+        while (swept := save(_new_columns(waiting, read_together(listed)))).n_rows:
+            learned, n_passes = [swept], n_passes + 1
+            if n_passes % _PASSES_PER_DOUBLING == 0:
+                copies = copies or save(_copying_steps(jobs))
+                learned.append(save(_columns_along_chains(copies.rows, read_together([*listed, swept]))))
+            listed += learned
+            tables = read_together(learned).select("table_name").distinct()
+            waiting = lookup(reads, tables, "table_name", "left_semi").select("job")
         return scratch.keep(save(read_together(listed))).rows
 
 
+def _new_columns(jobs: DataFrame, listing: DataFrame) -> DataFrame:
+    """List the columns that `listing` lacks of the targets which are the subjects of the jobs' steps."""
+    steps = _outputs(jobs, listing, lambda names: F.slice(names, 1, 0))
+    known = steps.selectExpr("explode(subject) AS target", "output").selectExpr("target", _PARTS)
+    columns = lookup(known, _typed_columns(listing), "table_name").selectExpr(
+        "target AS table_name", "coalesce(name, own.name) AS column_name", "coalesce(type, own.type) AS data_type"
+    )
+    return columns.dropna().subtract(_typed_columns(listing))
+
+
+def _copying_steps(jobs: DataFrame) -> DataFrame:
+    """Return the `target` and `output` of each step whose output holds whatever columns its tables have."""
+
+    def copying_only(call: Column) -> Column:
+        no_keys = call.withField("keys", F.lit(None).cast("array<string>"))
+        return no_keys.withField("declared", F.lit(None).cast(_COLUMNS))
+
+    assumed = jobs.select(
+        F.col("job").withField("calls", F.transform("job.calls", copying_only)).alias("job"),
+        F.expr(f"transform({_OUTSIDE_TABLES}, name -> struct(name AS table_name, NULL::{_COLUMN} AS column)) AS found"),
+    )
+    steps = F.arrays_zip(F.expr(_SWEEP).alias("output"), F.col("job.calls.subject").alias("subject"))
+    return assumed.select(F.inline(steps)).selectExpr("explode(subject) AS target", "output").dropna().distinct()
+
+
+def _columns_along_chains(copies: DataFrame, listing: DataFrame) -> DataFrame:
+    """List the unknown targets that hang on known tables by steps which each wait for at most one table."""
+    columns = _typed_columns(listing).dropna()
+    known = columns.selectExpr("table_name", "true AS is_known").distinct()
+    unknown = lookup(copies, known.selectExpr("table_name AS target"), "target", "left_anti")
+    sources = lookup(unknown.selectExpr("*", "explode(output.tables) AS table_name"), known, "table_name")
+    steps = sources.groupBy("target", "output").agg(F.expr("count_if(is_known IS NULL) AS n_awaited"))
+    links = steps.where("n_awaited <= 1").groupBy("target").agg(F.expr("min((n_awaited, output)).output AS output"))
+    rows = lookup(links.selectExpr("target", _PARTS), columns, "table_name").selectExpr(
+        "target AS node", "IF(name IS NULL, table_name, NULL) AS parent", "IF(name IS NULL, own, (name, type)) AS value"
+    )
+    inherited = inherited_values(rows.distinct()).rows
+    return inherited.selectExpr("node AS table_name", "value.name AS column_name", "value.type AS data_type")
+
+
 def propagate_columns(configs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Return one row per lower-cased output column of every step whose output can be derived."""
     outputs = save(step_outputs(configs, catalog).drop("subject").where("output IS NOT NULL")).rows
