@@ -23,6 +23,8 @@ _SEARCH_HOPS_PER_PASS = 4
 _WIDEST_SKIP = 8
 # Weights on a cycle double with every pass. They are never reported, but must not overflow.
 _WEIGHT_CEILING = 2**60
+# Fewer finished nodes cost less to carry along than the two writes that set them aside.
+_FEWEST_SET_ASIDE = 100_000
 
 
 def longest_paths(edges: DataFrame) -> DataFrame:
@@ -33,6 +35,7 @@ def longest_paths(edges: DataFrame) -> DataFrame:
     An edge whose source has a final length turns into a lower bound of its target, kept as an edge
     with a null source. An edge whose source waits for only a few nodes skips to those, which in every
     pass halves the depth of chains and of ladders up to that width. Wider ones take a pass per level.
+    Finished nodes are set aside once they are most of the rows, so a pass costs about as much as is still open.
     """
     figures = {"open": F.count("src"), "waiting": F.expr("approx_count_distinct(IF(src IS NULL, NULL, dst))")}
     current = save(edges.select("src", "dst", F.col("weight").cast("bigint")), **figures)
@@ -45,8 +48,12 @@ def longest_paths(edges: DataFrame) -> DataFrame:
                 transform(coalesce(awaited, array()), edge -> struct(edge.src AS src, edge.weight + weight AS weight)),
                 struct(NULL AS src, coalesce(bound, 0) + weight AS weight))
         END)""")
-    is_stuck = False
+    finished, is_stuck = [], False
     while current.figures["open"] and not is_stuck:
+        # An open edge needs its own row and at most the bounds of its two ends.
+        if current.n_rows - 3 * current.figures["open"] >= max(current.n_rows / 2, _FEWEST_SET_ASIDE):
+            current, aside = _set_aside_finished(current, **figures)
+            finished.append(aside)
         few = current.rows.withColumn("rank", rank).where(F.col("rank") <= _WIDEST_SKIP + 2)
         sources = few.groupBy("dst").agg(
             F.expr("max(weight) FILTER (WHERE src IS NULL) AS bound"),
@@ -59,9 +66,8 @@ def longest_paths(edges: DataFrame) -> DataFrame:
         # Estimates that differ prove that it did, so the nodes are compared only when those agree.
         is_stuck = before.figures["waiting"] == current.figures["waiting"] and _same_nodes_wait(before, current)
         before.folder.remove()
-    return current.rows.groupBy(F.col("dst").alias("node")).agg(
-        F.when(F.count("src") == 0, F.max("weight")).alias("length")
-    )
+    nodes = read_together([current, *finished]).groupBy(F.col("dst").alias("node"))
+    return nodes.agg(F.when(F.count("src") == 0, F.max("weight")).alias("length"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -168,6 +174,14 @@ def inherited_values(rows: DataFrame) -> Saved:
         return scratch.keep(save(rooted.select("node", "value")))
 
 
+def _set_aside_finished(edges: Saved, **figures: Column) -> tuple[Saved, Saved]:
+    """Divide the rows into those that open edges need, and the final lengths of all other nodes."""
+    needed = edges.rows.where("src IS NOT NULL").selectExpr("explode(array(src, dst)) AS dst").distinct()
+    kept, aside = (save(lookup(edges.rows, needed, "dst", how), **figures) for how in ("left_semi", "left_anti"))
+    edges.folder.remove()
+    return kept, aside
+
+
 def _same_nodes_wait(before: Saved, after: Saved) -> bool:
     waited, waits = (edges.rows.where("src IS NOT NULL").select("dst") for edges in (before, after))
     return lookup(waited, waits.distinct(), "dst", "left_anti").isEmpty()

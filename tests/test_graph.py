@@ -95,6 +95,20 @@ def test_a_long_chain_takes_few_passes(spark, passes):
     assert len(passes) < 45
 
 
+def test_finished_nodes_are_not_rewritten_while_a_chain_is_followed(spark, monkeypatch):
+    fan = [("root", f"leaf{number}") for number in range(3000)]
+    chain = ["leaf0", *(f"link{number}" for number in range(40))]
+    blocked = [("leaf1", "a"), ("a", "b"), ("b", "a"), ("b", "c")]
+    sizes, real = [], graph.save
+    monkeypatch.setattr(graph, "save", lambda *args, **figures: sizes.append(real(*args, **figures)) or sizes[-1])
+    monkeypatch.setattr(graph, "_FEWEST_SET_ASIDE", 1)
+
+    expected = {leaf: 1 for _, leaf in fan} | {name: at for at, name in enumerate(chain, 1)} | dict.fromkeys("abc")
+    found = graph.longest_paths(edge_frame(spark, [*fan, *zip(chain, chain[1:]), *blocked]))
+    assert bag(found) == bag(expected.items())
+    assert len(sizes) > 8 and sum(saved.n_rows for saved in sizes) < 4 * len(fan)
+
+
 def test_a_dataset_with_many_writers_and_readers_is_not_paired_up(spark, monkeypatch):
     def job(name, reads, writes):
         return Job(name, [Step(f"a.b.{writes}", [Source(f"a.b.{dataset}", dataset) for dataset in reads])])
