@@ -2,7 +2,8 @@
 
 Each level depends on the one before, yet a hot key is not followed in one task. Its readings are cut
 into slices that are followed side by side, and only the first rows and the last of each slice reach the
-stateful function, which links the slices and the batches. A key that falls silent times out of the state.
+stateful function, which links the slices and the batches. Where a slice's alarms depend on what came
+before it, a join picks the true ones afterwards. A key that falls silent times out of the state.
 """
 
 from __future__ import annotations
@@ -18,12 +19,15 @@ from pyspark.sql.types import IntegralType, StructType
 
 from stepgate.functions.columns import column
 from stepgate.functions.times import from_micros, micros
+from stepgate.operators.joins import lookup
 from stepgate.operators.ordered import Timeline
+from stepgate.sources.storage import saved_briefly
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.batches import StateChange, catch_up, state_settings
 from stepgate.streaming.intake import HEAD_START, LATEST, Intake, screened
 from stepgate.streaming.levels import (
     ALARM_FIELDS,
+    CONDITION_FIELDS,
     FOUND_COLUMNS,
     NEVER,
     NUMBERS,
@@ -37,7 +41,7 @@ from stepgate.streaming.levels import (
 
 @dataclass(frozen=True)
 class Readings:
-    """The columns of a stream of readings. Those of one `key` follow each other by `time`, then by `id`."""
+    """The columns of a stream of readings. Those of one `key` follow each other by `time`, `id` and `value`."""
 
     id: str
     key: str
@@ -66,28 +70,39 @@ def keep_drift_alarms(
     intake.admit(screened(stream, required, usable), partial(_followed_in_slices, readings=readings, rule=rule))
 
     inbox = intake.admitted()
-    settled = inbox.where("alarm != 0").select(*ALARM_FIELDS)
+    settled = inbox.where("alarm != 0").select(*ALARM_FIELDS, *CONDITION_FIELDS)
+    layout = settled.select(*ALARM_FIELDS).schema
     numbers = F.array(*(F.col(number).cast("bigint") for number in NUMBERS)).alias("numbers")
     linked = (
         inbox.where("is_last OR NOT is_known")
         .select("key", "id", numbers, F.timestamp_micros(F.expr(f"time div {SLOWDOWN}")).alias("clock"))
         .withWatermark("clock", "1 millisecond")
         .groupBy("key")
-        .applyInPandasWithState(
-            key_follower(rule), settled.schema, STATE_COLUMNS, "append", GroupStateTimeout.EventTimeTimeout
-        )
+        .applyInPandasWithState(key_follower(rule), layout, STATE_COLUMNS, "append", GroupStateTimeout.EventTimeTimeout)
     )
-    alarms = linked.union(settled).select(
+    found = linked.unionByName(settled, allowMissingColumns=True)
+    shown = [
         F.col("id").alias(readings.id),
         F.col("key").alias(readings.key),
         from_micros(F.col("time") - HEAD_START, stream.schema[readings.time].dataType).alias(readings.time),
         F.col("value").alias(readings.value),
         F.when(F.col("alarm") > 0, "high").otherwise("low").alias("direction"),
         "level",
-    )
-    progress = warehouse.open_stream_target(name, alarms.schema)
-    append = partial(warehouse.append_batch, name)
-    return catch_up(alarms, progress, append, settings=state_settings(warehouse.spark, None))
+    ]
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        with saved_briefly(batch) as saved:
+            warehouse.append_batch(name, _true_alarms(saved.rows).select(*shown), batch_id)
+
+    progress = warehouse.open_stream_target(name, found.select(*shown).schema)
+    return catch_up(found, progress, append, settings=state_settings(warehouse.spark, None))
+
+
+def _true_alarms(found: DataFrame) -> DataFrame:
+    """Keep the alarms that follow no fork, and those on the course that was really taken at theirs."""
+    forks = found.where("alarm = 0").selectExpr("key", "slice", "time AS fork", "level AS at_fork")
+    alarms = lookup(found.where("alarm != 0"), forks, ["key", "slice", "fork"])
+    return alarms.where(F.isnull("at_fork") | F.col("at_fork").between(F.col("least"), F.col("greatest")))
 
 
 def _followed_in_slices(batch: DataFrame, readings: Readings, rule: DriftRule) -> DataFrame:
@@ -97,10 +112,10 @@ def _followed_in_slices(batch: DataFrame, readings: Readings, rule: DriftRule) -
         column(readings.id).alias("id"),
         column(readings.value).cast("bigint").alias("value"),
     )
-    in_order = Window.partitionBy("key", "slice").orderBy("time", "id")
+    in_order = Window.partitionBy("key", "slice").orderBy("time", "id", "value")
     sliced = rows.distinct().withColumn("slice", Timeline.of(rows, "key", ["time", "id"]).slice_of_key())
     neighbours = {"previous": F.lag("time", 1, NEVER).over(in_order), "is_last": F.lead("time").over(in_order).isNull()}
-    ordered = sliced.withColumns(neighbours).sortWithinPartitions("key", "slice", "time", "id")
+    ordered = sliced.withColumns(neighbours).sortWithinPartitions("key", "slice", "time", "id", "value")
     layout = StructType([*ordered.schema, *StructType.fromDDL(FOUND_COLUMNS)])
     followed = ordered.mapInArrow(partial(follow_slices, rule=rule), layout)
     return followed.withColumn(LATEST, F.col("time") - HEAD_START)

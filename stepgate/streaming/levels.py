@@ -22,13 +22,16 @@ NEVER = -(2**62)
 SLOWDOWN = 64
 STATE_COLUMNS = "time BIGINT, level BIGINT, streak INT"
 # These reach the stateful function as one array, since every column costs time for every key.
-NUMBERS = ("time", "previous", "value", "is_known", "level", "streak")
-ALARM_FIELDS = ["key", "id", "time", "value", "level", "alarm"]
-FOUND_COLUMNS = "is_known BOOLEAN, level BIGINT, streak BIGINT, alarm BIGINT"
+NUMBERS = ("time", "value", "slice", "is_known", "fork", "least", "greatest", "level", "streak")
+ALARM_FIELDS = ["key", "slice", "id", "time", "value", "level", "alarm"]
+CONDITION_FIELDS = ["fork", "least", "greatest"]
 
-_FOUND = pa.struct({"is_known": pa.bool_(), "level": pa.int64(), "streak": pa.int64(), "alarm": pa.int64()})
+_FOUND_NUMBERS = [*CONDITION_FIELDS, "level", "streak", "alarm"]
+_FOUND = pa.struct({"is_known": pa.bool_()} | dict.fromkeys(_FOUND_NUMBERS, pa.int64()))
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
 
+FOUND_COLUMNS = ", ".join(["is_known BOOLEAN", *(f"{name} BIGINT" for name in _FOUND_NUMBERS)])
+
 
 class DriftRule(NamedTuple):
     """When whole-number readings count as drifting from their key's usual level.
@@ -55,41 +58,90 @@ class DriftRule(NamedTuple):
         return ((self.memory - 1) * level + value) // self.memory, streak
 
 
+class _Slice:
+    """What can be told of the state in a slice without the readings before it.
+
+    Levels forget. Followed from the least and from the greatest possible start, they come closer than
+    `memory` within about 45 times that many readings. Rounding may keep them apart for ever from there,
+    so that reading is the *fork*: each level still possible before it starts a *course* of its own.
+    Neighbouring courses that reach the same state merge, and mostly just one is left soon after.
+    """
+
+    def __init__(self, rule: DriftRule):
+        self._rule, self._bounds, self._fork = rule, (_LEAST, _GREATEST), NEVER
+        # Each has the least and the greatest level at the fork that lead to it, its level and its streak.
+        self._courses: list[tuple[int, int, int, int]] = []
+        # The streak at the fork is not known either, and matters for this many more readings.
+        self._n_unsure = rule.series
+
+    def start_afresh(self, value: int, is_last: bool) -> list[tuple]:
+        self._courses, self._n_unsure = [(_LEAST, _GREATEST, value, 0)], 0
+        return [_left_open()] if is_last else []
+
+    def take(self, time: int, value: int, is_last: bool) -> list[tuple]:
+        """Follow one reading, and return the `FOUND_COLUMNS` of each row that is to be kept for it."""
+        rule, (low, high) = self._rule, self._bounds
+        is_fork = not self._courses and high - low < rule.memory
+        if is_fork:
+            self._fork = time
+            self._courses = [
+                (_LEAST if level == low else level, _GREATEST if level == high else level, level, 0)
+                for level in range(low, high + 1)
+            ]
+        elif not self._courses:
+            self._bounds = rule.advance(low, 0, value)[0], rule.advance(high, 0, value)[0]
+            return [_left_open()]
+        found = self._advance_courses(value, is_last)
+        if not self._n_unsure:
+            return found
+        self._n_unsure -= 1
+        return [_left_open(time if is_fork else NEVER)]
+
+    def _advance_courses(self, value: int, is_last: bool) -> list[tuple]:
+        before, self._courses, found = self._courses, [], []
+        for least, greatest, level, streak in before:
+            state = self._rule.advance(level, streak, value)
+            alarm = state[1] if abs(state[1]) == self._rule.series else 0
+            if alarm or is_last:
+                found.append((True, self._fork, least, greatest, level, streak, alarm))
+            if self._courses and self._courses[-1][2:] == state:
+                least = self._courses.pop()[0]
+            self._courses.append((least, greatest, *state))
+        return found
+
+
+def _left_open(fork: int = NEVER) -> tuple:
+    return False, fork, 0, 0, 0, 0, 0
+
+
 def follow_slices(batches: Iterable[pa.RecordBatch], rule: DriftRule) -> Iterator[pa.RecordBatch]:
     """Follow sorted slices of readings without knowing what came before each, and keep the rows that matter.
 
-    Levels forget: followed from the least and from the greatest possible start, they soon meet, and
-    from there on the true state is known. Kept are the rows before that point, unless they repeat
-    without effect, the alarms after it, and the slice's last row; the latter two with their state.
+    A slice's first rows, up to just after its fork, are left open. Of the rest, the alarms and the last
+    row are kept, once per course and with the state before them. Such a row holds if the true level at
+    the time `fork` lies between its `least` and `greatest`.
     """
     silence = rule.silence // timedelta(microseconds=1)
-    low = high = streak = n_agreed = n_idle = last_value = 0
+    current = _Slice(rule)
     for batch in batches:
         kept, found = [], []
         columns = (batch[name].to_numpy(False).tolist() for name in ("time", "previous", "value", "is_last"))
         for row, (time, previous, value, is_last) in enumerate(zip(*columns)):
             if previous == NEVER:
-                low, high, streak, n_agreed = _LEAST, _GREATEST, 0, 0
-            is_known, before, alarm = n_agreed >= rule.series, (low, streak), 0
-            if previous != NEVER and time - previous > silence:
-                low, high, streak, n_agreed, is_known, matters = value, value, 0, rule.series, False, False
-            elif is_known:
-                low, streak = rule.advance(low, streak, value)
-                matters = alarm = streak if abs(streak) == rule.series else 0
-            else:
-                bounds, n_agreed = (low, high, last_value), n_agreed + (low == high)
-                (low, streak), (high, _) = rule.advance(low, streak, value), rule.advance(high, 0, value)
-                n_idle = n_idle + 1 if bounds == (low, high, value) else 0
-                matters, last_value = n_idle <= rule.series + 1, value
-            if matters or is_last:
+                current = _Slice(rule)
+            is_fresh = previous != NEVER and time - previous > silence
+            for finding in current.start_afresh(value, is_last) if is_fresh else current.take(time, value, is_last):
                 kept.append(row)
-                found.append((is_known, *before, alarm))
+                found.append(finding)
         arrays = batch.take(pa.array(kept, pa.int64())).columns + pa.array(found, _FOUND).flatten()
         yield pa.record_batch(arrays, names=[*batch.schema.names, *(field.name for field in _FOUND)])
 
 
 def key_follower(rule: DriftRule):
-    """Return the stateful function that takes a key through the rows which `follow_slices` left open."""
+    """Return the stateful function that takes a key through the rows which `follow_slices` left open.
+
+    It returns their alarms, and with an `alarm` of 0 the true level at each fork.
+    """
     silence = rule.silence // timedelta(microseconds=1)
 
     def follow(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -99,20 +151,24 @@ def key_follower(rule: DriftRule):
         rows = (zip(frame["id"].tolist(), map(np.ndarray.tolist, frame["numbers"].tolist())) for frame in frames)
         ordered = sorted((time, row_id, *rest) for row_id, (time, *rest) in chain.from_iterable(rows))
         last, level, streak = state.get if state.exists else (NEVER, 0, 0)
-        alarms = []
-        for time, row_id, previous, value, is_known, *known in ordered:
+        found, at_fork = [], 0
+        for time, row_id, value, number, is_known, fork, least, greatest, *known in ordered:
             if is_known:
-                level, streak = rule.advance(*known, value)
-            elif time - max(last, previous) > silence:
+                if least <= at_fork <= greatest:
+                    level, streak = rule.advance(*known, value)
+            elif time - last > silence:
                 level, streak = value, 0
             else:
                 before, (level, streak) = level, rule.advance(level, streak, value)
+                if fork != NEVER:
+                    at_fork = before
+                    found.append((*key, number, row_id, time, value, before, 0))
                 if abs(streak) == rule.series:
-                    alarms.append((*key, row_id, time, value, before, streak))
+                    found.append((*key, number, row_id, time, value, before, streak))
             last = time
         state.update((last, level, streak))
         state.setTimeoutTimestamp((last + silence) // SLOWDOWN // 1000 + 1)
-        if alarms:
-            yield pd.DataFrame(alarms, columns=ALARM_FIELDS)
+        if found:
+            yield pd.DataFrame(found, columns=ALARM_FIELDS)
 
     return follow
