@@ -82,7 +82,7 @@ def check_arriving_reads(lake: Warehouse, reads: DataFrame) -> None:
 def track_repeated_keys(lake: Warehouse, reads: DataFrame) -> None:
     """Keep in `REPEATED_KEYS` every meter and time that has come more than once, however far apart."""
     repeated = key_counts(reads, READ_KEY).where(~ONE_ROW_PER_KEY.passes)
-    keep_totals(lake, REPEATED_KEYS, repeated, READ_KEY)
+    keep_totals(lake, REPEATED_KEYS, repeated, READ_KEY, n_buckets=None)
 
 
 def track_hourly_quality(lake: Warehouse, reads: DataFrame) -> None:

@@ -80,7 +80,7 @@ def watch_for_drift(lake: Warehouse, reads: DataFrame) -> StateChange:
 def track_fault_episodes(lake: Warehouse, reads: DataFrame) -> None:
     """Group each meter's reads that cannot be billed into episodes, which end after a day without one."""
     faults = reads.where(~warn("billable", BILLABLE_STATUS).passes)
-    keep_episodes(lake, FAULT_EPISODES, faults, "meter_id", "read_at", timedelta(hours=24), once_per="read_id")
+    keep_episodes(lake, FAULT_EPISODES, faults, "meter_id", "read_at", timedelta(hours=24), "read_id", n_buckets=None)
 
 
 def share_checked_reads(warehouse: Warehouse, rules: Sequence[Rule] = SHARED_RULES) -> JobRun:

@@ -1,20 +1,24 @@
-"""Stored tables that are updated by key, partitioned by a hash of it so that an update rewrites only its part."""
+"""Stored tables that are updated by key: by rewriting hash buckets of it, or by appending behind a view."""
 
 from __future__ import annotations
 
 import json
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stepgate.functions.columns import Keys, as_list, column
+from stepgate.functions.columns import Keys, as_list, column, quote
 from stepgate.operators.joins import lookup
-from stepgate.sources.catalog import BUCKET_COLUMN, BUCKETS_PROPERTY, layout, recorded
+from stepgate.operators.keys import latest_per_key
+from stepgate.sources.catalog import BATCH_COLUMN, BUCKET_COLUMN, BUCKETS_PROPERTY, LOADS_PROPERTY, layout, recorded
 from stepgate.sources.warehouse import Warehouse
 
 DEFAULT_BUCKETS = 8
 
+_IS_REMOVED = "_is_removed"
+
 
 class KeyedTable:
     """The buckets of the table `name` that the keys of `touched` fall into, to be read and replaced.
@@ -62,3 +66,46 @@ class KeyedTable:
         # Equal numbers of different widths hash differently, so keys take the table's types first.
         typed = (column(key).cast(self._schema[key].dataType) for key in self._keys)
         return F.pmod(F.xxhash64(*typed), F.lit(self._n_buckets)).cast("int")
+
+
+def is_appended(warehouse: Warehouse, name: str, n_buckets: int | None) -> bool:
+    """Tell whether `name` is updated by `append_by_key`. Only until its first update does `n_buckets` decide."""
+    description = warehouse.describe(name)
+    if recorded(description, BUCKETS_PROPERTY):
+        return False
+    return n_buckets is None or bool(recorded(description, LOADS_PROPERTY))
+
+
+def append_by_key(warehouse: Warehouse, name: str, rows: DataFrame, keys: Keys, is_removed: str = "false") -> None:
+    """Update a table that has one row per key from `rows`, which have too, reading and rewriting none of it.
+
+    A row replaces that of its key, or takes it out if the SQL condition `is_removed` is true. Null is a
+    key. All rows become visible at once, as one more partition, and `name` becomes a view of each key's
+    newest row. Repeating the last update changes nothing. A filter on the keys still reaches the files.
+    """
+    schema = warehouse.read(name).schema
+    load = rows.withColumn(_IS_REMOVED, F.expr(is_removed)).to(schema.toNullable().add(_IS_REMOVED, "boolean"))
+    warehouse.append_load(name, load, partial(_newest_rows, columns=schema.names, keys=as_list(keys)))
+
+
+def read_matching(warehouse: Warehouse, name: str, keys: Keys, wanted: DataFrame) -> DataFrame:
+    """Read the rows of a table of `append_by_key` that match a row of `wanted`, whose columns are among its `keys`.
+
+    A join with the view would shuffle all loads first. Here they are thinned out as they are scanned,
+    as long as `wanted` is small enough for Spark to broadcast.
+    """
+    loads = recorded(warehouse.describe(name), LOADS_PROPERTY)
+    stored = warehouse.spark.table(loads) if loads else warehouse.read(name)
+    matching = lookup(stored, wanted, wanted.columns, "left_semi", match_nulls=True)
+    if not loads:
+        return matching
+    newest = latest_per_key(matching, keys, [BATCH_COLUMN])
+    return newest.where(f"{_IS_REMOVED} IS NOT TRUE").drop(_IS_REMOVED, BATCH_COLUMN)
+
+
+def _newest_rows(loads: str, columns: list[str], keys: list[str]) -> str:
+    """Return the query for each key's row in the last load that has it. No key is hot: a load has it once."""
+    age = f"row_number() OVER (PARTITION BY {', '.join(map(quote, keys))} ORDER BY {BATCH_COLUMN} DESC)"
+    return f"""
+        SELECT {", ".join(map(quote, columns))} FROM (SELECT *, {age} AS _age FROM {loads})
+        WHERE _age = 1 AND {_IS_REMOVED} IS NOT TRUE"""

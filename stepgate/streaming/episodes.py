@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stepgate.functions.columns import Keys, as_list, column
 from stepgate.operators.intervals import episodes, merge_episodes
 from stepgate.operators.joins import lookup
-from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable, append_by_key, is_appended, read_matching
 from stepgate.sources.storage import save, scratch_scope
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.batches import catch_up
@@ -30,31 +30,51 @@ def keep_episodes(
     time: str,
     gap: timedelta,
     once_per: str,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = DEFAULT_BUCKETS,
 ) -> None:
-    """Keep a table equal to `intervals.episodes` of all events so far, with the `batch_id` that last touched the key.
+    """Keep a table equal to `intervals.episodes` of all events so far, with the `batch_id` that last wrote each row.
 
     Each value of `once_per` counts once, in whichever batches it comes. Spark's session windows either
     drop late rows or write out all sessions in every batch. Here the table is the state: a batch's own
     episodes are merged with the stored ones of their keys, and replace those that they extend or join.
+    That rewrites the buckets of those keys. If `n_buckets` is None, a batch writes only the episodes that
+    it changes, and they become visible all at once.
     """
     keys, log = as_list(keys), events_of(name)
     needed = map(column, dict.fromkeys([once_per, *keys, time]))
     append_stream(warehouse, log, events.select(*needed), once_per=once_per)
     layout = episodes(warehouse.read(log), keys, time, gap).withColumn("batch_id", F.lit(0).cast("bigint")).schema
 
+    def rewrite(new: DataFrame, batch_id: int) -> None:
+        table = KeyedTable(warehouse, name, layout, keys, new, n_buckets)
+        # A batch that was cut off comes again, and must leave out the keys that it has already changed.
+        done = table.read().where(F.col("batch_id") == batch_id).select(*map(column, keys))
+        pending = lookup(new, done, keys, "left_anti")
+        stored = lookup(table.read().drop("batch_id"), pending.select(*map(column, keys)), keys, "left_semi")
+        merged = merge_episodes(stored.unionByName(pending), keys, gap)
+        table.replace(pending, merged.withColumn("batch_id", F.lit(batch_id)))
+
+    def append(new: DataFrame, batch_id: int) -> None:
+        identity = [*keys, "first_at"]
+        touched = read_matching(warehouse, name, identity, new.select(*map(column, keys)).distinct())
+        stored = save(touched, from_this_batch=F.count_if(F.col("batch_id") == batch_id))
+        if not stored.figures["from_this_batch"]:
+            changes = _changes(stored.rows.drop("batch_id"), new, keys, gap).withColumn("batch_id", F.lit(batch_id))
+            append_by_key(warehouse, name, changes, identity, is_removed="n_events IS NULL")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope():
             new = save(episodes(batch, keys, time, gap))
-            if not new.n_rows:
-                return
-            table = KeyedTable(warehouse, name, layout, keys, new.rows, n_buckets)
-            # A batch that was cut off comes again, and must leave out the keys that it has already changed.
-            done = table.read().where(F.col("batch_id") == batch_id).select(*map(column, keys))
-            pending = lookup(new.rows, done, keys, "left_anti")
-            stored = lookup(table.read().drop("batch_id"), pending.select(*map(column, keys)), keys, "left_semi")
-            merged = merge_episodes(stored.unionByName(pending), keys, gap)
-            table.replace(pending, merged.withColumn("batch_id", F.lit(batch_id)))
+            if new.n_rows:
+                update(new.rows, batch_id)
 
     progress = warehouse.open_stream_target(name, layout, batched=False)
+    update = append if is_appended(warehouse, name, n_buckets) else rewrite
     catch_up(warehouse.read_stream(log, reader=name), progress, merge)
+
+
+def _changes(stored: DataFrame, new: DataFrame, keys: list[str], gap: timedelta) -> DataFrame:
+    """Return the episodes that `new` adds or alters, and with a null `n_events` the starts that it does away with."""
+    before = stored.drop("last_at").withColumnRenamed("n_events", "_n_before")
+    both = merge_episodes(stored.unionByName(new), keys, gap).join(before, [*keys, "first_at"], "full")
+    return both.where("NOT n_events <=> _n_before").drop("_n_before")

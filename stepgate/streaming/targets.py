@@ -18,7 +18,7 @@ from stepgate.operators.keys import latest_per_key
 from stepgate.operators.rules import RULE_COLUMNS, Rule, RuleCounts, count_rules, guard, watch_rules
 from stepgate.operators.targets import with_declared_schema
 from stepgate.sources.files import local_frame
-from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable
+from stepgate.sources.keyed import DEFAULT_BUCKETS, KeyedTable, append_by_key, is_appended
 from stepgate.sources.storage import ensure_folder, save, saved_briefly, scratch_scope, write_once
 from stepgate.sources.warehouse import Split, Warehouse
 from stepgate.streaming.batches import StateChange, catch_up, state_settings
@@ -126,22 +126,27 @@ def keep_totals(
     totals: DataFrame,
     keys: Keys,
     small_state_partitions: int | None = None,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = DEFAULT_BUCKETS,
 ) -> StateChange:
     """Keep a table equal to a streaming aggregate by `keys`.
 
     The totals live in Spark's state store, and each batch rewrites the buckets of the `KeyedTable` in
-    which some changed. Without a watermark on its input, a row counts however late it is. Give
-    `small_state_partitions` if the number of keys does not grow with the input.
+    which some changed. If `n_buckets` is None it writes just the changed totals, through `append_by_key`.
+    Without a watermark on its input, a row counts however late it is. Give `small_state_partitions`
+    if the number of keys does not grow with the input.
     """
     progress = warehouse.open_stream_target(name, totals.schema, batched=False)
 
-    def update(batch: DataFrame, _: int) -> None:
+    def append(batch: DataFrame, _: int) -> None:
+        append_by_key(warehouse, name, batch, keys)
+
+    def rewrite(batch: DataFrame, _: int) -> None:
         with saved_briefly(batch) as changed:
             if changed.n_rows:
                 table = KeyedTable(warehouse, name, totals.schema, keys, changed.rows, n_buckets)
                 table.replace(changed.rows, changed.rows)
 
+    update = append if is_appended(warehouse, name, n_buckets) else rewrite
     return catch_up(totals, progress, update, "update", state_settings(totals.sparkSession, small_state_partitions))
 
 

@@ -43,7 +43,7 @@ def keep_window_counts(
     counts: Mapping[str, Column],
     keys: Keys = (),
     usable: str = "true",
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int | None = DEFAULT_BUCKETS,
 ) -> StateChange:
     """Keep a table of how many rows, per window and `keys`, meet each of the conditions in `counts`.
 
@@ -52,7 +52,8 @@ def keep_window_counts(
     earlier batches left. Use `usable` to keep wrong clocks from moving the mark. Null is a key.
 
     A batch is counted once per slide, before any shuffle, and only those totals are spread over the
-    overlapping windows. The running state holds just the open windows.
+    overlapping windows. The running state holds just the open windows. If `n_buckets` is None, a batch
+    writes only the windows that it changes, so closed ones are never written again.
     """
     keys = [column(key) for key in as_list(keys)]
 

@@ -8,6 +8,7 @@ import pytest
 from stepgate import Warehouse, drop
 from stepgate.operators.changes import ChangeFeed, append_changes, merge_changes
 from stepgate.operators.targets import quarantine_split, release
+from stepgate.sources.keyed import append_by_key
 from stepgate.streaming.targets import append_stream
 from tests.support import bag, frame
 
@@ -76,6 +77,18 @@ def test_a_first_merge_keeps_the_other_rows(spark, cuts, merge):
         assert bag(lake.read(TABLE).select("k", "v")) == bag([(1, "new"), (2, "old")])
 
 
+def test_a_first_appended_update_shows_all_its_rows_or_none(spark, cuts):
+    old, new = ([(key, value) for key in range(2)] for value in ("old", "new"))
+    update = frame(spark, "k INT, v STRING", new)
+    for lake, cut in cuts:
+        lake.publish(TABLE, frame(spark, "k INT, v STRING", old))
+        with cut:
+            append_by_key(lake, TABLE, update, "k")
+        assert bag(lake.read(TABLE)) in (bag(old), bag(new))
+        append_by_key(lake, TABLE, update, "k")
+        assert bag(lake.read(TABLE)) == bag(new)
+
+
 def test_a_full_refresh_keeps_rows_and_progress_together(land, cuts):
     stream = land([(1, 1), (2, -2)])
     for lake, cut in cuts:

@@ -35,8 +35,10 @@ def events(seed, n, first_hour, last_hour, start=START):
     return [(1000 * seed + i, chance.choice(keys), chance.choice([*times, None]), i % 3) for i in range(n)]
 
 
-@pytest.mark.parametrize(("keys", "start"), [((), START), (("key",), datetime(1969, 12, 31))])
-def test_windows_close_for_good_and_no_row_is_lost(lake, land, keys, start):
+@pytest.mark.parametrize(
+    ("keys", "start", "n_buckets"), [((), START, 8), (("key",), datetime(1969, 12, 31), 8), (("key",), START, None)]
+)
+def test_windows_close_for_good_and_no_row_is_lost(lake, land, keys, start, n_buckets):
     windows = SlidingWindows("at", length=3 * HOUR, slide=HOUR, delay=4 * HOUR)
     counts, expected, aside, latest, closed = {"n": F.lit(True)}, Counter(), [], datetime(1900, 1, 1), Counter()
     for seed in range(3):
@@ -48,7 +50,8 @@ def test_windows_close_for_good_and_no_row_is_lost(lake, land, keys, start):
                 continue
             hour, latest = at.replace(minute=0, second=0, microsecond=0), max(latest, at)
             expected.update((*[key][: len(keys)], hour - back * HOUR) for back in range(3))
-        assert keep_window_counts(lake, TABLE, land(rows, columns=EVENTS), windows, counts, keys, "v < 2").removed
+        stream = land(rows, columns=EVENTS)
+        assert keep_window_counts(lake, TABLE, stream, windows, counts, keys, "v < 2", n_buckets).removed
         forget_last_commit(lake, [INBOX, TABLE, INBOX][seed])
 
         found = read_windows(lake, TABLE, windows).select(*keys, "window_start", "n", "closed")
@@ -136,6 +139,17 @@ def test_drift_alarms_equal_a_sequential_loop_although_hot_keys_are_sliced(lake,
     assert linked.count() < 0.7 * len(rows)
 
 
+def test_a_hot_key_that_wavers_by_one_unit_is_not_followed_in_one_task(lake, land, small_slices):
+    # Rounding keeps any level from -1 to 5 where it is, and each of them gives other alarms.
+    chance = random.Random(2)
+    rows = [(n, "hot", START + n * TICK, chance.choice([5, 6]) if n else 4) for n in range(100_000)]
+    keep_drift_alarms(lake, TABLE, land(rows, columns=EVENTS), Readings("id", "key", "at", "v"))
+    expected = list(plain_alarms(rows))
+    assert len(expected) > 5000 and bag(lake.read(TABLE)) == bag(expected)
+    sizes = [n for _, n in lake.read(INBOX).where("is_last OR NOT is_known").groupBy("slice").count().collect()]
+    assert len(sizes) > 10 and max(sizes) < 360 and sum(sizes) < len(rows) / 3
+
+
 def plain_episodes(rows, gap):
     found = []
     for key, at, _ in sorted({(key, at, number) for number, key, at, _ in rows if key and at}):
@@ -146,11 +160,12 @@ def plain_episodes(rows, gap):
     return found
 
 
-def test_a_late_event_joins_two_stored_episodes(lake, land):
+@pytest.mark.parametrize("n_buckets", [8, None])
+def test_a_late_event_joins_two_stored_episodes(lake, land, n_buckets):
     ends = [(1, "x", START, 0), (2, "x", START + 4 * HOUR, 0)]
     deliveries = [events(1, 50, 0, 90) + ends, events(2, 30, 0, 90) + [(3, "x", START + 2 * HOUR, 0), ends[0]]]
     for number, delivery in enumerate(deliveries, start=1):
-        keep_episodes(lake, TABLE, land(delivery, columns=EVENTS), "key", "at", 2 * HOUR, once_per="id")
+        keep_episodes(lake, TABLE, land(delivery, columns=EVENTS), "key", "at", 2 * HOUR, "id", n_buckets)
         forget_last_commit(lake, TABLE)
         assert bag(lake.read(TABLE).drop("batch_id")) == bag(plain_episodes(sum(deliveries[:number], []), 2 * HOUR))
     assert bag(lake.read(TABLE).where("key = 'x'").select("n_events")) == bag([(3,)])
