@@ -84,6 +84,8 @@ _PARTS = """inline(concat(
     transform(output.columns, column -> struct(NULL AS table_name, column AS own))))"""
 # Most chains of jobs end within this many passes, which then cost less than following them would.
 _PASSES_PER_DOUBLING = 6
+# The one column that stands for all those of a table which nobody asks about.
+_OTHER_COLUMNS = "\0"
 
 
 def step_outputs(
@@ -155,13 +157,17 @@ def with_declared_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
     return listed.union(declared.where("table_name IS NOT NULL").distinct())
 
 
-def with_stored_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
+def with_stored_tables(catalog: DataFrame, configs: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Like `with_declared_tables`, and with the stored targets whose columns follow from their steps.
 
     Each pass looks again only at the jobs that read a table which the pass before has learned about.
     Every few passes, chains of jobs that only pass on or stack tables are followed to their ends by pointer
     doubling. A pass per job is left for key counts, unions of two tables that are both still unknown, and
     columns that a known table gains from another of its writers.
+
+    Given `names`, only the columns with such a lower-cased `name` and the jobs' keys are followed, and one
+    placeholder stands for the others. A table that many jobs write then does not hand all their columns
+    on to each of its readers.
     """
 
     def undeclared_target(step: Column) -> Column:
@@ -169,6 +175,8 @@ def with_stored_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
 
     with scratch_scope() as scratch:
         listed = [save(with_declared_tables(catalog, configs))]
+        if names is not None:
+            listed = [save(_only_named(listed[0].rows, names.select("name").union(_key_names(configs))))]
         jobs = save(_jobs(configs, True, undeclared_target).where("size(flatten(job.calls.subject)) > 0")).rows
         reads, waiting = jobs.selectExpr("job", f"explode({_OUTSIDE_TABLES}) AS table_name"), jobs
         copies, n_passes = None, 0
@@ -183,6 +191,26 @@ def with_stored_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
         return scratch.keep(save(read_together(listed))).rows
 
 
+def _key_names(configs: DataFrame) -> DataFrame:
+    """Return each `name` by which some step counts keys."""
+    step = F.col("step")
+    counting = each_step(configs, CALL).where(step["transformation"]["transformation_id"] == KEY_COUNTS)
+    return counting.select(step).distinct().select(F.explode(key_names(arguments(step))).alias("name")).distinct()
+
+
+def _only_named(listing: DataFrame, names: DataFrame) -> DataFrame:
+    """Replace the columns that are not among the `names` by one placeholder for each table."""
+    columns = _typed_columns(listing)
+    asked = save(lookup(columns.select("name").distinct(), names.distinct(), "name", "left_semi")).rows
+    is_other = F.expr("is_asked IS NULL AND name IS NOT NULL AND type IS NOT NULL")
+    marked = lookup(columns, asked.withColumn("is_asked", F.lit(True)), "name")
+    return marked.select(
+        "table_name",
+        F.when(is_other, _OTHER_COLUMNS).otherwise(F.col("name")).alias("column_name"),
+        F.when(is_other, "VOID").otherwise(F.col("type")).alias("data_type"),
+    ).distinct()
+
+
 def _new_columns(jobs: DataFrame, listing: DataFrame) -> DataFrame:
     """List the columns that `listing` lacks of the targets which are the subjects of the jobs' steps."""
     steps = _outputs(jobs, listing, lambda names: F.slice(names, 1, 0))

@@ -71,6 +71,22 @@ def test_the_deep_chain_among_the_drafts_is_followed_to_its_end(spark, writes):
     assert len(writes) <= 30
 
 
+def test_readers_of_a_table_with_many_writers_get_only_the_columns_asked_for(spark):
+    listed = [(f"a.b.raw{n}", name, "INT") for n in range(40) for name in (f"own{n}", "Id")]
+    listed += [("a.b.unasked", "other", "INT")]
+    jobs = [copy("inbox", f"raw{n}") for n in range(40)] + [copy(f"reader{n}", "inbox") for n in range(40)]
+    jobs += [key_counts("counted", "reader0", "own3"), copy("plain", "unasked")]
+    names = frame(spark, "name STRING", [("id",)])
+    found = outputs.with_stored_tables(frame(spark, LISTING, listed), config_frame(spark, jobs), names)
+
+    def columns_of(table):
+        return sorted(row.column_name for row in found.where(found.table_name == f"a.b.{table}").collect())
+
+    assert columns_of("reader7") == [outputs._OTHER_COLUMNS, "id", "own3"]
+    assert columns_of("counted") == ["count", "own3"]
+    assert columns_of("plain") == [outputs._OTHER_COLUMNS]
+
+
 def test_drafts_are_checked_against_the_tables_of_running_jobs(spark, tmp_path):
     rules = warn("sound", "id > 0"), warn("typo", "idd > 0"), warn("number", "id + 1")
     tables = {
