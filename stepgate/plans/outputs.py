@@ -86,6 +86,8 @@ _PARTS = """inline(concat(
 _PASSES_PER_DOUBLING = 6
 # The one column that stands for all those of a table which nobody asks about.
 _OTHER_COLUMNS = "\0"
+# The hashes of this many table names, eight bytes each, are sent to every executor at most.
+_MOST_BROADCAST_TABLES = 1_000_000
 
 
 def step_outputs(
@@ -112,7 +114,9 @@ def _jobs(configs: DataFrame, trust_declared: bool, subject: Callable[[Column],
     return linked.select(F.struct("pipeline_id", calls.alias("calls")).alias("job"))
 
 
-def _outputs(jobs: DataFrame, catalog: DataFrame, names_in: Callable[[Column], Column]) -> DataFrame:
+def _outputs(
+    jobs: DataFrame, catalog: DataFrame, names_in: Callable[[Column], Column], all_asked: DataFrame | None = None
+) -> DataFrame:
     asked = F.flatten(F.array_compact(F.concat("job.calls.keys", F.transform("job.calls.subject", names_in))))
 
     def ask_each_table(names: Column) -> Column:
@@ -126,11 +130,14 @@ def _outputs(jobs: DataFrame, catalog: DataFrame, names_in: Callable[[Column], C
     # Config rows have no id. Their content tells them apart even when a lost task is redone, and
     # the input partition keeps a great many copies of one row from meeting in one task.
     asking = (
-        jobs.withColumns({"content": F.sha2(F.to_json("job"), 256), "partition": F.spark_partition_id()})
+        jobs.withColumns({"content": F.unhex(F.sha2(F.to_json("job"), 256)), "partition": F.spark_partition_id()})
         .select("*", F.posexplode_outer(questions).alias("position", "question"))
         .selectExpr("content", "partition", "IF(position > 0, NULL, job) AS job", "question.*")
     )
-    answers = _typed_columns(catalog).unionByName(catalog.select("table_name").distinct(), allowMissingColumns=True)
+    columns = _typed_columns(catalog)
+    if all_asked is not None:
+        columns = lookup(columns, all_asked, "name", "left_semi").union(columns.where("name IS NULL"))
+    answers = columns.unionByName(catalog.select("table_name").distinct(), allowMissingColumns=True)
     answered = (
         lookup(asking, answers.withColumn("is_listed", F.lit(True)), ["table_name", "name"], match_nulls=True)
         .groupBy("content", "partition")
@@ -160,7 +167,8 @@ def with_declared_tables(catalog: DataFrame, configs: DataFrame) -> DataFrame:
 def with_stored_tables(catalog: DataFrame, configs: DataFrame, names: DataFrame | None = None) -> DataFrame:
     """Like `with_declared_tables`, and with the stored targets whose columns follow from their steps.
 
-    Each pass looks again only at the jobs that read a table which the pass before has learned about.
+    Each pass looks again only at the jobs that read a table which the pass before has learned about, and
+    shuffles only the columns of the tables that those jobs read or write.
     Every few passes, chains of jobs that only pass on or stack tables are followed to their ends by pointer
     doubling. A pass per job is left for key counts, unions of two tables that are both still unknown, and
     columns that a known table gains from another of its writers.
@@ -174,20 +182,23 @@ def with_stored_tables(catalog: DataFrame, configs: DataFrame, names: DataFrame
         return F.array_compact(F.array(F.when(is_stored(step) & _declared_columns(step).isNull(), target_name(step))))
 
     with scratch_scope() as scratch:
-        listed = [save(with_declared_tables(catalog, configs))]
+        listed, keys = [save(with_declared_tables(catalog, configs))], save(_key_names(configs)).rows
         if names is not None:
-            listed = [save(_only_named(listed[0].rows, names.select("name").union(_key_names(configs))))]
-        jobs = save(_jobs(configs, True, undeclared_target).where("size(flatten(job.calls.subject)) > 0")).rows
-        reads, waiting = jobs.selectExpr("job", f"explode({_OUTSIDE_TABLES}) AS table_name"), jobs
-        copies, n_passes = None, 0
-        while (swept := save(_new_columns(waiting, read_together(listed)))).n_rows:
+            listed = [save(_only_named(listed[0].rows, names.select("name").union(keys)))]
+        jobs = _jobs(configs, True, undeclared_target).where("size(flatten(job.calls.subject)) > 0")
+        jobs = save(jobs.selectExpr("job", f"{_OUTSIDE_TABLES} AS reads", "flatten(job.calls.subject) AS writes")).rows
+        hashes = "transform(array_union(reads, writes), name -> xxhash64(name)) AS hashes"
+        reads = jobs.selectExpr("job", hashes, "reads").selectExpr("job", "hashes", "explode(reads) AS table_name")
+        waiting, listing, copies, n_passes = jobs, read_together(listed), None, 0
+        while (swept := save(_new_columns(waiting.select("job"), listing, keys))).n_rows:
             learned, n_passes = [swept], n_passes + 1
             if n_passes % _PASSES_PER_DOUBLING == 0:
                 copies = copies or save(_copying_steps(jobs))
                 learned.append(save(_columns_along_chains(copies.rows, read_together([*listed, swept]))))
             listed += learned
             tables = read_together(learned).select("table_name").distinct()
-            waiting = lookup(reads, tables, "table_name", "left_semi").select("job")
+            waiting = lookup(reads, tables, "table_name", "left_semi")
+            listing = _only_tables(read_together(listed), waiting.selectExpr("explode(hashes) AS hash").distinct())
         return scratch.keep(save(read_together(listed))).rows
 
 
@@ -211,9 +222,16 @@ def _only_named(listing: DataFrame, names: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _new_columns(jobs: DataFrame, listing: DataFrame) -> DataFrame:
+def _only_tables(listing: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Leave out, without a shuffle, the tables whose name has no such `hash`. Too many hashes leave all in."""
+    if hashes.count() > _MOST_BROADCAST_TABLES:
+        return listing
+    return listing.join(F.broadcast(hashes), F.xxhash64("table_name") == F.col("hash"), "left_semi")
+
+
+def _new_columns(jobs: DataFrame, listing: DataFrame, keys: DataFrame) -> DataFrame:
     """List the columns that `listing` lacks of the targets which are the subjects of the jobs' steps."""
-    steps = _outputs(jobs, listing, lambda names: F.slice(names, 1, 0))
+    steps = _outputs(jobs, listing, lambda names: F.slice(names, 1, 0), keys)
     known = steps.selectExpr("explode(subject) AS target", "output").selectExpr("target", _PARTS)
     columns = lookup(known, _typed_columns(listing), "table_name").selectExpr(
         "target AS table_name", "coalesce(name, own.name) AS column_name", "coalesce(type, own.type) AS data_type"

@@ -98,3 +98,15 @@ def test_drafts_are_checked_against_the_tables_of_running_jobs(spark, tmp_path):
         rows.write.parquet(str(tmp_path / f"{name}.parquet"))
     found = draft_condition_check(spark, str(tmp_path)).select("rule_name", "problem")
     assert bag(found) == bag([("typo", "unknown_column"), ("number", "not_boolean")])
+
+
+@pytest.mark.parametrize("most_tables, sizes", [(1_000_000, [501, 1, 1, 0]), (1, [501, 502, 503, 0])])
+def test_later_passes_leave_out_the_tables_that_their_jobs_do_not_touch(spark, monkeypatch, most_tables, sizes):
+    seen, real = [], outputs._new_columns
+    monkeypatch.setattr(outputs, "_new_columns", lambda *args: seen.append(args[1].count()) or real(*args))
+    monkeypatch.setattr(outputs, "_MOST_BROADCAST_TABLES", most_tables)
+    listed = [("a.b.t0", "id", "INT"), *((f"a.b.idle{n}", "id", "INT") for n in range(500))]
+    jobs = config_frame(spark, [copy(f"t{n + 1}", f"t{n}") for n in range(3)])
+    found = outputs.with_stored_tables(frame(spark, LISTING, listed), jobs)
+    assert bag(found) == bag(listed + [(f"a.b.t{n}", "id", "INT") for n in (1, 2, 3)])
+    assert seen == sizes
