@@ -4,6 +4,9 @@ Each level depends on the one before, yet a hot key is not followed in one task.
 into slices that are followed side by side, and only the first rows and the last of each slice reach the
 stateful function, which links the slices and the batches. Where a slice's alarms depend on what came
 before it, a join picks the true ones afterwards. A key that falls silent times out of the state.
+
+A call of a stateful Python function costs as much as following hundreds of readings, so the keys are
+dealt into buckets, and one call serves a whole bucket.
 """
 
 from __future__ import annotations
@@ -12,21 +15,22 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import IntegralType, StringType, StructType
 
 from stepgate.functions.columns import column
 from stepgate.functions.times import from_micros, micros
 from stepgate.operators.joins import lookup
 from stepgate.operators.ordered import Timeline
-from stepgate.sources.storage import saved_briefly
+from stepgate.sources.storage import read_text, saved_briefly, write_once
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.batches import StateChange, catch_up, state_settings
 from stepgate.streaming.intake import HEAD_START, LATEST, Intake, screened
 from stepgate.streaming.levels import (
     ALARM_FIELDS,
+    BUCKET_COLUMNS,
     CONDITION_FIELDS,
     FOUND_COLUMNS,
     NEVER,
@@ -34,10 +38,18 @@ from stepgate.streaming.levels import (
     SLOWDOWN,
     STATE_COLUMNS,
     DriftRule,
+    bucket_follower,
     follow_slices,
     key_follower,
 )
 
+_BUCKETS = 4_096
+_EXACT_NAMES = {
+    "timeZone": "UTC",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Readings:
@@ -72,15 +84,6 @@ def keep_drift_alarms(
     inbox = intake.admitted()
     settled = inbox.where("alarm != 0").select(*ALARM_FIELDS, *CONDITION_FIELDS)
     layout = settled.select(*ALARM_FIELDS).schema
-    numbers = F.array(*(F.col(number).cast("bigint") for number in NUMBERS)).alias("numbers")
-    linked = (
-        inbox.where("is_last OR NOT is_known")
-        .select("key", "id", numbers, F.timestamp_micros(F.expr(f"time div {SLOWDOWN}")).alias("clock"))
-        .withWatermark("clock", "1 millisecond")
-        .groupBy("key")
-        .applyInPandasWithState(key_follower(rule), layout, STATE_COLUMNS, "append", GroupStateTimeout.EventTimeTimeout)
-    )
-    found = linked.unionByName(settled, allowMissingColumns=True)
     shown = [
         F.col("id").alias(readings.id),
         F.col("key").alias(readings.key),
@@ -94,10 +97,39 @@ def keep_drift_alarms(
         with saved_briefly(batch) as saved:
             warehouse.append_batch(name, _true_alarms(saved.rows).select(*shown), batch_id)
 
-    progress = warehouse.open_stream_target(name, found.select(*shown).schema)
+    def findings(n_buckets: int | None) -> DataFrame:
+        return _linked(inbox, layout, rule, n_buckets).unionByName(settled, allowMissingColumns=True)
+
+    progress = warehouse.open_stream_target(name, findings(None).select(*shown).schema)
+    found = findings(_bucket_count(warehouse.spark, progress))
     return catch_up(found, progress, append, settings=state_settings(warehouse.spark, None))
 
 
+def _bucket_count(spark: SparkSession, progress: str) -> int | None:
+    """Fix the number of buckets at a stream's first start. Progress that was saved without one is kept per key."""
+    if read_text(spark, f"{progress}/checkpoint/metadata") is None:
+        write_once(spark, f"{progress}/state_buckets", str(_BUCKETS))
+    saved = read_text(spark, f"{progress}/state_buckets")
+    return int(saved) if saved else None
+
+
+def _linked(inbox: DataFrame, layout: StructType, rule: DriftRule, n_buckets: int | None) -> DataFrame:
+    """Take the rows that the slices left open, and the last of each, through the running state."""
+    numbers = F.array(*(F.col(number).cast("bigint") for number in NUMBERS)).alias("numbers")
+    rows = (
+        inbox.where("is_last OR NOT is_known")
+        .select("key", "id", numbers, F.timestamp_micros(F.expr(f"time div {SLOWDOWN}")).alias("clock"))
+        .withWatermark("clock", "1 millisecond")
+    )
+    mode = "append", GroupStateTimeout.EventTimeTimeout
+    if n_buckets is None:
+        return rows.groupBy("key").applyInPandasWithState(key_follower(rule), layout, STATE_COLUMNS, *mode)
+    is_plain = isinstance(inbox.schema["key"].dataType, IntegralType | StringType)
+    name = F.col("key").cast("string") if is_plain else F.to_json(F.struct("key"), _EXACT_NAMES)
+    buckets = rows.withColumns({"name": name, "bucket": F.pmod(F.xxhash64(name), F.lit(n_buckets))}).groupBy("bucket")
+    return buckets.applyInPandasWithState(bucket_follower(rule), layout, BUCKET_COLUMNS, *mode)
+
+
 def _true_alarms(found: DataFrame) -> DataFrame:
     """Keep the alarms that follow no fork, and those on the course that was really taken at theirs."""
     forks = found.where("alarm = 0").selectExpr("key", "slice", "time AS fork", "level AS at_fork")

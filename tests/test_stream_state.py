@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepgate.sources.catalog import CatalogTable
+from stepgate.streaming import drift
 from stepgate.streaming.confirmations import Confirmation, keep_unconfirmed, read_findings
 from stepgate.streaming.drift import Readings, keep_drift_alarms
 from stepgate.streaming.episodes import keep_episodes
@@ -150,6 +151,26 @@ def test_a_hot_key_that_wavers_by_one_unit_is_not_followed_in_one_task(lake, lan
     assert len(sizes) > 10 and max(sizes) < 360 and sum(sizes) < len(rows) / 3
 
 
+def test_keys_share_buckets_of_the_state_and_leave_them_one_by_one(lake, land, monkeypatch):
+    monkeypatch.setattr(drift, "_BUCKETS", 3)
+    chance = random.Random(3)
+
+    def readings(keys, days):
+        times = [START + hour * HOUR for hour in range(24 * days[0], 24 * days[1], 8)]
+        return [(n, f"k{key}", at, chance.choice([10, 100, 900])) for key in keys for n, at in enumerate(times)]
+
+    def start(delivery):
+        keep_drift_alarms(lake, TABLE, land(delivery, columns=EVENTS), Readings("id", "key", "at", "v"))
+        state = lake.spark.read.format("statestore").load(f"{lake.progress_folder(TABLE)}/checkpoint")
+        return {name for (name,) in state.selectExpr("explode(value.groupState.names)").collect()}
+
+    deliveries = readings(range(60), (0, 4)), readings(range(20), (4, 13))
+    assert len(start(deliveries[0])) == 60 and state_size(lake) == 3
+    assert start(deliveries[1]) == {f"k{key}" for key in range(20)}
+    expected = list(plain_alarms(deliveries[0] + deliveries[1]))
+    assert len(expected) > 20 and bag(lake.read(TABLE)) == bag(expected)
+
+
 def plain_episodes(rows, gap):
     found = []
     for key, at, _ in sorted({(key, at, number) for number, key, at, _ in rows if key and at}):
