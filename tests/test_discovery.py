@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stepgate import warn
+from stepgate.operators import discovery
 from stepgate.operators.discovery import contained_columns, minimal_keys
 from stepgate.operators.reconcile import row_differences, suspect_rows
 from stepgate.operators.slices import failing_slices
@@ -126,3 +127,20 @@ def test_only_the_rows_near_a_difference_are_compared(spark):
     assert suspect_rows(left, right, bits_per_level=8, leaf_rows=32).count() < 100
     assert bag(row_differences(left, right).drop("labels")) == bag((number, 1, 0) for number in range(3))
     assert suspect_rows(left, left).isEmpty()
+
+
+def test_no_task_of_the_search_for_keys_groups_more_than_its_share_of_rows(spark, monkeypatch):
+    largest, real = [], discovery._dealt_out
+
+    def watched(*args):
+        dealt = real(*args)
+        largest.append(dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0])
+        return dealt
+
+    monkeypatch.setattr(discovery, "_ROWS_PER_TASK", 1000)
+    monkeypatch.setattr(discovery, "_dealt_out", watched)
+    # The last third are copies of the first row, but for the sign of their zero.
+    ids = spark.range(30_000).selectExpr("IF(id < 20000, id, 0) AS id", "double(IF(id < 20000, '0', '-0')) AS zero")
+    found = minimal_keys(ids.selectExpr("*", "id % 200 AS a", "id div 200 AS b"), sample_rows=500)
+    assert (found.keys, found.n_rows) == ([("a", "b"), ("id",)], 20_000)
+    assert len(largest) > 2 and max(largest) < 1500
