@@ -30,6 +30,7 @@ from pyspark.sql.types import (
 from stepgate.functions.columns import leaf_fields, quote
 from stepgate.operators.rules import Action, Rule, count_rules, warn
 from stepgate.sources.files import local_frame
+from stepgate.sources.storage import saved_briefly
 
 _TIMES = (DateType, TimestampNTZType, TimestampType)
 # Numbers that differ by less than half a percent share a bin.
@@ -110,25 +111,47 @@ def propose_rules(df: DataFrame, max_failure_rate: float = 0.05) -> DataFrame:
 
 def _histograms(df: DataFrame, columns: Mapping[str, DataType]) -> dict[str, _Histogram]:
     names = list(columns)
-    cells = df.selectExpr(*(f"{_cell(name, columns[name])} AS `{index}`" for index, name in enumerate(names)))
-    kinds = ", ".join(f"'{kind}', cell.{kind}" for kind in _KINDS)
+    kinds = ", ".join(f"'{kind}', string({value})" for kind, value in _bins().items())
     bins = (
-        cells.unpivot([], cells.columns, "index", "cell")
-        .selectExpr("index", f"stack({len(_KINDS)}, {kinds}) AS (kind, bin)")
+        _counted_values(df, columns)
+        .selectExpr("index", f"stack({len(_KINDS)}, {kinds}) AS (kind, bin)", "n")
         .where("bin IS NOT NULL")
         .groupBy("index", "kind", "bin")
-        .agg(F.count("*").alias("n"))
+        .agg(F.sum("n").alias("n"))
     )
     rank = F.row_number().over(Window.partitionBy("index", "kind").orderBy(F.desc("n"), "bin"))
-    frequent = bins.where("kind != 'size'").withColumn("rank", rank).where(F.col("rank") <= int(1 / _RARE))
     histograms = defaultdict(_Histogram)
-    for index, kind, value, count in bins.where("kind = 'size'").union(frequent.drop("rank")).collect():
-        getattr(histograms[names[int(index)]], kind)[value] = count
+    with saved_briefly(bins) as saved:
+        frequent = saved.rows.where("kind != 'size'").withColumn("rank", rank).where(F.col("rank") <= int(1 / _RARE))
+        for index, kind, value, count in saved.rows.where("kind = 'size'").union(frequent.drop("rank")).collect():
+            getattr(histograms[names[index]], kind)[value] = count
     for name, histogram in histograms.items():
         _spell_out(df, name, histogram)
     return dict(histograms)
 
 
+def _counted_values(df: DataFrame, columns: Mapping[str, DataType]) -> DataFrame:
+    """Return each value as a `text` or else as its `size`, with its column's `index` and a number of rows, `n`.
+
+    Equal values are counted together, so that the patterns run once for each. Long texts are not
+    shuffled for that, and stay one row each.
+    """
+
+    def cells(values: Mapping[int, tuple[str, str]]) -> DataFrame:
+        cell = "struct({0} AS index, double({1}) AS size, string({2}) AS text) AS cell_{0}"
+        wide = df.selectExpr(*(cell.format(index, *value) for index, value in values.items()))
+        return wide.unpivot([], wide.columns, "name", "cell").select("cell.*")
+
+    values = {
+        index: ("NULL", name) if isinstance(kind, StringType) else (_size(name, kind), "NULL")
+        for index, (name, kind) in enumerate(columns.items())
+    }
+    is_long = F.expr(f"(octet_length(text) > {_DIGEST_LENGTH}) IS TRUE")
+    counted = cells(values).where(~is_long).groupBy("index", "size", "text").agg(F.count("*").alias("n"))
+    texts = {index: values[index] for index, kind in enumerate(columns.values()) if isinstance(kind, StringType)}
+    return counted.union(cells(texts).where(is_long).withColumn("n", F.lit(1))) if texts else counted
+
+
 def _spell_out(df: DataFrame, name: str, histogram: _Histogram) -> None:
     """Fetch the texts behind a column's common digests, if they could be part of a list of known values."""
     common = histogram.explained_by(histogram.code | histogram.digest)
@@ -137,35 +160,38 @@ def _spell_out(df: DataFrame, name: str, histogram: _Histogram) -> None:
         histogram.code |= {code: histogram.digest[digest] for code, digest in texts.distinct().collect()}
 
 
-def _cell(name: str, kind: DataType) -> str:
-    """Return the SQL for the bins, one of each kind, in which a value is counted."""
+def _size(name: str, kind: DataType) -> str:
+    """Return the SQL for the bin of the kind `size` in which a value is counted."""
 
     def binned(number: str) -> str:
         step = f"floor(ln(abs(double({number}))) * {_BINS_PER_LOG_UNIT})"
         return f"signum({number}) * coalesce(exp({step} / {_BINS_PER_LOG_UNIT}), 0)"
 
-    size, texts = f"IF({name} IS NULL, NULL, 0)", dict.fromkeys(_KINDS[1:], "NULL")
     if isinstance(kind, NumericType):
-        size = binned(name)
-    elif isinstance(kind, _TIMES):
-        size = f"year({name})"
-    elif isinstance(kind, ArrayType):
-        size = f"array_size({name})"
-    elif isinstance(kind, StringType):
-        size = binned(f"length({name})")
-        is_json, is_short = f"startswith(ltrim({name}), '{_JSON_OBJECT}')", f"length({name}) <= {_DIGEST_LENGTH}"
-        # Texts with spaces get no rule on their form, so they all count as one.
-        form = word = f"IF({is_json} OR contains({name}, ' '), ' ', {name})"
-        for sign, pattern in _FORM_SIGNS.items():
-            form = f"regexp_replace({form}, '{pattern}', '{sign}')"
-        texts = {
-            "code": f"CASE WHEN {is_json} THEN '{_JSON_OBJECT}' WHEN {is_short} THEN {name} END",
-            "digest": f"IF({is_json} OR {is_short}, NULL, sha2({name}, 256))",
-            "form": form,
-            "layout": f"regexp_replace({word}, '{_LAYOUT_CHARACTER}', '{_LAYOUT_SIGN}')",
-        }
-    fields = ", ".join(f"'{kind}', string({value})" for kind, value in {"size": f"double({size})", **texts}.items())
-    return f"named_struct({fields})"
+        return binned(name)
+    if isinstance(kind, _TIMES):
+        return f"year({name})"
+    if isinstance(kind, ArrayType):
+        return f"array_size({name})"
+    if isinstance(kind, StringType):
+        return binned(f"length({name})")
+    return f"IF({name} IS NULL, NULL, 0)"
+
+
+def _bins() -> dict[str, str]:
+    """Return the SQL for the bins, one of each kind, in which a row of `_counted_values` is counted."""
+    is_json, is_short = f"startswith(ltrim(text), '{_JSON_OBJECT}')", f"length(text) <= {_DIGEST_LENGTH}"
+    # Texts with spaces get no rule on their form, so they all count as one.
+    form = word = f"IF({is_json} OR contains(text, ' '), ' ', text)"
+    for sign, pattern in _FORM_SIGNS.items():
+        form = f"regexp_replace({form}, '{pattern}', '{sign}')"
+    return {
+        "size": f"coalesce(size, {_size('text', StringType())})",
+        "code": f"CASE WHEN {is_json} THEN '{_JSON_OBJECT}' WHEN {is_short} THEN text END",
+        "digest": f"IF({is_json} OR {is_short}, NULL, sha2(text, 256))",
+        "form": form,
+        "layout": f"regexp_replace({word}, '{_LAYOUT_CHARACTER}', '{_LAYOUT_SIGN}')",
+    }
 
 
 def _candidates(name: str, kind: DataType, histogram: _Histogram, n_rows: int) -> Iterator[Rule]:

@@ -17,7 +17,7 @@ from stepgate.operators.baselines import learn_ranges
 from stepgate.operators.estimates import estimate_hot_keys, estimate_quantiles
 from stepgate.operators.profile import profile_columns
 from stepgate.operators.rules import count_rules
-from stepgate.operators.suggestions import propose_rules
+from stepgate.operators.suggestions import _counted_values, propose_rules
 from stepgate.plans.history import forecast_volumes
 from tests.support import bag, data_dir, duckdb_result, frame
 
@@ -208,3 +208,11 @@ def test_long_codes_get_a_list_or_a_form(spark):
     claims = ("token has its usual form", "state is a known value", "code has its usual form")
     wrong = frame(spark, "token STRING, state STRING, code STRING", [("1-2", "s", "A")])
     assert count_rules(wrong, [proposed[claim] for claim in claims]).failed == (1, 1, 1)
+
+
+def test_equal_values_are_counted_together_before_their_forms_are_worked_out(spark):
+    df = spark.range(3000).selectExpr("concat('AB-', id % 3) AS code", "IF(id < 2, repeat('x', 70), NULL) AS note")
+    counted = _counted_values(df, {field.name: field.dataType for field in df.schema}).where("text IS NOT NULL")
+    expected = [(0, f"AB-{n}", 1000) for n in range(3)] + [(1, "x" * 70, 1)] * 2
+    assert sorted(map(tuple, counted.select("index", "text", "n").collect())) == expected
+    assert "code IN ('AB-0', 'AB-1', 'AB-2')" in [row.condition for row in propose_rules(df).collect()]
