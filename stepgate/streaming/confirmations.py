@@ -2,8 +2,9 @@
 
 A plain join on the key and a time range would keep every witness, put a hot key into one task, and
 compare each of its rows with each witness. Here time is cut into bins as long as the tolerance. The
-witnesses of one bin together confirm one unbroken stretch, so only that stretch is kept, and it meets
-the rows in a join on key and bin.
+witnesses of one bin together confirm one unbroken stretch, so only that stretch is kept. Writing to the
+running state is what costs time, so a key's stretches are packed into one entry per block of bins, and
+meet the rows in a join on key and block.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from stepgate.streaming.intake import (
 UNMATCHED = "unmatched"
 
 _FEEDS = ("NOT is_witness", "is_witness")
+_MOST_BINS_PER_BLOCK = 32
 _SLOWEST_FEED_DECIDES = {"spark.sql.streaming.multipleWatermarkPolicy": "min"}
 
 
@@ -53,6 +55,11 @@ class Confirmation:
         if self.within <= timedelta(0):
             raise ValueError("within must be positive")
 
+    @property
+    def block(self) -> timedelta:
+        """The stretch of time whose rows are settled together: whole bins, for up to half the delay."""
+        return self.within * min(max(self.delay // (2 * self.within), 1), _MOST_BINS_PER_BLOCK)
+
 
 def keep_unconfirmed(
     warehouse: Warehouse,
@@ -63,35 +70,39 @@ def keep_unconfirmed(
     usable: str = "true",
     final: bool = False,
 ) -> StateChange:
-    """Append each of the `rows` to a table as soon as none of the `witnesses` can confirm it any more.
+    """Append each of the `rows` to a table once none of the `witnesses` can confirm it any more.
 
-    Both sides wait in the running state until the mark has passed them. A `final` start ends the
-    streams: it settles the rows that still wait, and whatever comes afterwards is late. A row of
+    Both sides wait in the running state until the mark has passed their block. A `final` start
+    ends the streams: it settles the rows that still wait, and whatever comes afterwards is late. A row of
     either stream that is late, is not `usable`, or has a null key or time goes to the side table.
     """
     matched_on = [*as_list(confirmation.keys), confirmation.time]
-    keys, within = [column(key) for key in matched_on[:-1]], confirmation.within
+    keys, within, block = [column(key) for key in matched_on[:-1]], confirmation.within, confirmation.block
 
     def side(stream: DataFrame, is_witness: bool) -> DataFrame:
         whole = [] if is_witness else [F.struct(*map(column, stream.columns)).alias("row")]
         flags = [F.lit(is_witness).alias("is_witness"), REASON]
         return screened(stream, matched_on, usable).select(*map(column, matched_on), *flags, *whole)
 
-    def in_bins(both: DataFrame) -> DataFrame:
-        time = micros(both, confirmation.time)
-        place = F.struct(*keys).alias("key"), period_start(time, within).alias("bin"), time.alias(LATEST)
-        binned = both.select(*place, "is_witness", "row")
-        stretches = binned.where("is_witness").groupBy("key", "bin", "is_witness")
+    def in_blocks(both: DataFrame) -> DataFrame:
+        time, latest, width = micros(both, confirmation.time), F.col(LATEST), within // MICROSECOND
+        timed = both.select(F.struct(*keys).alias("key"), time.alias(LATEST), "is_witness", "row")
+        stretches = timed.where("is_witness").groupBy("key", "is_witness", period_start(latest, within).alias("bin"))
         stretches = stretches.agg(F.min(LATEST).alias("earliest"), F.max(LATEST).alias(LATEST))
-        return stack(binned.where("NOT is_witness"), stretches)
+        reached = F.array_distinct(F.array(*(period_start(F.col("bin") + step * width, block) for step in (-1, 0, 1))))
+        covered = F.struct((F.col("earliest") - width).alias("start"), (latest + width).alias("end"))
+        packed = stretches.withColumn("block", F.explode(reached)).groupBy("key", "block", "is_witness")
+        packed = packed.agg(F.max(LATEST).alias(LATEST), F.collect_list(covered).alias("stretches"))
+        return stack(timed.where("NOT is_witness").withColumn("block", period_start(latest, block)), packed)
 
     intake = Intake(warehouse, name, confirmation.time, confirmation.delay)
-    intake.admit(stack(side(rows, False), side(witnesses, True)), in_bins, _FEEDS)
+    intake.admit(stack(side(rows, False), side(witnesses, True)), in_blocks, _FEEDS)
     if final:
         # Spark drops rows with nulls in the join's columns before they move the watermark, so all are filled.
         no_key = F.struct(*(F.lit(None) for _ in keys)).cast(warehouse.read(intake.inbox).schema["key"].dataType)
         ends = local_frame(warehouse.spark, [(False,), (True,)], "is_witness BOOLEAN").withColumn("key", no_key)
-        intake.close(ends.withColumns(dict.fromkeys(["bin", "earliest", LATEST], F.lit(END_OF_TIME))))
+        ends = ends.withColumn("stretches", F.array().cast("array<struct<start: bigint, end: bigint>>"))
+        intake.close(ends.withColumns(dict.fromkeys(["block", LATEST], F.lit(END_OF_TIME))))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         warehouse.append_batch(name, batch.where("row IS NOT NULL").select("row.*"), batch_id)
@@ -109,17 +120,16 @@ def read_findings(warehouse: Warehouse, name: str, reason: str = "reason") -> Da
 
 def _unmatched(inbox: DataFrame, confirmation: Confirmation) -> DataFrame:
     """Return the `row` of all that leave the state unmatched. The inbox's closing row has none."""
-    width = confirmation.within // MICROSECOND
+    # A stretch reaches one bin ahead of its witnesses, and a block is needed until the bin after it has ended.
+    delay = watermark_delay(confirmation.delay + confirmation.block + 2 * confirmation.within)
 
-    def by_bin(side: DataFrame, name: str) -> DataFrame:
-        # A stretch reaches one bin ahead of its witnesses, and a bin is needed until the next one has ended.
-        clocked = side.withColumn("clock", F.timestamp_micros(F.col("bin") + HEAD_START))
-        return clocked.withWatermark("clock", watermark_delay(confirmation.delay + 3 * confirmation.within)).alias(name)
+    def by_block(side: DataFrame, name: str) -> DataFrame:
+        clocked = side.withColumn("clock", F.timestamp_micros(F.col("block") + HEAD_START))
+        return clocked.withWatermark("clock", delay).alias(name)
 
-    reached_bins = F.explode(F.array(*(F.col("bin") + step * width for step in (-1, 0, 1))))
-    rows = by_bin(inbox.where("NOT is_witness").select("key", "bin", LATEST, "row"), "waiting")
-    stretches = by_bin(inbox.where("is_witness").select("key", reached_bins.alias("bin"), "earliest", LATEST), "seen")
+    rows = by_block(inbox.where("NOT is_witness").select("key", "block", LATEST, "row"), "waiting")
+    stretches = by_block(inbox.where("is_witness").select("key", "block", "stretches"), "seen")
     confirms = F.expr(f"""
         waiting.key = seen.key AND waiting.clock = seen.clock
-        AND waiting.{LATEST} BETWEEN seen.earliest - {width} AND seen.{LATEST} + {width}""")
+        AND exists(seen.stretches, stretch -> waiting.{LATEST} BETWEEN stretch.start AND stretch.end)""")
     return rows.join(stretches, confirms, "left_outer").where("seen.key IS NULL").select("row")

@@ -97,6 +97,27 @@ def test_unconfirmed_rows_equal_a_nested_loop_and_leave_the_state(lake, land):
     assert findings() == bag([*expected, (5, "late")])
 
 
+def test_witnesses_share_entries_of_the_state_and_confirm_across_blocks(lake, land):
+    confirmation = Confirmation("key", "at", within=2 * HOUR, delay=40 * HOUR)
+
+    def start(rows, witnesses, final=False):
+        streams = land(rows, columns=EVENTS, feed="rows"), land(witnesses, columns=EVENTS, feed="witnesses")
+        return keep_unconfirmed(lake, TABLE, *streams, confirmation, final=final)
+
+    rows = [events(1, 400, 0, 200), events(2, 400, 165, 300)]
+    steady = [(hour, "steady", START + hour * HOUR, 0) for hour in range(200)]
+    seen = [events(3, 90, 0, 200) + steady, events(4, 70, 165, 300)]
+    expected = [
+        (number, "unmatched" if key and at else "unusable")
+        for number, key, at, _ in rows[0] + rows[1]
+        if not (key and at and any(k == key and t and abs(t - at) <= 2 * HOUR for _, k, t, _ in seen[0] + seen[1]))
+    ]
+    start(rows[0], seen[0])
+    assert 0 < lake.count(TABLE) and 0 < state_size(lake, joinSide="right") <= 4 * 5
+    start(rows[1], seen[1], final=True)
+    assert bag(read_findings(lake, TABLE).select("id", "reason")) == bag(expected)
+
+
 def plain_alarms(rows):
     states = {}
     for at, number, key, v in sorted({(at, number, key, v) for number, key, at, v in rows if key}):
