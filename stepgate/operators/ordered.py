@@ -23,6 +23,11 @@ _EXACT_TIMES = {
 }
 
 
+def share_to_sample() -> float:
+    """Return the share of a table's rows that is enough to find its `Timeline`, whatever the table's size."""
+    return min(1.0, _SAMPLES_PER_SLICE / MIN_SLICE_ROWS)
+
+
 @dataclass(frozen=True)
 class Timeline:
     """An order of rows within each key, with the hot keys cut into slices of about equal size.
@@ -38,11 +43,17 @@ class Timeline:
     n_cuts: int = 0
 
     @classmethod
-    def of(cls, df: DataFrame, key: str, order: Sequence[str]) -> Timeline:
-        """Find the hot keys and their cuts from a sample of `df`, which should be cheap to read."""
-        n_rows = df.count()
+    def of(
+        cls, df: DataFrame, key: str, order: Sequence[str], n_rows: int | None = None, share: float = 1.0
+    ) -> Timeline:
+        """Find the hot keys and their cuts from a sample of `df`, which should be cheap to read.
+
+        `df` may itself be a random `share` of the rows to be cut. It is counted unless its `n_rows` is given.
+        """
+        if n_rows is None:
+            n_rows = df.count()
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        n_slices = min(4 * partitions, MAX_SLICES, n_rows // MIN_SLICE_ROWS)
+        n_slices = min(4 * partitions, MAX_SLICES, round(n_rows / share) // MIN_SLICE_ROWS)
         if n_slices < 2:
             return cls(key, order)
         positions = df.select(F.struct(key, *order).alias("position"))

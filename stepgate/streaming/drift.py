@@ -23,11 +23,11 @@ from pyspark.sql.types import IntegralType, StringType, StructType
 from stepgate.functions.columns import column
 from stepgate.functions.times import from_micros, micros
 from stepgate.operators.joins import lookup
-from stepgate.operators.ordered import Timeline
+from stepgate.operators.ordered import Timeline, share_to_sample
 from stepgate.sources.storage import read_text, saved_briefly, write_once
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.batches import StateChange, catch_up, state_settings
-from stepgate.streaming.intake import HEAD_START, LATEST, Intake, screened
+from stepgate.streaming.intake import HEAD_START, LATEST, Intake, Sample, screened
 from stepgate.streaming.levels import (
     ALARM_FIELDS,
     BUCKET_COLUMNS,
@@ -38,6 +38,7 @@ from stepgate.streaming.levels import (
     SLOWDOWN,
     STATE_COLUMNS,
     DriftRule,
+    alarms_together,
     bucket_follower,
     follow_slices,
     key_follower,
@@ -79,7 +80,8 @@ def keep_drift_alarms(
         raise ValueError("memory and series must be at least 1, and the readings whole numbers")
     intake = Intake(warehouse, name, readings.time, timedelta(0))
     required = [readings.id, readings.key, readings.time, readings.value]
-    intake.admit(screened(stream, required, usable), partial(_followed_in_slices, readings=readings, rule=rule))
+    follow = partial(_followed_in_slices, readings=readings, rule=rule)
+    intake.admit(screened(stream, required, usable), follow, sample_share=share_to_sample())
 
     inbox = intake.admitted()
     settled = inbox.where("alarm != 0").select(*ALARM_FIELDS, *CONDITION_FIELDS)
@@ -95,7 +97,8 @@ def keep_drift_alarms(
 
     def append(batch: DataFrame, batch_id: int) -> None:
         with saved_briefly(batch) as saved:
-            warehouse.append_batch(name, _true_alarms(saved.rows).select(*shown), batch_id)
+            if saved.n_rows:
+                warehouse.append_batch(name, _true_alarms(saved.rows).select(*shown), batch_id)
 
     def findings(n_buckets: int | None) -> DataFrame:
         return _linked(inbox, layout, rule, n_buckets).unionByName(settled, allowMissingColumns=True)
@@ -137,17 +140,18 @@ def _true_alarms(found: DataFrame) -> DataFrame:
     return alarms.where(F.isnull("at_fork") | F.col("at_fork").between(F.col("least"), F.col("greatest")))
 
 
-def _followed_in_slices(batch: DataFrame, readings: Readings, rule: DriftRule) -> DataFrame:
-    rows = batch.select(
+def _followed_in_slices(batch: DataFrame, sample: Sample, readings: Readings, rule: DriftRule) -> DataFrame:
+    columns = [
         column(readings.key).alias("key"),
         (micros(batch, readings.time) + HEAD_START).alias("time"),
         column(readings.id).alias("id"),
         column(readings.value).cast("bigint").alias("value"),
-    )
+    ]
+    timeline = Timeline.of(sample.rows.select(*columns), "key", ["time", "id"], sample.n_rows, sample.share)
     in_order = Window.partitionBy("key", "slice").orderBy("time", "id", "value")
-    sliced = rows.distinct().withColumn("slice", Timeline.of(rows, "key", ["time", "id"]).slice_of_key())
+    sliced = batch.select(*columns).distinct().withColumn("slice", timeline.slice_of_key())
     neighbours = {"previous": F.lag("time", 1, NEVER).over(in_order), "is_last": F.lead("time").over(in_order).isNull()}
     ordered = sliced.withColumns(neighbours).sortWithinPartitions("key", "slice", "time", "id", "value")
     layout = StructType([*ordered.schema, *StructType.fromDDL(FOUND_COLUMNS)])
-    followed = ordered.mapInArrow(partial(follow_slices, rule=rule), layout)
+    followed = ordered.mapInArrow(lambda batches: alarms_together(follow_slices(batches, rule)), layout)
     return followed.withColumn(LATEST, F.col("time") - HEAD_START)

@@ -14,6 +14,7 @@ import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from stepgate.functions.columns import column
 from stepgate.functions.times import MICROSECOND, micros
 from stepgate.session import side_by_side
 from stepgate.sources.files import local_frame
-from stepgate.sources.storage import read_text, write_once
+from stepgate.sources.storage import read_text, save, scratch_scope, write_once
 from stepgate.sources.warehouse import Warehouse
 from stepgate.streaming.batches import catch_up
 
@@ -52,6 +53,14 @@ def watermark_delay(delay: timedelta) -> str:
     return f"{math.ceil(delay / timedelta(milliseconds=1))} milliseconds"
 
 
+class Sample(NamedTuple):
+    """A random `share` of the rows that a batch lets in, and their number."""
+
+    rows: DataFrame
+    n_rows: int
+    share: float
+
+
 @dataclass(frozen=True)
 class Intake:
     """The intake of the table `name`. Its mark lies `delay` behind the latest `time` that earlier batches let in."""
@@ -66,17 +75,23 @@ class Intake:
         return f"{self.name}_inbox"
 
     def admit(
-        self, stream: DataFrame, condense: Callable[[DataFrame], DataFrame], feeds: Sequence[str] = ("true",)
+        self,
+        stream: DataFrame,
+        condense: Callable[..., DataFrame],
+        feeds: Sequence[str] = ("true",),
+        sample_share: float | None = None,
     ) -> None:
         """Catch up with a `screened` stream. Every row is set aside or given to `condense`, exactly once.
 
         The result of `condense` tells in the column `LATEST` how far time has come. If its rows belong
-        to several `feeds`, each named by a condition, the mark follows the slowest.
+        to several `feeds`, each named by a condition, the mark follows the slowest. With a `sample_share`,
+        `condense` also gets a `Sample` of its rows, drawn in the scan that finds the rows to set aside.
         """
         if self.delay < timedelta(0):
             raise ValueError("The delay cannot be negative")
         warehouse, spark, side_table = self.warehouse, self.warehouse.spark, side_table_of(self.name)
-        layout = condense(local_frame(spark, [], stream.drop(REASON).schema.toDDL())).schema
+        empty = local_frame(spark, [], stream.drop(REASON).schema.toDDL())
+        layout = (condense(empty, Sample(empty, 0, sample_share)) if sample_share else condense(empty)).schema
         progress = warehouse.open_stream_target(self.inbox, layout)
         warehouse.open_stream_target(side_table, stream.schema, companion_of=self.inbox)
         is_closed = read_text(spark, f"{progress}/closed") is not None
@@ -90,12 +105,13 @@ class Intake:
             newest = (F.max(F.when(F.expr(feed), F.col(LATEST))) for feed in feeds)
             latest = map(F.greatest, newest, map(F.lit, reached))
             observation = Observation()
-            admitted = condense(rows.where(F.isnull(REASON)).drop(REASON))
-            parts = {
-                self.inbox: admitted.observe(observation, F.array(*latest).alias("reached")),
-                side_table: rows.where(F.isnotnull(REASON)),
-            }
-            side_by_side(spark, lambda table: warehouse.append_batch(table, parts[table], batch_id), parts)
+            with scratch_scope():
+                admitted, set_aside = _divided(rows, condense, sample_share)
+                parts = {
+                    self.inbox: admitted.observe(observation, F.array(*latest).alias("reached")),
+                    side_table: set_aside,
+                }
+                side_by_side(spark, lambda table: warehouse.append_batch(table, parts[table], batch_id), parts)
             write_once(spark, f"{progress}/reached/{batch_id}", json.dumps(list(observation.get["reached"])))
 
         catch_up(stream, progress, divide)
@@ -108,3 +124,16 @@ class Intake:
     def admitted(self) -> DataFrame:
         """Stream what the table has not yet taken from its inbox."""
         return self.warehouse.read_stream(self.inbox, reader=self.name)
+
+
+def _divided(
+    rows: DataFrame, condense: Callable[..., DataFrame], sample_share: float | None
+) -> tuple[DataFrame, DataFrame]:
+    """Return a batch's rows for the inbox and those for the side table. Each of the two costs one scan."""
+    is_admitted = F.isnull(REASON)
+    admitted = rows.where(is_admitted).drop(REASON)
+    if not sample_share:
+        return condense(admitted), rows.where(~is_admitted)
+    picked = save(rows.where(~is_admitted | (F.rand(seed=0) < sample_share)), n_drawn=F.count_if(is_admitted))
+    sample = Sample(picked.rows.where(is_admitted).drop(REASON), picked.figures["n_drawn"], sample_share)
+    return condense(admitted, sample), picked.rows.where(~is_admitted)

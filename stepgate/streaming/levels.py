@@ -32,6 +32,7 @@ _FOUND_NUMBERS = [*CONDITION_FIELDS, "level", "streak", "alarm"]
 _FOUND = pa.struct({"is_known": pa.bool_()} | dict.fromkeys(_FOUND_NUMBERS, pa.int64()))
 _LEAST, _GREATEST = -(2**63), 2**63 - 1
 _UNSEEN = NEVER, 0, 0
+_ALARMS_PER_RUN = 10_000
 _MICROSECOND = timedelta(microseconds=1)
 
 FOUND_COLUMNS = ", ".join(["is_known BOOLEAN", *(f"{name} BIGINT" for name in _FOUND_NUMBERS)])
@@ -144,6 +145,21 @@ def follow_slices(batches: Iterable[pa.RecordBatch], rule: DriftRule) -> Iterato
         yield pa.record_batch(arrays, names=[*batch.schema.names, *(field.name for field in _FOUND)])
 
 
+def alarms_together(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on the rows of `follow_slices` with the alarms in runs, so that a scan for them skips most Parquet pages."""
+    run, n_alarms = [], 0
+    for batch in batches:
+        is_alarm = batch["alarm"].to_numpy() != 0
+        yield batch.filter(~is_alarm)
+        if is_alarm.any():
+            run.append(batch.filter(is_alarm))
+            n_alarms += run[-1].num_rows
+        if n_alarms >= _ALARMS_PER_RUN:
+            yield from run
+            run, n_alarms = [], 0
+    yield from run
+
+
 def key_follower(rule: DriftRule):
     """Return the stateful function that takes a key through the rows which `follow_slices` left open.
 

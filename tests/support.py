@@ -85,6 +85,12 @@ def final_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Run a query on one table, without a shuffle, and return how many rows its scan did not skip."""
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
+
+
 def rows_read(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     """Return the same rows with a counter that goes up each time one of them is computed."""
     counter = df.sparkSession.sparkContext.accumulator(0)

@@ -7,6 +7,8 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from stepgate.operators import ordered
+from stepgate.session import session_settings
 from stepgate.sources.catalog import CatalogTable
 from stepgate.streaming import drift
 from stepgate.streaming.confirmations import Confirmation, keep_unconfirmed, read_findings
@@ -14,7 +16,7 @@ from stepgate.streaming.drift import Readings, keep_drift_alarms
 from stepgate.streaming.episodes import keep_episodes
 from stepgate.streaming.intake import side_table_of
 from stepgate.streaming.windows import SlidingWindows, keep_window_counts, read_windows
-from tests.support import bag, forget_last_commit
+from tests.support import bag, forget_last_commit, rows_read, rows_scanned
 
 TABLE, INBOX = "lake.test.watched", "lake.test.watched_inbox"
 EVENTS = "id INT, key STRING, at TIMESTAMP_NTZ, v BIGINT"
@@ -172,6 +174,32 @@ def test_a_hot_key_that_wavers_by_one_unit_is_not_followed_in_one_task(lake, lan
     assert len(sizes) > 10 and max(sizes) < 360 and sum(sizes) < len(rows) / 3
 
 
+def test_drift_alarms_scan_a_batch_twice_and_still_slice_its_hot_key(lake, land, monkeypatch):
+    monkeypatch.setattr(ordered, "MIN_SLICE_ROWS", 1_000)
+    chance = random.Random(4)
+    usable = [(n, "hot", START + n * TICK, chance.choice([10, 100, 900])) for n in range(12_000)]
+    odd = [(None, "hot", START, 1), (-1, None, START, 1), (-2, "hot", None, 1), (-3, "hot", START, None)] * 2
+    stream, counter = rows_read(land(rows := usable + usable[::40] + odd, columns=EVENTS))
+    keep_drift_alarms(lake, TABLE, stream, Readings("id", "key", "at", "v"))
+    assert counter.value == 2 * len(rows)
+    assert 8 < lake.read(INBOX).select("slice").distinct().count() < 16
+
+    # Neither an empty batch nor one without a usable row adds an alarm.
+    keep_drift_alarms(lake, TABLE, land([], odd, columns=EVENTS), Readings("id", "key", "at", "v"))
+    assert bag(lake.read(TABLE)) == bag(plain_alarms(usable))
+    assert bag(lake.read(side_table_of(TABLE))) == bag((*row, "unusable") for row in odd * 2)
+
+
+def test_the_scan_for_settled_alarms_skips_most_of_the_inbox(lake, land):
+    # After its silence every hundredth key starts afresh, so its alarm is settled without the state.
+    rows = [(n, f"k{key}", START + n * HOUR, 10) for key in range(1_000) for n in range(85)]
+    rows += [(n, f"k{key}", START + 20 * DAY + n * HOUR, 10**n) for key in range(0, 1_000, 100) for n in range(4)]
+    with session_settings(lake.spark, {"spark.sql.shuffle.partitions": "1"}):
+        keep_drift_alarms(lake, TABLE, land(rows, columns=EVENTS), Readings("id", "key", "at", "v"))
+    assert lake.count(TABLE) == 10 and bag(lake.read(TABLE)) == bag(plain_alarms(rows))
+    assert rows_scanned(lake.read(INBOX).where("alarm != 0")) < len(rows) / 4
+
+
 def test_keys_share_buckets_of_the_state_and_leave_them_one_by_one(lake, land, monkeypatch):
     monkeypatch.setattr(drift, "_BUCKETS", 3)
     chance = random.Random(3)
