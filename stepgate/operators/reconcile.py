@@ -1,4 +1,4 @@
-"""Comparing two tables that have no key, while shuffling little more than the rows in which they differ."""
+"""Comparing two tables that have no key, while shuffling only checksums and the rows near a difference."""
 
 from __future__ import annotations
 
@@ -10,6 +10,8 @@ from stepgate.functions.columns import column
 from stepgate.sources.storage import save
 
 _HASH_BITS = 64
+# Comparing up to this share of the rows costs less than scanning and hashing all of them for one more level.
+_SMALL_SHARE = 1 / 4
 
 
 def row_differences(
@@ -31,11 +33,12 @@ def suspect_rows(
 ) -> DataFrame:
     """Return the `row` and the side, `is_left`, of all rows in those hash buckets whose checksums differ.
 
-    Each level of the tree is one scan, which cuts the differing buckets by `bits_per_level` more bits of
-    the hash and adds up their checksums before the shuffle. The descent ends once they hold `leaf_rows`
-    each on average. It also ends above a level with more than `max_buckets` of them, which bounds what is
-    broadcast; the tables then differ widely and more rows are returned. A checksum is the exact sum of
-    a second 64-bit hash, so repeated rows do not cancel out.
+    Each level of the tree is one scan, which adds up the checksums of its buckets before the shuffle. The
+    first has as many buckets as `max_buckets` allows, so that it is mostly the only one. Each further level
+    cuts the differing buckets by `bits_per_level` more bits of the hash. The descent ends once they are a
+    small share of all, or hold `leaf_rows` each on average. It also ends above a level with more than
+    `max_buckets` of them, which bounds what is broadcast; the tables then differ widely and more rows are
+    returned. A checksum is the exact sum of a second 64-bit hash, so repeated rows do not cancel out.
     """
     if not 0 < bits_per_level < _HASH_BITS:
         raise ValueError(f"bits_per_level must be between 1 and {_HASH_BITS - 1}")
@@ -48,7 +51,8 @@ def suspect_rows(
     surplus = F.sum(sign).alias("surplus")
 
     suspects, above = rows, None
-    for bits in range(bits_per_level, _HASH_BITS, bits_per_level):
+    first_bits = max(1, max_buckets.bit_length() - 1)
+    for bits in range(first_bits, _HASH_BITS, bits_per_level):
         bucket = F.shiftrightunsigned(F.xxhash64(spelled), _HASH_BITS - bits)
         sums = suspects.groupBy(bucket.alias("bucket")).agg(balance, surplus, F.count("*").alias("n"))
         differing = save(sums.where("balance != 0 OR surplus != 0").select("bucket", "n"), n_held=F.sum("n"))
@@ -59,7 +63,8 @@ def suspect_rows(
             above.folder.remove()
         above = differing
         suspects = rows.join(F.broadcast(differing.rows), bucket == F.col("bucket"), "left_semi")
-        if (differing.figures["n_held"] or 0) <= leaf_rows * differing.n_rows:
+        are_few = differing.n_rows <= _SMALL_SHARE * 2**bits
+        if are_few or differing.figures["n_held"] <= leaf_rows * differing.n_rows:
             break
     return suspects
 

@@ -104,7 +104,9 @@ def test_containment_equals_plain_sets_for_more_columns_than_a_word_has_bits(spa
     assert bag(contained_columns(tables)) == bag(expected)
 
 
-@pytest.mark.parametrize("tree", [{}, {"bits_per_level": 3, "leaf_rows": 4}, {"max_buckets": 2}])
+@pytest.mark.parametrize(
+    "tree", [{}, {"bits_per_level": 3, "leaf_rows": 4}, {"max_buckets": 2}, {"max_buckets": 16, "leaf_rows": 4}]
+)
 def test_differences_are_those_of_two_multisets(spark, tree):
     chance = random.Random(5)
     lists = [None, [], [None], [1, None], [None, 1]]
@@ -129,6 +131,24 @@ def test_only_the_rows_near_a_difference_are_compared(spark):
     assert suspect_rows(left, left).isEmpty()
 
 
+@pytest.mark.parametrize(("n_lost", "n_scans"), [(3, 2), (150, 2), (900, 3)])
+def test_tables_with_full_buckets_are_scanned_twice_unless_many_buckets_differ(spark, n_lost, n_scans):
+    left, counter = rows_read(spark.range(50_000))
+    found = row_differences(left, spark.range(n_lost, 50_000), leaf_rows=4, max_buckets=1024)
+    assert bag(found) == bag((number, 1, 0) for number in range(n_lost))
+    assert counter.value == n_scans * 50_000
+
+
+def test_null_rows_repeated_rows_and_empty_tables_are_compared_like_any_other(spark):
+    def table(rows):
+        return frame(spark, "id INT, text STRING", rows)
+
+    rows = [(None, None)] * 3 + [(1, None), (1, ""), (1, "")]
+    assert bag(row_differences(table(rows), table(rows[2:-1]))) == bag([(None, None, 3, 1), (1, "", 2, 1)])
+    assert bag(row_differences(table([]), table(rows))) == bag((*row, 0, n) for row, n in bag(rows).items())
+    assert row_differences(table([]), table([])).isEmpty()
+
+
 def test_no_task_of_the_search_for_keys_groups_more_than_its_share_of_rows(spark, monkeypatch):
     largest, real = [], discovery._dealt_out
 
