Join the periods of ordinary keys without copying them into bins

Symptom: silence_tariff_overlap wrote and read 150 MB of shuffle for 0.05 GB of input.
Evidence: The overlap join took 121 MB of it. It copied 375,701 silences and periods into 5,064,539 rows for its time bins, although a meter has only a few of each.
Fix: Join keys with at most 1,024 periods on the key alone, and keep the bins for crowded keys. The list of those is saved and has no broadcast hint, so Spark broadcasts it only while it is small.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 428 -> 386 s, shuffle 1.80 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.33 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 319 -> 101 MB; at 6 GB of input CPU 1262 -> 844 s, shuffle 10.82 -> 2.80 GB, spill 0.00 -> 0.00 GB, read 1.61 -> 1.91 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 425 -> 344 s, shuffle 1.83 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.33 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 352 -> 101 MB.

@@ -18,6 +18,8 @@ Period = tuple[str, str]
 _FOR_EVER = 2**60
 # Each size of bin is this many bits wider than the last, so a period lies in at most 2 ** 3 + 1 bins.
 _BITS_PER_SIZE = 3
+# Up to this many periods of one key, trying all pairs costs less than shuffling a copy of each period per bin.
+_FEW_PERIODS = 1_024
 
 
 def overlap_join(left: DataFrame, right: DataFrame, keys: Keys, left_period: Period, right_period: Period) -> DataFrame:
@@ -27,6 +29,7 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Keys, left_period: Per
     start or end leaves that side open. Empty periods and null keys match nothing. Apart from the keys,
     the two sides should not share column names.
 
+    The rows of a key with few periods are joined on the key alone. A crowded key is spread over time.
     Two periods overlap exactly when the later start lies inside the other period. So each start looks
     into its own bin of time, and finds every pair once. A period is filed under bins no longer than
     itself, which keeps the candidates in step with the result whether periods last seconds or for ever.
@@ -34,8 +37,13 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Keys, left_period: Per
     keys = as_list(keys)
     sides = [(left, left_period, "left"), (right, right_period, "right")]
     lefts, rights = side_by_side(left.sparkSession, lambda side: _measured(*side, keys), sides)
-    pairs = _starts_inside(lefts, rights, "start >= other_start").unionByName(
-        _starts_inside(rights, lefts, "start > other_start")
+    crowded = _crowded_keys(lefts, rights)
+    few_lefts, few_rights = (lookup(side.rows, crowded, "key", "left_anti") for side in (lefts, rights))
+    lefts, rights = (side._replace(rows=lookup(side.rows, crowded, "key", "left_semi")) for side in (lefts, rights))
+    pairs = (
+        _overlaps_by_key(few_lefts, few_rights)
+        .unionByName(_starts_inside(lefts, rights, "start >= other_start"))
+        .unionByName(_starts_inside(rights, lefts, "start > other_start"))
     )
     starts, ends = ([F.col(side)[period[end]] for _, period, side in sides] for end in (0, 1))
     shared = F.greatest(*starts).alias("overlap_start"), F.least(*ends).alias("overlap_end")
@@ -85,6 +93,17 @@ def _measured(df: DataFrame, period: Period, name: str, keys: list[str]) -> Save
     return save(rows.where("start < end").withColumn("bits", bits), sizes=F.collect_set("bits"))
 
 
+def _crowded_keys(lefts: Saved, rights: Saved) -> DataFrame:
+    """List the keys with many periods. The list is saved, so that Spark broadcasts it only while it is small."""
+    counts = lefts.rows.select("key").union(rights.rows.select("key")).groupBy("key").count()
+    return save(counts.where(F.col("count") > _FEW_PERIODS).select("key")).rows
+
+
+def _overlaps_by_key(lefts: DataFrame, rights: DataFrame) -> DataFrame:
+    others = rights.withColumnsRenamed({"start": "other_start", "end": "other_end"})
+    return lefts.join(others, "key").where("start < other_end AND other_start < end").select("key", "left", "right")
+
+
 def _starts_inside(starts: Saved, periods: Saved, is_later: str) -> DataFrame:
     def bin_of(time: Column) -> Column:
         return F.call_function("shiftright", time, F.col("bits"))

@@ -91,6 +91,19 @@ def rows_scanned(df: DataFrame) -> int:
     return df._jdf.queryExecution().executedPlan().collectLeaves().head().metrics().apply("numOutputRows").value()
 
 
+def rows_shuffled(df: DataFrame) -> int:
+    """Run a query and return how many rows its shuffles wrote."""
+
+    def written(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return written(node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(written(node.children().apply(index)) for index in range(node.children().size()))
+
+    df.collect()
+    return written(df._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def rows_read(df: DataFrame) -> tuple[DataFrame, Accumulator]:
     """Return the same rows with a counter that goes up each time one of them is computed."""
     counter = df.sparkSession.sparkContext.accumulator(0)

@@ -4,10 +4,11 @@ from datetime import UTC, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from stepgate.operators import intervals
 from stepgate.operators.intervals import overlap_join
 from stepgate.operators.rolling import trailing_totals
 from stepgate.session import session_settings
-from tests.support import bag, final_plan, frame
+from tests.support import bag, final_plan, frame, rows_shuffled
 
 TICK, DAY = timedelta(microseconds=1), timedelta(days=1)
 MANY_TASKS = {
@@ -22,8 +23,10 @@ def largest_task_share(df) -> float:
     return max(tasks.values()) / tasks.total()
 
 
+@pytest.mark.parametrize("few_periods", [0, 60, 1_000], ids=["all keys binned", "one key binned", "no key binned"])
 @pytest.mark.parametrize(("kind", "zone"), [("TIMESTAMP_NTZ", None), ("TIMESTAMP", UTC)])
-def test_overlaps_equal_a_nested_loop_for_periods_of_any_length(spark, kind, zone):
+def test_overlaps_equal_a_nested_loop_for_periods_of_any_length(spark, monkeypatch, kind, zone, few_periods):
+    monkeypatch.setattr(intervals, "_FEW_PERIODS", few_periods)
     chance, epoch = random.Random(1), datetime(1970, 1, 1, tzinfo=zone)
     times = [None, *(epoch + sign * 7**power * TICK for power in range(20) for sign in (-1, 1))]
 
@@ -58,6 +61,31 @@ def test_the_periods_of_one_hot_key_are_joined_in_many_tasks(spark):
         assert "NestedLoop" not in final_plan(pairs.limit(1))
 
 
+def test_the_periods_of_ordinary_keys_are_shuffled_once(spark):
+    def periods(names):
+        bounds = "timestamp_seconds(id)", "timestamp_seconds(id + shiftleft(1, int(id % 23)))"
+        return spark.range(2_000).selectExpr("id % 500 AS key", *(f"{at} AS {name}" for at, name in zip(bounds, names)))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        pairs = overlap_join(periods("ab"), periods("cd"), "key", ("a", "b"), ("c", "d"))
+        assert rows_shuffled(pairs) == 4_000
+
+
+@pytest.mark.parametrize("few_periods", [0, 1_000])
+def test_repeated_periods_all_match_while_null_keys_and_empty_periods_do_not(spark, monkeypatch, few_periods):
+    def overlaps(left, right):
+        left = frame(spark, "key INT, part STRING, a TIMESTAMP_NTZ, b TIMESTAMP_NTZ", left)
+        right = frame(spark, "key BIGINT, part STRING, c TIMESTAMP_NTZ, d TIMESTAMP_NTZ", right)
+        return bag(overlap_join(left, right, ["key", "part"], ("a", "b"), ("c", "d")).drop(*"abcd"))
+
+    monkeypatch.setattr(intervals, "_FEW_PERIODS", few_periods)
+    at = datetime(2025, 1, 1)
+    odd = [(None, "x", None, None), (1, None, None, None), (1, "x", at, at), (1, "x", at + DAY, at)]
+    rows = [(1, "x", at, at + DAY)] * 2 + [(2, "x", None, None)] + odd
+    assert overlaps(rows, rows) == bag([(1, "x", at, at + DAY)] * 4 + [(2, "x", None, None)])
+    assert not overlaps(rows, []) and not overlaps(odd, rows)
+
+
 @pytest.mark.parametrize("sliced", [False, True])
 def test_trailing_totals_equal_a_plain_loop(spark, request, sliced):
     if sliced:
